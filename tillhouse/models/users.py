@@ -9,7 +9,6 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import fit
 from tillhouse.models.declarations import SOURCE_SYSTEM, USERS
-from tillhouse.sources.tables import Partition
 
 # The fewest orders that each customer segment takes, best segment first.
 SEGMENT_ORDERS = {"VIP": 10, "LOYAL": 5, "REPEAT": 2, "NEW": 0}
@@ -64,8 +63,3 @@ def user_rows(metrics: DataFrame, run_time: datetime) -> DataFrame:
 
 def build_users(staged: DataFrame, run_time: datetime) -> DataFrame:
     return user_rows(user_metrics(staged), run_time)
-
-
-def by_user_key() -> Partition:
-    """Sixteen evenly filled partitions of a user table."""
-    return Partition("key_prefix", F.col("user_master_id").substr(1, 1))

@@ -38,9 +38,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch for the length of a block. Lineage is kept, so lost blocks are computed again."""
+    """Compute a batch once and cache it for the length of a block. Lost parts are rebuilt from its lineage."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

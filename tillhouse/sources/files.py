@@ -21,8 +21,8 @@ class Files:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._path(name))
 
-    def size(self) -> int:
-        return self._system.getContentSummary(self._folder).getLength()
+    def size(self, name: str = ".") -> int:
+        return self._system.getContentSummary(self._path(name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches, sorted."""

@@ -7,7 +7,7 @@ Stored files are never altered or removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.files import Files
 
-_WHOLE = "all"
+# The label under which an unpartitioned table keeps the rows that last replaced it.
+WHOLE = "all"
 
 
 class Partition(NamedTuple):
@@ -60,6 +61,11 @@ class Table:
         """The current folder of each partition or appended batch, relative to ``path``."""
         return self._state().folders
 
+    def size(self, labels: Iterable[str]) -> int:
+        """The stored bytes of some partitions or batches."""
+        folders = self.folders()
+        return sum(self._files.size(folders[label]) for label in labels)
+
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes don't affect the result."""
         state = self._state()
@@ -79,7 +85,7 @@ class Table:
         self._publish(state, rows.schema, self._write(rows), properties)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, labels: Sequence[str], **properties) -> None:
+    def replace_partitions(self, rows: DataFrame, labels: Collection[str], **properties) -> None:
         """Swap the partitions in ``labels`` for ``rows``, which may also fill new partitions."""
         state = self._state()
         kept = {label: folder for label, folder in state.folders.items() if label not in labels}
@@ -92,7 +98,7 @@ class Table:
         """Add a named batch to an unpartitioned table, unless it is there already."""
         state = self._state()
         if batch not in state.folders:
-            self._publish(state, rows.schema, state.folders | {batch: self._write(rows)[_WHOLE]}, properties)
+            self._publish(state, rows.schema, state.folders | {batch: self._write(rows)[WHOLE]}, properties)
 
     def take_over(self, folder: str, schema: StructType, batch: str | None = None) -> None:
         """Move in a folder that the running job has just written: as an appended batch, or as the whole table.
@@ -108,7 +114,7 @@ class Table:
             self._files.move(folder, target)
         else:
             self._files.make_folder(target)
-        self._publish(state, schema, state.folders | {batch: target} if batch else {_WHOLE: target}, {})
+        self._publish(state, schema, state.folders | {batch: target} if batch else {WHOLE: target}, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states and failed runs, for the storage's retention job to remove."""
@@ -124,7 +130,7 @@ class Table:
         folder = f"data/{uuid4().hex}"
         if self.partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE: folder}
+            return {WHOLE: folder}
         name, label = self.partition
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
         balanced = rows.withColumn(name, label).hint("rebalance", name)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.changelog import log_upserts
 from tillhouse.session import overridden
 from tillhouse.sources.tables import Table
 
@@ -49,5 +49,8 @@ def start(
 
 
 def start_upserts(changes: DataFrame, table: Table, key: str, pace: Pace) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate. Each batch holds whole rows, so repeating it is harmless."""
-    return start(changes, table, lambda batch, _: upsert(table, batch, key), pace)
+    """Keep the ``current_rows`` of a table equal to a streaming aggregate, writing only the changed rows.
+
+    Each batch holds whole rows, so repeating it is harmless.
+    """
+    return start(changes, table, lambda batch, _: log_upserts(table, batch, key), pace)

@@ -44,8 +44,7 @@ def maintain_order_status(warehouse: Warehouse, raw_events: DataFrame, pace: Pac
             "first_changed_at",
         )
     )
-    table = warehouse.table(ORDER_STATUS_TABLE, Partition("first_month", month_label("first_changed_at")))
-    return start_upserts(orders, table, *ORDER, pace)
+    return start_upserts(orders, warehouse.table(ORDER_STATUS_TABLE), "order_master_id", pace)
 
 
 def maintain_overdue_alerts(
