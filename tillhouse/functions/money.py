@@ -24,13 +24,17 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
-def rounded_mean(amount: Column | str) -> Column:
-    """Aggregate: the mean of two-decimal values, rounded once to two decimals.
+def rounded_quotient(summed: Column, count: Column) -> Column:
+    """A two-decimal sum divided by a count, rounded once to two decimals; null for a count of 0.
 
-    ``avg`` rounds to six decimals first, which can lift a mean just below a half onto it. Dividing whole
-    hundredths has no such step.
+    Decimal division rounds to six decimals first, which can lift a quotient just below a half onto it.
+    Dividing whole hundredths has no such step.
     """
-    summed, count = F.sum(amount), F.count(amount)
     half = F.when(summed < 0, -count).otherwise(count)
-    hundredths = F.call_function("div", summed * 200 + half, F.nullifzero(count) * 2)
+    hundredths = F.call_function("div", summed.cast("decimal(32,2)") * 200 + half, F.nullifzero(count) * 2)
     return fit(hundredths * F.expr("0.01"))
+
+
+def rounded_mean(amount: Column | str) -> Column:
+    """Aggregate: the mean of the non-null amounts, rounded once to two decimals."""
+    return rounded_quotient(F.sum(amount), F.count(amount))

@@ -1,56 +1,142 @@
-"""Type 2 history of users and products."""
+"""Type 2 history of users and products.
 
+Every run sees all lines loaded before it. To catch up on several runs, the lines are still read only once: they
+are summed per member and first run that sees them, and each run's snapshot adds up those sums.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, loaded_before
 from tillhouse.functions.keys import surrogate_key
-from tillhouse.functions.money import rounded_mean
-from tillhouse.models.users import user_metrics, user_profiles
-from tillhouse.operators.versions import apply_snapshot, by_closing_run
+from tillhouse.functions.money import fit, rounded_quotient, total
+from tillhouse.models.users import customer_segment
+from tillhouse.operators.scratch import materialize
+from tillhouse.operators.versions import apply_snapshot, by_closing_run, runs_due
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 USER_HISTORY_TABLE = "history.users"
 PRODUCT_HISTORY_TABLE = "history.products"
 
 
-def snapshot_users(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> DataFrame:
-    """Open a version for users who are new or in another segment at ``run_time``, and return the history."""
-    snapshot = user_profiles(user_metrics(staged.where(loaded_before(run_time)))).select(
-        "user_master_id", "source_user_id", "customer_segment", "total_orders", "lifetime_value"
+def _with_first_run(staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """The lines that any of the runs sees, with the earliest such ``run``."""
+    first_run = F.coalesce(*[F.when(loaded_before(moment), instant(moment)) for moment in sorted(run_times)])
+    return staged.where(loaded_before(max(run_times))).withColumn("run", first_run)
+
+
+def _user_gains(lines: DataFrame) -> DataFrame:
+    """Per user and run, the ``orders`` and ``value`` that are new to it. A re-sent line brings only value."""
+    per_transaction = lines.groupBy("user_id", "transaction_id").agg(F.min("run").alias("run"))
+    gains = per_transaction.select("user_id", "run", F.lit(1).alias("orders")).unionByName(
+        lines.select("user_id", "run", "final_price"), allowMissingColumns=True
+    )
+    return gains.groupBy(F.col("user_id").alias("source_user_id"), "run").agg(
+        F.count("orders").alias("orders"), total("final_price").alias("value")
     )
 
-    def changed(old: Column, new: Column) -> Column:
-        return old.customer_segment != new.customer_segment
 
-    history = warehouse.table(USER_HISTORY_TABLE, by_closing_run())
-    apply_snapshot(history, snapshot, "source_user_id", changed, run_time)
+def _user_snapshot(gains: DataFrame) -> DataFrame:
+    orders = F.sum("orders")
+    users = gains.groupBy("source_user_id").agg(
+        customer_segment(orders).alias("customer_segment"),
+        orders.alias("total_orders"),
+        fit(F.sum("value")).alias("lifetime_value"),
+    )
+    return users.select(surrogate_key("source_user_id").alias("user_master_id"), "*")
+
+
+def _product_gains(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(F.col("product_id").alias("source_product_id"), "category", "run").agg(
+        F.count("*").alias("sales"), total("price").alias("prices"), F.max("loaded_at").alias("loaded_at")
+    )
+
+
+def _product_snapshot(gains: DataFrame) -> DataFrame:
+    age = instant(datetime.max) - F.col("loaded_at")
+    products = gains.groupBy("source_product_id").agg(
+        F.min(F.struct(age, "category"))["category"].alias("category"),
+        rounded_quotient(F.sum("prices"), F.sum("sales")).alias("avg_price"),
+    )
+    return products.select(surrogate_key("source_product_id").alias("product_master_id"), "*")
+
+
+def _catch_up(
+    history: Table,
+    staged: DataFrame,
+    run_times: Sequence[datetime],
+    key: str,
+    *,
+    gains_of: Callable[[DataFrame], DataFrame],
+    snapshot_of: Callable[[DataFrame], DataFrame],
+    changed: Callable[[Column, Column], Column],
+) -> DataFrame:
+    if due := runs_due(history, run_times):
+        gains = materialize(gains_of(_with_first_run(staged, due)))
+        for run_time in due:
+            snapshot = snapshot_of(gains.where(F.col("run") <= instant(run_time)))
+            apply_snapshot(history, snapshot, key, changed, run_time)
     return history.read()
 
 
-def snapshot_products(
-    warehouse: Warehouse, staged: DataFrame, run_time: datetime, price_move: Fraction = Fraction(1, 10)
+def track_users(warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """At each run, open a version for users who are new or in another segment. Returns the history."""
+    return _catch_up(
+        warehouse.table(USER_HISTORY_TABLE, by_closing_run()),
+        staged,
+        run_times,
+        "source_user_id",
+        gains_of=_user_gains,
+        snapshot_of=_user_snapshot,
+        changed=lambda old, new: old.customer_segment != new.customer_segment,
+    )
+
+
+def track_products(
+    warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime], price_move: Fraction = Fraction(1, 10)
 ) -> DataFrame:
-    """Open a version for products that are new, recategorised or repriced, and return the history.
+    """At each run, open a version for products that are new, recategorised or repriced. Returns the history.
 
     A product's category is that of its newest line. Its mean price is compared with the open version's, not
     with the last run's, so a slow drift opens a version once it adds up to more than ``price_move``.
     """
-    age = instant(run_time) - F.col("loaded_at")
-    snapshot = (
-        staged.where(loaded_before(run_time))
-        .groupBy(F.col("product_id").alias("source_product_id"))
-        .agg(F.min(F.struct(age, "category"))["category"].alias("category"), rounded_mean("price").alias("avg_price"))
-        .select(surrogate_key("source_product_id").alias("product_master_id"), "*")
-    )
 
     def changed(old: Column, new: Column) -> Column:
         moved = F.abs(new.avg_price - old.avg_price) * price_move.denominator
         return (old.category != new.category) | (moved > F.abs(old.avg_price) * price_move.numerator)
 
-    history = warehouse.table(PRODUCT_HISTORY_TABLE, by_closing_run())
-    apply_snapshot(history, snapshot, "source_product_id", changed, run_time)
-    return history.read()
+    return _catch_up(
+        warehouse.table(PRODUCT_HISTORY_TABLE, by_closing_run()),
+        staged,
+        run_times,
+        "source_product_id",
+        gains_of=_product_gains,
+        snapshot_of=_product_snapshot,
+        changed=changed,
+    )
+
+
+def segment_periods(staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """The segments and their validity that ``track_users`` would store, derived without a stored history.
+
+    A period isn't merged with the next one of the same segment. Each user has at most one per run.
+    """
+    by_run = Window.partitionBy("user_id").orderBy("run")
+    return (
+        _with_first_run(staged, run_times)
+        .groupBy("user_id", "transaction_id")
+        .agg(F.min("run").alias("run"))
+        .groupBy("user_id", "run")
+        .count()
+        .select(
+            F.col("user_id").alias("source_user_id"),
+            customer_segment(F.sum("count").over(by_run)).alias("customer_segment"),
+            F.col("run").alias("dbt_valid_from"),
+            F.lead("run").over(by_run).alias("dbt_valid_to"),
+        )
+    )

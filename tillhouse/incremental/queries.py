@@ -5,6 +5,7 @@ Given the same ``output_dir`` again, a job skips the runs that it has already co
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillhouse.currency.rates import latest_rate, no_rate
 from tillhouse.functions.dates import loaded_before
 from tillhouse.functions.money import total
 from tillhouse.incremental.backfill import backfill, staged_table
-from tillhouse.incremental.dimension_history import snapshot_products, snapshot_users
+from tillhouse.incremental.dimension_history import track_products, track_users
 from tillhouse.incremental.events import append_history, number_versions, read_events
 from tillhouse.incremental.orders import load_orders, store_by_month
 from tillhouse.incremental.repair import early_orders_table, orders_with_orphans, repair_orphans
@@ -22,6 +23,7 @@ from tillhouse.incremental.statuses import add_orders, merge_events, trackable_o
 from tillhouse.incremental.users import describe_changes, refresh_users
 from tillhouse.models.orders import by_order_month, member_keys, read_orders
 from tillhouse.models.staging import read_staged, read_transactions, surviving_deliveries
+from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.inputs import RATES, STATUS_EVENTS, read_input
 from tillhouse.sources.warehouse import Warehouse
@@ -115,10 +117,7 @@ def scd2_users(
     run_times: Sequence[datetime] = schedule.QUARTERLY_RUNS,
 ) -> DataFrame:
     """The history of each user's customer segment over the runs."""
-    warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir)
-    for run_time in run_times[:-1]:
-        snapshot_users(warehouse, staged, run_time)
-    return snapshot_users(warehouse, staged, run_times[-1])
+    return track_users(Warehouse(spark, output_dir), read_staged(spark, data_dir), run_times)
 
 
 def scd2_products(
@@ -128,10 +127,7 @@ def scd2_products(
     run_times: Sequence[datetime] = schedule.QUARTERLY_RUNS,
 ) -> DataFrame:
     """The history of each product's category and price level over the runs."""
-    warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir)
-    for run_time in run_times[:-1]:
-        snapshot_products(warehouse, staged, run_time)
-    return snapshot_products(warehouse, staged, run_times[-1])
+    return track_products(Warehouse(spark, output_dir), read_staged(spark, data_dir), run_times)
 
 
 def users_incremental_refresh(
@@ -157,10 +153,10 @@ def late_dimension_repair(
 ) -> DataFrame:
     """Store the fact against stale dimensions unless it is stored, then repair it against newer ones."""
     staged = read_staged(spark, data_dir)
+    members = concurrently(spark, *[partial(materialize, member_keys(staged, e)) for e in ("user", "product")])
 
     def dimensions(built_at: datetime) -> list[DataFrame]:
-        seen = staged.where(loaded_before(built_at))
-        return [materialize(member_keys(seen, entity)) for entity in ("user", "product")]
+        return [keys.where(loaded_before(built_at)) for keys in members]
 
     table = early_orders_table(Warehouse(spark, output_dir))
     if not table.exists():

@@ -1,17 +1,18 @@
 """The marts, from a folder of input tables."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.currency.rates import latest_rate
+from tillhouse.incremental.dimension_history import segment_periods
 from tillhouse.incremental.events import read_events
-from tillhouse.incremental.queries import scd2_users
 from tillhouse.marts import customers, estimates, sales, statuses
 from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.models.users import user_metrics, user_profiles
 from tillhouse.operators.scratch import materialize
-from tillhouse.schedule import FIRST_DAY, LAST_DAY, YEAR_END_RUN
+from tillhouse.schedule import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS, YEAR_END_RUN
 from tillhouse.sources.inputs import RATES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,10 +46,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.follow_cohorts(read_transactions(spark, data_dir))
 
 
-def revenue_by_segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Revenue by the buyer's segment then and now. A user history in ``output_dir`` is used and kept current."""
-    history = scd2_users(spark, data_dir, output_dir)
-    return customers.revenue_by_segment(read_transactions(spark, data_dir), history)
+def revenue_by_segment_history(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = QUARTERLY_RUNS
+) -> DataFrame:
+    """Revenue by the segment that the buyer had at the last run before the purchase, and the one they have now."""
+    periods = segment_periods(read_staged(spark, data_dir), run_times)
+    return customers.revenue_by_segment(read_transactions(spark, data_dir), periods)
 
 
 def revenue_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

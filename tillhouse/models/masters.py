@@ -9,6 +9,7 @@ from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.orders import build_orders
 from tillhouse.models.products import build_products
 from tillhouse.models.users import build_users
+from tillhouse.operators.parallel import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -16,7 +17,10 @@ def publish_masters(
     warehouse: Warehouse, staged: DataFrame, rates: DataFrame, run_time: datetime
 ) -> dict[str, DataFrame]:
     """Rebuild both dimensions and then the fact on top of them. Returns the stored tables by name."""
-    users = USERS.publish(warehouse, build_users(staged, run_time))
-    products = PRODUCTS.publish(warehouse, build_products(staged, run_time))
+    users, products = concurrently(
+        warehouse.spark,
+        lambda: USERS.publish(warehouse, build_users(staged, run_time)),
+        lambda: PRODUCTS.publish(warehouse, build_products(staged, run_time)),
+    )
     orders = ORDERS.publish(warehouse, build_orders(staged, users, products, latest_rate(rates), run_time))
     return {USERS.name: users, PRODUCTS.name: products, ORDERS.name: orders}

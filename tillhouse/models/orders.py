@@ -22,6 +22,7 @@ COMPLETED, PENDING, CANCELLED, REFUNDED = ORDER_STATUSES = ("COMPLETED", "PENDIN
 
 
 def by_order_month() -> Partition:
+    """One folder per month of the order date; days would make too many small files."""
     return Partition("order_month", month_label("order_date"))
 
 
@@ -52,9 +53,18 @@ def order_rows(
 
 
 def member_keys(staged: DataFrame, entity: str) -> DataFrame:
-    """The keys that a dimension built from these lines holds; ``entity`` is user or product."""
-    members = staged.select(f"{entity}_id").distinct()
-    return members.select(surrogate_key(f"{entity}_id").alias(f"{entity}_master_id"))
+    """The keys of a dimension built from these lines, each with its first load as ``loaded_at``.
+
+    ``entity`` is user or product. Filtering by load gives the keys that the dimension held at an earlier time.
+    """
+    members = staged.groupBy(f"{entity}_id").agg(F.min("loaded_at").alias("loaded_at"))
+    return members.select(surrogate_key(f"{entity}_id").alias(f"{entity}_master_id"), "loaded_at")
+
+
+def product_listings(staged: DataFrame) -> DataFrame:
+    """The key columns of the product dimension, without its metrics."""
+    listings = staged.select(F.col("product_id").alias("source_product_id"), "category").distinct()
+    return listings.withColumn("product_master_id", surrogate_key("source_product_id"))
 
 
 def keep_known_key(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -63,7 +73,8 @@ def keep_known_key(orders: DataFrame, dimension: DataFrame, key: str) -> DataFra
     return flagged.withColumn(key, F.when(F.col("is_known"), F.col(key))).drop("is_known")
 
 
-def _per_product_row(staged: DataFrame, products: DataFrame, rate: Column, run_time: datetime) -> DataFrame:
+def orders_per_listing(staged: DataFrame, products: DataFrame, rate: Column, run_time: datetime) -> DataFrame:
+    """Fact rows against stored products. A product with several rows repeats its orders once for each."""
     listings = products.select(
         F.col("source_product_id").alias("product_id"), "category", F.col("product_master_id").alias("listed_key")
     )
@@ -75,26 +86,21 @@ def _per_product_row(staged: DataFrame, products: DataFrame, rate: Column, run_t
 def build_orders(
     staged: DataFrame, users: DataFrame, products: DataFrame, rate: Column, run_time: datetime
 ) -> DataFrame:
-    """The fact against stored dimensions. A product with several rows repeats its orders once for each."""
-    listed = _per_product_row(staged, products, rate, run_time)
-    return keep_known_key(listed, users, "user_master_id")
+    """The fact against both stored dimensions. An order whose dimension row is missing keeps a null key."""
+    return keep_known_key(orders_per_listing(staged, products, rate, run_time), users, "user_master_id")
 
 
-def derive_orders(
-    staged: DataFrame, rate: Column | None = None, run_time: datetime = YEAR_END_RUN
-) -> DataFrame:
+def derive_orders(staged: DataFrame, rate: Column | None = None, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """What ``build_orders`` gives with dimensions made from the same rows, without computing their metrics.
 
     Leave ``rate`` out where the GBP amounts aren't needed.
     """
-    products = materialize(
-        staged.select(F.col("product_id").alias("source_product_id"), "category")
-        .distinct()
-        .withColumn("product_master_id", surrogate_key("source_product_id"))
-    )
-    return _per_product_row(staged, products, no_rate() if rate is None else rate, run_time)
+    products = materialize(product_listings(staged))
+    return orders_per_listing(staged, products, no_rate() if rate is None else rate, run_time)
 
 
 def read_orders(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """The order fact of a data folder, unpublished."""
+    products = materialize(product_listings(read_staged(spark, data_dir)))
     rate = latest_rate(read_input(spark, data_dir, RATES))
-    return derive_orders(read_staged(spark, data_dir, run_time), rate, run_time)
+    return orders_per_listing(read_staged(spark, data_dir, spread=True), products, rate, run_time)

@@ -109,9 +109,13 @@ def dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(day.isNotNull()).withColumn("order_month", F.trunc(day, "month"))
 
 
-def read_staged(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
-    return stage(read_input(spark, data_dir, PURCHASES), run_time)
+def read_staged(
+    spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN, spread: bool = False
+) -> DataFrame:
+    """The staged purchase lines of a data folder, repeats included."""
+    return stage(read_input(spark, data_dir, PURCHASES, spread), run_time)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases of a data folder, each once."""
     return surviving_deliveries(read_staged(spark, data_dir))

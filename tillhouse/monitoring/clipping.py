@@ -28,6 +28,9 @@ SIGMAS = 3
 # Cents are squared in two halves of nine digits, so that no sum of squares overflows.
 _HALF = 10**9
 
+# Up to this many cents, the rounding errors of doubles stay far below one cent.
+_EXACT_IN_DOUBLES = 10**10
+
 _OUTCOME = pa.schema(
     {
         "product_id": pa.string(),
@@ -46,7 +49,9 @@ def clip_prices(transactions: DataFrame, tail: int = 500) -> DataFrame:
     """
     lines = materialize(transactions.select("transaction_id", "product_id", "price"))
     lines = lines.withColumn("cents", (F.col("price") * 100).cast("long"))
-    outcomes = _clip_pass(lines, None, tail)
+    suspects = materialize(_may_lose_a_price(lines))
+    lines = lookup(lines, suspects, ["product_id"], "semi")
+    outcomes = _clip_pass(lines, suspects, tail)
     settled = [outcomes.where("is_settled")]
     while not (unsettled := outcomes.where(~F.col("is_settled")).select("product_id", "rounds")).isEmpty():
         remaining = lookup(lines, unsettled, ["product_id"], "inner").where(_removal_round() == 0)
@@ -66,8 +71,16 @@ def _removal_round() -> Column:
     return F.array_position(inside, False).cast("int")
 
 
-def _clip_pass(lines: DataFrame, played: DataFrame | None, tail: int) -> DataFrame:
-    """Play further rounds on the lines. Returns the products that have had any, ``played`` ones included."""
+def _may_lose_a_price(lines: DataFrame) -> DataFrame:
+    """The products that the first round may touch, which are few. Doubles decide this, with a wide margin."""
+    cents = F.col("cents").cast("double")
+    furthest = F.greatest(F.max(cents) - F.avg(cents), F.avg(cents) - F.min(cents))
+    suspect = (furthest > (SIGMAS - 0.25) * F.stddev_samp(cents)) | (F.max(F.abs(cents)) > _EXACT_IN_DOUBLES)
+    return lines.groupBy("product_id").agg(suspect.alias("is_suspect")).where("is_suspect").select("product_id")
+
+
+def _clip_pass(lines: DataFrame, played: DataFrame, tail: int) -> DataFrame:
+    """Play further rounds on the lines of the products in ``played``. Returns those that have had any."""
     prices = lines.groupBy("product_id", "cents").agg(F.count("*").alias("sales"))
     upper, lower = F.expr(f"cents div {_HALF}"), F.col("cents") % _HALF
     terms = {"n": 1, "sum": F.col("cents"), "upper": upper * upper, "mixed": upper * lower, "lower": lower * lower}
@@ -83,10 +96,8 @@ def _clip_pass(lines: DataFrame, played: DataFrame | None, tail: int) -> DataFra
         for side in (F.asc("cents"), F.desc("cents"))
     )
     tails = ends.groupBy("product_id").agg(F.sort_array(F.collect_set(F.array("cents", "sales"))).alias("tails"))
-    # No one of n values lies further than (n - 1) / sqrt(n) deviations from their mean.
-    could_lose = (F.col("n") > SIGMAS**2 + 1) & (F.col("prices") > 1)
-    products = sums.where(could_lose) if played is None else sums.join(played, "product_id")
-    return materialize(products.join(tails, "product_id").mapInArrow(_play_batches, from_arrow_schema(_OUTCOME)))
+    products = sums.join(played, "product_id").join(tails, "product_id")
+    return materialize(products.mapInArrow(_play_batches, from_arrow_schema(_OUTCOME)))
 
 
 def _play_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Masking requested users in the raw tables, with evidence for each request."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillhouse.functions.text import normalise
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import later, ordered_groups, running
+from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.inputs import PURCHASES, REGIONAL_PURCHASES, STATUS_EVENTS
 from tillhouse.sources.warehouse import Warehouse
@@ -37,15 +39,17 @@ def mask_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame], request
     def flagged(rows: DataFrame) -> DataFrame:
         return lookup(_with_clean_id(rows), requested, _USER)
 
-    matches = {}
-    for name, rows in sources.items():
-        marked = flagged(rows)
+    def mask(name: str) -> DataFrame:
+        marked = flagged(sources[name])
         masked = marked.withColumn("user_id", F.when(F.col("is_requested").isNull(), F.col("user_id")))
-        copy = warehouse.table(f"masked.{name}").replace(masked.select(rows.columns))
+        copy = warehouse.table(f"masked.{name}").replace(masked.select(sources[name].columns))
         kept, exposed = flagged(copy).agg(F.count("*"), F.count("is_requested")).first()
-        if exposed or kept != rows.count():
+        if exposed or kept != sources[name].count():
             raise MaskingIncomplete(f"{name}: the copy has {kept} rows, {exposed} of them of requested users")
-        matches[EVIDENCE_COLUMNS[name]] = marked.where("is_requested")
+        return marked.where("is_requested")
+
+    found = concurrently(warehouse.spark, *[partial(mask, name) for name in sources])
+    matches = {EVIDENCE_COLUMNS[name]: rows for name, rows in zip(sources, found)}
     return warehouse.table(EVIDENCE_TABLE).replace(_evidence(requests, matches))
 
 

@@ -5,17 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.currency.rates import no_rate
+from tillhouse.currency.rates import latest_rate, no_rate
 from tillhouse.functions.dates import loaded_before
 from tillhouse.incremental.events import read_events
 from tillhouse.incremental.statuses import apply_events, latest_events, trackable_orders
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.masters import publish_masters
-from tillhouse.models.orders import derive_orders, member_keys, read_orders
+from tillhouse.models.orders import derive_orders, member_keys, orders_per_listing, product_listings
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import STAGING, read_staged, surviving_deliveries
 from tillhouse.models.users import build_users
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.privacy.deletion import mark_deleted
 from tillhouse.quality import diagnostics, quarantine
@@ -36,16 +37,18 @@ def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_input(spark, data_dir, name) for name in (PURCHASES, RATES)}
 
 
-def _dimension_keys(staged: DataFrame) -> dict[str, DataFrame]:
-    return {
-        USERS.name: materialize(member_keys(staged, "user")),
-        PRODUCTS.name: materialize(member_keys(staged, "product")),
-    }
+def _orders_and_dimension_keys(spark: SparkSession, data_dir: str, run_time: datetime) -> dict[str, DataFrame]:
+    staged, rate = read_staged(spark, data_dir), latest_rate(read_input(spark, data_dir, RATES))
+    users, products = concurrently(
+        spark, lambda: materialize(member_keys(staged, "user")), lambda: materialize(product_listings(staged))
+    )
+    orders = orders_per_listing(read_staged(spark, data_dir, spread=True), products, rate, run_time)
+    return {ORDERS.name: orders, USERS.name: users, PRODUCTS.name: products}
 
 
-def _standard_tests(tested: Mapping[str, DataFrame], run_time: datetime, **parents: DataFrame) -> DataFrame:
+def _standard_tests(tested: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     suite = standard_suite(run_time.date())
-    return run_checks({**tested, **parents}, {model: suite[model] for model in tested})
+    return run_checks(tested, {model: suite[model] for model in tested})
 
 
 def quality_test_run(
@@ -57,7 +60,7 @@ def quality_test_run(
 ) -> DataFrame:
     """Build the master tables, run the whole suite, and store the results with their verdict."""
     warehouse = Warehouse(spark, output_dir)
-    models = _sources(spark, data_dir) | {STAGING: read_staged(spark, data_dir, run_time)}
+    models = _sources(spark, data_dir) | {STAGING: read_staged(spark, data_dir, run_time, spread=True)}
     models |= publish_masters(warehouse, models[STAGING], models[RATES], run_time)
     results = run_checks(models, suite or standard_suite(run_time.date()))
     return record_results(warehouse.table(RESULTS_TABLE), results, run_time).results
@@ -81,26 +84,26 @@ def dq_master_users(spark: SparkSession, data_dir: str, run_time: datetime = YEA
 
 def dq_master_products(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """Test the product dimension without publishing it."""
-    products = materialize(build_products(read_staged(spark, data_dir), run_time))
+    products = materialize(build_products(read_staged(spark, data_dir, spread=True), run_time))
     return _standard_tests({PRODUCTS.name: products}, run_time)
 
 
 def dq_master_orders(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """Test the order fact, and its references to both dimensions, without publishing it."""
-    parents = _dimension_keys(read_staged(spark, data_dir))
-    return _standard_tests({ORDERS.name: read_orders(spark, data_dir, run_time)}, run_time, **parents)
+    models = _orders_and_dimension_keys(spark, data_dir, run_time)
+    return run_checks(models, {ORDERS.name: standard_suite(run_time.date())[ORDERS.name]})
 
 
 def dq_quarantine_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Split the order fact into a clean table and a quarantine, and return what is quarantined and why."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, models = Warehouse(spark, output_dir), _orders_and_dimension_keys(spark, data_dir, run_time)
     quarantined = warehouse.table(quarantine.QUARANTINED_ORDERS_TABLE)
     quarantine.split_by_tests(
-        read_orders(spark, data_dir, run_time),
+        models[ORDERS.name],
         standard_suite(run_time.date())[ORDERS.name],
-        _dimension_keys(read_staged(spark, data_dir)),
+        models,
         warehouse.table(quarantine.CLEAN_ORDERS_TABLE),
         quarantined,
     )

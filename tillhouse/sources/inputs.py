@@ -13,6 +13,9 @@ from pyspark.sql.types import (
 )
 
 from tillhouse.sources.files import Files
+from tillhouse.sources.warehouse import Warehouse
+
+RAW_NAMESPACE = "raw"
 
 PURCHASES = "raw_ecommerce_data"
 REGIONAL_PURCHASES = "raw_regional_data"
@@ -63,24 +66,27 @@ SCHEMAS = {
     MAPPINGS: _schema(field_name=_TEXT, source_value=_TEXT, standard_value=_TEXT),
 }
 
+# Spark makes no split smaller than this, and one task reads a whole Parquet row group.
 _SMALLEST_SPLIT = 4 << 20
-_BYTES_PER_SPREAD_TASK = 512 << 10
-_LARGEST_SPREAD_INPUT = 128 << 20
+_SMALLEST_SPREAD = 1 << 20
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns.
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table with its declared columns.
 
-    Spark hands a few megabytes of Parquet to a single task, which then does all the hashing and parsing.
-    Only such a small input is spread over the cores; one that has splits enough is never shuffled here.
+    It is ``<data_dir>/<name>.parquet``, a file or a folder, or else the raw table of the warehouse ``data_dir``.
+    ``spread`` is for jobs with much work per row: it deals the loads of an input with few splits out to all cores.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    size, cores = Files(spark, path).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_SPREAD_TASK)
-    leaves_cores_idle = size < min(cores * _SMALLEST_SPLIT // 2, _LARGEST_SPREAD_INPUT)
-    if leaves_cores_idle and tasks > 1 and "loaded_at" in rows.columns:
-        return rows.repartition(tasks, "loaded_at")
+    source = Files(spark, f"{data_dir}/{name}.parquet")
+    if not source.exists():
+        landed = Warehouse(spark, data_dir).table(f"{RAW_NAMESPACE}.{name}")
+        if not landed.exists():
+            raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor the raw table {name}")
+        return landed.read()
+    rows = spark.read.schema(SCHEMAS[name]).parquet(source.location())
+    cores = spark.sparkContext.defaultParallelism
+    if spread and _SMALLEST_SPREAD < source.size() < cores * _SMALLEST_SPLIT // 2:
+        return rows.repartition(cores, "loaded_at")
     return rows
 
 
