@@ -113,3 +113,26 @@ def restate_revenue(transactions: DataFrame, rates: DataFrame) -> DataFrame:
         )
         .withColumn("restatement_gbp", (F.col("revenue_asof_gbp") - F.col("revenue_latest_gbp")).cast(TOTAL))
     )
+
+
+def rate_ages(staged: DataFrame, rates: DataFrame, stale_after_days: int = 31) -> DataFrame:
+    """Per ``currency`` and month, the lines that convert to GBP at no rate or at a stale one.
+
+    A rate stays in force however old it gets, so a pair that is no longer quoted goes unnoticed elsewhere.
+    """
+    foreign = dated(staged).where(F.col("currency") != REPORTING_CURRENCY)
+    days = foreign.groupBy(F.col("currency").alias("currency_from"), "order_month", "purchase_date").agg(
+        F.count("*").alias("lines"), total("final_price").alias("amount")
+    )
+    age, lines = F.datediff("purchase_date", "rate_date"), F.col("lines")
+    return (
+        with_rate_in_force(days, quotes(rates, target=REPORTING_CURRENCY))
+        .groupBy(F.col("currency_from").alias("currency"), "order_month")
+        .agg(
+            F.sum(lines).alias("lines"),
+            F.sum(F.when(age.isNull(), lines).otherwise(0)).alias("lines_without_rate"),
+            F.sum(F.when(age > stale_after_days, lines).otherwise(0)).alias("stale_lines"),
+            total(F.when(age > stale_after_days, F.col("amount")).otherwise(0)).alias("stale_amount_local"),
+            F.max(age).alias("oldest_rate_days"),
+        )
+    )

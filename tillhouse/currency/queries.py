@@ -1,11 +1,13 @@
 """Rates and conversions, from a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.currency import conversion
 from tillhouse.currency.chains import value_through_chains
-from tillhouse.currency.rates import latest_by_pair
+from tillhouse.currency.rates import SOURCE_CURRENCY, latest_by_pair
 from tillhouse.models.staging import read_staged, read_transactions
+from tillhouse.operators.frames import union_all
 from tillhouse.sources.inputs import RATES, REGIONAL_PURCHASES, read_input
 
 
@@ -45,3 +47,10 @@ def chained_rate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional revenue per currency in GBP, also where there is no direct rate."""
     regional = conversion.stage_regional(read_input(spark, data_dir, REGIONAL_PURCHASES))
     return value_through_chains(regional, read_input(spark, data_dir, RATES))
+
+
+def rate_staleness(spark: SparkSession, data_dir: str, stale_after_days: int = 31) -> DataFrame:
+    """Which currencies and months convert at a missing or outdated rate, to show where the list needs upkeep."""
+    in_dollars = read_staged(spark, data_dir).withColumn("currency", F.lit(SOURCE_CURRENCY))
+    regional = conversion.stage_regional(read_input(spark, data_dir, REGIONAL_PURCHASES))
+    return conversion.rate_ages(union_all([in_dollars, regional]), read_input(spark, data_dir, RATES), stale_after_days)

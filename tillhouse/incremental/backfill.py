@@ -22,5 +22,6 @@ def backfill(table: Table, staged: DataFrame, start: date, end: date) -> DataFra
     if start >= end:
         raise ValueError(f"the range from {start} to {end} holds no day")
     months, in_range = month_labels(start, end), in_date_range("purchase_date", start, end)
-    table.replace_partitions(table.read(months).where(~in_range).unionByName(staged.where(in_range)), months)
+    kept = table.read_or_empty(staged.schema, months).where(~in_range)
+    table.replace_partitions(kept.unionByName(staged.where(in_range)), months)
     return table.read()

@@ -20,8 +20,13 @@ from tillhouse.operators.versions import apply_snapshot, by_closing_run, runs_du
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-USER_HISTORY_TABLE = "history.users"
-PRODUCT_HISTORY_TABLE = "history.products"
+
+def user_history(warehouse: Warehouse) -> Table:
+    return warehouse.table("history.users", by_closing_run())
+
+
+def product_history(warehouse: Warehouse) -> Table:
+    return warehouse.table("history.products", by_closing_run())
 
 
 def _with_first_run(staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
@@ -87,10 +92,10 @@ def _catch_up(
 def track_users(warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
     """At each run, open a version for users who are new or in another segment. Returns the history."""
     return _catch_up(
-        warehouse.table(USER_HISTORY_TABLE, by_closing_run()),
+        user_history(warehouse),
         staged,
         run_times,
-        "source_user_id",
+        "user_master_id",
         gains_of=_user_gains,
         snapshot_of=_user_snapshot,
         changed=lambda old, new: old.customer_segment != new.customer_segment,
@@ -111,10 +116,10 @@ def track_products(
         return (old.category != new.category) | (moved > F.abs(old.avg_price) * price_move.numerator)
 
     return _catch_up(
-        warehouse.table(PRODUCT_HISTORY_TABLE, by_closing_run()),
+        product_history(warehouse),
         staged,
         run_times,
-        "source_product_id",
+        "product_master_id",
         gains_of=_product_gains,
         snapshot_of=_product_snapshot,
         changed=changed,

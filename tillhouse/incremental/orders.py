@@ -10,6 +10,7 @@ from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.declarations import ORDERS
 from tillhouse.models.orders import by_order_month, order_rows
 from tillhouse.models.staging import surviving_deliveries
+from tillhouse.operators.compare import count_differences
 from tillhouse.operators.merge import upsert_columns
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ MONTHLY_ORDERS_TABLE = "master.orders_by_month"
 # What a later delivery may change in a stored order.
 UPDATED_COLUMNS = ("order_status", "original_final_price", "dbt_updated_at")
 
+_KEY = "order_master_id"
+
 
 def load_orders(
     warehouse: Warehouse, staged: DataFrame, rates: DataFrame, run_time: datetime, before: datetime | None = None
@@ -29,7 +32,7 @@ def load_orders(
     window = pending_loads(table, staged, before)
     if not (window.is_empty and table.exists()):
         batch = order_rows(surviving_deliveries(staged.where(window.holds())), latest_rate(rates), run_time)
-        upsert_columns(table, ORDERS.conform(batch), "order_master_id", UPDATED_COLUMNS, loaded_through=window.through)
+        upsert_columns(table, ORDERS.conform(batch), _KEY, UPDATED_COLUMNS, loaded_through=window.through)
     return table.read()
 
 
@@ -41,3 +44,13 @@ def store_by_month(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 def orders_between(table: Table, start: date, end: date) -> DataFrame:
     """The orders from ``start`` up to, but not including, ``end``. Other months aren't even listed."""
     return table.read(month_labels(start, end)).where(in_date_range("order_date", start, end))
+
+
+def drift_from_rebuild(merged: DataFrame, staged: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per column, the merged orders that a rebuild from ``staged`` would give another value.
+
+    Merges keep what was first inserted, so later corrections and new rates pile up until the next rebuild.
+    """
+    rebuilt = order_rows(surviving_deliveries(staged), latest_rate(rates), datetime.min)
+    compared = [name for name in ORDERS.columns if name not in (_KEY, "dbt_processed_at", "dbt_updated_at")]
+    return count_differences(merged, rebuilt, _KEY, compared)

@@ -17,7 +17,7 @@ from tillhouse.functions.money import total
 from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.incremental.dimension_history import track_products, track_users
 from tillhouse.incremental.events import append_history, number_versions, read_events
-from tillhouse.incremental.orders import load_orders, store_by_month
+from tillhouse.incremental.orders import drift_from_rebuild, load_orders, store_by_month
 from tillhouse.incremental.repair import early_orders_table, orders_with_orphans, repair_orphans
 from tillhouse.incremental.statuses import add_orders, merge_events, trackable_orders
 from tillhouse.incremental.users import describe_changes, refresh_users
@@ -43,6 +43,17 @@ def orders_incremental_load(
     return load_orders(warehouse, staged, rates, run_times[-1])
 
 
+def merge_drift_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = schedule.ORDER_LOAD_RUNS,
+) -> DataFrame:
+    """How far the merged order fact has drifted from a rebuild, column by column, to tell when one is due."""
+    merged = orders_incremental_load(spark, data_dir, output_dir, run_times)
+    return drift_from_rebuild(merged, read_staged(spark, data_dir), read_input(spark, data_dir, RATES))
+
+
 def orders_status_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = schedule.YEAR_END_RUN
 ) -> DataFrame:

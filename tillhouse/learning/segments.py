@@ -29,9 +29,11 @@ def learn_segments(habits: DataFrame, segments: int = 4, seed: int = 1) -> DataF
     ).first()
     centres = []
     if users:
-        points = habits.select(array_to_vector(F.array(*_standardised(means, deviations))).alias("features"))
-        found = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points).clusterCenters()
-        centres = sorted((centre.tolist() for centre in found), key=lambda centre: centre[::-1])
+        coordinates = _standardised(means, deviations)
+        points = habits.select(array_to_vector(F.array(*coordinates)).alias("features"), coordinates[-1].alias("value"))
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+        by_value = model.transform(points).groupBy("prediction").agg(F.avg("value")).collect()
+        centres = [model.clusterCenters()[found].tolist() for found, _ in sorted(by_value, key=lambda row: row[1])]
     rows = [(number, centre, means, deviations) for number, centre in enumerate(centres, start=1)]
     return literal_frame(habits.sparkSession, rows, _MODEL)
 

@@ -12,7 +12,14 @@ from tillhouse.sources.warehouse import Warehouse
 SOURCE_SYSTEM = "RAW_ECOMMERCE_DATA"
 
 
+class Field(NamedTuple):
+    data_type: str
+    meaning: str
+
+
 class ColumnFinding(NamedTuple):
+    """A column's declared type beside the one found; None where it is absent."""
+
     column_name: str
     expected_type: str | None
     actual_type: str | None
@@ -32,10 +39,12 @@ class SchemaDrift(ValueError):
 
 @dataclass(frozen=True)
 class Declaration:
+    """A master table's columns in order, and the facts about it that are stored with it."""
+
     name: str
     grain: str
     contains_pii: bool
-    columns: Mapping[str, str]
+    columns: Mapping[str, Field]
     owner: str = "data_engineering"
     latest_version: int = 1
 
@@ -44,9 +53,8 @@ class Declaration:
 
     def compare(self, rows: DataFrame) -> list[ColumnFinding]:
         """Every column that is declared or present. Order and nullability don't matter; no row is read."""
-        actual = dict(rows.dtypes)
-        names = dict.fromkeys([*self.columns, *actual])
-        return [ColumnFinding(name, self.columns.get(name), actual.get(name)) for name in names]
+        expected, actual = {name: field.data_type for name, field in self.columns.items()}, dict(rows.dtypes)
+        return [ColumnFinding(name, expected.get(name), actual.get(name)) for name in expected | actual]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with their columns in declared order, or ``SchemaDrift``."""
@@ -62,29 +70,35 @@ class Declaration:
             grain=self.grain,
             contains_pii=self.contains_pii,
             latest_version=self.latest_version,
+            column_comments={name: field.meaning for name, field in self.columns.items()},
         )
 
 
+_SOURCE = {"source_system": Field("string", "The system that the row came from")}
+_VALIDITY = {
+    "dbt_valid_from": Field("timestamp_ntz", "The run that opened this version"),
+    "dbt_valid_to": Field("timestamp_ntz", "The run that closed this version; null while it is open"),
+    "is_current": Field("boolean", "Whether this version is open"),
+}
+
 USERS = Declaration(
     "master_users",
     grain="one row per user",
     contains_pii=True,
     columns={
-        "user_master_id": "string",
-        "source_user_id": "string",
-        "first_purchase_date": "date",
-        "last_purchase_date": "date",
-        "total_orders": "bigint",
-        "lifetime_value": "decimal(18,2)",
-        "customer_segment": "string",
-        "source_system": "string",
-        "last_loaded_at": "timestamp_ntz",
-        "dbt_valid_from": "timestamp_ntz",
-        "dbt_valid_to": "timestamp_ntz",
-        "is_current": "boolean",
-        "is_deleted": "boolean",
-        "deleted_at": "timestamp_ntz",
-        "deleted_reason": "string",
+        "user_master_id": Field("string", "MD5 of the cleaned user id"),
+        "source_user_id": Field("string", "The shop's user id, cleaned; null once the user is deleted"),
+        "first_purchase_date": Field("date", "Earliest readable purchase date"),
+        "last_purchase_date": Field("date", "Latest readable purchase date"),
+        "total_orders": Field("bigint", "Distinct transactions"),
+        "lifetime_value": Field("decimal(18,2)", "USD paid over all delivered lines, repeats included"),
+        "customer_segment": Field("string", "VIP from 10 orders, LOYAL from 5, REPEAT from 2, else NEW"),
+        **_SOURCE,
+        "last_loaded_at": Field("timestamp_ntz", "The newest load with a line of this user"),
+        **_VALIDITY,
+        "is_deleted": Field("boolean", "Whether a deletion request has been carried out"),
+        "deleted_at": Field("timestamp_ntz", "The run that carried it out"),
+        "deleted_reason": Field("string", "The reason given in the user's earliest request"),
     },
 )
 
@@ -93,19 +107,17 @@ PRODUCTS = Declaration(
     grain="one row per product",
     contains_pii=False,
     columns={
-        "product_master_id": "string",
-        "source_product_id": "string",
-        "category": "string",
-        "times_sold": "bigint",
-        "unique_customers": "bigint",
-        "avg_price": "decimal(18,2)",
-        "avg_discount_pct": "bigint",
-        "first_sold_date": "date",
-        "last_sold_date": "date",
-        "source_system": "string",
-        "dbt_valid_from": "timestamp_ntz",
-        "dbt_valid_to": "timestamp_ntz",
-        "is_current": "boolean",
+        "product_master_id": Field("string", "MD5 of the cleaned product id"),
+        "source_product_id": Field("string", "The shop's product id, cleaned"),
+        "category": Field("string", "Standard category; a product sold under several has a row for each"),
+        "times_sold": Field("bigint", "Distinct transactions"),
+        "unique_customers": Field("bigint", "Distinct buyers"),
+        "avg_price": Field("decimal(18,2)", "Mean list price in USD"),
+        "avg_discount_pct": Field("bigint", "Mean discount in whole percent; 0 if none is known"),
+        "first_sold_date": Field("date", "Earliest readable purchase date"),
+        "last_sold_date": Field("date", "Latest readable purchase date"),
+        **_SOURCE,
+        **_VALIDITY,
     },
 )
 
@@ -114,24 +126,24 @@ ORDERS = Declaration(
     grain="one row per transaction",
     contains_pii=False,
     columns={
-        "order_master_id": "string",
-        "source_transaction_id": "string",
-        "user_master_id": "string",
-        "product_master_id": "string",
-        "order_date": "date",
-        "payment_method": "string",
-        "product_category": "string",
-        "original_price": "decimal(18,2)",
-        "original_final_price": "decimal(18,2)",
-        "discount_percentage": "decimal(5,2)",
-        "price_gbp": "decimal(18,2)",
-        "final_price_gbp": "decimal(18,2)",
-        "discount_amount_gbp": "decimal(18,2)",
-        "reporting_currency": "string",
-        "order_status": "string",
-        "source_system": "string",
-        "source_loaded_at": "timestamp_ntz",
-        "dbt_processed_at": "timestamp_ntz",
-        "dbt_updated_at": "timestamp_ntz",
+        "order_master_id": Field("string", "MD5 of the transaction id"),
+        "source_transaction_id": Field("string", "MD5 of the raw user, product, date and price paid"),
+        "user_master_id": Field("string", "The buyer in master_users; null if missing there"),
+        "product_master_id": Field("string", "The product in master_products; null if missing there"),
+        "order_date": Field("date", "Day of purchase; null if unreadable"),
+        "payment_method": Field("string", "Standard payment method"),
+        "product_category": Field("string", "Category of the product's row in master_products"),
+        "original_price": Field("decimal(18,2)", "List price in USD"),
+        "original_final_price": Field("decimal(18,2)", "Price paid in USD"),
+        "discount_percentage": Field("decimal(5,2)", "Percent off the list price"),
+        "price_gbp": Field("decimal(18,2)", "List price in GBP at the latest rate"),
+        "final_price_gbp": Field("decimal(18,2)", "Price paid in GBP at the latest rate"),
+        "discount_amount_gbp": Field("decimal(18,2)", "The gap between the two GBP prices"),
+        "reporting_currency": Field("string", "The currency of the converted amounts"),
+        "order_status": Field("string", "COMPLETED until a status event says otherwise"),
+        **_SOURCE,
+        "source_loaded_at": Field("timestamp_ntz", "The load that brought the line"),
+        "dbt_processed_at": Field("timestamp_ntz", "The run that first stored the row"),
+        "dbt_updated_at": Field("timestamp_ntz", "The last change to the row"),
     },
 )

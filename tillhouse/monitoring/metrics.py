@@ -73,3 +73,9 @@ def log_days(table: Table, loads: DataFrame, start: date | None = None, end: dat
     fresh = _loaded_days(loads.where(within("loaded_at")))
     kept = table.read_or_empty(fresh.schema).where((F.col("row_count") > 0) & ~within("newest_loaded_at"))
     return table.replace(_with_empty_days(kept.unionByName(fresh)))
+
+
+def log_new_days(table: Table, loads: DataFrame) -> DataFrame:
+    """Log from the last stored day on, which may have been logged before it was over."""
+    last_day = table.read().agg(F.max("load_day")).first()[0] if table.exists() else None
+    return log_days(table, loads, start=last_day)

@@ -12,19 +12,16 @@ from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.masters import publish_masters
 from tillhouse.models.staging import STAGING, stage
 from tillhouse.operators.frames import union_all
+from tillhouse.plans.steps import check_steps
 from tillhouse.quality.checks import Suite
 from tillhouse.quality.runner import RESULTS_TABLE, record_results, run_checks
 from tillhouse.quality.suite import standard_suite
-from tillhouse.sources.inputs import PURCHASES, RATES
+from tillhouse.sources.inputs import LANDING_FOLDER, PURCHASES, RATE_FILE, RATES
 from tillhouse.sources.landing import RATE_TABLE, RAW_TABLE, ingest_exports, ingest_rates
 from tillhouse.sources.warehouse import Warehouse
 
 STEPS = ("ingest", "staging", "masters", "tests")
 
-# What an input folder holds.
-LANDING_FOLDER = "landing"
-RATE_FILE = "exchange_rates.csv"
-
 # The money column that is totalled for each model.
 _AMOUNTS = {
     PURCHASES: "final_price_rs",
@@ -48,8 +45,7 @@ def refresh(
     Every table is replaced in one step, so after a stop at any point it is enough to run again. The tests come
     last, and a failing one holds no table back; their verdict is stored with the results.
     """
-    if unknown := sorted(set(steps) - set(STEPS)):
-        raise ValueError(f"unknown steps {unknown}; choose from {STEPS}")
+    check_steps(steps, STEPS)
     warehouse = Warehouse(spark, output_dir)
     if "ingest" in steps:
         ingest_exports(warehouse, f"{input_dir}/{LANDING_FOLDER}", run_time)

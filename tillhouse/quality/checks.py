@@ -112,8 +112,15 @@ _KINDS = {
 def extended(suite: Suite, additions: Mapping[str, Sequence[Mapping]]) -> Suite:
     """The suite with more tests, given per model as plain mappings of ``kind`` and that kind's arguments."""
 
-    def build(kind: str, **arguments) -> Check:
-        return _KINDS[kind](**arguments)
-
-    added = {model: [build(**entry) for entry in entries] for model, entries in additions.items()}
+    def build(entry: Mapping) -> Check:
+        arguments = dict(entry)
+        kind = arguments.pop("kind", None)
+        if kind not in _KINDS:
+            raise ValueError(f"unknown kind of test {kind}; choose from {', '.join(_KINDS)}")
+        try:
+            return _KINDS[kind](**arguments)
+        except TypeError as problem:
+            raise ValueError(f"cannot read the test {entry}: {problem}") from problem
+
+    added = {model: list(map(build, entries)) for model, entries in additions.items()}
     return {model: [*suite.get(model, ()), *added.get(model, ())] for model in {**suite, **added}}

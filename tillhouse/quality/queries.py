@@ -11,7 +11,7 @@ from tillhouse.incremental.events import read_events
 from tillhouse.incremental.statuses import apply_events, latest_events, trackable_orders
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.masters import publish_masters
-from tillhouse.models.orders import derive_orders, member_keys, orders_per_listing, product_listings
+from tillhouse.models.orders import derive_orders, member_keys, orders_per_listing, product_listings, read_orders
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import STAGING, read_staged, surviving_deliveries
 from tillhouse.models.users import build_users
@@ -21,7 +21,8 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.privacy.deletion import mark_deleted
 from tillhouse.quality import diagnostics, quarantine
 from tillhouse.quality.checks import Suite
-from tillhouse.quality.runner import RESULTS_TABLE, record_results, run_checks
+from tillhouse.quality.dictionary import describe_columns
+from tillhouse.quality.runner import RESULTS_TABLE, failures_by_day, record_results, run_checks
 from tillhouse.quality.suite import (
     KNOWN_DELETION_REASON,
     KNOWN_ORDER_STATUS,
@@ -120,6 +121,23 @@ def dq_quarantine_orders(
     )
 
 
+def dq_failures_by_day(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """Staging's failing rows by test and load day, to tell a bad delivery from a steady trickle."""
+    return failures_by_day(read_staged(spark, data_dir, run_time), standard_suite(run_time.date())[STAGING])
+
+
+def data_dictionary(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """Every column of the master tables with its meaning, its nulls and its range."""
+    staged = read_staged(spark, data_dir, run_time)
+    return union_all(
+        [
+            describe_columns(USERS, build_users(staged, run_time)),
+            describe_columns(PRODUCTS, build_products(staged, run_time)),
+            describe_columns(ORDERS, read_orders(spark, data_dir, run_time)),
+        ]
+    )
+
+
 def dq_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that fail staging's uniqueness test, with their cause and the revenue that they overstate."""
     return diagnostics.repeated_transactions(read_staged(spark, data_dir))
@@ -169,6 +187,11 @@ def unparsed_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.date_shapes(read_input(spark, data_dir, PURCHASES))
 
 
+def recovered_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undated transactions that another date layout explains, with the date that they should have."""
+    return diagnostics.recover_dates(read_input(spark, data_dir, PURCHASES))
+
+
 def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and products that arrive under several spellings."""
     return diagnostics.spelling_variants(read_input(spark, data_dir, PURCHASES))

@@ -1,7 +1,7 @@
 """Running a suite of data tests."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.grading import ERROR, PASS, WARN
 from tillhouse.operators.frames import literal_frame, union_all
-from tillhouse.quality.checks import Check, Condition, Relationship, Suite, Unique
+from tillhouse.quality.checks import AcceptedValues, Check, Condition, Relationship, Suite, Unique
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,8 @@ class _Test(NamedTuple):
 
 
 class Verdict(NamedTuple):
+    """The stored results of a run of tests, and whether any is an error."""
+
     results: DataFrame
     failed: bool
 
@@ -36,6 +38,9 @@ def run_checks(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     and once for the columns whose values are counted. All models then share one shuffle of those values.
     """
     listed = [(model, check) for model, checks in suite.items() for check in checks]
+    needed = {*suite, *[check.parent for _, check in listed if isinstance(check, Relationship)]}
+    if unknown := sorted(needed - models.keys()):
+        raise ValueError(f"tests name the unknown models {unknown}; there are {', '.join(models)}")
     tests = [_Test(f"t{number}", *entry) for number, entry in enumerate(listed)]
     spark = next(iter(models.values())).sparkSession
     described = literal_frame(
@@ -115,3 +120,29 @@ def record_results(table: Table, results: DataFrame, run_time: datetime) -> Verd
     log.log(logging.ERROR if failed else logging.INFO, "run of %d data tests %s", len(outcomes), verdict)
     rows = literal_frame(table.spark, outcomes, results.schema.toDDL()).coalesce(1)
     return Verdict(table.replace(rows, verdict=verdict, run_time=run_time), failed)
+
+
+def has_failed(table: Table) -> bool:
+    """The verdict that ``record_results`` stored last."""
+    return table.properties()["verdict"] == "failed"
+
+
+def failures_by_day(rows: DataFrame, checks: Sequence[Check], loaded_at: str = "loaded_at") -> DataFrame:
+    """Per load day, the rows that fail each test of single rows. Days on which a test passes are left out."""
+    row_level = [check for check in checks if isinstance(check, (Condition, AcceptedValues))]
+    outcomes = [
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("test_name"),
+            F.lit(check.severity).alias("severity"),
+            F.count_if(check.fails()).alias("failing_rows"),
+        )
+        for check in row_level
+    ]
+    return (
+        rows.groupBy(F.col(loaded_at).cast("date").alias("load_day"))
+        .agg(F.count("*").alias("tested_rows"), F.array(*outcomes).alias("outcomes"))
+        .select("load_day", F.inline("outcomes"), "tested_rows")
+        .where(F.col("failing_rows") > 0)
+        .withColumn("failure_rate", F.col("failing_rows") / F.col("tested_rows"))
+    )

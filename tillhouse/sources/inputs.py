@@ -25,6 +25,10 @@ DELETION_REQUESTS = "gdpr_deleted_users"
 RATES = "exchange_rates"
 MAPPINGS = "value_mappings"
 
+# Where the shop's files lie in an input folder.
+LANDING_FOLDER = "landing"
+RATE_FILE = "exchange_rates.csv"
+
 _TEXT, _AMOUNT, _MOMENT = StringType(), DecimalType(18, 2), TimestampNTZType()
 
 # The columns of a purchase line as the shop exports it.

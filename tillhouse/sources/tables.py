@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes before it writes, so a failed run loses the table, and a merge cannot read
 the table that it replaces. Here Spark writes every change to a new folder, and a small numbered JSON file
 then names the folders that make up the table. Until that file appears, readers see the previous state.
-Stored files are never altered or removed. A table has one writer at a time.
+Stored files are never altered or removed. A table has one writer at a time; of two that overlap, the later
+to finish fails. This class is the one place to change for a cluster that has a table format with transactions.
 """
 
 import json
@@ -47,9 +48,11 @@ class Table:
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
+        """Whether a write has ever been completed."""
         return self._state().version > 0
 
     def properties(self) -> dict:
+        """What the writes have recorded. A property stays until a later write sets it again."""
         return self._state().properties
 
     def moment(self, name: str) -> datetime | None:
@@ -76,8 +79,9 @@ class Table:
         paths = [f"{self.path}/{state.folders[label]}" for label in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-    def read_or_empty(self, schema: StructType) -> DataFrame:
-        return self.read() if self.exists() else empty_frame(self.spark, schema)
+    def read_or_empty(self, schema: StructType, labels: Iterable[str] | None = None) -> DataFrame:
+        """As ``read``, but no rows with ``schema`` before the table's first write."""
+        return self.read(labels) if self.exists() else empty_frame(self.spark, schema)
 
     def replace(self, rows: DataFrame, **properties) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
@@ -94,11 +98,12 @@ class Table:
             raise ValueError(f"rows fall into stored partitions that are not being replaced: {clashes}")
         self._publish(state, rows.schema, kept | written, properties)
 
-    def append(self, rows: DataFrame, batch: str, **properties) -> None:
-        """Add a named batch to an unpartitioned table, unless it is there already."""
+    def append(self, rows: DataFrame, batch: str, instead_of: Collection[str] = (), **properties) -> None:
+        """Add a named batch to an unpartitioned table, unless it is there already. It may supersede others."""
         state = self._state()
         if batch not in state.folders:
-            self._publish(state, rows.schema, state.folders | {batch: self._write(rows)[WHOLE]}, properties)
+            kept = {label: folder for label, folder in state.folders.items() if label not in instead_of}
+            self._publish(state, rows.schema, kept | {batch: self._write(rows)[WHOLE]}, properties)
 
     def take_over(self, folder: str, schema: StructType, batch: str | None = None) -> None:
         """Move in a folder that the running job has just written: as an appended batch, or as the whole table.
@@ -116,15 +121,18 @@ class Table:
             self._files.make_folder(target)
         self._publish(state, schema, state.folders | {batch: target} if batch else {WHOLE: target}, {})
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier states and failed runs, for the storage's retention job to remove."""
+    def superseded_paths(self) -> list[str]:
+        """What earlier states and failed runs left behind, for the storage's retention job to remove.
+
+        Call it while the table isn't being written: a write in progress looks like a failed one.
+        """
         current = set(self.folders().values())
         partly_current = {folder.rpartition("/")[0] for folder in current}
-        found = []
+        found = [f"versions/{name}" for name in self._files.names("versions/*.json")[:-1]]
         for write in (f"data/{name}" for name in self._files.names("data/*")):
             parts = self._files.names(f"{write}/*=*") if write in partly_current else []
             found += [f"{write}/{part}" for part in parts] or [write]
-        return [f"{self.path}/{folder}" for folder in found if folder not in current]
+        return [f"{self.path}/{path}" for path in found if path not in current]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"

@@ -16,6 +16,7 @@ class Warehouse:
         self.root = self._files.location()
 
     def create_namespace(self, namespace: str) -> None:
+        """Create the namespace unless it exists."""
         self._files.make_folder(namespace)
 
     def table(self, name: str, partition: Partition | None = None) -> Table:
@@ -23,5 +24,6 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", partition)
 
     def table_names(self) -> list[str]:
+        """Every table that has been written, as ``namespace.table``."""
         names = [f"{space}.{name}" for space in self._files.names("*") for name in self._files.names(f"{space}/*")]
         return [name for name in names if self.table(name).exists()]

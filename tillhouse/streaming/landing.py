@@ -11,7 +11,7 @@ from tillhouse.sources.exports import audit_files, audit_report, parse_records
 from tillhouse.sources.inputs import PURCHASES, SCHEMAS, watch_options
 from tillhouse.sources.landing import LINE_SCHEMA, REJECTED_COLUMNS, located, numbered, rejected_text
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import Pace, start
+from tillhouse.streaming.sinks import Pace, bundle_batches, start
 
 STREAMED_RAW_TABLE = "live.raw_ecommerce_data"
 STREAMED_REJECTS_TABLE = "live.rejected_lines"
@@ -30,7 +30,7 @@ def watch_landing_folder(
     A file's load time is its latest ``arrived_at`` in the log ``deliveries``, if that lists its ``file_name``,
     and otherwise its modification time in UTC.
     """
-    raw, rejects = warehouse.table(STREAMED_RAW_TABLE), warehouse.table(STREAMED_REJECTS_TABLE)
+    raw, rejects, audit = map(warehouse.table, (STREAMED_RAW_TABLE, STREAMED_REJECTS_TABLE, STREAMED_FILES_TABLE))
     modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
 
     def with_load_time(records: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def watch_landing_folder(
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = numbered(batch)
         with cached(audit_files(lines)) as files:
-            warehouse.table(STREAMED_FILES_TABLE).append(audit_report(files), str(batch_id))
+            audit.append(audit_report(files), str(batch_id))
             route(
                 with_load_time(parse_records(lines, files)).withColumn("line_text", rejected_text()),
                 F.col("reason").isNotNull(),
@@ -50,6 +50,8 @@ def watch_landing_folder(
                 bad=Destination(rejects, REJECTED_COLUMNS),
                 batch=str(batch_id),
             )
+        for table in (raw, rejects, audit):
+            bundle_batches(table)
 
     reader = warehouse.spark.readStream.schema(LINE_SCHEMA).options(**watch_options(files_per_batch))
     return start(located(reader.text(landing_dir, pathGlobFilter="*.csv"), landing_dir), raw, load, pace)

@@ -54,3 +54,13 @@ def start_upserts(changes: DataFrame, table: Table, key: str, pace: Pace) -> Str
     Each batch holds whole rows, so repeating it is harmless.
     """
     return start(changes, table, lambda batch, _: log_upserts(table, batch, key), pace)
+
+
+def bundle_batches(table: Table, most: int = 200) -> None:
+    """Rewrite a table's appended batches as one whenever there are ``most``, so that it stays quick to open.
+
+    The newest batch stays apart, as a restart may offer it again. No row is rewritten twice.
+    """
+    older = sorted((label for label in table.folders() if label.isdigit()), key=int)[:-1]
+    if len(older) >= most:
+        table.append(table.read(older), f"{older[0]}..{older[-1]}", instead_of=older)

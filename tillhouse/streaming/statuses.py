@@ -16,7 +16,7 @@ from tillhouse.operators.ordered import later, ordered_groups, running
 from tillhouse.operators.scratch import cached
 from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import Pace, start, start_upserts
+from tillhouse.streaming.sinks import Pace, bundle_batches, start, start_upserts
 
 ORDER_STATUS_TABLE = "live.order_status"
 ALERTS_TABLE = "live.overdue_pending"
@@ -72,6 +72,7 @@ def maintain_overdue_alerts(
                 orders = orders.union(log.read().where(fallen_due).select(*ORDER))
             with cached(lookup(log.read(), orders.distinct(), ORDER, "semi")) as events:
                 merge_into(alerts, _judge(events, clock, allowed), "event_id", _raise_or_withdraw, clock=clock)
+        bundle_batches(log)
 
     return start(key_events(raw_events).select(*ORDER, *EVENT_ORDER, "order_status"), alerts, review, pace)
 
