@@ -1,23 +1,35 @@
 """Builders of small input tables, and comparison with the SQL definitions."""
 
+import hashlib
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.models.staging import stage, surviving_deliveries
 from tillhouse.session import build_session
+from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import SCHEMAS
 
 RUN_TIME = datetime(2025, 1, 1)
 
+# The heading of an export, and an ordinary record under it.
+HEADER = "User_ID,Product_ID,Category,Price (Rs.),Discount (%),Final_Price(Rs.),Payment_Method,Purchase_Date"
+RECORD = "u1,p1,Books,100.00,10,90.00,UPI,15-03-2024"
+
 # An ordinary row of each table. Everything in them is made up for the tests.
 _ORDER = {"user_id": "u1", "product_id": "p1", "purchase_date": "15-03-2024", "final_price_rs": "90.00"}
 _LINE = _ORDER | {
@@ -40,21 +52,25 @@ _PARSERS = {"decimal": Decimal, "date": date.fromisoformat, "timestamp_ntz": dat
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on. A failed task is tried again."""
     settings = {
         "spark.driver.memory": "4g",
+        # The quick compiler and a file system without checksum files suit thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
 
 def sample_data(scale: str) -> str:
+    """The folder of sample tables at one scale, such as sf0.001."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -74,6 +90,47 @@ def frame(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def staged(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return stage(frame(spark, "raw_ecommerce_data", *rows), RUN_TIME)
+
+
+def transactions(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return surviving_deliveries(staged(spark, *rows))
+
+
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Text files from their lines, by name."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to fail at the moment at which the named table would become visible, as in a crash."""
+    move = Files.move
+
+    def failing_move(files: Files, name: str, target: str) -> None:
+        if target.endswith(".json") and files.location().endswith(table_name.replace(".", "/")):
+            raise InterruptedError("stopped for the test")
+        move(files, name, target)
+
+    with patch.object(Files, "move", failing_move), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain("formatted")
+    return shown.getvalue()
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given rows; every other table is empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -95,23 +152,38 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
-def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection
-
-
-def assert_matches_sql(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
     """Same columns and same rows, repeats included. Only doubles may differ, by rounding noise."""
-    expected = connection.sql(sql).to_arrow_table()
-    assert rows.columns == expected.column_names
-    found, wanted = values(rows), _sorted_rows(expected)
-    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
-    for row, other in zip(found, wanted):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(sql).to_arrow_table()
+    assert found.column_names == expected.column_names
+    assert found.num_rows == expected.num_rows
+    for row, other in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert row == other or all(map(_close, row, other)), f"{row}, expected {other}"
 
 
+@contextmanager
+def results_in_background(
+    spark: SparkSession, jobs: Mapping[str, Callable], data_dir: str
+) -> Iterator[Mapping[str, Future]]:
+    """Start the jobs on a data folder, a few at a time. On small tables one job leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for name, job in jobs.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, parameter: str, **fixed: str) -> list[str]:
+    """The values of a parameter among the tests of this module that will run with the ``fixed`` others."""
+    calls = [item.callspec.params for item in request.session.items if _is_parametrised_in(item, request.module)]
+    return [call[parameter] for call in calls if parameter in call and fixed.items() <= call.items()]
+
+
+def _is_parametrised_in(item: pytest.Item, module: object) -> bool:
+    return hasattr(item, "callspec") and item.module is module
+
+
 def _close(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)
