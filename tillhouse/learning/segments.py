@@ -27,8 +27,9 @@ def learn_segments(habits: DataFrame, segments: int = 4, seed: int = 1) -> DataF
     users, means, deviations = habits.agg(
         F.count("*"), F.array(*map(F.avg, _coordinates())), F.array(*map(F.stddev_pop, _coordinates()))
     ).first()
-    centres = []
-    if users:
+    # Users who are all alike make one segment. K-means would fail on them.
+    centres = [[0.0] * len(means)] if users else []
+    if any(deviations):
         coordinates = _standardised(means, deviations)
         points = habits.select(array_to_vector(F.array(*coordinates)).alias("features"), coordinates[-1].alias("value"))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
