@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import RATE, convert, fit
+from tillhouse.operators.joins import lookup
 
 SOURCE_CURRENCY = "USD"
 REPORTING_CURRENCY = "GBP"
@@ -65,4 +66,5 @@ def with_rate_in_force(rows: DataFrame, pair_quotes: DataFrame, day: str = "purc
         .select(*codes, "rate", "rate_date", F.explode(F.sequence("rate_date", "until")).alias("rate_day"))
     )
     keyed = rows.withColumn("rate_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
-    return keyed.join(calendar, [*codes, "rate_day"], "left").select(*rows.columns, "rate", "rate_date")
+    rated = lookup(keyed, calendar, [*codes, "rate_day"], grows_with_data=False)
+    return rated.select(*rows.columns, "rate", "rate_date")

@@ -171,6 +171,6 @@ def late_dimension_repair(
 
     table = early_orders_table(Warehouse(spark, output_dir))
     if not table.exists():
-        stale = dimensions(dimensions_built_at)
-        table.replace(orders_with_orphans(surviving_deliveries(staged), *stale, no_rate(), run_time))
+        transactions = materialize(surviving_deliveries(staged))
+        table.replace(orders_with_orphans(transactions, *dimensions(dimensions_built_at), no_rate(), run_time))
     return repair_orphans(table, *dimensions(caught_up_at))

@@ -22,7 +22,7 @@ def stage_with_mappings(raw: DataFrame, mappings: DataFrame, run_time: datetime)
             .groupBy(F.col("source_value").alias(field))
             .agg(F.min("standard_value").alias(f"{field}_code"))
         )
-        raw = lookup(raw, codes, [field])
+        raw = lookup(raw, codes, [field], grows_with_data=False)
     return stage(raw, run_time, category_code=F.col("category_code"), payment_code=F.col("payment_method_code"))
 
 

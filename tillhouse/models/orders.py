@@ -27,14 +27,23 @@ def by_order_month() -> Partition:
 
 
 def order_rows(
-    lines: DataFrame, rate: Column, run_time: datetime, extra: Sequence[Column | str] = ()
+    lines: DataFrame,
+    rate: Column,
+    run_time: datetime,
+    extra: Sequence[Column | str] = (),
+    *,
+    user_key: Column | None = None,
+    product_key: Column | None = None,
 ) -> DataFrame:
-    """One fact row per staged line, under the line's own category and the hash keys of its user and product."""
+    """One fact row per staged line, under the line's own category.
+
+    The dimension keys are the hashes of its user and product, unless keys from a lookup are given.
+    """
     return lines.select(
         surrogate_key("transaction_id").alias("order_master_id"),
         F.col("transaction_id").alias("source_transaction_id"),
-        surrogate_key("user_id").alias("user_master_id"),
-        surrogate_key("product_id").alias("product_master_id"),
+        (surrogate_key("user_id") if user_key is None else user_key).alias("user_master_id"),
+        (surrogate_key("product_id") if product_key is None else product_key).alias("product_master_id"),
         F.col("purchase_date").alias("order_date"),
         "payment_method",
         F.col("category").alias("product_category"),
@@ -73,21 +82,22 @@ def keep_known_key(orders: DataFrame, dimension: DataFrame, key: str) -> DataFra
     return flagged.withColumn(key, F.when(F.col("is_known"), F.col(key))).drop("is_known")
 
 
-def orders_per_listing(staged: DataFrame, products: DataFrame, rate: Column, run_time: datetime) -> DataFrame:
+def orders_per_listing(
+    staged: DataFrame, products: DataFrame, rate: Column, run_time: datetime, user_key: Column | None = None
+) -> DataFrame:
     """Fact rows against stored products. A product with several rows repeats its orders once for each."""
-    listings = products.select(
-        F.col("source_product_id").alias("product_id"), "category", F.col("product_master_id").alias("listed_key")
-    )
+    listings = products.select(F.col("source_product_id").alias("product_id"), "category", "product_master_id")
     lines = lookup(staged.drop("category"), listings, ["product_id"])
-    orders = order_rows(lines, rate, run_time, extra=["listed_key"])
-    return orders.withColumn("product_master_id", F.col("listed_key")).drop("listed_key")
+    return order_rows(lines, rate, run_time, user_key=user_key, product_key=F.col("product_master_id"))
 
 
 def build_orders(
     staged: DataFrame, users: DataFrame, products: DataFrame, rate: Column, run_time: datetime
 ) -> DataFrame:
     """The fact against both stored dimensions. An order whose dimension row is missing keeps a null key."""
-    return keep_known_key(orders_per_listing(staged, products, rate, run_time), users, "user_master_id")
+    buyers = users.select(F.col("user_master_id").alias("user_key"))
+    lines = keep_known_key(staged.withColumn("user_key", surrogate_key("user_id")), buyers, "user_key")
+    return orders_per_listing(lines, products, rate, run_time, user_key=F.col("user_key"))
 
 
 def derive_orders(staged: DataFrame, rate: Column | None = None, run_time: datetime = YEAR_END_RUN) -> DataFrame:

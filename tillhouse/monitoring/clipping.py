@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGMAS = 3
 
+_PRODUCT = ("product_id",)
+
 # Cents are squared in two halves of nine digits, so that no sum of squares overflows.
 _HALF = 10**9
 
@@ -42,7 +44,7 @@ _OUTCOME = pa.schema(
 )
 
 
-def clip_prices(transactions: DataFrame, tail: int = 500) -> DataFrame:
+def clip_prices(transactions: DataFrame, tail: int = 1000) -> DataFrame:
     """The removed transactions, each with its round and with what remains of its product.
 
     ``tail`` is how many distinct prices of each end a pass looks at. It affects only the number of passes.
@@ -50,15 +52,17 @@ def clip_prices(transactions: DataFrame, tail: int = 500) -> DataFrame:
     lines = materialize(transactions.select("transaction_id", "product_id", "price"))
     lines = lines.withColumn("cents", (F.col("price") * 100).cast("long"))
     suspects = materialize(_may_lose_a_price(lines))
-    lines = lookup(lines, suspects, ["product_id"], "semi")
-    outcomes = _clip_pass(lines, suspects, tail)
+    counted = lookup(lines, suspects, _PRODUCT, "semi").groupBy("product_id", "cents").agg(F.count("*").alias("sales"))
+    prices = materialize(counted)
+    outcomes = _clip_pass(prices, suspects, tail)
     settled = [outcomes.where("is_settled")]
     while not (unsettled := outcomes.where(~F.col("is_settled")).select("product_id", "rounds")).isEmpty():
-        remaining = lookup(lines, unsettled, ["product_id"], "inner").where(_removal_round() == 0)
-        outcomes = _clip_pass(remaining, unsettled, tail)
+        remaining = lookup(prices, unsettled, _PRODUCT, "inner").where(_removal_round() == 0)
+        prices = materialize(remaining.drop("rounds"))
+        outcomes = _clip_pass(prices, unsettled, tail)
         settled.append(outcomes.where("is_settled"))
     return (
-        lookup(lines, union_all(settled), ["product_id"], "inner")
+        lookup(lines, union_all(settled), _PRODUCT, "inner")
         .withColumn("removed_in_round", _removal_round())
         .where(F.col("removed_in_round") > 0)
         .select("transaction_id", "product_id", "price", "removed_in_round", "kept_rows", "kept_mean_price")
@@ -79,16 +83,15 @@ def _may_lose_a_price(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(suspect.alias("is_suspect")).where("is_suspect").select("product_id")
 
 
-def _clip_pass(lines: DataFrame, played: DataFrame, tail: int) -> DataFrame:
-    """Play further rounds on the lines of the products in ``played``. Returns those that have had any."""
-    prices = lines.groupBy("product_id", "cents").agg(F.count("*").alias("sales"))
+def _clip_pass(prices: DataFrame, played: DataFrame, tail: int) -> DataFrame:
+    """Play further rounds on the sales per price of the products in ``played``. Returns those that have had any."""
     upper, lower = F.expr(f"cents div {_HALF}"), F.col("cents") % _HALF
     terms = {"n": 1, "sum": F.col("cents"), "upper": upper * upper, "mixed": upper * lower, "lower": lower * lower}
     sums = prices.groupBy("product_id").agg(
         F.count("*").alias("prices"),
         *[F.sum(F.col("sales").cast("decimal(18,0)") * term).alias(name) for name, term in terms.items()],
     )
-    # Spark applies a limit on a rank before the shuffle, so no task gets all prices of a best seller.
+    # Spark applies a limit of up to 1,000 on a rank before the shuffle, so no task gets all prices of a best seller.
     ends = union_all(
         prices.withColumn("rank", F.row_number().over(Window.partitionBy("product_id").orderBy(side))).where(
             F.col("rank") <= tail

@@ -10,26 +10,34 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.session import broadcast_limit, shuffle_partitions
 
 _HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into pieces of a quarter partition, so that a few landing together overfill no task.
+_PIECES_PER_PARTITION = 4
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, grows_with_data: bool = True) -> bool:
     """Measure the rows and compare them with the session's broadcast limit."""
+    limit = broadcast_limit(rows.sparkSession, grows_with_data)
     variable = [f.name for f in rows.schema if isinstance(f.dataType, _VARIABLE_WIDTH)]
     text = F.concat_ws("", *[F.col(name).cast("string") for name in variable])
     row_bytes = F.octet_length(text) + 8 * (len(rows.columns) + 1)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return limit >= 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left", *, grows_with_data: bool = True
+) -> DataFrame:
     """Join ``facts`` to ``dimension``; ``how`` is left, inner, semi or anti.
 
     A dimension that measures small is broadcast. A larger one is joined through a shuffle in which each hot
-    key is salted over as many tasks as its share of the facts would fill. Measuring reads the dimension once
-    more and salting the facts' key, so both should be stored tables or cheap views of them.
+    key is salted over as many tasks as its share of the facts would fill; only a stream cannot be sampled for
+    them. Measuring reads the dimension once more and salting the facts' key, so both should be stored tables
+    or cheap views of them.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, grows_with_data):
         return facts.join(F.broadcast(dimension), list(key), how)
+    if facts.isStreaming:
+        return facts.join(dimension, list(key), how)
 
     key_hash = F.xxhash64(*key)
     hot = F.broadcast(_hot_keys(facts, key_hash))
@@ -46,11 +54,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """Keys that overfill a shuffle partition, of which there are fewer than there are partitions."""
+    """Keys that need several pieces. There are fewer of them than pieces, whatever the size of the facts."""
     sample = facts.select(key_hash.alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
     counts = materialize(sample.groupBy("_key_hash").count())
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(facts.sparkSession)).cast("int")
+    salts = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)).cast("int")
     return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 

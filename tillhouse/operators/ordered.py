@@ -58,7 +58,7 @@ def ordered_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
         return rows.repartition(*key).distinct()
 
     keys = materialize(oversized.select(*key))
-    whole = lookup(rows, keys, key, "anti").distinct().withColumn(_BLOCK, F.lit(0))
+    whole = materialize(lookup(rows, keys, key, "anti").distinct()).withColumn(_BLOCK, F.lit(0))
     blocks = 2 * oversized_rows // limit
     cut = lookup(rows, keys, key, "semi").distinct().repartitionByRange(blocks, *key, *order)
     # Range bounds are sampled, so the blocks are written down before anything reads them twice.

@@ -27,10 +27,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size that is sent to every executor; -1 where the session forbids broadcasts."""
-    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return int(spark.conf.get(BROADCAST_LIMIT, "-1" if forbidden else str(64 << 20)))
+def broadcast_limit(spark: SparkSession, grows_with_data: bool = True) -> int:
+    """The largest measured size that is sent to every executor.
+
+    A session that has automatic broadcasts turned off gets none of a table that grows with the data.
+    """
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_LIMIT, "-1" if turned_off and grows_with_data else str(64 << 20)))
 
 
 def max_group_rows(spark: SparkSession) -> int:

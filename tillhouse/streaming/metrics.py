@@ -11,6 +11,7 @@ from tillhouse.models.staging import all_present, standardise
 from tillhouse.quality.checks import non_negative, percent_range, positive
 from tillhouse.quality.suite import KNOWN_PAYMENT_METHOD
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.repeats import first_deliveries
 from tillhouse.streaming.sinks import Pace, start_upserts
 
 DAILY_REVENUE_TABLE = "live.daily_revenue"
@@ -21,12 +22,8 @@ def maintain_daily_revenue(
     warehouse: Warehouse, raw: DataFrame, rates: DataFrame, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep each purchase date's revenue current. A transaction counts once, and a late one corrects its own day."""
-    sales = (
-        standardise(raw.where(all_present()))
-        .select("transaction_id", "purchase_date", "final_price")
-        .where(F.col("purchase_date").isNotNull())
-        .dropDuplicates()
-    )
+    lines = standardise(raw.where(all_present())).where(F.col("purchase_date").isNotNull())
+    sales = first_deliveries(lines.select("transaction_id", "purchase_date", "final_price"))
     days = (
         with_rate_in_force(sales, quotes(rates, SOURCE_CURRENCY, REPORTING_CURRENCY))
         .groupBy("purchase_date")

@@ -16,6 +16,7 @@ from tillhouse.operators.ordered import later, ordered_groups, running
 from tillhouse.operators.scratch import cached
 from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.repeats import first_deliveries
 from tillhouse.streaming.sinks import Pace, bundle_batches, start, start_upserts
 
 ORDER_STATUS_TABLE = "live.order_status"
@@ -26,8 +27,7 @@ SETTLEMENT_LOG_TABLE = "live.settlement_log"
 def maintain_order_status(warehouse: Warehouse, raw_events: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each order's newest event. An older one that arrives later is counted but never replaces it."""
     orders = (
-        key_events(raw_events)
-        .dropDuplicates(["event_id"])
+        first_deliveries(key_events(raw_events).drop("source_transaction_id", "loaded_at"), ["event_id"])
         .groupBy(*ORDER)
         .agg(
             newest_event().alias("newest"),
