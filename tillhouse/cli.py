@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.jobs import JOBS
 from tillhouse.models.staging import read_staged
+from tillhouse.monitoring.incidents import ANOMALY_TEST_TABLE
 from tillhouse.operators.scratch import materialize
 from tillhouse.plans import refresh, update
 from tillhouse.quality.checks import Suite, extended
@@ -66,9 +67,9 @@ def _suite(run_time: datetime, more_tests: Path | None) -> Suite:
 
 
 def _update(options: Namespace) -> int:
-    """Take new loads into the incrementally kept tables."""
-    update.update(build_session(), options.input, options.warehouse, options.run_time, options.steps)
-    return OK
+    """Take new loads into the incrementally kept tables, and test the last finished day for anomalies."""
+    warehouse = update.update(build_session(), options.input, options.warehouse, options.run_time, options.steps)
+    return TESTS_FAILED if "metrics" in options.steps and has_failed(warehouse.table(ANOMALY_TEST_TABLE)) else OK
 
 
 def _backfill(options: Namespace) -> int:

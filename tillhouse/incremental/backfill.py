@@ -23,5 +23,5 @@ def backfill(table: Table, staged: DataFrame, start: date, end: date) -> DataFra
         raise ValueError(f"the range from {start} to {end} holds no day")
     months, in_range = month_labels(start, end), in_date_range("purchase_date", start, end)
     kept = table.read_or_empty(staged.schema, months).where(~in_range)
-    table.replace_partitions(kept.unionByName(staged.where(in_range)), months)
+    table.replace_partitions(staged.where(in_range), months, carried_over=kept)
     return table.read()

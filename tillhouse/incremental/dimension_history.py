@@ -4,7 +4,7 @@ Every run sees all lines loaded before it. To catch up on several runs, the line
 are summed per member and first run that sees them, and each run's snapshot adds up those sums.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
 
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant, loaded_before
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import fit, rounded_quotient, total
+from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.users import customer_segment
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.versions import apply_snapshot, by_closing_run, runs_due
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+PRODUCT_SALES_TABLE = "history.product_sales"
+
 
 def user_history(warehouse: Warehouse) -> Table:
     return warehouse.table("history.users", by_closing_run())
@@ -56,9 +59,19 @@ def _user_snapshot(gains: DataFrame) -> DataFrame:
     return users.select(surrogate_key("source_user_id").alias("user_master_id"), "*")
 
 
-def _product_gains(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.col("product_id").alias("source_product_id"), "category", "run").agg(
-        F.count("*").alias("sales"), total("price").alias("prices"), F.max("loaded_at").alias("loaded_at")
+def _product_gains(new_lines: DataFrame, earlier_sales: Table, run_times: Sequence[datetime]) -> DataFrame:
+    """Per product, category and run, the ``sales`` and summed ``prices`` that are new to it."""
+    sales = new_lines.select(
+        F.col("product_id").alias("source_product_id"),
+        "category",
+        F.lit(1).alias("sales"),
+        F.col("price").alias("prices"),
+        "loaded_at",
+    )
+    return (
+        _with_first_run(sales.unionByName(earlier_sales.read_or_empty(sales.schema)), run_times)
+        .groupBy("source_product_id", "category", "run")
+        .agg(F.sum("sales").alias("sales"), total("prices").alias("prices"), F.max("loaded_at").alias("loaded_at"))
     )
 
 
@@ -71,37 +84,27 @@ def _product_snapshot(gains: DataFrame) -> DataFrame:
     return products.select(surrogate_key("source_product_id").alias("product_master_id"), "*")
 
 
-def _catch_up(
-    history: Table,
-    staged: DataFrame,
-    run_times: Sequence[datetime],
-    key: str,
-    *,
-    gains_of: Callable[[DataFrame], DataFrame],
-    snapshot_of: Callable[[DataFrame], DataFrame],
-    changed: Callable[[Column, Column], Column],
-) -> DataFrame:
-    if due := runs_due(history, run_times):
-        gains = materialize(gains_of(_with_first_run(staged, due)))
-        for run_time in due:
-            snapshot = snapshot_of(gains.where(F.col("run") <= instant(run_time)))
-            apply_snapshot(history, snapshot, key, changed, run_time)
-    return history.read()
-
-
-def track_users(warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """At each run, open a version for users who are new or in another segment. Returns the history."""
-    return _catch_up(
+def record_segments(warehouse: Warehouse, users: DataFrame, run_time: datetime) -> None:
+    """Open a version for those rows of the user dimension that are new or in another segment."""
+    apply_snapshot(
         user_history(warehouse),
-        staged,
-        run_times,
+        users.select("user_master_id", "source_user_id", "customer_segment", "total_orders", "lifetime_value"),
         "user_master_id",
-        gains_of=_user_gains,
-        snapshot_of=_user_snapshot,
-        changed=lambda old, new: old.customer_segment != new.customer_segment,
+        lambda old, new: old.customer_segment != new.customer_segment,
+        run_time,
     )
 
 
+def track_users(warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """Apply ``record_segments`` to the users as each of the runs saw them. Returns the history."""
+    history = user_history(warehouse)
+    if due := runs_due(history, run_times):
+        gains = materialize(_user_gains(_with_first_run(staged, due)))
+        for run_time in due:
+            record_segments(warehouse, _user_snapshot(gains.where(F.col("run") <= instant(run_time))), run_time)
+    return history.read()
+
+
 def track_products(
     warehouse: Warehouse, staged: DataFrame, run_times: Sequence[datetime], price_move: Fraction = Fraction(1, 10)
 ) -> DataFrame:
@@ -109,21 +112,23 @@ def track_products(
 
     A product's category is that of its newest line. Its mean price is compared with the open version's, not
     with the last run's, so a slow drift opens a version once it adds up to more than ``price_move``.
+    The sums behind the mean are kept beside the history, so a later call reads only the newer loads.
     """
 
     def changed(old: Column, new: Column) -> Column:
         moved = F.abs(new.avg_price - old.avg_price) * price_move.denominator
         return (old.category != new.category) | (moved > F.abs(old.avg_price) * price_move.numerator)
 
-    return _catch_up(
-        product_history(warehouse),
-        staged,
-        run_times,
-        "product_master_id",
-        gains_of=_product_gains,
-        snapshot_of=_product_snapshot,
-        changed=changed,
-    )
+    history, sales = product_history(warehouse), warehouse.table(PRODUCT_SALES_TABLE)
+    if due := runs_due(history, run_times):
+        window = pending_loads(sales, staged, before=due[-1])
+        gains = materialize(_product_gains(staged.where(window.holds()), sales, due))
+        for run_time in due:
+            snapshot = _product_snapshot(gains.where(F.col("run") <= instant(run_time)))
+            apply_snapshot(history, snapshot, "product_master_id", changed, run_time)
+        # Stored last, so that the sums are never ahead of the history.
+        sales.replace(gains.drop("run"), loaded_through=window.through)
+    return history.read()
 
 
 def segment_periods(staged: DataFrame, run_times: Sequence[datetime]) -> DataFrame:

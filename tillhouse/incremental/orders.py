@@ -30,7 +30,7 @@ def load_orders(
     """Merge the new loads into the stored fact, one row per order, and return the table."""
     table = warehouse.table(MERGED_ORDERS_TABLE, by_order_month())
     window = pending_loads(table, staged, before)
-    if not (window.is_empty and table.exists()):
+    if window.is_due:
         batch = order_rows(surviving_deliveries(staged.where(window.holds())), latest_rate(rates), run_time)
         upsert_columns(table, ORDERS.conform(batch), _KEY, UPDATED_COLUMNS, loaded_through=window.through)
     return table.read()

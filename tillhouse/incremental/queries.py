@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schedule
-from tillhouse.currency.rates import latest_rate, no_rate
+from tillhouse.currency.rates import no_rate
 from tillhouse.functions.dates import loaded_before
 from tillhouse.functions.money import total
 from tillhouse.incremental.backfill import backfill, staged_table
@@ -19,10 +19,10 @@ from tillhouse.incremental.dimension_history import track_products, track_users
 from tillhouse.incremental.events import append_history, number_versions, read_events
 from tillhouse.incremental.orders import drift_from_rebuild, load_orders, store_by_month
 from tillhouse.incremental.repair import early_orders_table, orders_with_orphans, repair_orphans
-from tillhouse.incremental.statuses import add_orders, merge_events, trackable_orders
+from tillhouse.incremental.statuses import track_statuses
 from tillhouse.incremental.users import describe_changes, refresh_users
 from tillhouse.models.orders import by_order_month, member_keys, read_orders
-from tillhouse.models.staging import read_staged, read_transactions, surviving_deliveries
+from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.inputs import RATES, STATUS_EVENTS, read_input
@@ -58,10 +58,9 @@ def orders_status_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = schedule.YEAR_END_RUN
 ) -> DataFrame:
     """Store one order per transaction, merge the status log into them, and return their current state."""
-    warehouse = Warehouse(spark, output_dir)
-    rate = latest_rate(read_input(spark, data_dir, RATES))
-    add_orders(warehouse, trackable_orders(read_transactions(spark, data_dir), rate, run_time))
-    return merge_events(warehouse, read_events(spark, data_dir)).select(
+    staged, rates = read_staged(spark, data_dir), read_input(spark, data_dir, RATES)
+    orders = track_statuses(Warehouse(spark, output_dir), staged, rates, read_events(spark, data_dir), run_time)
+    return orders.select(
         "order_master_id",
         "source_transaction_id",
         "user_master_id",
@@ -171,6 +170,6 @@ def late_dimension_repair(
 
     table = early_orders_table(Warehouse(spark, output_dir))
     if not table.exists():
-        transactions = materialize(surviving_deliveries(staged))
+        transactions = materialize(read_transactions(spark, data_dir))
         table.replace(orders_with_orphans(transactions, *dimensions(dimensions_built_at), no_rate(), run_time))
     return repair_orphans(table, *dimensions(caught_up_at))

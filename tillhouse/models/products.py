@@ -18,14 +18,18 @@ def build_products(staged: DataFrame, run_time: datetime) -> DataFrame:
     rows with one key, which the uniqueness tests report. The mean discount is rounded to two decimals and
     then to a whole percent.
     """
-    metrics = staged.groupBy("product_id", "category").agg(
-        F.count_distinct("transaction_id").alias("times_sold"),
+    # One aggregation with both distinct counts would triple every line, with all its columns, before the shuffle.
+    # These two are narrow, and they end up partitioned alike, so joining them shuffles nothing.
+    listing = ["product_id", "category"]
+    sales = staged.groupBy(listing).agg(F.count_distinct("transaction_id").alias("times_sold"))
+    buying = staged.groupBy(listing).agg(
         F.count_distinct("user_id").alias("unique_customers"),
         rounded_mean("price").alias("avg_price"),
         F.zeroifnull(F.round(rounded_mean("discount_percentage")).cast("long")).alias("avg_discount_pct"),
         F.min("purchase_date").alias("first_sold_date"),
         F.max("purchase_date").alias("last_sold_date"),
     )
+    metrics = sales.join(buying, listing, "left")
     return metrics.select(
         surrogate_key("product_id").alias("product_master_id"),
         F.col("product_id").alias("source_product_id"),

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 
@@ -22,7 +21,7 @@ def route(
     Both tables are replaced, or with ``batch`` appended to exactly once. The rejects are published first,
     so that a visible load always has its rejects on record.
     """
-    folder = f"{good.table.path}/data/{uuid4().hex}"
+    folder = good.table.new_path()
     columns = dict.fromkeys([*good.columns, *bad.columns])
     rows.select(*columns, is_bad.alias("is_bad")).write.partitionBy("is_bad").parquet(folder)
     for (table, shown), label in ((bad, "true"), (good, "false")):

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files
 
+_made_in_block: ContextVar[list[Files]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines reach. Only a single-machine session may leave it unnamed."""
@@ -22,12 +25,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
+    """Make a new folder inside the shared one. It lasts as long as the application, or the ``scratch_scope``."""
     folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid4().hex}"
-    Files(spark, folder).make_temporary()
+    files = Files(spark, folder)
+    files.make_temporary()
+    _made_in_block.get([]).append(files)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a running stream doesn't pile them up."""
+    made: list[Files] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for files in made:
+            files.remove_temporary()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back, which cuts their lineage."""
     spark = rows.sparkSession

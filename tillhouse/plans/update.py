@@ -4,20 +4,24 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import loaded_before
-from tillhouse.incremental.dimension_history import track_products, track_users, user_history
-from tillhouse.incremental.events import append_history
+from tillhouse.incremental.dimension_history import record_segments, track_products, user_history
+from tillhouse.incremental.events import append_history, read_events
 from tillhouse.incremental.orders import load_orders
+from tillhouse.incremental.statuses import track_statuses
 from tillhouse.incremental.users import MERGED_USERS_TABLE, refresh_users
 from tillhouse.models.staging import read_staged
+from tillhouse.monitoring.incidents import judge_last_day
 from tillhouse.monitoring.metrics import METRICS_TABLE, load_profile, log_new_days
+from tillhouse.monitoring.monitors import deviations
 from tillhouse.plans.steps import check_steps
 from tillhouse.privacy.deletion import delete_merged_users, mask_user_history
 from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, STATUS_EVENTS, read_input
 from tillhouse.sources.warehouse import Warehouse
 
-STEPS = ("users", "orders", "events", "history", "deletions", "metrics")
+STEPS = ("users", "orders", "statuses", "events", "history", "deletions", "metrics")
 
 
 def update(
@@ -25,8 +29,9 @@ def update(
 ) -> Warehouse:
     """Take the loads before ``run_time`` into the tables of the given ``STEPS``.
 
-    Every table remembers how far it has come. A run that stopped halfway is therefore just started again, and
-    one that was missed is made up for by the next. Deletions follow the steps that store user ids.
+    Every table remembers how far it has come, and only newer loads are read. A run that stopped halfway is
+    therefore just started again, and one that was missed is made up for by the next. The history of users is
+    taken from the user table, which it brings up to date. Deletions follow the steps that store user ids.
     """
     check_steps(steps, STEPS)
     warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir, run_time)
@@ -34,10 +39,13 @@ def update(
         refresh_users(warehouse, staged, run_time, before=run_time)
     if "orders" in steps:
         load_orders(warehouse, staged, read_input(spark, data_dir, RATES), run_time, before=run_time)
+    if "statuses" in steps:
+        rates, events = read_input(spark, data_dir, RATES), read_events(spark, data_dir)
+        track_statuses(warehouse, staged, rates, events, run_time, before=run_time)
     if "events" in steps:
         append_history(warehouse, read_input(spark, data_dir, STATUS_EVENTS), before=run_time)
     if "history" in steps:
-        track_users(warehouse, staged, [run_time])
+        record_segments(warehouse, refresh_users(warehouse, staged, run_time, before=run_time), run_time)
         track_products(warehouse, staged, [run_time])
     if "deletions" in steps:
         requests = read_input(spark, data_dir, DELETION_REQUESTS)
@@ -46,5 +54,7 @@ def update(
         if (history := user_history(warehouse)).exists():
             mask_user_history(history, requests)
     if "metrics" in steps:
-        log_new_days(warehouse.table(METRICS_TABLE), load_profile(staged.where(loaded_before(run_time))))
+        days = log_new_days(warehouse.table(METRICS_TABLE), load_profile(staged.where(loaded_before(run_time))))
+        finished_days = days.where(F.col("load_day") < F.lit(run_time.date()))
+        judge_last_day(warehouse, deviations(finished_days), run_time)
     return warehouse

@@ -43,6 +43,11 @@ class Files:
         self.make_folder()
         self._system.deleteOnExit(self._folder)
 
+    def remove_temporary(self) -> None:
+        """Remove the folder early if this application made it with ``make_temporary``. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._folder):
+            self._system.delete(self._folder, True)
+
     def move(self, name: str, target: str) -> None:
         """Rename in one step, never onto something that exists."""
         if self.exists(target) or not self._system.rename(self._path(name), self._path(target)):

@@ -79,7 +79,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read an input table with its declared columns.
 
     It is ``<data_dir>/<name>.parquet``, a file or a folder, or else the raw table of the warehouse ``data_dir``.
-    ``spread`` is for jobs with much work per row: it deals the loads of an input with few splits out to all cores.
+    ``spread`` is for jobs with much work per row: it deals an input with few splits out to all cores.
     """
     source = Files(spark, f"{data_dir}/{name}.parquet")
     if not source.exists():
@@ -90,7 +90,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     rows = spark.read.schema(SCHEMAS[name]).parquet(source.location())
     cores = spark.sparkContext.defaultParallelism
     if spread and _SMALLEST_SPREAD < source.size() < cores * _SMALLEST_SPLIT // 2:
-        return rows.repartition(cores, "loaded_at")
+        return rows.repartition(cores)
     return rows
 
 

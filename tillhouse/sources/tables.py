@@ -38,6 +38,10 @@ class _State(NamedTuple):
     properties: dict
 
 
+def _new_folder() -> str:
+    return f"data/{uuid4().hex}"
+
+
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its properties."""
 
@@ -89,11 +93,17 @@ class Table:
         self._publish(state, rows.schema, self._write(rows), properties)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, labels: Collection[str], **properties) -> None:
-        """Swap the partitions in ``labels`` for ``rows``, which may also fill new partitions."""
+    def replace_partitions(
+        self, rows: DataFrame, labels: Collection[str], carried_over: DataFrame | None = None, **properties
+    ) -> None:
+        """Swap the partitions in ``labels`` for ``rows``, which may also fill new partitions.
+
+        ``carried_over`` are further rows, filtered from those partitions. They are grouped already and skip the
+        shuffle that groups ``rows``.
+        """
         state = self._state()
         kept = {label: folder for label, folder in state.folders.items() if label not in labels}
-        written = self._write(rows)
+        written = self._write(rows, carried_over)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall into stored partitions that are not being replaced: {clashes}")
         self._publish(state, rows.schema, kept | written, properties)
@@ -106,21 +116,26 @@ class Table:
             self._publish(state, rows.schema, kept | {batch: self._write(rows)[WHOLE]}, properties)
 
     def take_over(self, folder: str, schema: StructType, batch: str | None = None) -> None:
-        """Move in a folder that the running job has just written: as an appended batch, or as the whole table.
+        """Publish a folder that the running job has just written: as an appended batch, or as the whole table.
 
+        One under ``new_path`` stays where it is, since object stores rename by copying. Any other is moved in.
         A folder that doesn't exist, because no row fell into it, counts as empty.
         """
         state = self._state()
         if batch in state.folders:
             return
-        target = f"data/{uuid4().hex}"
-        if self._files.exists(folder):
+        self._files.make_folder(folder)
+        target = folder.removeprefix(f"{self.path}/")
+        if target == folder:
+            target = _new_folder()
             self._files.make_folder("data")
             self._files.move(folder, target)
-        else:
-            self._files.make_folder(target)
         self._publish(state, schema, state.folders | {batch: target} if batch else {WHOLE: target}, {})
 
+    def new_path(self) -> str:
+        """An unused path inside the table, for rows that it will ``take_over``."""
+        return f"{self.path}/{_new_folder()}"
+
     def superseded_paths(self) -> list[str]:
         """What earlier states and failed runs left behind, for the storage's retention job to remove.
 
@@ -134,14 +149,16 @@ class Table:
             found += [f"{write}/{part}" for part in parts] or [write]
         return [f"{self.path}/{path}" for path in found if path not in current]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid4().hex}"
+    def _write(self, rows: DataFrame, carried_over: DataFrame | None = None) -> dict[str, str]:
+        folder = _new_folder()
         if self.partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {WHOLE: folder}
         name, label = self.partition
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
         balanced = rows.withColumn(name, label).hint("rebalance", name)
+        if carried_over is not None:
+            balanced = balanced.unionByName(carried_over.withColumn(name, label))
         balanced.write.partitionBy(name).parquet(f"{self.path}/{folder}")
         parts = self._files.names(f"{folder}/{name}=*")
         return {unquote(part.partition("=")[2]): f"{folder}/{part}" for part in parts}

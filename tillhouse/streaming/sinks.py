@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.changelog import log_upserts
+from tillhouse.operators.scratch import scratch_scope
 from tillhouse.session import overridden
 from tillhouse.sources.tables import Table
 
@@ -39,11 +40,16 @@ def start(
 
     The checkpoint lies in the table's folder, so that the two are moved, copied and dropped together.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
     settings = dict(_STATE_ON_DISK)
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with overridden(rows.sparkSession, settings):
         return writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
 
