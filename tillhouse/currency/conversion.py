@@ -10,6 +10,7 @@ from tillhouse.currency.rates import (
     latest_rate,
     quotes,
     with_rate_in_force,
+    with_rate_to_gbp,
 )
 from tillhouse.functions.money import AMOUNT, RATE, TOTAL, convert, total
 from tillhouse.functions.text import normalise
@@ -45,19 +46,14 @@ def stage_regional(raw: DataFrame) -> DataFrame:
 
 def convert_regional(staged: DataFrame, rates: DataFrame) -> DataFrame:
     """Regional lines in GBP at the direct rate of their day. The status says why a line has no amounts."""
-    currency = F.col("currency")
-    is_reporting = currency == REPORTING_CURRENCY
-    rated = with_rate_in_force(
-        staged.withColumn("currency_from", currency), quotes(rates, target=REPORTING_CURRENCY)
-    ).withColumn("rate", F.when(is_reporting, F.lit(1).cast(RATE)).otherwise(F.col("rate")))
     rate = F.col("rate")
     status = (
-        F.when(currency.isNull(), "NO_CURRENCY")
+        F.when(F.col("currency").isNull(), "NO_CURRENCY")
         .when(rate.isNotNull(), "OK")
         .when(F.col("purchase_date").isNull(), "NO_DATE")
         .otherwise("NO_RATE")
     )
-    return rated.select(
+    return with_rate_to_gbp(staged, rates).select(
         "transaction_id",
         "user_id",
         "product_id",

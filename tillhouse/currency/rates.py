@@ -68,3 +68,11 @@ def with_rate_in_force(rows: DataFrame, pair_quotes: DataFrame, day: str = "purc
     keyed = rows.withColumn("rate_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
     rated = lookup(keyed, calendar, [*codes, "rate_day"], grows_with_data=False)
     return rated.select(*rows.columns, "rate", "rate_date")
+
+
+def with_rate_to_gbp(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``rate``: the direct one from the row's ``currency`` in force on its purchase date, and 1 for GBP."""
+    currency = F.col("currency")
+    rated = with_rate_in_force(rows.withColumn("currency_from", currency), quotes(rates, target=REPORTING_CURRENCY))
+    rate = F.when(currency == REPORTING_CURRENCY, F.lit(1).cast(RATE)).otherwise(F.col("rate"))
+    return rated.select(*rows.columns, rate.alias("rate"))

@@ -11,6 +11,11 @@ def normalise(text: Column | str) -> Column:
     return F.trim(F.upper(text))
 
 
+def visible(text: Column | str) -> Column:
+    """The text without spaces of any kind, control characters and formatting marks."""
+    return F.regexp_replace(text, r"[\p{Z}\p{Cc}\p{Cf}]", "")
+
+
 def code_for(text: Column, codes: Mapping[str, str]) -> Column:
     """The code listed for exactly this spelling, or null."""
     return F.coalesce(*[F.when(text == spelling, code) for spelling, code in codes.items()])

@@ -98,3 +98,21 @@ def revenue_by_segment(transactions: DataFrame, user_history: DataFrame) -> Data
             total("spent").alias("revenue_usd"),
         )
     )
+
+
+def count_segment_moves(user_history: DataFrame) -> DataFrame:
+    """Per run, how many users went from each segment to each other one. A newcomer comes from null.
+
+    A user has at most one version per run of the history, so the window is small even for a shared account.
+    """
+    previous = F.lag("customer_segment").over(Window.partitionBy("source_user_id").orderBy("dbt_valid_from"))
+    return (
+        user_history.select(
+            F.col("dbt_valid_from").alias("run_time"),
+            previous.alias("from_segment"),
+            F.col("customer_segment").alias("to_segment"),
+        )
+        .where(~F.col("to_segment").eqNullSafe(F.col("from_segment")))
+        .groupBy("run_time", "from_segment", "to_segment")
+        .agg(F.count("*").alias("users"))
+    )

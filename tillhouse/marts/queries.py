@@ -5,15 +5,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.currency.conversion import stage_regional
 from tillhouse.currency.rates import latest_rate
 from tillhouse.incremental.dimension_history import segment_periods
 from tillhouse.incremental.events import read_events
-from tillhouse.marts import customers, estimates, sales, statuses
+from tillhouse.marts import customers, estimates, sales, statuses, value
 from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.models.users import user_metrics, user_profiles
 from tillhouse.operators.scratch import materialize
+from tillhouse.privacy.deletion import without_deleted_users
 from tillhouse.schedule import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS, YEAR_END_RUN
-from tillhouse.sources.inputs import RATES, read_input
+from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, REGIONAL_PURCHASES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,6 +56,19 @@ def revenue_by_segment_history(
     return customers.revenue_by_segment(read_transactions(spark, data_dir), periods)
 
 
+def segment_migration(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = QUARTERLY_RUNS) -> DataFrame:
+    """How many users each run moved between segments, to see whether newcomers turn into regulars."""
+    return customers.count_segment_moves(segment_periods(read_staged(spark, data_dir), run_times))
+
+
+def net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each undeleted user's GBP value over all storefronts, without repeats and after refunds."""
+    regional = stage_regional(read_input(spark, data_dir, REGIONAL_PURCHASES))
+    transactions, events = read_transactions(spark, data_dir), read_events(spark, data_dir)
+    users = value.net_values(transactions, events, regional, read_input(spark, data_dir, RATES))
+    return without_deleted_users(materialize(users), read_input(spark, data_dir, DELETION_REQUESTS))
+
+
 def revenue_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked revenue against what remains after cancellations, refunds and price changes."""
     return statuses.revenue_after_changes(read_transactions(spark, data_dir), read_events(spark, data_dir))

@@ -16,24 +16,30 @@ from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.scratch import materialize
 
 
-def revenue_after_changes(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """Booked revenue beside what is left of it, by month, category and current status.
+def with_outcome(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``order_status`` and ``current_price`` after the newest event. One without a price leaves the booked.
 
     Both sides come out of their aggregation partitioned by transaction, so the join shuffles nothing.
     """
-    latest = events.groupBy(F.col("source_transaction_id").alias("transaction_id")).agg(
-        newest_event().alias("event")
-    )
+    latest = events.groupBy(F.col("source_transaction_id").alias("transaction_id")).agg(newest_event().alias("event"))
     event = F.col("event")
     status = F.when(event.isNull(), COMPLETED).otherwise(F.coalesce(event.order_status, F.lit("UNKNOWN")))
+    return transactions.join(latest, "transaction_id", "left").select(
+        *transactions.columns,
+        status.alias("order_status"),
+        F.coalesce(event.new_final_price, "final_price").alias("current_price"),
+    )
+
+
+def revenue_after_changes(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Booked revenue beside what is left of it, by month, category and current status."""
     return (
-        dated(transactions)
-        .join(latest, "transaction_id", "left")
-        .groupBy("order_month", "category", status.alias("order_status"))
+        with_outcome(dated(transactions), events)
+        .groupBy("order_month", "category", "order_status")
         .agg(
             F.count("*").alias("orders"),
             total("final_price").alias("booked_usd"),
-            total(F.coalesce(event.new_final_price, "final_price")).alias("current_usd"),
+            total("current_price").alias("current_usd"),
         )
         .withColumn("change_usd", (F.col("current_usd") - F.col("booked_usd")).cast(TOTAL))
     )

@@ -1,12 +1,12 @@
 """Running the monitors together, and joining their bad days into incidents."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.grading import ERROR
+from tillhouse.functions.grading import ERROR, Thresholds, grade
 from tillhouse.monitoring import monitors
 from tillhouse.monitoring.metrics import daily_metrics, load_profile
 from tillhouse.operators.frames import union_all
@@ -60,6 +60,39 @@ def find_incidents(readings: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def newest_readings(readings: Mapping[str, DataFrame], today: date) -> DataFrame:
+    """One row per measure with its status: of the last freshness check, or of the last day before ``today``."""
+    checks = readings[FRESHNESS].withColumnRenamed("check_time", "measured_at")
+
+    def finished_days(rows: DataFrame) -> DataFrame:
+        end_of_day = F.date_add("load_day", 1).cast("timestamp_ntz")
+        return rows.where(F.col("load_day") < F.lit(today)).withColumn("measured_at", end_of_day)
+
+    count = F.count_if("is_anomaly")
+    anomalies = readings[SIGMA].groupBy("load_day").agg(
+        count.alias("anomalous_metrics"), grade(count, Thresholds(warn=0, error=0)).alias("status")
+    )
+    volumes = readings[VOLUME].withColumnRenamed("relative_change", "volume_change")
+    measures = [
+        (checks, "load_age_seconds", "load_status"),
+        (checks, "order_age_days", "order_date_status"),
+        (finished_days(volumes), "volume_change", "status"),
+        (finished_days(readings[ORPHANS]), "orphan_rate", "status"),
+        (finished_days(anomalies), "anomalous_metrics", "status"),
+    ]
+    entries = union_all(
+        rows.select(
+            F.lit(name).alias("test_name"),
+            "measured_at",
+            F.col(name).cast("double").alias("reading"),
+            F.col(status).alias("status"),
+        )
+        for rows, name, status in measures
+    )
+    newest = F.max(F.struct("measured_at", "reading", "status")).alias("newest")
+    return entries.groupBy("test_name").agg(newest).select("test_name", "newest.*")
+
+
 def judge_last_day(warehouse: Warehouse, deviations: DataFrame, run_time: datetime) -> Verdict:
     """Record a data test that fails if a metric of the newest day is an anomaly."""
     check = Condition("is_anomaly", "NOT is_anomaly", name="no_anomaly_on_last_day")

@@ -12,7 +12,14 @@ from tillhouse.models.staging import STAGING, read_staged, read_transactions
 from tillhouse.models.users import build_users, user_metrics
 from tillhouse.monitoring import monitors
 from tillhouse.monitoring.clipping import clip_prices
-from tillhouse.monitoring.incidents import INCIDENTS_TABLE, SIGMA, find_incidents, judge_last_day, run_monitors
+from tillhouse.monitoring.incidents import (
+    INCIDENTS_TABLE,
+    SIGMA,
+    find_incidents,
+    judge_last_day,
+    newest_readings,
+    run_monitors,
+)
 from tillhouse.monitoring.lateness import arrival_delays
 from tillhouse.monitoring.metrics import METRICS_TABLE, daily_metrics, load_profile, log_days
 from tillhouse.operators.frames import union_all
@@ -101,6 +108,12 @@ def monitoring_incidents(
     return Warehouse(spark, output_dir).table(INCIDENTS_TABLE).replace(incidents)
 
 
+def monitor_status(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """Each load monitor's newest reading, for a scheduler to decide on an alert or to hold a build back."""
+    last_check = run_time.replace(minute=0, second=0, microsecond=0)
+    return newest_readings(run_monitors(read_staged(spark, data_dir), last_check, last_check), run_time.date())
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's purchases arrived, to size merge and backfill windows."""
     return arrival_delays(read_transactions(spark, data_dir))

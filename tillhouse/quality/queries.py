@@ -22,6 +22,7 @@ from tillhouse.privacy.deletion import mark_deleted
 from tillhouse.quality import diagnostics, quarantine
 from tillhouse.quality.checks import Suite
 from tillhouse.quality.dictionary import describe_columns
+from tillhouse.quality.lookalikes import merge_candidates
 from tillhouse.quality.runner import RESULTS_TABLE, failures_by_day, record_results, run_checks
 from tillhouse.quality.suite import (
     KNOWN_DELETION_REASON,
@@ -197,6 +198,11 @@ def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.spelling_variants(read_input(spark, data_dir, PURCHASES))
 
 
+def lookalike_users(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """Users whose ids differ only by invisible characters, and the segment that they would have if merged."""
+    return merge_candidates(materialize(build_users(read_staged(spark, data_dir), run_time)))
+
+
 def recategorised_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products under several categories, and how far they inflate the order fact."""
     return diagnostics.category_fanout(read_staged(spark, data_dir))
