@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support import HEADER, RECORD, RUN_TIME, stopped_before_publishing, values, write_files
+from tillhouse.operators.frames import literal_frame
 from tillhouse.session import overridden
 from tillhouse.sources import landing
+from tillhouse.sources.exports import audit_files, parse_records
 from tillhouse.sources.inputs import PURCHASES, read_input
 
 LOADED = ("u1", "p1", "15-03-2024", "Books", Decimal(100), Decimal(10), Decimal(90), "UPI", RUN_TIME)
@@ -116,3 +118,13 @@ def test_a_damaged_rate_file_is_not_loaded(warehouse, tmp_path, lines):
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=PURCHASES):
         read_input(spark, str(tmp_path), PURCHASES)
+
+
+def test_no_record_is_taken_for_the_header_if_the_lines_are_numbered_anew(spark):
+    """Spark sizes its splits by the cores at hand, so losing an executor between two passes shifts the numbers."""
+
+    def lines(first):
+        rows = [("a.csv", number, text) for number, text in enumerate([HEADER, RECORD, RECORD], first)]
+        return literal_frame(spark, rows, "file_name string, line_no long, line_text string")
+
+    assert parse_records(lines(0), audit_files(lines(1))).where("reason IS NULL").count() == 2
