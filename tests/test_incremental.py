@@ -10,7 +10,7 @@ from tillhouse.currency.rates import no_rate
 from tillhouse.functions.dates import loaded_before
 from tillhouse.incremental import events, orders, repair, statuses, users
 from tillhouse.incremental.backfill import backfill, staged_table
-from tillhouse.incremental.dimension_history import track_products, track_users
+from tillhouse.incremental.dimension_history import PRODUCT_SALES_TABLE, track_products, track_users
 from tillhouse.models.orders import derive_orders, member_keys
 from tillhouse.models.staging import read_staged
 from tillhouse.models.users import build_users
@@ -81,6 +81,13 @@ def test_an_older_event_never_wins_and_an_early_one_waits_for_its_order(spark, w
     assert warehouse.table(statuses.WAITING_EVENTS_TABLE).read().isEmpty()
 
 
+def test_an_event_of_an_earlier_run_reaches_an_order_that_is_loaded_later(spark, warehouse):
+    lines, rates = staged(spark, {}, {"user_id": "u2", "loaded_at": APRIL}), frame(spark, RATES, {})
+    log = keyed_events(spark, event(1, "PENDING", 1, user_id="u2"), event(2, "REFUNDED", 2, loaded_at=APRIL))
+    runs = [statuses.track_statuses(warehouse, lines, rates, log, moment, before=moment) for moment in (APRIL, MAY)]
+    assert [values(run, "order_status") for run in runs] == [["COMPLETED"], ["PENDING", "REFUNDED"]]
+
+
 def test_history_appends_each_event_once_without_rewriting(spark, warehouse):
     late, nameless = event(1, "PENDING", 1, loaded_at=MAY), event(3, "PENDING", 1, user_id=None)
     log = frame(spark, STATUS_EVENTS, event(2, "COMPLETED", 2), late, late, nameless)
@@ -141,6 +148,15 @@ def test_a_price_drift_opens_a_version_once_it_exceeds_a_tenth(spark, warehouse)
     assert values(history, "avg_price", "dbt_valid_from") == [(100, APRIL), (Decimal("110.01"), JUNE)]
 
 
+def test_product_history_needs_only_new_loads_and_counts_none_twice_after_a_stop(spark, warehouse):
+    april, may = {"loaded_at": APRIL, "price_rs": 120}, {"loaded_at": MAY, "price_rs": 140}
+    track_products(warehouse, staged(spark, {}), [APRIL])
+    with stopped_before_publishing(PRODUCT_SALES_TABLE):
+        track_products(warehouse, staged(spark, april), [MAY])
+    history = track_products(warehouse, staged(spark, april, may), [MAY, JUNE])
+    assert values(history, "avg_price", "dbt_valid_from") == [(100, APRIL), (120, JUNE)]
+
+
 def test_folding_in_loads_equals_a_rebuild_even_after_a_stop(spark, warehouse, data_dirs):
     lines = read_staged(spark, data_dirs["awkward"])
     users.refresh_users(warehouse, lines, RUN_TIME, before=APRIL)

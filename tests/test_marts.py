@@ -3,14 +3,15 @@
 from datetime import date, datetime
 
 from tests.support import RUN_TIME, frame, staged, transactions, values
+from tillhouse.currency.conversion import stage_regional
 from tillhouse.currency.rates import latest_rate
 from tillhouse.incremental.dimension_history import segment_periods, track_users
 from tillhouse.incremental.events import key_events
-from tillhouse.marts import customers, sales, statuses
+from tillhouse.marts import customers, sales, statuses, value
 from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.models.users import build_users
 from tillhouse.schedule import QUARTERLY_RUNS
-from tillhouse.sources.inputs import RATES, STATUS_EVENTS
+from tillhouse.sources.inputs import RATES, REGIONAL_PURCHASES, STATUS_EVENTS
 
 MARCH = date(2024, 3, 1)
 
@@ -77,3 +78,17 @@ def test_a_transition_lasts_from_the_start_of_the_earlier_version(spark):
         ("COMPLETED", "PENDING", 1, 1, 0, 0),
         ("PENDING", "COMPLETED", 2, 1, 10, 30),
     ]
+
+
+def test_a_user_moves_only_when_the_segment_changes(spark):
+    lines = staged(spark, *[{"final_price_rs": month, "loaded_at": datetime(2024, month, 2)} for month in (1, 4, 7)])
+    moves = customers.count_segment_moves(segment_periods(lines, QUARTERLY_RUNS))
+    assert values(moves) == [(QUARTERLY_RUNS[0], None, "NEW", 1), (QUARTERLY_RUNS[1], "NEW", "REPEAT", 1)]
+
+
+def test_net_value_spans_storefronts_and_drops_repeats_and_refunds(spark):
+    bought = transactions(spark, {}, {}, {"final_price_rs": 10})
+    refund = key_events(frame(spark, STATUS_EVENTS, {"event_id": 1, "order_status": "REFUNDED", "new_final_price": 0}))
+    regional = stage_regional(frame(spark, REGIONAL_PURCHASES, {"currency": "GBP"}, {"currency": "gbp"}, {}))
+    users = value.net_values(bought, refund, regional, frame(spark, RATES, {}))
+    assert values(users.drop("user_master_id")) == [(4, 2, 1, 75 + 90, 7.5 + 90)]

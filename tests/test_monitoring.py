@@ -48,6 +48,17 @@ def test_orphans_are_lines_of_users_first_seen_after_the_rebuild(spark):
     ]
 
 
+def test_the_current_status_judges_the_last_check_and_the_last_finished_day(spark):
+    lines, now = staged(spark, {"loaded_at": "2024-03-15 20:00"}, {"loaded_at": "2024-03-16"}), datetime(2024, 3, 16, 3)
+    assert values(incidents.newest_readings(incidents.run_monitors(lines, now, now), now.date())) == [
+        ("anomalous_metrics", datetime(2024, 3, 16), 0, "pass"),
+        ("load_age_seconds", now, 3 * 3600, "warn"),
+        ("order_age_days", now, 1, "pass"),
+        ("orphan_rate", datetime(2024, 3, 16), 1, "error"),
+        ("volume_change", datetime(2024, 3, 16), None, "no_baseline"),
+    ]
+
+
 def test_a_null_rate_may_move_by_exactly_one_point(spark):
     nulls = {1: 6, 2: 7, 9: 2, 10: 8}
     rows = [(datetime(2024, 3, day), None if n < count else "") for day, count in nulls.items() for n in range(100)]

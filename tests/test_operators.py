@@ -18,9 +18,10 @@ from tillhouse.operators.joins import fits_broadcast, flag_known, lookup
 from tillhouse.operators.ordered import earlier, later, ordered_groups, running
 from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.operators.scratch import materialize
+from tillhouse.operators.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.operators.versions import apply_snapshot, by_closing_run
 from tillhouse.session import BROADCAST_LIMIT, overridden
+from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Partition
 
 
@@ -61,6 +62,12 @@ def test_flag_known_adds_and_loses_no_row(facts, dimension, either_size):
     assert values(flag_known(facts, dimension, "key", "known")) == expected
 
 
+def test_flag_known_joins_nothing_to_facts_whose_keys_are_all_known(spark, facts, large_data_settings):
+    flagged = flag_known(facts, spark.range(500).toDF("key"), "key", "known")
+    assert "Join" not in physical_plan(flagged)
+    assert all(known == (key is not None) for _, key, known in values(flagged))
+
+
 def test_running_aggregates_equal_brute_force(spark, either_size):
     random = Random(3)
     rows = [(random.choice("aaabcd"), step, random.choice([None, *range(20)])) for step in range(120)]
@@ -101,18 +108,31 @@ def shelves(spark, warehouse):
     return table
 
 
-def test_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark, shelves):
+def test_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark, shelves, either_size):
     before = shelves.folders()
     merge.upsert(shelves, items(spark, (1, "b", 11), (4, "d", 40)), "key")
     assert values(shelves.read()) == [(1, "b", 11), (2, "b", 20), (3, "c", 30), (4, "d", 40)]
     assert shelves.folders().items() & before.items() == {("c", before["c"])}
 
 
-def test_upsert_of_columns_overwrites_them_even_with_null(spark, shelves):
+def test_upsert_of_columns_overwrites_them_even_with_null(spark, shelves, either_size):
     merge.upsert_columns(shelves, items(spark, (1, "b", None), (4, "d", 40)), "key", ["price"])
     assert values(shelves.read()) == [(1, "a", None), (2, "b", 20), (3, "c", 30), (4, "d", 40)]
 
 
+def test_a_merge_combines_only_matched_rows_and_carries_their_neighbours_over(spark, shelves):
+    merge.upsert(shelves, items(spark, (5, "a", 50)), "key")
+    offered = []
+
+    def take_new(stored, changes):
+        offered.extend(values(stored, "key"))
+        return changes
+
+    matched = merge.merge_into(shelves, items(spark, (1, "a", 11), (6, "a", 60)), "key", take_new)
+    assert offered == values(matched, "key") == [1]
+    assert values(shelves.read(["a"])) == [(1, "a", 11), (5, "a", 50), (6, "a", 60)]
+
+
 def test_logged_upserts_leave_the_base_alone_until_they_have_grown(spark, warehouse):
     def priced(count, price):
         return spark.range(count, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(price))
@@ -164,6 +184,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark, tmp_path):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    Files(spark, str(tmp_path)).remove_temporary()
+    assert [Files(spark, folder).exists() for folder in (outside, inside, str(tmp_path))] == [True, False, True]
+
+
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import RUN_TIME, physical_plan
 from tillhouse.jobs import JOBS
+from tillhouse.models.products import build_products
+from tillhouse.models.staging import read_staged
 
 
 @pytest.fixture
@@ -41,3 +43,7 @@ def test_the_rate_in_force_is_found_by_an_equi_join(plan_of, job):
 
 def test_best_sellers_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_products_by_category"))
+
+
+def test_product_metrics_do_not_multiply_the_lines(spark, data_dirs):
+    assert "Expand" not in physical_plan(build_products(read_staged(spark, data_dirs["sample"]), RUN_TIME))

@@ -69,7 +69,12 @@ def test_updates_take_new_loads_and_keep_deleted_users_masked(spark, warehouse,
         (None, md5("U1"), "REPEAT"),
         ("U2", md5("U2"), "NEW"),
     ]
-    sizes = {"master.merged_orders": 3, "history.order_events": 1, "monitoring.daily_metrics": 19}
+    sizes = {
+        "master.merged_orders": 3,
+        "master.tracked_orders": 3,
+        "history.order_events": 1,
+        "monitoring.daily_metrics": 19,
+    }
     assert {name: warehouse.table(name).read().count() for name in sizes} == sizes
 
 
@@ -87,9 +92,10 @@ def test_the_command_line_refreshes_step_by_step_and_reports(warehouse, input_di
     assert values(warehouse.table("reports.rfm_scores").read(), "recency_days") == [7, 7]
     capsys.readouterr()
     assert cli.main(["sql", warehouse.root, "SELECT sum(final_price_gbp) FROM master_master_orders"]) == cli.OK
+    assert cli.main(["sql", warehouse.root, "SELECT payment_method FROM staging_transactions"]) == cli.OK
     assert cli.main(["tables", warehouse.root]) == cli.OK
     shown = capsys.readouterr().out
-    assert "90.00" in shown and "master.master_users owner=data_engineering" in shown
+    assert "90.00" in shown and "CHEQUE" in shown and "master.master_users owner=data_engineering" in shown
 
 
 def test_the_command_line_runs_tests_and_backfills(spark, warehouse, tmp_path):
@@ -101,6 +107,14 @@ def test_the_command_line_runs_tests_and_backfills(spark, warehouse, tmp_path):
     assert staged_table(warehouse).read().count() == 2
 
 
+def test_an_update_fails_on_an_anomaly_only_once_its_day_is_over(warehouse, tmp_path):
+    lines = [{"loaded_at": f"2024-03-{day:02d} 10:00"} for day in [*range(1, 10), 9, 9]]
+    data_dir = write_inputs(tmp_path / "data", raw_ecommerce_data=lines)
+    command = ["update", data_dir, warehouse.root, "--steps", "metrics"]
+    assert cli.main([*command, "--run-time", "2024-03-09 12:00"]) == cli.OK
+    assert cli.main([*command, "--run-time", "2024-03-10"]) == cli.TESTS_FAILED
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == cli.OK
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

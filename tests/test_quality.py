@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN_TIME, frame, staged, values
+from tests.support import RUN_TIME, frame, md5, staged, values
 from tillhouse.models.declarations import ORDERS, USERS
 from tillhouse.models.orders import read_orders
 from tillhouse.models.users import build_users
@@ -15,6 +15,7 @@ from tillhouse.quality import diagnostics, quarantine, queries
 from tillhouse.quality.checks import AcceptedValues, Condition, Relationship, Unique, extended, not_null, positive
 from tillhouse.quality.dictionary import describe_columns
 from tillhouse.quality.gate import submit
+from tillhouse.quality.lookalikes import merge_candidates
 from tillhouse.quality.runner import has_failed, record_results, run_checks
 from tillhouse.quality.suite import standard_suite
 from tillhouse.sources.inputs import PURCHASES
@@ -155,3 +156,10 @@ def test_the_dictionary_gives_ranges_but_no_ids(spark):
 def test_the_dictionary_covers_all_master_columns(spark, data_dirs, data):
     dictionary = queries.data_dictionary(spark, data_dirs[data])
     assert Counter(values(dictionary, "model")) == {"master_users": 15, "master_products": 13, "master_orders": 19}
+
+
+def test_ids_that_look_the_same_merge_but_blank_ones_do_not(spark):
+    # Made-up ids, most of them damaged on purpose by a tab, a no-break space or a zero-width space.
+    ids = ["u1", "u1\t", "\u00a0u\u200b1", "u2", "\t", "\u00a0"]
+    found = merge_candidates(build_users(staged(spark, *[{"user_id": user} for user in ids]), RUN_TIME))
+    assert values(found.drop("user_master_id")) == [(1, "NEW", md5("U1"), 3, 3, 270, "REPEAT")] * 3

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.jobs import JOBS
+from tillhouse.models.queries import staging_transactions
 from tillhouse.models.staging import read_staged
 from tillhouse.monitoring.incidents import ANOMALY_TEST_TABLE
 from tillhouse.operators.scratch import materialize
@@ -21,6 +22,7 @@ from tillhouse.quality.runner import RESULTS_TABLE, has_failed
 from tillhouse.quality.suite import standard_suite
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import create_views, register_tables
+from tillhouse.sources.landing import RAW_TABLE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import STREAMS, start_stream
 from tillhouse.streaming.sinks import Pace
@@ -90,9 +92,10 @@ def _stream(options: Namespace) -> int:
 def _run(options: Namespace) -> int:
     """Run one job on a data folder."""
     job = JOBS[options.job]
-    settings = dict(_setting(job, text) for text in options.set)
-    spark = build_session()
-    stores_tables = "output_dir" in signature(job).parameters
+    parameters, clock = signature(job).parameters, {"run_time": options.run_time, "today": options.run_time.date()}
+    settings = {name: value for name, value in clock.items() if name in parameters}
+    settings.update(_setting(job, text) for text in options.set)
+    spark, stores_tables = build_session(), "output_dir" in parameters
     if options.warehouse and stores_tables:
         settings["output_dir"] = options.warehouse
     rows = job(spark, options.input, **settings)
@@ -115,10 +118,12 @@ def _setting(job: Callable, text: str) -> tuple[str, object]:
 
 
 def _sql(options: Namespace) -> int:
-    """Query a warehouse. The table master.master_users is the view master_master_users."""
-    spark = build_session()
-    create_views(Warehouse(spark, options.warehouse))
-    _deliver(spark.sql(options.statement), options)
+    """Query a warehouse and its staging view. The table master.master_users is the view master_master_users."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    create_views(warehouse)
+    if warehouse.table(RAW_TABLE).exists():
+        staging_transactions(warehouse.spark, warehouse.root, options.run_time)
+    _deliver(warehouse.spark.sql(options.statement), options)
     return OK
 
 
@@ -183,13 +188,13 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, take what has arrived and end")
 
-    run = command(_run, shown)
+    run = command(_run, shown, timed)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("input", help="a folder of input tables, or a refreshed warehouse")
     run.add_argument("--warehouse", help="where to keep the job's tables, or else its result as reports.<job>")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
-    query = command(_sql, shown)
+    query = command(_sql, shown, timed)
     query.add_argument("warehouse")
     query.add_argument("statement")
 

@@ -33,21 +33,25 @@ def rolling_buyers(
 ) -> DataFrame:
     """Estimated distinct buyers over the trailing ``days``, per report day and category, and over all categories.
 
-    The lines are sketched once per day. Only the sketches are repeated for the windows that they belong to.
+    The lines are sketched once per day, and a window then slides over one sketch per day of the calendar.
     """
-    day = F.col("purchase_date")
-    report_days = F.sequence(F.greatest(day, F.lit(first_day)), F.least(F.date_add(day, days - 1), F.lit(last_day)))
+    day, report_day = F.col("purchase_date"), F.col("report_day")
+    report_days = F.sequence(day, F.least(F.date_add(day, days - 1), F.lit(last_day)))
+    trailing = Window.partitionBy("category").orderBy(F.unix_date(report_day)).rangeBetween(1 - days, 0)
+    united = F.theta_union_agg("buyers", sketch_bits)
     return (
         staged.where(day.between(first_day - timedelta(days=days - 1), last_day))
         .groupBy(day, "category")
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("user_id"), sketch_bits).alias("buyers"))
         .withColumn("category", F.explode(F.array("category", F.lit(ALL_CATEGORIES))))
         .withColumn("report_day", F.explode(report_days))
-        .groupBy("report_day", "category")
-        .agg(
-            F.sum("rows").alias("window_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("buyers", sketch_bits)).alias("buyers_estimate"),
-        )
+        # A day's count goes to every window that holds it, but its sketch only to the day itself.
+        .withColumn("buyers", F.when(report_day == day, F.col("buyers")))
+        .groupBy(report_day, "category")
+        .agg(F.sum("rows").alias("window_rows"), united.alias("buyers"))
+        .withColumn("buyers_estimate", F.theta_sketch_estimate(united.over(trailing)))
+        .where(report_day >= F.lit(first_day))
+        .drop("buyers")
     )
 
 

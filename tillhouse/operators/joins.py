@@ -71,9 +71,11 @@ def flag_known(facts: DataFrame, members: DataFrame, key: str, flag: str) -> Dat
     members = members.select(key)
     if fits_broadcast(members):
         present = F.broadcast(members.distinct().withColumn(flag, F.lit(True)))
-        flagged, known = facts.join(present, key, "left"), F.col(flag).isNotNull()
-    else:
-        missing = materialize(facts.select(key).distinct().join(members, key, "anti"))
-        flagged = lookup(facts, missing.withColumn(flag, F.lit(False)), [key])
-        known = F.coalesce(flag, F.col(key).isNotNull())
-    return flagged.select(*facts.columns, known.alias(flag))
+        return facts.join(present, key, "left").select(*facts.columns, F.col(flag).isNotNull().alias(flag))
+
+    has_key = F.col(key).isNotNull()
+    missing = materialize(facts.select(key).where(has_key).distinct().join(members, key, "anti"))
+    if missing.isEmpty():
+        return facts.withColumn(flag, has_key)
+    flagged = lookup(facts, missing.withColumn(flag, F.lit(False)), [key])
+    return flagged.select(*facts.columns, F.coalesce(flag, has_key).alias(flag))
