@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -118,3 +119,8 @@ def test_an_update_fails_on_an_anomaly_only_once_its_day_is_over(warehouse, tmp_
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == cli.OK
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_every_job_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in manual] == []

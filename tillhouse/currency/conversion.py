@@ -12,7 +12,7 @@ from tillhouse.currency.rates import (
     with_rate_in_force,
     with_rate_to_gbp,
 )
-from tillhouse.functions.money import AMOUNT, RATE, TOTAL, convert, total
+from tillhouse.functions.money import AMOUNT, TOTAL, convert, total
 from tillhouse.functions.text import normalise
 from tillhouse.models.staging import all_present, dated, standardise
 

@@ -30,6 +30,7 @@ def _newest() -> Column:
 
 
 def latest_by_pair(rates: DataFrame) -> DataFrame:
+    """The most recent rate of each pair, even if its date lies in the future."""
     newest = quotes(rates).groupBy(*PAIR).agg(_newest().alias("newest"))
     return newest.select(*PAIR, "newest.rate", "newest.effective_date")
 
@@ -40,6 +41,7 @@ def latest_rate(rates: DataFrame, source: str = SOURCE_CURRENCY, target: str = R
 
 
 def no_rate() -> Column:
+    """Stands in for a rate where GBP amounts are not needed. They come out null."""
     return F.lit(None).cast(RATE)
 
 

@@ -10,6 +10,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def staged_table(warehouse: Warehouse) -> Table:
+    """The stored copy of staging, with one folder per purchase month."""
     return warehouse.table("staging.transactions", Partition("purchase_month", month_label("purchase_date")))
 
 

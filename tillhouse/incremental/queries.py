@@ -94,8 +94,8 @@ def orders_partitioned_write(
 ) -> DataFrame:
     """Store the order fact by order month, and summarise each stored month."""
     stored = store_by_month(Warehouse(spark, output_dir), read_orders(spark, data_dir, run_time))
-    name, label = by_order_month()
-    return stored.groupBy(label.alias(name)).agg(
+    month = by_order_month()
+    return stored.groupBy(month.label.alias(month.name)).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_master_id").alias("orders"),
         F.min("order_date").alias("first_order_date"),

@@ -16,6 +16,7 @@ _AWAITED = {"user_master_id": "awaited_user_key", "product_master_id": "awaited_
 
 
 def early_orders_table(warehouse: Warehouse) -> Table:
+    """The order fact that may be loaded ahead of its dimensions."""
     return warehouse.table("master.orders_with_orphans", by_order_month())
 
 

@@ -69,15 +69,18 @@ def product_features(staged: DataFrame) -> DataFrame:
 
 
 def learn_categories(features: DataFrame) -> PipelineModel | None:
+    """Fit on the train products among ``product_features``."""
     return fit_logistic(features.where(F.col("role") == TRAIN), [*_PRICING, *_TASTES])
 
 
 def suggest_categories(features: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each product's most likely category beside its known one; null without a model."""
     predicted = model.transform(features) if model else features.withColumn("prediction", F.lit(None))
     suggestion = F.get(F.lit(_CATEGORIES), F.col("prediction").cast("int"))
     return predicted.select("product_id", "known_category", "role", suggestion.alias("suggested_category"))
 
 
 def held_out_accuracy(suggestions: DataFrame) -> float | None:
+    """The share of test products whose suggestion is their known category."""
     is_right = F.col("suggested_category") == F.col("known_category")
     return suggestions.where(F.col("role") == TEST).agg(F.avg(is_right.cast("int"))).first()[0]

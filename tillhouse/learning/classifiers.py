@@ -34,6 +34,7 @@ def store_model(warehouse: Warehouse, name: str, model: PipelineModel | None, **
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
+    """The model that ``store_model`` published last; None if there was nothing to learn from."""
     table = warehouse.table(f"models.{name}")
     folder = table.properties().get("model")
     return PipelineModel.load(f"{table.path}/{folder}") if folder else None

@@ -72,9 +72,9 @@ def dominant_ids(staged: DataFrame, one_in: int = 200) -> DataFrame:
     ids = staged.select(F.col("user_id").alias("user"), F.col("product_id").alias("product"))
     candidates = ids.freqItems(ids.columns, support=1 / (2 * one_in)).first()
     # Every other id is counted under null, so that the total comes from the same pass.
-    narrowed = [F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(ids.columns, candidates)]
+    narrowed = {name: F.when(F.col(name).isin(found), F.col(name)) for name, found in zip(ids.columns, candidates)}
     return (
-        ids.select(narrowed)
+        ids.withColumns(narrowed)
         .unpivot([], ids.columns, "entity", "clean_id")
         .groupBy("entity", "clean_id")
         .agg(F.count("*").alias("rows_estimate"))

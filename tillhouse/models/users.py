@@ -62,4 +62,5 @@ def user_rows(metrics: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def build_users(staged: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per cleaned user id, with the columns that ``USERS`` declares."""
     return user_rows(user_metrics(staged), run_time)

@@ -15,6 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets Spark drop the joins and unions that they take part in."""
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 

@@ -26,6 +26,8 @@ _COMBINE = {
 
 
 class Running(NamedTuple):
+    """One running aggregate. Make it with ``earlier`` or ``later``."""
+
     aggregate: Callable[[Column | str], Column]
     value: Column | str
     direction: Callable[[str], Column]

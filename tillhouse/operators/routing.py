@@ -9,6 +9,8 @@ from tillhouse.sources.tables import Table
 
 
 class Destination(NamedTuple):
+    """A table, and those columns of the routed rows that it shows."""
+
     table: Table
     columns: Sequence[str]
 

@@ -36,6 +36,7 @@ class Condition(Check):
     condition: str
 
     def fails(self) -> Column:
+        """True for a failing row; false or null for any other."""
         return F.expr(f"({self.where}) AND NOT ({self.condition})")
 
 

@@ -25,10 +25,15 @@ WHOLE = "all"
 
 
 class Partition(NamedTuple):
-    """One folder per value of ``label``, a non-null text computed from a row, under the heading ``name``."""
+    """One folder per value of ``label``, a non-null text computed from a row, under the heading ``name``.
+
+    Rows are rebalanced by label before they are written, which gathers small partitions into few files and splits
+    large ones over many tasks. Turn ``rebalance`` off where a write fills too few labels to be worth that shuffle.
+    """
 
     name: str
     label: Column
+    rebalance: bool = True
 
 
 class _State(NamedTuple):
@@ -154,12 +159,13 @@ class Table:
         if self.partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {WHOLE: folder}
-        name, label = self.partition
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        balanced = rows.withColumn(name, label).hint("rebalance", name)
+        name, label, rebalance = self.partition
+        labelled = rows.withColumn(name, label)
+        if rebalance:
+            labelled = labelled.hint("rebalance", name)
         if carried_over is not None:
-            balanced = balanced.unionByName(carried_over.withColumn(name, label))
-        balanced.write.partitionBy(name).parquet(f"{self.path}/{folder}")
+            labelled = labelled.unionByName(carried_over.withColumn(name, label))
+        labelled.write.partitionBy(name).parquet(f"{self.path}/{folder}")
         parts = self._files.names(f"{folder}/{name}=*")
         return {unquote(part.partition("=")[2]): f"{folder}/{part}" for part in parts}
 
