@@ -50,6 +50,12 @@ def test_a_refresh_that_is_stopped_and_restarted_gives_tested_tables(spark, ware
     assert warehouse.table(RESULTS_TABLE).properties()["verdict"] == "passed"
 
 
+def test_a_refresh_without_a_rate_file_writes_nothing(warehouse, tmp_path):
+    exports_only = write_files(tmp_path / "input", {"landing/a.csv": [HEADER, RECORD]})
+    assert cli.main(["refresh", exports_only, warehouse.root]) == cli.BAD_INPUT
+    assert warehouse.table_names() == []
+
+
 def test_a_misspelt_step_is_refused(spark, warehouse, input_dir):
     with pytest.raises(ValueError, match="master"):
         refresh(spark, input_dir, warehouse.root, RUN_TIME, steps=["master"])

@@ -16,8 +16,9 @@ from tillhouse.plans.steps import check_steps
 from tillhouse.quality.checks import Suite
 from tillhouse.quality.runner import RESULTS_TABLE, record_results, run_checks
 from tillhouse.quality.suite import standard_suite
+from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import LANDING_FOLDER, PURCHASES, RATE_FILE, RATES
-from tillhouse.sources.landing import RATE_TABLE, RAW_TABLE, ingest_exports, ingest_rates
+from tillhouse.sources.landing import RATE_TABLE, RAW_TABLE, NothingToLoad, ingest_exports, ingest_rates
 from tillhouse.sources.warehouse import Warehouse
 
 STEPS = ("ingest", "staging", "masters", "tests")
@@ -48,6 +49,8 @@ def refresh(
     check_steps(steps, STEPS)
     warehouse = Warehouse(spark, output_dir)
     if "ingest" in steps:
+        if not Files(spark, input_dir).exists(RATE_FILE):
+            raise NothingToLoad(f"no {RATE_FILE} in {input_dir}")
         ingest_exports(warehouse, f"{input_dir}/{LANDING_FOLDER}", run_time)
         ingest_rates(warehouse, f"{input_dir}/{RATE_FILE}")
     sources = _sources(warehouse, run_time)
