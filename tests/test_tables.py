@@ -90,6 +90,8 @@ def test_partitions_are_read_and_replaced_by_label(spark, warehouse):
     assert values(table.read(["odd: 1/2", "absent"]), "id") == [1, 3]
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace_partitions(spark.range(10, 12), ["even"])
+    with pytest.raises(ValueError, match="without its partitioning"):
+        warehouse.table("test.parts").replace_partitions(spark.range(10, 11), ["even"])
     table.replace_partitions(spark.range(10, 11), ["even"])
     assert values(table.read(), "id") == [1, 3, 10]
 

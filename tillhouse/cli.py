@@ -85,8 +85,8 @@ def _backfill(options: Namespace) -> int:
 
 def _stream(options: Namespace) -> int:
     """Start or resume a stream."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    start_stream(options.name, warehouse, options.input, Pace(options.interval)).awaitTermination()
+    warehouse, pace = Warehouse(build_session(), options.warehouse), Pace(options.interval, options.state_partitions)
+    start_stream(options.name, warehouse, options.input, pace).awaitTermination()
     return OK
 
 
@@ -188,6 +188,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, folders)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, take what has arrived and end")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first start; default: shuffle partitions")
 
     run = command(_run, shown, timed)
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -161,7 +161,10 @@ def late_dimension_repair(
     caught_up_at: datetime = schedule.MID_DECEMBER_RUN,
     run_time: datetime = schedule.YEAR_END_RUN,
 ) -> DataFrame:
-    """Store the fact against stale dimensions unless it is stored, then repair it against newer ones."""
+    """Store the fact against stale dimensions unless it is stored, then repair it against newer ones.
+
+    The job reads no rates, so the GBP amounts of this copy of the fact are null.
+    """
     staged = read_staged(spark, data_dir)
     members = concurrently(spark, *[partial(materialize, member_keys(staged, e)) for e in ("user", "product")])
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.exports import audit_files, audit_report, infer_column_types
+from tillhouse.sources.exports import audit_files, audit_report, count_outcomes, infer_column_types
 from tillhouse.sources.inputs import LANDING_LINES, read_input
 
 
@@ -11,6 +11,11 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_report(audit_files(read_input(spark, data_dir, LANDING_LINES)))
 
 
+def csv_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would accept and reject of each file, and where to look first, without writing a table."""
+    return count_outcomes(read_input(spark, data_dir, LANDING_LINES))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each file would be guessed to have, to show where money turns into text."""
     return infer_column_types(read_input(spark, data_dir, LANDING_LINES))

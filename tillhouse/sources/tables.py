@@ -106,6 +106,8 @@ class Table:
         ``carried_over`` are further rows, filtered from those partitions. They are grouped already and skip the
         shuffle that groups ``rows``.
         """
+        if self.partition is None:
+            raise ValueError(f"{self.path} was opened without its partitioning")
         state = self._state()
         kept = {label: folder for label, folder in state.folders.items() if label not in labels}
         written = self._write(rows, carried_over)
