@@ -38,7 +38,11 @@ def lookup(
         return facts.join(F.broadcast(dimension), list(key), how)
     if facts.isStreaming:
         return facts.join(dimension, list(key), how)
+    return salted_join(facts, dimension, key, how)
 
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join in which each hot key of ``facts`` is spread over as many tasks as its share would fill."""
     key_hash = F.xxhash64(*key)
     hot = F.broadcast(_hot_keys(facts, key_hash))
     salts = F.coalesce("_salts", F.lit(1))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts as long as the application, or the ``scratch_scope``."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a new folder in the shared one. It ends with the application or, unless lasting, the ``scratch_scope``."""
     folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid4().hex}"
     files = Files(spark, folder)
     files.make_temporary()
-    _made_in_block.get([]).append(files)
+    if not lasting:
+        _made_in_block.get([]).append(files)
     return folder
 
 
