@@ -1,11 +1,14 @@
 """Learns lists of words and word stems that mark toxic texts, in whatever language the labelled texts are."""
 
+from collections import Counter
 from collections.abc import Iterator
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of, runs
@@ -18,13 +21,17 @@ STEM_LENGTHS = range(3, 9)
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _COUNTS = ("toxic_texts", "texts", "toxic_uses", "uses")
 
-# What a term must show to enter each lexicon. A use is one distinct word in one text, and the evidence is the
-# log-likelihood ratio of the term's toxic share of uses against that of all words.
-RULES = {
-    "learned_words": "NOT endswith(term, '*') AND toxic_texts >= 3 AND toxic_texts >= 0.8 * texts AND evidence >= 6",
-    "learned_stems": "endswith(term, '*') AND toxic_uses >= 0.85 * uses AND toxic_texts >= 0.4 * texts AND evidence >= 14",
-    "learned_broad": "toxic_uses >= 0.65 * uses AND toxic_texts >= 0.3 * texts AND evidence >= 12",
-}
+
+class Rule(NamedTuple):
+    """The least toxic shares of a term's uses and of the texts that hold it. A use is one distinct word in one text."""
+
+    uses: float
+    texts: float
+
+
+RULES = {"learned_strict": Rule(0.85, 0.75), "learned_likely": Rule(0.75, 0.4), "learned_broad": Rule(0.45, 0.3)}
+# A stem says nothing new if a longer term has this share of its toxic uses.
+_COVERED = 0.85
 
 
 def folded(texts: pa.Array) -> pa.Array:
@@ -47,7 +54,7 @@ def word_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
-    """One lexicon per entry of ``RULES``, from all rows of ``text`` and ``toxic``: its ``max_terms`` best terms.
+    """One lexicon per entry of ``RULES``, from all rows of ``text`` and ``toxic``, with ``max_terms`` terms in all.
 
     Copies and most near copies of a text count once, or the ordinary words of one much-copied toxic text would pass
     for toxic. They are told by their least shingle hash.
@@ -63,9 +70,23 @@ def learn_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     base = (overall.toxic_uses + 1) / (overall.uses + 2) if overall else 0.5
     share = F.try_divide("toxic_uses", "uses")
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
-    telling = terms.where(share > base).withColumn("evidence", F.col("uses") * divergence)
-    best_first = telling.orderBy(F.desc("evidence"), "term")
-    return {name: [row.term for row in best_first.where(rule).limit(max_terms).collect()] for name, rule in RULES.items()}
+    # The evidence is a log-likelihood ratio. Among n terms, chance alone reaches about ln(n).
+    telling = terms.withColumn("evidence", F.col("uses") * divergence).where(F.col("evidence") > log(terms.count() + 1))
+    likely = telling.where(share >= max(base, min(rule.uses for rule in RULES.values())))
+    return _sort_into_lexicons(likely.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+
+
+def _sort_into_lexicons(terms: list[Row]) -> dict[str, list[str]]:
+    longer: Counter[str] = Counter()
+    for row in terms:
+        spelling = row.term.removesuffix("*")
+        for stem in {f"{spelling[:length]}*" for length in STEM_LENGTHS if length <= len(spelling)} - {row.term}:
+            longer[stem] = max(longer[stem], row.toxic_uses)
+    needed = [row for row in terms if longer[row.term] < _COVERED * row.toxic_uses]
+    return {
+        name: [row.term for row in needed if row.toxic_uses >= uses * row.uses and row.toxic_texts >= texts * row.texts]
+        for name, (uses, texts) in RULES.items()
+    }
 
 
 def count_terms(labelled: pa.RecordBatch) -> pa.RecordBatch:

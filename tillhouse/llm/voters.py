@@ -29,8 +29,9 @@ SEED_PATTERNS = {
     "masked_profanity": r"\b(f[*#@$]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|1d10t|id10t|st[*0]pid)",
 }
 
-# A lexicon votes three times: on any hit, on two or more, and on two or more that are this share of the words.
-_DENSE = 0.004
+# A lexicon votes three times: on two hits, on two hits that are dense among the words, and on any hits that dominate
+# a text. A single hit in a long text is mostly chance or a quotation, and draws no vote.
+_DENSE, _DOMINANT = 0.004, 0.05
 
 
 class Hits(NamedTuple):
@@ -55,7 +56,7 @@ class Panel:
 
     def names(self) -> list[str]:
         """The voters, in the order of ``votes``."""
-        by_lexicon = [f"{name}_{rule}" for rule in ("once", "twice", "dense") for name in self.lexicons]
+        by_lexicon = [f"{name}_{rule}" for rule in ("twice", "dense", "dominant") for name in self.lexicons]
         return [*by_lexicon, *self.patterns, "nothing_found", "hardly_anything"]
 
     def read(self, texts: pa.Array) -> Hits:
@@ -76,7 +77,7 @@ class Panel:
         """A row per text and a column per voter: 1 for toxic, -1 for clean, 0 to abstain."""
         twice = hits.by_lexicon >= 2
         dense = twice & (hits.by_lexicon >= _DENSE * hits.n_words[:, None])
-        for_toxic = np.hstack([hits.by_lexicon >= 1, twice, dense, hits.by_pattern])
+        for_toxic = np.hstack([twice, dense, hits.by_lexicon > _DOMINANT * hits.n_words[:, None], hits.by_pattern])
         no_pattern = ~hits.by_pattern.any(axis=1)
         for_clean = np.stack([no_pattern & (hits.by_lexicon[:, -1] == 0), no_pattern & ~dense[:, -1]], axis=1)
         return np.hstack([for_toxic.astype(np.int8), -for_clean.astype(np.int8)])
