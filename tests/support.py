@@ -71,6 +71,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at one scale, such as sf0.001."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -153,11 +155,14 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 
 def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
-    """Same columns and same rows, repeats included. Only doubles may differ, by rounding noise."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(sql).to_arrow_table()
+        assert_same_rows(found, connection.sql(sql).to_arrow_table())
+
+
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
+    """Same columns and same rows, repeats included. Only doubles may differ, by rounding noise."""
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
     for row, other in zip(_sorted_rows(found), _sorted_rows(expected)):
