@@ -12,6 +12,8 @@ from tillhouse.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line,
 
 # How much likelier a region is to be the article if it holds the page's headline, or if it calls itself one.
 _HEADLINE_ODDS = _ARTICLE_ODDS = 4
+# Characters added to every region, so that those odds also speak for an article of a few words.
+_PRIOR_CHARS = 50
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -121,7 +123,8 @@ def _region(
 
     def weight(home: Element) -> float:
         has_headline = headline is not None and (home is homes[headline] or 0 < home.first - headline <= 2)
-        return masses[home] * (_HEADLINE_ODDS if has_headline else 1) * (_ARTICLE_ODDS if home.tag == "article" else 1)
+        odds = (_HEADLINE_ODDS if has_headline else 1) * (_ARTICLE_ODDS if home.tag == "article" else 1)
+        return (masses[home] + _PRIOR_CHARS) * odds
 
     best = max(masses, key=weight, default=elements[0])
     if best.tag == "article":
