@@ -111,6 +111,4 @@ def derive_orders(staged: DataFrame, rate: Column | None = None, run_time: datet
 
 def read_orders(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """The order fact of a data folder, unpublished."""
-    products = materialize(product_listings(read_staged(spark, data_dir)))
-    rate = latest_rate(read_input(spark, data_dir, RATES))
-    return orders_per_listing(read_staged(spark, data_dir, spread=True), products, rate, run_time)
+    return derive_orders(read_staged(spark, data_dir), latest_rate(read_input(spark, data_dir, RATES)), run_time)

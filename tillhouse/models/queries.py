@@ -49,7 +49,7 @@ def master_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild the product dimension and return the stored table."""
-    products = build_products(read_staged(spark, data_dir, spread=True), run_time)
+    products = build_products(read_staged(spark, data_dir), run_time)
     return PRODUCTS.publish(Warehouse(spark, output_dir), products)
 
 
@@ -57,5 +57,5 @@ def master_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild both dimensions and the order fact, and return the stored fact."""
-    staged, rates = read_staged(spark, data_dir, run_time, spread=True), read_input(spark, data_dir, RATES)
+    staged, rates = read_staged(spark, data_dir, run_time), read_input(spark, data_dir, RATES)
     return publish_masters(Warehouse(spark, output_dir), staged, rates, run_time)[ORDERS.name]

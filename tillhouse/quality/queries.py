@@ -44,7 +44,7 @@ def _orders_and_dimension_keys(spark: SparkSession, data_dir: str, run_time: dat
     users, products = concurrently(
         spark, lambda: materialize(member_keys(staged, "user")), lambda: materialize(product_listings(staged))
     )
-    orders = orders_per_listing(read_staged(spark, data_dir, spread=True), products, rate, run_time)
+    orders = orders_per_listing(staged, products, rate, run_time)
     return {ORDERS.name: orders, USERS.name: users, PRODUCTS.name: products}
 
 
@@ -62,7 +62,7 @@ def quality_test_run(
 ) -> DataFrame:
     """Build the master tables, run the whole suite, and store the results with their verdict."""
     warehouse = Warehouse(spark, output_dir)
-    models = _sources(spark, data_dir) | {STAGING: read_staged(spark, data_dir, run_time, spread=True)}
+    models = _sources(spark, data_dir) | {STAGING: read_staged(spark, data_dir, run_time)}
     models |= publish_masters(warehouse, models[STAGING], models[RATES], run_time)
     results = run_checks(models, suite or standard_suite(run_time.date()))
     return record_results(warehouse.table(RESULTS_TABLE), results, run_time).results
@@ -86,7 +86,7 @@ def dq_master_users(spark: SparkSession, data_dir: str, run_time: datetime = YEA
 
 def dq_master_products(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """Test the product dimension without publishing it."""
-    products = materialize(build_products(read_staged(spark, data_dir, spread=True), run_time))
+    products = materialize(build_products(read_staged(spark, data_dir), run_time))
     return _standard_tests({PRODUCTS.name: products}, run_time)
 
 

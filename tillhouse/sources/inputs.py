@@ -70,16 +70,11 @@ SCHEMAS = {
     MAPPINGS: _schema(field_name=_TEXT, source_value=_TEXT, standard_value=_TEXT),
 }
 
-# Spark makes no split smaller than this, and one task reads a whole Parquet row group.
-_SMALLEST_SPLIT = 4 << 20
-_SMALLEST_SPREAD = 1 << 20
 
-
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns.
 
     It is ``<data_dir>/<name>.parquet``, a file or a folder, or else the raw table of the warehouse ``data_dir``.
-    ``spread`` is for jobs with much work per row: it deals an input with few splits out to all cores.
     """
     source = Files(spark, f"{data_dir}/{name}.parquet")
     if not source.exists():
@@ -87,11 +82,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         if not landed.exists():
             raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor the raw table {name}")
         return landed.read()
-    rows = spark.read.schema(SCHEMAS[name]).parquet(source.location())
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _SMALLEST_SPREAD < source.size() < cores * _SMALLEST_SPLIT // 2:
-        return rows.repartition(cores)
-    return rows
+    return spark.read.schema(SCHEMAS[name]).parquet(source.location())
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
