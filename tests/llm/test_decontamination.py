@@ -33,9 +33,11 @@ def corpus(spark, tmp_path_factory):
     random = Random(4)
 
     def text(most):
-        return "".join(random.choice("abcDÉé") + random.choice([" ", ", ", "_"]) for _ in range(random.randint(0, most)))
+        words = random.choices("abcDÉé", k=random.randint(0, most))
+        return "".join(word + random.choice([" ", ", ", "_"]) for word in words)
 
-    texts, questions = [None, "", "?!", *(text(40) for _ in range(150))], [None, "unseen a", *(text(9) for _ in range(25))]
+    texts = [None, "", "?!", *(text(40) for _ in range(150))]
+    questions = [None, "unseen a", *(text(9) for _ in range(25))]
     folder = str(tmp_path_factory.mktemp("corpus") / "index")
     PositionalIndex.build(documents(spark, texts), folder, segment_bytes=500)
     return texts, questions, PositionalIndex.open(spark, folder)
@@ -59,8 +61,9 @@ def test_exact_phrases_equal_brute_force(spark, corpus):
     hits, benchmark = brute_force(texts, questions, 4, 0), items(spark, *enumerate(questions))
     spans = values(index.matches(benchmark, window=4, block_bytes=1000), "doc_id", "item_id", "start", "end")
     assert [(doc, item, word) for doc, item, start, end in spans for word in range(start, end)] == sorted(hits)
+    own = [[hit for hit in hits if hit[0] == doc] for doc in range(len(texts))]
     assert values(index.contamination(benchmark, window=4), "doc_id", "n_words", "n_hit", "item_ids") == [
-        (doc, len(words_of(text)), len({w for d, _, w in hits if d == doc}), sorted({i for d, i, _ in hits if d == doc}))
+        (doc, len(words_of(text)), len({word for *_, word in own[doc]}), sorted({item for _, item, _ in own[doc]}))
         for doc, text in enumerate(texts)
     ]
 
@@ -73,10 +76,11 @@ def test_proximity_matches_equal_brute_force(spark, corpus, slop):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "a " * 300_000), (2, "a " * 9), (2, "a " * 9), (None, "Two words!"), (4, None), (5, "two"), (6, "words")]
+    rows = [(1, "a " * 300_000), *[(2, "a " * 9)] * 2, (None, "Two words!"), (4, None), (5, "two"), (6, "words")]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, text string"))
     benchmark = with_clashing_columns(items(spark, (7, "a " * 5000), (7, "a " * 11), (None, "two words"), (9, "")))
-    assert values(PositionalIndex.build(docs).contamination(benchmark).where("n_words > 1"), "doc_id", "n_hit", "item_ids") == [
+    report = PositionalIndex.build(docs).contamination(benchmark)
+    assert values(report.where("n_words > 1"), "doc_id", "n_hit", "item_ids") == [
         (None, 2, []),
         (1, 300_000, [7]),
         (2, 0, []),

@@ -25,7 +25,7 @@ LAYOUTS = {
     f"<div>{OTHER}</div></div>",
     "flat": f"<div>Site</div>{MENU}{ARTICLE}{MENU}<div><i>(c)</i> <i>us</i></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>{OTHER}</table>",
-    "interrupted": "<article>" + ARTICLE.replace("<h2>", f"<div class='ad-slot'>{OTHER}</div>{MENU}<h2>") + "</article>",
+    "interrupted": f"<article>{ARTICLE}</article>".replace("<h2>", f"<div class='ad-slot'>{OTHER}</div>{MENU}<h2>"),
     "sections": f"{MENU}<div><h1>Title</h1><div class='t'><p>{FIRST}<p>So.</div><h2>Part</h2>"
     f"<div class='t'><p>{SECOND}<p>End.</div></div>",
     "own header": f"<article><header><h1>Title</h1><p>by someone</p></header>{ARTICLE[14:]}<article>{OTHER}</article>",
@@ -62,7 +62,8 @@ def test_smoothing_and_clustering_part_a_dense_region_from_the_rest():
 
 # Deliberately broken markup.
 TAGS = "p div a nav article h1 form main td li script body svg".split()
-SCRAPS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "<", "&#" + "9" * 5000, "word", "<i class=ad>"]
+SCRAPS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+SCRAPS += ["<![x", "<!--", "<", "&#" + "9" * 5000, "word", "<i class=ad>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -59,7 +59,8 @@ def test_links_and_components_equal_brute_force(spark, width, threshold):
 
     join = JaccardJoin(documents(spark, texts).repartition(3), width, float(threshold), block_shingles=4000)
     assert values(join.components()) == [(doc, len(own), roots[doc]) for doc, own in sets.items()]
-    assert values(join.pairs()) == [(*pair, float(similarities[pair])) for pair in links if set(pair) <= set(first.values())]
+    between_classes = [pair for pair in links if all(first[end] == end for end in pair)]
+    assert values(join.pairs()) == [(*pair, float(similarities[pair])) for pair in between_classes]
     if width == 3:
         assert dict(values(join.classes(), "doc_id", "class_id")) == first
         assert values(join.link_counts(), "doc_id", "n_links") == [(doc, counts[doc]) for doc in sets]
@@ -82,7 +83,7 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, lar
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(Random(2), 120_000)
-    rows = [(None, "a b"), (1, None), (2, ""), (3, "x y"), (3, "x y"), (3, "a"), (4, "X\ty"), (-5, long), (6, f"{long} z")]
+    rows = [(None, "a b"), (1, None), (2, ""), *[(3, "x y")] * 2, (3, "a"), (4, "X\ty"), (-5, long), (6, f"{long} z")]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

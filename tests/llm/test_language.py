@@ -49,7 +49,8 @@ def test_scores_equal_naive_bayes_worked_out_plainly(spark):
     }
     fitted = fit_language_model(labelled(spark, *rows), NGrams(longest=2), smoothing=1)
     best = max(odds, key=odds.get)
-    assert predictions(spark, fitted, ["ABC, 12 z!"]) == [(best, pytest.approx(odds[best] / sum(odds.values()), rel=1e-5))]
+    score = pytest.approx(odds[best] / sum(odds.values()), rel=1e-5)
+    assert predictions(spark, fitted, ["ABC, 12 z!"]) == [(best, score)]
 
 
 def test_the_whole_of_a_long_text_counts_and_texts_without_letters_are_undetermined(spark, model):

@@ -48,7 +48,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", "x " * 200_000), (1, "a", None), (None, None, "y y z"), (2, "empty", " \t"), (3, "out", "w")]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, source string, text string"))
     targets = source_targets(docs, word_count("text"), {"a": 1, None: 1, "empty": 1}, budget=9, max_rate=2)
-    assert values(targets, "source", "source_size", "rate") == [(None, 2, 2), ("a", 200_000, 2), ("empty", 0, 0), ("out", 1, 0)]
+    rates = values(targets, "source", "source_size", "rate")
+    assert rates == [(None, 3, 2), ("a", 200_000, 2), ("empty", 0, 0), ("out", 1, 0)]
     mixed = mix_sources(docs, targets)
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id", "copies")) == {(None, "extra"): 2, (1, "extra"): 4}

@@ -31,7 +31,9 @@ VALID = {
     "+44 20 7946 0958": "phone",
     "Jo.Doe7@mail.example.com": "email",
 }
-INVALID = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.1.1 1.2.3.4.5 2023-02-29 x4111111111111111 v4.0 1999"
+INVALID = (
+    "4111111111111112 DE00370400440532013000 666-45-6789 300.1.1.1 1.2.3.4.5 2023-02-29 x4111111111111111 v4.0 1999"
+)
 
 
 def rewritten(spark, texts, secret=SECRET, **options):
@@ -41,7 +43,8 @@ def rewritten(spark, texts, secret=SECRET, **options):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     found = rewritten(spark, [f"😀 see {value}." for value in VALID])
-    assert [spans for _, spans in found] == [[{"kind": kind, "start": 6, "end": 6 + len(v)}] for v, kind in VALID.items()]
+    expected = [[{"kind": kind, "start": 6, "end": 6 + len(value)}] for value, kind in VALID.items()]
+    assert [spans for _, spans in found] == expected
     return {value: text[6:-1] for value, (text, _) in zip(VALID, found)}
 
 

@@ -51,7 +51,8 @@ def test_report_matches_its_sql(reports, name):
 def test_the_mix_comes_near_its_targets(reports):
     rows = reports("source_mix").to_pandas()
     sources = rows.groupby("source").agg({"size": "sum", "taken": "sum", "target": "first"})
-    assert sources["target"].sum() == pytest.approx(1.5 * sum(len(t.encode().split()) for t in table("documents")["text"].to_pylist()))
+    words = sum(len(text.encode().split()) for text in table("documents")["text"].to_pylist())
+    assert sources["target"].sum() == pytest.approx(1.5 * words)
     assert (rows["taken"] <= 2 * rows["size"]).all() and np.allclose(sources["taken"], sources["target"], rtol=0.3)
 
 
@@ -69,7 +70,11 @@ def test_held_out_toxicity_is_right(reports):
 def test_neighbours_are_recalled(reports):
     rows, vectors = reports("nearest_neighbours").to_pandas(), table("embeddings").sort_by("vec_id").to_pandas()
     points = np.stack(vectors["embedding"])
-    exact = {(q, other) for q in range(0, len(points), 100) for other in np.linalg.norm(points - points[q], axis=1).argsort()[1:11]}
+    exact = {
+        (query, other)
+        for query in range(0, len(points), 100)
+        for other in np.linalg.norm(points - points[query], axis=1).argsort()[1:11]
+    }
     assert len(exact & set(zip(rows["query_id"], rows["vec_id"]))) >= 0.9 * len(exact)
 
 
@@ -97,17 +102,19 @@ def test_no_mail_address_or_phone_number_survives(reports):
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     data_dir, clean = sample_data("sf0.001"), " ".join(f"plain{number}" for number in range(300))
     question = read_table(spark, data_dir, "benchmark").first().text
-    # Made-up documents: a clean one, an abusive one, two copies of the first, one that quotes the benchmark, and a null.
+    # Made-up documents: a clean one, an abusive one, two copies of the first, a quotation of the benchmark, and null.
     texts = [clean, "you idiot, you pathetic moron", clean.upper(), f"{clean} more", f"see {question}", None]
     sample = read_table(spark, data_dir, "documents")
-    planted = literal_frame(spark, [(n - 9, text, None, None, None) for n, text in enumerate(texts)], sample.schema.toDDL())
+    rows = [(number - 9, text, None, None, None) for number, text in enumerate(texts)]
+    planted = literal_frame(spark, rows, sample.schema.toDDL())
     docs, ids = with_clashing_columns(sample.union(planted)), []
     for name, stage in corpus_pipeline.STAGES:
         before, docs = docs, materialize(stage(spark, docs, data_dir))
         assert name == "sharding" or docs.dtypes == before.dtypes
         ids.append(Counter(values(docs, "doc_id")))
     assert [sorted(n + 9 for n in kept if n < 0) for kept in ids[:3]] == [[0, 2, 3, 4, 5], [0, 4, 5], [0, 5]]
-    assert ids[0] > ids[1] > ids[2] and ids[3].keys() <= ids[2].keys() and max(ids[3].values()) == 2 and ids[4] == ids[3]
+    assert ids[0] > ids[1] > ids[2]
+    assert ids[3].keys() <= ids[2].keys() and max(ids[3].values()) == 2 and ids[4] == ids[3]
     assert len(ids[2]) > 0.7 * sample.count()
 
 

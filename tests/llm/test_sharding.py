@@ -13,7 +13,8 @@ KEYS = 40_000
 
 
 def placements(spark, *trees):
-    return Counter(values(spark.range(KEYS).select([shard_of(F.col("id"), tree).alias(f"tree_{n}") for n, tree in enumerate(trees)])))
+    shards = [shard_of(F.col("id"), tree).alias(f"tree_{number}") for number, tree in enumerate(trees)]
+    return Counter(values(spark.range(KEYS).select(shards)))
 
 
 def assert_gapless(assigned):
@@ -52,7 +53,8 @@ def test_slots_are_gapless_and_do_not_depend_on_the_partitioning(spark, request,
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a"), (None, None), (7, ""), (7, ""), (-(2**63), "x" * 2_000_000)]
-    assigned = assign_shards(with_clashing_columns(literal_frame(spark, rows, "doc_id long, text string")), even_tree(40))
+    docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, text string"))
+    assigned = assign_shards(docs, even_tree(40))
     assert_gapless(assigned)
     assert sorted(Counter(values(assigned, "doc_id", "shard", "block")).values()) == [1, 2, 2]
     assert values(assign_shards(documents(spark, []), even_tree(40))) == []

@@ -109,8 +109,8 @@ def _region(
     kinds = Counter((element.parent, element.tag, element.classes) for element in elements)
 
     def is_host(element: Element) -> bool:
-        one_of_several = (element.classes or element.tag == "section") and kinds[element.parent, element.tag, element.classes] > 1
-        is_section = one_of_several and element.parent.tag != "body"
+        has_twins = kinds[element.parent, element.tag, element.classes] > 1
+        is_section = has_twins and (element.classes or element.tag == "section") and element.parent.tag != "body"
         return not element.parent or (element.tag in CONTAINERS and element.end - element.first > 1 and not is_section)
 
     hosts = _nearest(elements, is_host)
@@ -132,7 +132,8 @@ def _region(
     if headline is not None and headline < best.first < homes[headline].end and homes[headline].tag != "body":
         return list(range(headline, best.end))
     # A block that doesn't call itself an article may be the whole page, so its edges must be content or its own prose.
-    inside = [n for n in range(best.first, best.end) if homes[n] is best and (content[n] or lines[n].element.tag in PROSE)]
+    own = (number for number in range(best.first, best.end) if homes[number] is best)
+    inside = [number for number in own if content[number] or lines[number].element.tag in PROSE]
     if not inside:
         return []
     title = [headline] if headline is not None and 0 < inside[0] - headline <= 2 else []

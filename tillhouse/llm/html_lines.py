@@ -12,10 +12,12 @@ CONTAINERS = frozenset("article body center div main section td".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = CONTAINERS | PROSE | _FURNITURE | frozenset("address details dl figure html ol summary table tr ul".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, since HTML lets their end tags be left out.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in kin} | {"tr": {"td", "th", "tr"}}
 
 # Words in a class, id or role that mark page furniture, and class prefixes that only describe a page's layout or topic.
 _FURNITURE_WORDS = frozenset(
@@ -76,7 +78,7 @@ class _LineReader(HTMLParser):
                 self._close(self._block.tag)
         named = {name: value or "" for name, value in attrs}
         in_code = self._open_counts["pre"] or self._open_counts["code"]
-        furniture = tag in _FURNITURE or bool(named and not in_code and tag not in _EMPTY and _marks_furniture(tag, named))
+        furniture = tag in _FURNITURE or (not in_code and tag not in _EMPTY and _marks_furniture(tag, named))
         is_block = (tag in _BLOCKS or furniture) and not self._unread
         if is_block:
             self._end_line()
@@ -134,9 +136,10 @@ class _LineReader(HTMLParser):
 
 
 def _marks_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in ("html", "body", "main", "h1"):
+    if not attributes or tag in ("html", "body", "main", "h1"):
         return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = (word for name in names if not name.startswith(_DESCRIPTIVE) for word in _NAME_WORD.findall(name))

@@ -132,7 +132,8 @@ def _rewrite_date(value: Column, permutation: Permutation) -> Column:
     """The same day in another layout becomes the same other day."""
     low = _DAY_RADICES[1]
     halves = let(_day_number(value), lambda day: F.array(F.floor(day / low), day % low))
-    day = let(permutation(halves, F.lit(_DAY_RADICES)), lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * low + new[1]))
+    moved = permutation(halves, F.lit(_DAY_RADICES))
+    day = let(moved, lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * low + new[1]))
     return let(day, lambda new: _by_layout(value, lambda layout: F.date_format(new, layout)))
 
 
@@ -141,7 +142,8 @@ def _rewrite_email(value: Column, permutation: Permutation) -> Column:
     mailbox = F.substring_index(value, "@", 1)
     symbols = F.regexp_extract_all(mailbox, F.lit("[A-Za-z0-9]"), 0)
     alphabets = F.transform(
-        symbols, lambda symbol: F.when(symbol <= "9", digits).when(symbol <= "Z", ascii_uppercase).otherwise(ascii_lowercase)
+        symbols,
+        lambda symbol: F.when(symbol <= "9", digits).when(symbol <= "Z", ascii_uppercase).otherwise(ascii_lowercase),
     )
     ranks = F.zip_with(symbols, alphabets, lambda symbol, alphabet: F.ascii(symbol) - F.ascii(alphabet))
     permuted = permutation(ranks, F.transform(alphabets, lambda alphabet: F.length(alphabet)))

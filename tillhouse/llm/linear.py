@@ -25,7 +25,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(matrix: SparseRows, targets: np.ndarray, start: np.ndarray, ridge: float, steps: int = 30) -> np.ndarray:
+def fit_logistic(
+    matrix: SparseRows, targets: np.ndarray, start: np.ndarray, ridge: float, steps: int = 30
+) -> np.ndarray:
     """Weights that minimise the cross-entropy plus ``ridge / 2`` times their squared distance from ``start``."""
 
     def loss(weights: np.ndarray) -> float:

@@ -85,7 +85,8 @@ class Pigeonhole:
         signatures = mix(np.concatenate([cut.checksum, cut.checksum[cut.segment_of_shingle] - cut.shingles]))
         segments = np.concatenate([np.arange(len(cut.owner)), cut.segment_of_shingle])
         postings, owners = np.zeros(len(segments), _NEIGHBOUR), cut.owner[segments]
-        postings["doc_id"], postings["oddness"] = (values[rows[owners]] for values in columns(docs, "doc_id", "oddness"))
+        for name in ("doc_id", "oddness"):
+            postings[name] = docs[name].to_numpy()[rows[owners]]
         postings["band"], postings["segment"] = bands[owners], cut.number[segments]
         postings["deleted"][len(cut.owner) :] = True
         return _packed(postings, signatures, buckets)
@@ -187,7 +188,8 @@ def _packed(postings: np.ndarray, signatures: np.ndarray, buckets: int) -> pa.Re
     # Stored byte plane by byte plane, ids and flags compress to next to nothing in the shuffle.
     records = postings.view(np.uint8).reshape(-1, postings.itemsize).take(order, axis=0)
     planes = [records[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
-    return pa.record_batch({"bucket": targets[order[starts]].astype(np.int32), "postings": pa.array(planes, pa.binary())})
+    filled = targets[order[starts]].astype(np.int32)
+    return pa.record_batch({"bucket": filled, "postings": pa.array(planes, pa.binary())})
 
 
 def _inverted_lists(bucket: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

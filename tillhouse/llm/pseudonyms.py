@@ -35,13 +35,9 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     # Every format has a digit or an @, and most texts have neither.
     suspect = F.col("text").rlike("[0-9@]")
     found = F.when(suspect, F.regexp_extract_all("text", F.lit(pattern), 0)).otherwise(F.array())
-
-    # Generators keep Spark from copying these costly expressions into everything that reads their results.
-    replaced = wrapped(docs, found=F.explode(F.array(found))).select(
-        "row", F.explode(F.array(F.transform("found", lambda value: _replace(value, formats, secret, restore)))).alias("new")
-    )
+    new = F.transform("found", lambda value: _replace(value, formats, secret, restore))
     gaps = F.when(F.size("new") > 0, F.split("row.text", pattern, -1)).otherwise(F.array("row.text"))
-    pieces = replaced.select("row", "new", F.explode(F.array(gaps)).alias("gaps"))
+    pieces = wrapped(docs, found=_once(found)).withColumn("new", _once(new)).withColumn("gaps", _once(gaps))
 
     joined = F.array_join(F.zip_with("gaps", "new", lambda gap, new: F.concat_ws("", gap, new["value"])), "")
     rewritten = F.col("row").withField("text", F.when(F.size("new") > 0, joined).otherwise(F.col("row.text")))
@@ -49,6 +45,11 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     return unwrapped(pieces.select(rewritten.alias("row"), spans.alias("identifiers")), "identifiers")
 
 
+def _once(costly: Column) -> Column:
+    """The value as a generator of one row, which Spark cannot copy into every expression that reads it."""
+    return F.explode(F.array(costly))
+
+
 def _replace(value: Column, formats: Sequence[Format], secret: str, restore: bool) -> Column:
     """The kind of a found value and its pseudonym, or no kind and the value itself if it is not valid."""
 

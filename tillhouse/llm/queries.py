@@ -26,7 +26,8 @@ _TRIAL_SECRET = "trial"
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    sizes = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    docs = read_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mixed = with_copies(sizes, source_targets(sizes, F.col("size"), **MIX))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -78,7 +79,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(docs, even_tree(SHARDS)).withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(SHARDS + 1)))
+    grown_shard = shard_of(F.col("doc_id"), even_tree(SHARDS + 1))
+    return assign_shards(docs, even_tree(SHARDS)).withColumn("grown_shard", grown_shard)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

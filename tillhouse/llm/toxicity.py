@@ -90,7 +90,8 @@ def _fit_votes(texts: DataFrame, panel: Panel) -> LabelModel:
 
     def vote(batch: pa.RecordBatch) -> pa.RecordBatch:
         votes = panel.votes(panel.read(batch["text"]))
-        return pa.record_batch({"votes": list_array(np.full(len(votes), voters), votes.ravel()), "toxic": batch["toxic"]})
+        ballots = list_array(np.full(len(votes), voters), votes.ravel())
+        return pa.record_batch({"votes": ballots, "toxic": batch["toxic"]})
 
     tallies = map_texts(texts, vote, "votes array<byte>, toxic int").groupBy("votes", "toxic").count()
     patterns = tallies.orderBy("votes", "toxic").limit(_MAX_VOTE_PATTERNS + 1).toArrow()

@@ -22,7 +22,7 @@ SEED_LEXICONS = {
 
 # Turns of phrase, as RE2 expressions on lower-case text.
 SEED_PATTERNS = {
-    "name_calling": r"\b(you|u)( are|.re| r)?( such| so| just)?( an?)? (idiot|moron|loser|fool|stupid|dumb|ugly|disgrace)",
+    "name_calling": r"\b(you|u)( are|.re| r)?( such| so| just)?( an?)? (idiot|moron|loser|fool|stupid|dumb|ugly)",
     "threat": r"\b(i|we)( will|.ll| am going to|.m gonna) (kill|hurt|beat|destroy|shoot|stab) (you|u|them)\b",
     "death_wish": r"\b(kill yourself|go die|drop dead|hope you die|rot in hell|should all die)\b",
     "dismissal": r"\b(shut up|shut your (mouth|face)|nobody (likes|wants) you|go to hell|piece of (crap|shit))\b",
