@@ -31,6 +31,13 @@ def test_columns_are_matched_by_cleaned_name(ingest, warehouse):
     assert values(warehouse.table(landing.FILE_AUDIT_TABLE).read(), "file_name") == sorted(files)
 
 
+def test_files_whose_names_spark_skips_or_fails_on_are_loaded_under_those_names(ingest, warehouse):
+    names = ["_a.csv", ".b.csv", "c 10:30.csv", "_day=1.csv", "_100%+.csv", "~my file.csv", "2024/_d.csv"]
+    assert ingest({name: [HEADER, RECORD, "cut"] for name in [*names, "_temporary/_e.csv"]}) == len(names)
+    for table in (landing.REJECTED_LINES_TABLE, landing.FILE_AUDIT_TABLE):
+        assert values(warehouse.table(table).read(), "file_name") == sorted(names)
+
+
 def test_text_stays_as_it_is_and_empty_fields_are_null(ingest, warehouse):
     ingest({"a.csv": [HEADER, ' u1 ,"p,""1""","",1,,1,,not a date']})
     raw = warehouse.table(landing.RAW_TABLE).read()

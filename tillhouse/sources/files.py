@@ -1,5 +1,7 @@
 """A folder on any file system that the Spark session can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -7,12 +9,14 @@ class Files:
     """The few file operations that DataFrames don't offer. Names are relative to ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._hadoop_path(folder)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
-        return self._hadoop_path(self._folder, name)
+        # Hadoop takes whatever stands before a colon for a scheme.
+        return self._hadoop_path(self._folder, f"./{name}" if ":" in name and ":/" not in name else name)
 
     def location(self) -> str:
         """The folder as an absolute path with its scheme."""
@@ -33,6 +37,29 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def walk(self, prefix: str = "") -> Iterator[str]:
+        """Every file in the folder and below it, hidden ones too. It takes a few calls per folder, none per file."""
+        found = self._system.listStatus(self._path(prefix or "."))
+        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith
+        paths = join("\0", getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+        for path, description in zip(filter(None, paths.split("\0")), join("\0", found).split("\0")):
+            name = prefix + path.rpartition("/")[2]
+            yield from self.walk(f"{name}/") if "isDirectory=true" in description.replace(path, "") else [name]
+
+    def copy(self, name: str, target: str) -> None:
+        """Write a file's content and modification time to ``target``, an absolute path on any file system."""
+        # A local file system keeps checksums in sibling files, and cannot name one for a file with a colon.
+        is_local = self._system.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem")
+        source, settings = self._system, self._system.getConf()
+        if is_local:
+            source = getattr(self._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+            source.initialize(self._system.getUri(), settings)
+        path, copy = self._path(name), self._hadoop_path(target)
+        destination = copy.getFileSystem(settings)
+        streams = source.open(path), destination.create(copy)
+        getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, settings)
+        destination.setTimes(copy, source.getFileStatus(path).getModificationTime(), -1)
+
     def make_folder(self, name: str = ".") -> None:
         self._system.mkdirs(self._path(name))
 

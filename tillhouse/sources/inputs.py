@@ -1,5 +1,7 @@
 """The input tables and their declared columns. Nothing is inferred."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -20,7 +22,9 @@ RAW_NAMESPACE = "raw"
 PURCHASES = "raw_ecommerce_data"
 REGIONAL_PURCHASES = "raw_regional_data"
 LANDING_LINES = "landing_lines"
+UPLOAD_LINES = "upload_lines"
 STATUS_EVENTS = "order_status_events"
+REGIONAL_EVENTS = "regional_status_events"
 DELETION_REQUESTS = "gdpr_deleted_users"
 RATES = "exchange_rates"
 MAPPINGS = "value_mappings"
@@ -29,6 +33,8 @@ MAPPINGS = "value_mappings"
 LANDING_FOLDER = "landing"
 RATE_FILE = "exchange_rates.csv"
 
+REPLACEMENT = "raw_replacement"
+
 _TEXT, _AMOUNT, _MOMENT = StringType(), DecimalType(18, 2), TimestampNTZType()
 
 # The columns of a purchase line as the shop exports it.
@@ -48,21 +54,17 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+_FILE_LINES = _schema(file_name=_TEXT, line_no=LongType(), line_text=_TEXT, arrived_at=_MOMENT)
+_EVENT_ORDER = {"user_id": _TEXT, "product_id": _TEXT, "purchase_date": _TEXT, "final_price_rs": _AMOUNT}
+_EVENT_CHANGE = {"order_status": _TEXT, "new_final_price": _AMOUNT, "changed_at": _MOMENT, "loaded_at": _MOMENT}
+
 SCHEMAS = {
     PURCHASES: _schema(**EXPORT_COLUMNS, loaded_at=_MOMENT),
     REGIONAL_PURCHASES: _schema(**EXPORT_COLUMNS, currency=_TEXT, loaded_at=_MOMENT),
-    LANDING_LINES: _schema(file_name=_TEXT, line_no=LongType(), line_text=_TEXT, arrived_at=_MOMENT),
-    STATUS_EVENTS: _schema(
-        event_id=LongType(),
-        user_id=_TEXT,
-        product_id=_TEXT,
-        purchase_date=_TEXT,
-        final_price_rs=_AMOUNT,
-        order_status=_TEXT,
-        new_final_price=_AMOUNT,
-        changed_at=_MOMENT,
-        loaded_at=_MOMENT,
-    ),
+    LANDING_LINES: _FILE_LINES,
+    UPLOAD_LINES: _FILE_LINES,
+    STATUS_EVENTS: _schema(event_id=LongType(), **_EVENT_ORDER, **_EVENT_CHANGE),
+    REGIONAL_EVENTS: _schema(event_id=LongType(), **_EVENT_ORDER, currency=_TEXT, **_EVENT_CHANGE),
     DELETION_REQUESTS: _schema(
         request_id=LongType(), user_id=_TEXT, requested_at=_MOMENT, deleted_reason=_TEXT, agent_note=_TEXT
     ),
@@ -71,6 +73,10 @@ SCHEMAS = {
 }
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns.
 
@@ -85,6 +91,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(source.location())
 
 
+def as_replacement(raw: DataFrame) -> DataFrame:
+    """Mark rows that replace a raw table, so that incremental tables don't take them for further loads."""
+    return raw.withMetadata("loaded_at", {REPLACEMENT: uuid4().hex})
+
+
+def replacement_of(rows: DataFrame) -> str | None:
+    """The name that ``as_replacement`` gave to these rows or to those that they derive from."""
+    return rows.schema["loaded_at"].metadata.get(REPLACEMENT)
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Watch a folder for Parquet files of the input table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).options(**watch_options(files_per_batch)).parquet(folder)

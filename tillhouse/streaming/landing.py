@@ -1,5 +1,12 @@
 """Loading CSV exports as they land."""
 
+import logging
+import time
+from collections.abc import Callable
+from functools import partial
+from threading import Thread
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +16,13 @@ from tillhouse.operators.routing import Destination, route
 from tillhouse.operators.scratch import cached
 from tillhouse.sources.exports import audit_files, audit_report, parse_records
 from tillhouse.sources.inputs import PURCHASES, SCHEMAS, watch_options
-from tillhouse.sources.landing import LINE_SCHEMA, REJECTED_COLUMNS, located, numbered, rejected_text
+from tillhouse.sources.landing import REJECTED_COLUMNS, rejected_text
+from tillhouse.sources.text_files import copy_unreadable, csv_lines, numbered
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import Pace, bundle_batches, start
 
+log = logging.getLogger(__name__)
+
 STREAMED_RAW_TABLE = "live.raw_ecommerce_data"
 STREAMED_REJECTS_TABLE = "live.rejected_lines"
 STREAMED_FILES_TABLE = "live.landed_files"
@@ -24,11 +34,13 @@ def watch_landing_folder(
     pace: Pace = Pace(),
     deliveries: DataFrame | None = None,
     files_per_batch: int = 1000,
+    sweep_seconds: float = 30,
 ) -> StreamingQuery:
     """Append the records of each new CSV file to the raw table exactly once. Files must appear whole.
 
     A file's load time is its latest ``arrived_at`` in the log ``deliveries``, if that lists its ``file_name``,
-    and otherwise its modification time in UTC.
+    and otherwise its modification time in UTC. Files whose names Spark cannot read are looked for at the start and
+    then every ``sweep_seconds``, and are read through copies in the raw table's folder.
     """
     raw, rejects, audit = map(warehouse.table, (STREAMED_RAW_TABLE, STREAMED_REJECTS_TABLE, STREAMED_FILES_TABLE))
     modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
@@ -53,5 +65,20 @@ def watch_landing_folder(
         for table in (raw, rejects, audit):
             bundle_batches(table)
 
-    reader = warehouse.spark.readStream.schema(LINE_SCHEMA).options(**watch_options(files_per_batch))
-    return start(located(reader.text(landing_dir, pathGlobFilter="*.csv"), landing_dir), raw, load, pace)
+    spark, copies_dir = warehouse.spark, f"{raw.path}/readable_copies"
+    sweep = partial(copy_unreadable, spark, landing_dir, copies_dir)
+    sweep()
+    arriving = csv_lines(lambda: spark.readStream.options(**watch_options(files_per_batch)), landing_dir, copies_dir)
+    query = start(arriving, raw, load, pace)
+    if pace.interval:
+        Thread(target=_repeat_while_active, args=(query, sweep, sweep_seconds), daemon=True).start()
+    return query
+
+
+def _repeat_while_active(query: StreamingQuery, sweep: Callable[[], None], seconds: float) -> None:
+    while query.isActive:
+        try:
+            sweep()
+        except (OSError, Py4JJavaError):
+            log.exception("could not copy a landed file; trying again in %s seconds", seconds)
+        time.sleep(seconds)
