@@ -19,10 +19,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.functions.keys import key_date
 from tillhouse.models.staging import stage, surviving_deliveries
 from tillhouse.session import build_session
 from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import SCHEMAS
+from tillhouse.sources.tables import Table, partition_of
 
 RUN_TIME = datetime(2025, 1, 1)
 
@@ -44,9 +46,12 @@ _DEFAULTS = {
     "raw_regional_data": _LINE | {"currency": "EUR"},
     "order_status_events": _ORDER
     | {"order_status": "PENDING", "changed_at": "2024-03-15 09:00", "loaded_at": "2024-03-15 10:00"},
+    "regional_status_events": _ORDER
+    | {"order_status": "REFUNDED", "changed_at": "2024-03-15 09:00", "loaded_at": "2024-03-15 10:00"},
     "gdpr_deleted_users": {"requested_at": "2024-06-01", "deleted_reason": "USER_REQUEST"},
     "exchange_rates": {"currency_from": "USD", "currency_to": "GBP", "rate": "0.75", "effective_date": "2024-01-01"},
     "landing_lines": {"arrived_at": "2024-05-01 08:00"},
+    "upload_lines": {"arrived_at": "2024-05-02 08:00"},
 }
 _PARSERS = {"decimal": Decimal, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
@@ -96,6 +101,10 @@ def staged(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return stage(frame(spark, "raw_ecommerce_data", *rows), RUN_TIME)
 
 
+def mergeable(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return stage(frame(spark, "raw_ecommerce_data", *rows), RUN_TIME, extra=[key_date()])
+
+
 def transactions(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return surviving_deliveries(staged(spark, *rows))
 
@@ -113,6 +122,12 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
     return str(folder)
 
 
+def write_shop(folder: Path, *records: str) -> str:
+    """An input folder with one export and an empty rate list."""
+    rate_header = ",".join(SCHEMAS["exchange_rates"].names)
+    return write_files(folder, {"landing/a.csv": [HEADER, *records], "exchange_rates.csv": [rate_header]})
+
+
 @contextmanager
 def stopped_before_publishing(table_name: str) -> Iterator[None]:
     """Expect the block to fail at the moment at which the named table would become visible, as in a crash."""
@@ -127,6 +142,25 @@ def stopped_before_publishing(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def partitions_opened(table_name: str) -> Iterator[set[str]]:
+    """Collects the labels of the table's folders that the block reads, other than those that it has written itself."""
+    opened, written, read, write = set(), set(), Table._read, Table._write
+
+    def noting_write(table: Table, *rows: DataFrame) -> dict[str, str]:
+        folders = write(table, *rows)
+        written.update(folders.values())
+        return folders
+
+    def noting_read(table: Table, schema, folders: Iterable[str]) -> DataFrame:
+        if table.path.endswith(table_name.replace(".", "/")):
+            opened.update(partition_of(folder)[1] for folder in set(folders) - written)
+        return read(table, schema, folders)
+
+    with patch.object(Table, "_read", noting_read), patch.object(Table, "_write", noting_write):
+        yield opened
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as shown:
         rows.explain("formatted")
@@ -143,11 +177,11 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values if one column is named."""
-    found = _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+    found = sorted_rows((rows.select(*columns) if columns else rows).toArrow())
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: Sequence) -> list:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
@@ -165,7 +199,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns and same rows, repeats included. Only doubles may differ, by rounding noise."""
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
-    for row, other in zip(_sorted_rows(found), _sorted_rows(expected)):
+    for row, other in zip(sorted_rows(found), sorted_rows(expected)):
         assert row == other or all(map(_close, row, other)), f"{row}, expected {other}"
 
 

@@ -2,18 +2,32 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import RUN_TIME, frame, md5, staged, stopped_before_publishing, transactions, values
+from tests.support import (
+    RUN_TIME,
+    frame,
+    md5,
+    mergeable,
+    partitions_opened,
+    staged,
+    stopped_before_publishing,
+    transactions,
+    values,
+)
 from tillhouse.currency.rates import no_rate
 from tillhouse.functions.dates import loaded_before
+from tillhouse.functions.keys import key_date
 from tillhouse.incremental import events, orders, repair, statuses, users
 from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.incremental.dimension_history import PRODUCT_SALES_TABLE, track_products, track_users
 from tillhouse.models.orders import derive_orders, member_keys
 from tillhouse.models.staging import read_staged
 from tillhouse.models.users import build_users
+from tillhouse.session import MERGE_PERIOD, overridden
 from tillhouse.sources.inputs import RATES, STATUS_EVENTS
 
 APRIL, MAY, JUNE = (datetime(2024, month, 1) for month in (4, 5, 6))
@@ -50,6 +64,58 @@ def test_a_merge_updates_only_the_listed_columns_and_the_touched_months(spark, w
     assert values(drift, "column_name") == ["payment_method", "source_loaded_at"]
 
 
+def spoil(table, label):
+    """Deliberately corrupt a partition's files, so that any job that opens them fails."""
+    for file in table.read([label]).inputFiles():
+        Path(urlparse(file).path).write_text("not a Parquet file")
+
+
+@pytest.mark.parametrize(("period", "suffix"), [("month", ""), ("day", "-15")])
+def test_a_merge_reads_no_unrelated_period_and_rewrites_none_that_only_gains(spark, warehouse, period, suffix):
+    stored = [{"purchase_date": f"15-{month}-2024"} for month in ("01", "02", "03")]
+    lines = mergeable(spark, *stored, stored[1] | {"user_id": "u2", "loaded_at": APRIL}, {"loaded_at": APRIL})
+    rates, table = frame(spark, RATES, {}), warehouse.table(orders.MERGED_ORDERS_TABLE)
+    with overridden(spark, {MERGE_PERIOD: period}):
+        orders.load_orders(warehouse, lines, rates, APRIL, before=APRIL)
+        before = table.folders()
+        spoil(table, f"2024-01{suffix}")
+        orders.load_orders(warehouse, lines, rates, MAY)
+    assert dict(before.items() - table.folders().items()).keys() == {f"2024-03{suffix}"}
+    merged = orders.orders_between(table, date(2024, 2, 1), date(2024, 4, 1))
+    assert values(merged, "dbt_processed_at", "dbt_updated_at") == [(APRIL, APRIL), (APRIL, MAY), (MAY, MAY)]
+
+
+@pytest.mark.parametrize("dated_first", [True, False])
+def test_a_key_that_is_delivered_both_dated_and_undated_is_stored_and_counted_once(spark, warehouse, dated_first):
+    dated, undated = {"final_price_rs": -5}, {"purchase_date": "15-03-2024-", "final_price_rs": 5}
+    first, second = (dated, undated) if dated_first else (undated, dated)
+    lines, rates = mergeable(spark, first, second | {"loaded_at": APRIL}), frame(spark, RATES, {})
+    for moment in (APRIL, MAY):
+        fact = orders.load_orders(warehouse, lines, rates, moment, before=moment)
+        buyers = users.refresh_users(warehouse, lines, moment, before=moment)
+    assert (values(fact, "dbt_updated_at"), values(buyers, "total_orders")) == ([MAY], [1])
+
+
+def test_a_batch_of_one_month_opens_only_that_month_of_the_ledger(spark, warehouse):
+    lines = mergeable(spark, {"purchase_date": "15-01-2024"}, {}, {"loaded_at": APRIL})
+    users.refresh_users(warehouse, lines, APRIL, before=APRIL)
+    with partitions_opened(users.LEDGER_TABLE) as opened:
+        assert values(users.refresh_users(warehouse, lines, MAY), "total_orders", "lifetime_value") == [(2, 270)]
+    assert opened == {"2024-03"}
+
+
+def test_waiting_events_are_tried_only_where_orders_have_arrived(spark, warehouse):
+    january, february = {"purchase_date": "15-01-2024"}, {"purchase_date": "15-02-2024"}
+    lines, rates = mergeable(spark, january, february | {"loaded_at": APRIL}), frame(spark, RATES, {})
+    stray, early = event(1, "PENDING", 1, user_id="nobody", **january), event(2, "REFUNDED", 1, **february)
+    raw = frame(spark, STATUS_EVENTS, stray, early)
+    log, table = events.key_events(raw, key_date()), statuses.tracked_table(warehouse)
+    statuses.track_statuses(warehouse, lines, rates, log, APRIL, before=APRIL)
+    spoil(table, "2024-01")
+    statuses.track_statuses(warehouse, lines, rates, log, MAY)
+    assert values(table.read(["2024-02"]), "order_status") == ["REFUNDED"]
+
+
 def test_a_date_range_reads_only_its_months(spark, warehouse):
     days = ["31-03-2024", "01-04-2024", "20-04-2024", "01-05-2024", "never"]
     fact = derive_orders(staged(spark, *[{"purchase_date": day} for day in days]))

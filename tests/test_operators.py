@@ -108,11 +108,11 @@ def shelves(spark, warehouse):
     return table
 
 
-def test_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark, shelves, either_size):
+def test_upsert_rewrites_only_the_pieces_that_hold_a_changed_key(spark, shelves, either_size):
     before = shelves.folders()
     merge.upsert(shelves, items(spark, (1, "b", 11), (4, "d", 40)), "key")
     assert values(shelves.read()) == [(1, "b", 11), (2, "b", 20), (3, "c", 30), (4, "d", 40)]
-    assert shelves.folders().items() & before.items() == {("c", before["c"])}
+    assert shelves.folders().items() & before.items() == {("b", before["b"]), ("c", before["c"])}
 
 
 def test_upsert_of_columns_overwrites_them_even_with_null(spark, shelves, either_size):

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_MONTH = "unknown"
+DAY_FIRST = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
 
 
 def instant(moment: datetime | None) -> Column:
@@ -25,7 +26,7 @@ def midnight(day: date) -> Column:
 def parse_day_first(text: Column) -> Column:
     """The date of a text that is exactly DD-MM-YYYY and a real day, else null."""
     year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(r"\A\d\d-\d\d-(?!0000)\d{4}\z"), year_first.try_cast("date"))
+    return F.when(text.rlike(DAY_FIRST), year_first.try_cast("date"))
 
 
 def parse_year_first(text: Column) -> Column:
@@ -38,6 +39,11 @@ def month_label(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string").substr(1, 7), F.lit(UNKNOWN_MONTH))
 
 
+def day_label(column: str) -> Column:
+    """YYYY-MM-DD of a date column, with the same label for null as ``month_label``."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN_MONTH))
+
+
 def month_labels(start: date, end: date) -> list[str]:
     """The labels of the months that hold a day from ``start`` up to, but not including, ``end``."""
     if start >= end:

@@ -10,6 +10,7 @@ PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 NO_BASELINE = "no_baseline"
+NO_DATA = "no_data"
 
 
 class Thresholds(NamedTuple):

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import parse_day_first
+
 # Stands for a null inside a hashed text, so that null and the empty string give different keys.
 NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
@@ -19,3 +21,14 @@ def surrogate_key(*parts: Column | str) -> Column:
 def transaction_key() -> Column:
     """The key of a purchase line. It hashes the raw spelling, so apply it before any cleaning."""
     return surrogate_key(*TRANSACTION_KEY_COLUMNS)
+
+
+def key_date() -> Column:
+    """The only purchase date that any line with this raw line's transaction id can have, or null.
+
+    It is nearly always the line's own date. But the key hashes one text, and ids with dashes can cut that text
+    differently, which leaves one line of a key dated and another not. So the date is read from the text itself.
+    """
+    text = F.concat_ws("-", *TRANSACTION_KEY_COLUMNS)
+    before_price = F.regexp_extract(F.right(text, F.lit(32)), r"(\d\d-\d\d-\d{4})--?[\d.]+\z", 1)
+    return parse_day_first(before_price).alias("key_date")

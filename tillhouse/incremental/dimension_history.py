@@ -16,6 +16,7 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import fit, rounded_quotient, total
 from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.users import customer_segment
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.versions import apply_snapshot, by_closing_run, runs_due
 from tillhouse.sources.tables import Table
@@ -59,7 +60,7 @@ def _user_snapshot(gains: DataFrame) -> DataFrame:
     return users.select(surrogate_key("source_user_id").alias("user_master_id"), "*")
 
 
-def _product_gains(new_lines: DataFrame, earlier_sales: Table, run_times: Sequence[datetime]) -> DataFrame:
+def _product_gains(new_lines: DataFrame, earlier_sales: list[DataFrame], run_times: Sequence[datetime]) -> DataFrame:
     """Per product, category and run, the ``sales`` and summed ``prices`` that are new to it."""
     sales = new_lines.select(
         F.col("product_id").alias("source_product_id"),
@@ -69,7 +70,7 @@ def _product_gains(new_lines: DataFrame, earlier_sales: Table, run_times: Sequen
         "loaded_at",
     )
     return (
-        _with_first_run(sales.unionByName(earlier_sales.read_or_empty(sales.schema)), run_times)
+        _with_first_run(union_all([sales, *earlier_sales]), run_times)
         .groupBy("source_product_id", "category", "run")
         .agg(F.sum("sales").alias("sales"), total("prices").alias("prices"), F.max("loaded_at").alias("loaded_at"))
     )
@@ -122,12 +123,13 @@ def track_products(
     history, sales = product_history(warehouse), warehouse.table(PRODUCT_SALES_TABLE)
     if due := runs_due(history, run_times):
         window = pending_loads(sales, staged, before=due[-1])
-        gains = materialize(_product_gains(staged.where(window.holds()), sales, due))
+        earlier_sales = [] if window.is_first else [sales.read()]
+        gains = materialize(_product_gains(staged.where(window.holds()), earlier_sales, due))
         for run_time in due:
             snapshot = _product_snapshot(gains.where(F.col("run") <= instant(run_time)))
             apply_snapshot(history, snapshot, "product_master_id", changed, run_time)
         # Stored last, so that the sums are never ahead of the history.
-        sales.replace(gains.drop("run"), loaded_through=window.through)
+        sales.replace(gains.drop("run"), **window.mark)
     return history.read()
 
 

@@ -8,7 +8,7 @@ from tillhouse.currency.rates import latest_rate
 from tillhouse.functions.dates import in_date_range, month_labels
 from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.declarations import ORDERS
-from tillhouse.models.orders import by_order_month, order_rows
+from tillhouse.models.orders import by_merge_period, by_order_month, order_rows, possible_periods
 from tillhouse.models.staging import surviving_deliveries
 from tillhouse.operators.compare import count_differences
 from tillhouse.operators.merge import upsert_columns
@@ -28,11 +28,14 @@ def load_orders(
     warehouse: Warehouse, staged: DataFrame, rates: DataFrame, run_time: datetime, before: datetime | None = None
 ) -> DataFrame:
     """Merge the new loads into the stored fact, one row per order, and return the table."""
-    table = warehouse.table(MERGED_ORDERS_TABLE, by_order_month())
+    table = warehouse.table(MERGED_ORDERS_TABLE, by_merge_period(warehouse.spark))
     window = pending_loads(table, staged, before)
-    if window.is_due:
-        batch = order_rows(surviving_deliveries(staged.where(window.holds())), latest_rate(rates), run_time)
-        upsert_columns(table, ORDERS.conform(batch), _KEY, UPDATED_COLUMNS, loaded_through=window.through)
+    lines = staged.where(window.holds())
+    batch = ORDERS.conform(order_rows(surviving_deliveries(lines), latest_rate(rates), run_time))
+    if window.is_first:
+        table.replace(batch, **window.mark)
+    elif window.is_due:
+        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=possible_periods(lines), **window.mark)
     return table.read()
 
 
@@ -43,7 +46,9 @@ def store_by_month(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 def orders_between(table: Table, start: date, end: date) -> DataFrame:
     """The orders from ``start`` up to, but not including, ``end``. Other months aren't even listed."""
-    return table.read(month_labels(start, end)).where(in_date_range("order_date", start, end))
+    months = tuple(month_labels(start, end))
+    pieces = [piece for piece in table.folders() if piece.startswith(months)]
+    return table.read_pieces(pieces).where(in_date_range("order_date", start, end))
 
 
 def drift_from_rebuild(merged: DataFrame, staged: DataFrame, rates: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import schedule
 from tillhouse.currency.rates import no_rate
 from tillhouse.functions.dates import loaded_before
+from tillhouse.functions.keys import key_date
 from tillhouse.functions.money import total
 from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.incremental.dimension_history import track_products, track_users
@@ -22,7 +23,7 @@ from tillhouse.incremental.repair import early_orders_table, orders_with_orphans
 from tillhouse.incremental.statuses import track_statuses
 from tillhouse.incremental.users import describe_changes, refresh_users
 from tillhouse.models.orders import by_order_month, member_keys, read_orders
-from tillhouse.models.staging import read_staged, read_transactions
+from tillhouse.models.staging import read_for_merging, read_staged, read_transactions
 from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.inputs import RATES, STATUS_EVENTS, read_input
@@ -37,7 +38,7 @@ def orders_incremental_load(
 ) -> DataFrame:
     """Build the order fact by one merge per run. The last run takes everything that is left."""
     warehouse = Warehouse(spark, output_dir)
-    staged, rates = read_staged(spark, data_dir), read_input(spark, data_dir, RATES)
+    staged, rates = read_for_merging(spark, data_dir), read_input(spark, data_dir, RATES)
     for run_time in run_times[:-1]:
         load_orders(warehouse, staged, rates, run_time, before=run_time)
     return load_orders(warehouse, staged, rates, run_times[-1])
@@ -58,8 +59,9 @@ def orders_status_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = schedule.YEAR_END_RUN
 ) -> DataFrame:
     """Store one order per transaction, merge the status log into them, and return their current state."""
-    staged, rates = read_staged(spark, data_dir), read_input(spark, data_dir, RATES)
-    orders = track_statuses(Warehouse(spark, output_dir), staged, rates, read_events(spark, data_dir), run_time)
+    staged, rates = read_for_merging(spark, data_dir), read_input(spark, data_dir, RATES)
+    events = read_events(spark, data_dir, key_date())
+    orders = track_statuses(Warehouse(spark, output_dir), staged, rates, events, run_time)
     return orders.select(
         "order_master_id",
         "source_transaction_id",
@@ -148,7 +150,7 @@ def users_incremental_refresh(
     run_time: datetime = schedule.YEAR_END_RUN,
 ) -> DataFrame:
     """Build the user dimension as of ``first_run``, fold in the later loads, and report what they changed."""
-    warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir)
+    warehouse, staged = Warehouse(spark, output_dir), read_for_merging(spark, data_dir)
     before = refresh_users(warehouse, staged, first_run, before=first_run)
     return describe_changes(before, refresh_users(warehouse, staged, run_time))
 

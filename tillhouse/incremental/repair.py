@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.orders import by_order_month, keep_known_key, order_rows
-from tillhouse.operators.merge import upsert
+from tillhouse.models.orders import by_merge_period, keep_known_key, order_rows
+from tillhouse.operators.merge import labels_of, upsert
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ _AWAITED = {"user_master_id": "awaited_user_key", "product_master_id": "awaited_
 
 def early_orders_table(warehouse: Warehouse) -> Table:
     """The order fact that may be loaded ahead of its dimensions."""
-    return warehouse.table("master.orders_with_orphans", by_order_month())
+    return warehouse.table("master.orders_with_orphans", by_merge_period(warehouse.spark))
 
 
 def _resolve(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def orders_with_orphans(
 
 
 def repair_orphans(table: Table, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Look the missing keys up again, rewrite the months in which one is found, and report on every orphan."""
+    """Look the missing keys up again, rewrite the pieces in which one is found, and report on every orphan."""
     stored = table.read()
     no_user, no_product = (F.col(key).isNull() for key in _AWAITED)
     orphans = stored.where(no_user | no_product).withColumns(
@@ -53,7 +53,8 @@ def repair_orphans(table: Table, users: DataFrame, products: DataFrame) -> DataF
     )
     retried = materialize(_resolve(orphans, users, products))
     improved = (F.col("user_was_missing") & ~no_user) | (F.col("product_was_missing") & ~no_product)
-    upsert(table, retried.where(improved).select(stored.columns), "order_master_id")
+    repaired = retried.where(improved).select(stored.columns)
+    upsert(table, repaired, "order_master_id", within=labels_of(repaired, table.partition.label))
     return retried.select(
         "order_master_id",
         *_AWAITED,

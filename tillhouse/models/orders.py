@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.currency.rates import REPORTING_CURRENCY, amounts_in_gbp, latest_rate, no_rate
-from tillhouse.functions.dates import instant, month_label
+from tillhouse.functions.dates import UNKNOWN_MONTH, day_label, instant, month_label
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.models.declarations import SOURCE_SYSTEM
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.joins import flag_known, lookup
+from tillhouse.operators.merge import labels_of
 from tillhouse.operators.scratch import materialize
 from tillhouse.schedule import YEAR_END_RUN
+from tillhouse.session import merge_period
 from tillhouse.sources.inputs import RATES, read_input
 from tillhouse.sources.tables import Partition
 
@@ -22,10 +24,27 @@ COMPLETED, PENDING, CANCELLED, REFUNDED = ORDER_STATUSES = ("COMPLETED", "PENDIN
 
 
 def by_order_month() -> Partition:
-    """One folder per month of the order date; days would make too many small files."""
+    """One folder per month of the order date."""
     return Partition("order_month", month_label("order_date"))
 
 
+def by_merge_period(spark: SparkSession, column: str = "order_date") -> Partition:
+    """The folders of a table that is merged into: months of a date, or days where months would be too large."""
+    period = merge_period(spark)
+    label = month_label(column) if period == "month" else day_label(column)
+    return Partition(f"{column.removesuffix('_date')}_{period}", label)
+
+
+def possible_periods(rows: DataFrame) -> set[str] | None:
+    """The labels ``by_merge_period`` that these rows' orders can be stored under; None, for all, without ``key_date``.
+
+    An undated line lies under the unknown label, whatever its key's date.
+    """
+    if "key_date" not in rows.columns:
+        return None
+    return labels_of(rows, by_merge_period(rows.sparkSession, "key_date").label) | {UNKNOWN_MONTH}
+
+
 def order_rows(
     lines: DataFrame,
     rate: Column,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, parse_day_first
-from tillhouse.functions.keys import transaction_key
+from tillhouse.functions.keys import key_date, transaction_key
 from tillhouse.functions.text import code_for, normalise
 from tillhouse.schedule import YEAR_END_RUN
 from tillhouse.sources.inputs import PURCHASES, read_input
@@ -89,18 +89,20 @@ def stage(raw: DataFrame, run_time: datetime, **options) -> DataFrame:
     return standardise(raw.where(all_present()), **options).withColumn("dbt_processed_at", instant(run_time))
 
 
-def surviving_deliveries(staged: DataFrame) -> DataFrame:
+def surviving_deliveries(staged: DataFrame, **aggregates: Column) -> DataFrame:
     """One whole row per transaction: its latest delivery, with the time of the first and their number.
 
-    As an aggregate, this reduces any number of copies of one line before the shuffle.
+    As an aggregate, this reduces any number of copies of one line before the shuffle. Further ``aggregates``
+    see all deliveries.
     """
     reduced = staged.groupBy("transaction_id").agg(
         F.max(F.struct(*SURVIVOR_ORDER)).alias("survivor"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.count("*").alias("deliveries"),
+        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
     values = [f"survivor.{name}" for name in staged.columns if name in SURVIVOR_ORDER]
-    return reduced.select("transaction_id", *values, "first_loaded_at", "deliveries")
+    return reduced.select("transaction_id", *values, "first_loaded_at", "deliveries", *aggregates)
 
 
 def dated(transactions: DataFrame) -> DataFrame:
@@ -114,6 +116,11 @@ def read_staged(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_EN
     return stage(read_input(spark, data_dir, PURCHASES), run_time)
 
 
+def read_for_merging(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """``read_staged`` with each line's ``key_date``, which tells a merge where to look for it."""
+    return stage(read_input(spark, data_dir, PURCHASES), run_time, extra=[key_date()])
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of a data folder, each once."""
     return surviving_deliveries(read_staged(spark, data_dir))

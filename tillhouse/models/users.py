@@ -64,3 +64,18 @@ def user_rows(metrics: DataFrame, run_time: datetime) -> DataFrame:
 def build_users(staged: DataFrame, run_time: datetime) -> DataFrame:
     """One row per cleaned user id, with the columns that ``USERS`` declares."""
     return user_rows(user_metrics(staged), run_time)
+
+
+def with_deletions(users: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Flag the users that ``deletions`` lists with ``deleted_at`` and ``deleted_reason``, and mask their source id."""
+    deletion = F.col("deletion")
+    listed = deletions.select("user_master_id", F.struct("deleted_at", "deleted_reason").alias("deletion"))
+    deleted = {
+        "source_user_id": F.lit(None),
+        "is_deleted": F.lit(True),
+        "deleted_at": deletion.deleted_at,
+        "deleted_reason": deletion.deleted_reason,
+    }
+    due = deletion.isNotNull() & ~F.col("is_deleted")
+    values = {name: F.when(due, value).otherwise(F.col(name)) for name, value in deleted.items()}
+    return users.join(listed, "user_master_id", "left").withColumns(values).select(users.columns)

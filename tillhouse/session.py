@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 MAX_GROUP_ROWS = "spark.tillhouse.maxGroupRows"
+MERGE_PERIOD = "spark.tillhouse.mergePeriod"
 
 # Tuning only: every job returns the same rows on a session without these.
 _TUNING = {
@@ -41,6 +42,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def merge_period(spark: SparkSession) -> str:
+    """Whether the tables that are merged into have a folder per month or per day."""
+    period = spark.conf.get(MERGE_PERIOD, "month")
+    if period not in ("month", "day"):
+        raise ValueError(f"{MERGE_PERIOD} must be month or day")
+    return period
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

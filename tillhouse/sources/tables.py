@@ -3,18 +3,20 @@
 Spark's overwrite mode deletes before it writes, so a failed run loses the table, and a merge cannot read
 the table that it replaces. Here Spark writes every change to a new folder, and a small numbered JSON file
 then names the folders that make up the table. Until that file appears, readers see the previous state.
-Stored files are never altered or removed. A table has one writer at a time; of two that overlap, the later
+Writes never alter or remove stored files. A table has one writer at a time; of two that overlap, the later
 to finish fails. This class is the one place to change for a cluster that has a table format with transactions.
 """
 
 import json
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import empty_frame
@@ -22,6 +24,8 @@ from tillhouse.sources.files import Files
 
 # The label under which an unpartitioned table keeps the rows that last replaced it.
 WHOLE = "all"
+# A partition that is added to consists of several pieces, one per write. This many are rewritten as one.
+MOST_PIECES = 32
 
 
 class Partition(NamedTuple):
@@ -47,6 +51,17 @@ def _new_folder() -> str:
     return f"data/{uuid4().hex}"
 
 
+def partition_of(folder: str) -> tuple[str, str]:
+    """The heading and the label of one of a partitioned table's ``folders``."""
+    name, _, label = folder.rpartition("/")[2].partition("=")
+    return name, unquote(label)
+
+
+def is_of_partition(piece: str, folder: str) -> bool:
+    """Whether an entry of ``folders`` belongs to a partition, rather than being a batch or the whole table."""
+    return partition_of(folder)[1] in (piece, piece.rpartition("+")[0] or piece)
+
+
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its properties."""
 
@@ -70,7 +85,7 @@ class Table:
         return datetime.fromisoformat(text) if text else None
 
     def folders(self) -> dict[str, str]:
-        """The current folder of each partition or appended batch, relative to ``path``."""
+        """The current folder of each piece of a partition, or of each appended batch, relative to ``path``."""
         return self._state().folders
 
     def size(self, labels: Iterable[str]) -> int:
@@ -78,43 +93,79 @@ class Table:
         folders = self.folders()
         return sum(self._files.size(folders[label]) for label in labels)
 
+    def pieces(self, labels: Iterable[str]) -> set[str]:
+        """The names in ``folders`` that make up some partitions or batches."""
+        wanted = set(labels)
+        return {piece for piece, folder in self.folders().items() if {piece, partition_of(folder)[1]} & wanted}
+
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes don't affect the result."""
+        return self.read_pieces(None if labels is None else self.pieces(labels))
+
+    def read_pieces(self, pieces: Iterable[str] | None) -> DataFrame:
         state = self._state()
         if not state.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(state.schema)
-        wanted = state.folders if labels is None else state.folders.keys() & set(labels)
-        paths = [f"{self.path}/{state.folders[label]}" for label in sorted(wanted)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        wanted = state.folders if pieces is None else pieces
+        return self._read(StructType.fromJson(state.schema), [state.folders[piece] for piece in wanted])
+
+    def place_of_row(self) -> Column:
+        """For rows straight from ``read`` of a partitioned table: where each one lies, for ``pieces_at``."""
+        write = F.regexp_extract("_metadata.file_path", "/(data/[^/]+)/[^/]+/[^/]+$", 1)
+        return F.struct(write.alias("write"), self.partition.label.alias("label"))
+
+    def pieces_at(self, places: Collection[tuple[str, str]]) -> set[str]:
+        folders = self.folders().items()
+        return {piece for piece, folder in folders if (folder.rpartition("/")[0], partition_of(folder)[1]) in places}
 
     def read_or_empty(self, schema: StructType, labels: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but no rows with ``schema`` before the table's first write."""
         return self.read(labels) if self.exists() else empty_frame(self.spark, schema)
 
-    def replace(self, rows: DataFrame, **properties) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        state = self._state()
-        self._publish(state, rows.schema, self._write(rows), properties)
-        return self.read()
+    def replace(
+        self, rows: DataFrame, before_publishing: Callable[[DataFrame], None] | None = None, **properties
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return it as stored.
+
+        ``before_publishing`` gets the rows as they were written. If it raises, the table stays as it was.
+        """
+        state, written = self._state(), self._write(rows)
+        stored = self._read(rows.schema, written.values())
+        if before_publishing:
+            before_publishing(stored)
+        self._publish(state, rows.schema, written, properties)
+        return stored
 
     def replace_partitions(
         self, rows: DataFrame, labels: Collection[str], carried_over: DataFrame | None = None, **properties
     ) -> None:
-        """Swap the partitions in ``labels`` for ``rows``, which may also fill new partitions.
-
-        ``carried_over`` are further rows, filtered from those partitions. They are grouped already and skip the
-        shuffle that groups ``rows``.
-        """
-        if self.partition is None:
-            raise ValueError(f"{self.path} was opened without its partitioning")
-        state = self._state()
-        kept = {label: folder for label, folder in state.folders.items() if label not in labels}
-        written = self._write(rows, carried_over)
-        if clashes := sorted(kept.keys() & written.keys()):
+        """Swap the partitions in ``labels`` for ``rows``, which may fill new ones too, and for ``carried_over``."""
+        self._require_partitioning()
+        state, written = self._state(), self._write(rows, carried_over)
+        kept = {piece: folder for piece, folder in state.folders.items() if partition_of(folder)[1] not in labels}
+        if clashes := sorted({*map(partition_of, kept.values())} & {*map(partition_of, written.values())}):
             raise ValueError(f"rows fall into stored partitions that are not being replaced: {clashes}")
         self._publish(state, rows.schema, kept | written, properties)
 
+    def add(
+        self, rows: DataFrame, instead_of: Collection[str] = (), carried_over: DataFrame | None = None, **properties
+    ) -> DataFrame:
+        """Add ``rows`` to their partitions as new pieces, in place of the given ones. Returns what was written.
+
+        ``carried_over`` are further rows, filtered from those pieces. They are grouped already and skip the shuffle
+        that groups ``rows``.
+        """
+        self._require_partitioning()
+        state, written = self._state(), self._write(rows, carried_over)
+        folders = {piece: folder for piece, folder in state.folders.items() if piece not in instead_of}
+        for label, folder in written.items():
+            folders[f"{label}+{state.version}" if label in folders else label] = folder
+        self._publish(state, rows.schema, folders, properties)
+        counts = Counter(partition_of(folder)[1] for folder in folders.values())
+        if crowded := [label for label, count in counts.items() if count >= MOST_PIECES]:
+            self.replace_partitions(self.read(crowded), crowded)
+        return self._read(rows.schema, written.values())
+
     def append(self, rows: DataFrame, batch: str, instead_of: Collection[str] = (), **properties) -> None:
         """Add a named batch to an unpartitioned table, unless it is there already. It may supersede others."""
         state = self._state()
@@ -122,6 +173,11 @@ class Table:
             kept = {label: folder for label, folder in state.folders.items() if label not in instead_of}
             self._publish(state, rows.schema, kept | {batch: self._write(rows)[WHOLE]}, properties)
 
+    def record(self, **properties) -> None:
+        """Set properties of an existing table, and leave its rows as they are."""
+        state = self._state()
+        self._publish(state, StructType.fromJson(state.schema), state.folders, properties)
+
     def take_over(self, folder: str, schema: StructType, batch: str | None = None) -> None:
         """Publish a folder that the running job has just written: as an appended batch, or as the whole table.
 
@@ -156,6 +212,16 @@ class Table:
             found += [f"{write}/{part}" for part in parts] or [write]
         return [f"{self.path}/{path}" for path in found if path not in current]
 
+    def _require_partitioning(self) -> None:
+        if self.partition is None:
+            raise ValueError(f"{self.path} was opened without its partitioning")
+        if others := {partition_of(folder)[0] for folder in self.folders().values()} - {self.partition.name}:
+            raise ValueError(f"{self.path} is partitioned by {others.pop() or 'nothing'}, not by {self.partition.name}")
+
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = sorted(f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
     def _write(self, rows: DataFrame, carried_over: DataFrame | None = None) -> dict[str, str]:
         folder = _new_folder()
         if self.partition is None:
@@ -169,7 +235,7 @@ class Table:
             labelled = labelled.unionByName(carried_over.withColumn(name, label))
         labelled.write.partitionBy(name).parquet(f"{self.path}/{folder}")
         parts = self._files.names(f"{folder}/{name}=*")
-        return {unquote(part.partition("=")[2]): f"{folder}/{part}" for part in parts}
+        return {partition_of(part)[1]: f"{folder}/{part}" for part in parts}
 
     def _state(self) -> _State:
         newest = self._files.last_name("versions/*.json")

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import instant, month_label
+from tillhouse.functions.keys import key_date
 from tillhouse.incremental.events import EVENT_ORDER, ORDER, key_events
 from tillhouse.incremental.statuses import newest_event
-from tillhouse.models.orders import ORDER_STATUSES, PENDING
+from tillhouse.models.orders import ORDER_STATUSES, PENDING, by_merge_period, possible_periods
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import merge_into
+from tillhouse.operators.merge import labels_of, merge_into
 from tillhouse.operators.ordered import later, ordered_groups, running
-from tillhouse.operators.scratch import cached
+from tillhouse.operators.scratch import cached, materialize
 from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.repeats import first_deliveries
-from tillhouse.streaming.sinks import Pace, bundle_batches, start, start_upserts
+from tillhouse.streaming.sinks import Pace, start, start_upserts
 
 ORDER_STATUS_TABLE = "live.order_status"
 ALERTS_TABLE = "live.overdue_pending"
 SETTLEMENT_LOG_TABLE = "live.settlement_log"
+NOT_YET_DUE_TABLE = "live.pending_not_yet_due"
 
 
 def maintain_order_status(warehouse: Warehouse, raw_events: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -54,27 +56,30 @@ def maintain_overdue_alerts(
 
     The clock is the newest change seen. Pending and settling events are logged, and each batch judges anew the
     orders that it touches and those whose deadline the clock has just passed. A timely settlement that arrives
-    late thus withdraws its alert.
+    late thus withdraws its alert. The log is stored by the orders' purchase dates, and the deadlines still to come
+    are kept apart, so a batch opens only the periods of those orders.
     """
-    log = warehouse.table(SETTLEMENT_LOG_TABLE)
+    log = warehouse.table(SETTLEMENT_LOG_TABLE, by_merge_period(warehouse.spark, "key_date"))
     alerts = warehouse.table(ALERTS_TABLE, Partition("deadline_month", month_label("deadline")))
-    changed_at = F.col("changed_at")
+    not_yet_due, changed_at = warehouse.table(NOT_YET_DUE_TABLE), F.col("changed_at")
 
-    def review(batch: DataFrame, batch_id: int) -> None:
+    def review(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            relevant = batch.where(F.col("order_status").isin(*ORDER_STATUSES))
-            log.append(relevant, str(batch_id))
-            before = alerts.moment("clock")
-            clock = batch.agg(F.greatest(F.max(changed_at), instant(before))).first()[0]
-            orders = relevant.select(*ORDER)
-            if before:
-                fallen_due = changed_at.between(instant(before - allowed), instant(clock - allowed))
-                orders = orders.union(log.read().where(fallen_due).select(*ORDER))
-            with cached(lookup(log.read(), orders.distinct(), ORDER, "semi")) as events:
-                merge_into(alerts, _judge(events, clock, allowed), "event_id", _raise_or_withdraw, clock=clock)
-        bundle_batches(log)
+            clock = batch.agg(F.greatest(F.max(changed_at), instant(alerts.moment("clock")))).first()[0]
+            # A batch that is offered again is logged twice, which is harmless: copies of an event count once.
+            logged = log.add(batch.where(F.col("order_status").isin(*ORDER_STATUSES)))
+        waiting, is_due = not_yet_due.read_or_empty(logged.schema), changed_at + F.lit(allowed) < instant(clock)
+        touched = logged.unionByName(waiting.where(is_due))
+        orders = touched.select(*ORDER).distinct()
+        with cached(lookup(log.read(possible_periods(touched)), orders, ORDER, "semi")) as events:
+            judged = materialize(_judge(events, clock, allowed))
+        months = labels_of(judged, alerts.partition.label)
+        merge_into(alerts, judged, "event_id", _raise_or_withdraw, within=months, clock=clock)
+        pending = logged.where(F.col("order_status") == PENDING).unionByName(waiting)
+        not_yet_due.replace(pending.where(~is_due).distinct())
 
-    return start(key_events(raw_events).select(*ORDER, *EVENT_ORDER, "order_status"), alerts, review, pace)
+    events = key_events(raw_events, key_date()).select(*ORDER, *EVENT_ORDER, "order_status", "key_date")
+    return start(events, alerts, review, pace)
 
 
 def _judge(events: DataFrame, clock: datetime | None, allowed: timedelta) -> DataFrame:
