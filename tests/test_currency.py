@@ -8,6 +8,7 @@ import pytest
 from tests.support import frame, staged, transactions, values
 from tillhouse.currency import conversion
 from tillhouse.currency.chains import shortest_chains
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.inputs import RATES, REGIONAL_PURCHASES
 
 
@@ -70,3 +71,17 @@ def test_a_rate_is_stale_after_31_days(spark):
         ("EUR", date(2024, 1, 1), 1, 1, 0, 0, None),
         ("EUR", date(2024, 3, 1), 3, 0, 2, 180, 32),
     ]
+
+
+def test_a_quote_dated_9999_does_not_grow_the_calendar(spark, monkeypatch):
+    listed, sizes = rates(spark, "USD GBP 0.5 2024-12-30", "USD GBP 2 9999-12-31"), []
+
+    def measuring_lookup(rows, calendar, *arguments, **options):
+        sizes.append(calendar.count())
+        return lookup(rows, calendar, *arguments, **options)
+
+    monkeypatch.setattr("tillhouse.currency.rates.lookup", measuring_lookup)
+    days = ["29-12-2024", "31-12-2024", "01-06-5000", "30-12-9999", "31-12-9999"]
+    converted = conversion.convert_at_purchase_date(staged(spark, *[{"purchase_date": day} for day in days]), listed)
+    assert [amount for _, amount in values(converted, "purchase_date", "final_price_gbp")] == [None, 45, 45, 45, 180]
+    assert sizes == [2 + 365]

@@ -1,6 +1,6 @@
 """Purchases and revenue at the exchange rates of their purchase dates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.currency.rates import (
@@ -38,10 +38,13 @@ def convert_at_purchase_date(staged: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumns(amounts_in_gbp(F.col("rate")))
 
 
+def clean_currency() -> Column:
+    return F.nullif(normalise("currency"), F.lit("")).alias("currency")
+
+
 def stage_regional(raw: DataFrame) -> DataFrame:
     """Staged lines of the storefronts that charge in local money, with a cleaned ``currency``."""
-    currency = F.nullif(normalise("currency"), F.lit("")).alias("currency")
-    return standardise(raw.where(all_present()), extra=[currency])
+    return standardise(raw.where(all_present()), extra=[clean_currency()])
 
 
 def convert_regional(staged: DataFrame, rates: DataFrame) -> DataFrame:

@@ -55,23 +55,31 @@ def with_rate_in_force(rows: DataFrame, pair_quotes: DataFrame, day: str = "purc
     """Add ``rate`` and ``rate_date``: the newest of ``pair_quotes`` on or before the row's day, else null.
 
     The quotes must be of one pair, or ``rows`` must have the columns of ``PAIR`` in which they differ. They
-    are unrolled to one row per day up to the newest quote, which also serves every later day. That turns the
-    range search into an equi-join with a table whose size depends on the calendar alone.
+    are unrolled to one row per day of the years that have a quote, and the last day of such a year also serves
+    the years without. That turns the range search into an equi-join with a table that a mistyped year hardly grows.
     """
-    last_day = pair_quotes.agg(F.max("effective_date")).scalar()
+    years = sorted(row[0] for row in pair_quotes.select(F.year("effective_date")).distinct().collect())
     daily = pair_quotes.groupBy(*PAIR, F.col("effective_date").alias("rate_date")).agg(F.max("rate").alias("rate"))
     day_before_next = F.date_sub(F.lead("rate_date").over(Window.partitionBy(*PAIR).orderBy("rate_date")), 1)
+    first = F.greatest("rate_date", F.make_date("year", F.lit(1), F.lit(1)))
+    last = F.least("until", _year_end(F.col("year")))
     codes = [name for name in PAIR if name in rows.columns]
     calendar = (
         daily.withColumn("until", day_before_next)
-        .withColumn("until", F.coalesce("until", last_day))
-        .select(*codes, "rate", "rate_date", F.explode(F.sequence("rate_date", "until")).alias("rate_day"))
+        .withColumn("year", F.explode(F.lit(years).cast("array<int>")))
+        .where(first <= last)
+        .select(*codes, "rate", "rate_date", F.explode(F.sequence(first, last)).alias("rate_day"))
     )
-    keyed = rows.withColumn("rate_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
+    quoted_year = F.coalesce(*[F.when(F.year(day) >= year, year) for year in reversed(years)], F.lit(None).cast("int"))
+    keyed = rows.withColumn("rate_day", F.least(day, _year_end(quoted_year)))
     rated = lookup(keyed, calendar, [*codes, "rate_day"], grows_with_data=False)
     return rated.select(*rows.columns, "rate", "rate_date")
 
 
+def _year_end(year: Column) -> Column:
+    return F.make_date(year, F.lit(12), F.lit(31))
+
+
 def with_rate_to_gbp(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``rate``: the direct one from the row's ``currency`` in force on its purchase date, and 1 for GBP."""
     currency = F.col("currency")
