@@ -1,15 +1,23 @@
 """Deletion requests. The users and their requests are made up."""
 
+from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN_TIME, frame, md5, staged, values
+from tests.support import RECORD, RUN_TIME, frame, md5, staged, values, write_inputs, write_shop
+from tillhouse import cli
+from tillhouse.models.declarations import ORDERS, USERS
 from tillhouse.models.orders import derive_orders
+from tillhouse.models.queries import master_users
 from tillhouse.models.users import build_users
-from tillhouse.privacy import masking
+from tillhouse.plans.refresh import refresh
+from tillhouse.privacy import deletion, masking
 from tillhouse.privacy.deletion import mark_deleted, publish_masked_users, without_deleted_users
+from tillhouse.privacy.erasure import erase_deleted_ids
+from tillhouse.privacy.queries import gdpr_apply
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, REGIONAL_PURCHASES, STATUS_EVENTS
 from tillhouse.sources.tables import Table
 
@@ -72,9 +80,45 @@ def test_masked_copies_lose_only_the_requested_ids(warehouse, sources, requests)
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.limit(0), lambda rows: rows.withColumn("user_id", F.lit("u1"))])
-def test_no_evidence_is_stored_for_a_faulty_copy(warehouse, sources, requests, monkeypatch, damage):
-    replace = Table.replace
-    monkeypatch.setattr(Table, "replace", lambda table, rows: replace(table, damage(rows)))
+def test_a_faulty_copy_is_never_published(warehouse, sources, requests, monkeypatch, damage):
+    write = Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, rows: write(table, damage(rows)))
     with pytest.raises(masking.MaskingIncomplete):
         masking.mask_sources(warehouse, sources, requests)
-    assert not warehouse.table(masking.EVIDENCE_TABLE).exists()
+    assert warehouse.table_names() == []
+
+
+def test_a_deletion_outlasts_rebuilds_and_can_be_erased_from_every_file(spark, warehouse, tmp_path):
+    shop = write_shop(tmp_path / "shop", RECORD, RECORD.replace("u1", "u2"))
+    request = {"request_id": 1, "user_id": "u1"}
+    listed = write_inputs(tmp_path / "data", raw_ecommerce_data=LINES, gdpr_deleted_users=[request])
+    absent = write_inputs(tmp_path / "absent", raw_ecommerce_data=[{"user_id": "u2"}])
+
+    def ids_on_disk():
+        files = (tmp_path / "warehouse/master/master_users").rglob("*.parquet")
+        return Counter(found for file in files for found in pq.read_table(file)["source_user_id"].to_pylist())
+
+    def deletions():
+        return values(USERS.table(warehouse).read(), "source_user_id", "is_deleted", "deleted_at")
+
+    master_users(spark, listed, warehouse.root)
+    gdpr_apply(spark, listed, warehouse.root, RUN_TIME)
+    master_users(spark, absent, warehouse.root)
+    refresh(spark, shop, warehouse.root, datetime(2025, 3, 1), ["ingest", "masters"])
+    assert deletions() == [(None, True, RUN_TIME), ("U2", False, None)]
+    assert values(ORDERS.table(warehouse).read(), "user_master_id") == [md5("U2")]
+    gdpr_apply(spark, listed, warehouse.root, datetime(2025, 6, 1))
+
+    assert ids_on_disk() == {"U1": 1, None: 3, "U2": 5}
+    assert cli.main(["erase", warehouse.root]) == cli.OK
+    assert ids_on_disk() == {None: 4, "U2": 5}
+    assert erase_deleted_ids(warehouse) == {"master.master_users": 0}
+    assert deletions() == [(None, True, RUN_TIME), ("U2", False, None)]
+
+
+def test_a_table_that_shows_a_deleted_user_is_not_published(spark, warehouse, requests, monkeypatch):
+    users = build_users(staged(spark, *LINES), RUN_TIME)
+    monkeypatch.setattr(deletion, "with_deletions", lambda rows, _: rows)
+    with pytest.raises(deletion.DeletedUserExposed):
+        publish_masked_users(warehouse, users, requests, RUN_TIME)
+    assert not USERS.table(warehouse).exists()

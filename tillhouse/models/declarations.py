@@ -1,12 +1,12 @@
 """What each master table promises its readers, and publishing that keeps the promise."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Partition, Table
 from tillhouse.sources.warehouse import Warehouse
 
 SOURCE_SYSTEM = "RAW_ECOMMERCE_DATA"
@@ -48,8 +48,8 @@ class Declaration:
     owner: str = "data_engineering"
     latest_version: int = 1
 
-    def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(f"master.{self.name}")
+    def table(self, warehouse: Warehouse, partition: Partition | None = None) -> Table:
+        return warehouse.table(f"master.{self.name}", partition)
 
     def compare(self, rows: DataFrame) -> list[ColumnFinding]:
         """Every column that is declared or present. Order and nullability don't matter; no row is read."""
@@ -62,10 +62,17 @@ class Declaration:
             raise SchemaDrift(f"{self.name}: {', '.join(drift)}")
         return rows.select(*self.columns)
 
-    def publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the stored table by conforming rows, and return it. Any failure leaves the old table."""
-        return self.table(warehouse).replace(
+    def publish(
+        self,
+        warehouse: Warehouse,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        partition: Partition | None = None,
+    ) -> DataFrame:
+        """Replace the stored table by conforming rows, and return it. Any failure, ``verify``'s too, leaves the old."""
+        return self.table(warehouse, partition).replace(
             self.conform(rows),
+            verify,
             owner=self.owner,
             grain=self.grain,
             contains_pii=self.contains_pii,

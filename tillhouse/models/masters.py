@@ -1,26 +1,42 @@
 """Building and publishing the three master tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.currency.rates import latest_rate
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
-from tillhouse.models.orders import build_orders
+from tillhouse.models.orders import build_orders, by_order_month
 from tillhouse.models.products import build_products
 from tillhouse.models.users import build_users
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import concurrently
+from tillhouse.privacy.deletion import publish_masked_users, refuse_deleted, stored_deletions
 from tillhouse.sources.warehouse import Warehouse
 
 
 def publish_masters(
-    warehouse: Warehouse, staged: DataFrame, rates: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    staged: DataFrame,
+    rates: DataFrame,
+    run_time: datetime,
+    requests: DataFrame | None = None,
+    by_month: bool = False,
 ) -> dict[str, DataFrame]:
-    """Rebuild both dimensions and then the fact on top of them. Returns the stored tables by name."""
+    """Rebuild both dimensions and then the fact on top of them. Returns the stored tables by name.
+
+    Users whom an earlier run or the deletion ``requests`` delete are masked, and their orders are left out. Each
+    table is searched for them before it appears. ``by_month`` stores the fact in a folder per order month.
+    """
     users, products = concurrently(
         warehouse.spark,
-        lambda: USERS.publish(warehouse, build_users(staged, run_time)),
+        lambda: publish_masked_users(warehouse, build_users(staged, run_time), requests, run_time),
         lambda: PRODUCTS.publish(warehouse, build_products(staged, run_time)),
     )
-    orders = ORDERS.publish(warehouse, build_orders(staged, users, products, latest_rate(rates), run_time))
-    return {USERS.name: users, PRODUCTS.name: products, ORDERS.name: orders}
+    orders = build_orders(staged, users, products, latest_rate(rates), run_time)
+    if (deletions := stored_deletions(warehouse)) is not None:
+        orders = lookup(orders, deletions.select("user_master_id"), ["user_master_id"], "anti")
+    partition = by_order_month() if by_month else None
+    stored = ORDERS.publish(warehouse, orders, partial(refuse_deleted, warehouse), partition)
+    return {USERS.name: users, PRODUCTS.name: products, ORDERS.name: stored}

@@ -32,20 +32,22 @@ def _with_clean_id(rows: DataFrame) -> DataFrame:
 
 
 def mask_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
-    """Store a masked copy of each raw table, verify the copies, and only then store and return the evidence."""
+    """Write a masked copy of each raw table, publish it once it is verified, and then store and return the evidence."""
     requests = _with_clean_id(requests).select("request_id", "clean_id", "requested_at")
     requested = materialize(requests.select(*_USER, F.lit(True).alias("is_requested")).dropna().distinct())
 
     def flagged(rows: DataFrame) -> DataFrame:
         return lookup(_with_clean_id(rows), requested, _USER)
 
-    def mask(name: str) -> DataFrame:
-        marked = flagged(sources[name])
-        masked = marked.withColumn("user_id", F.when(F.col("is_requested").isNull(), F.col("user_id")))
-        copy = warehouse.table(f"masked.{name}").replace(masked.select(sources[name].columns))
+    def verify(name: str, copy: DataFrame) -> None:
         kept, exposed = flagged(copy).agg(F.count("*"), F.count("is_requested")).first()
         if exposed or kept != sources[name].count():
             raise MaskingIncomplete(f"{name}: the copy has {kept} rows, {exposed} of them of requested users")
+
+    def mask(name: str) -> DataFrame:
+        marked = flagged(sources[name])
+        masked = marked.withColumn("user_id", F.when(F.col("is_requested").isNull(), F.col("user_id")))
+        warehouse.table(f"masked.{name}").replace(masked.select(sources[name].columns), partial(verify, name))
         return marked.where("is_requested")
 
     found = concurrently(warehouse.spark, *[partial(mask, name) for name in sources])

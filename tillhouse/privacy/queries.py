@@ -1,16 +1,28 @@
 """Deletion requests carried out on a folder of input tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import loaded_before
+from tillhouse.models.declarations import ORDERS, USERS
+from tillhouse.models.masters import publish_masters
 from tillhouse.models.orders import read_orders
 from tillhouse.models.staging import read_staged
 from tillhouse.models.users import build_users
-from tillhouse.privacy.deletion import DOWNSTREAM_ORDERS_TABLE, publish_masked_users, without_deleted_users
+from tillhouse.operators.versions import runs_due
+from tillhouse.privacy.deletion import (
+    DELETIONS_TABLE,
+    DOWNSTREAM_ORDERS_TABLE,
+    made_before,
+    publish_masked_users,
+    without_deleted_users,
+)
 from tillhouse.privacy.masking import EVIDENCE_COLUMNS, mask_sources
-from tillhouse.schedule import YEAR_END_RUN
-from tillhouse.sources.inputs import DELETION_REQUESTS, read_input
+from tillhouse.schedule import ORDER_LOAD_RUNS, YEAR_END_RUN
+from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -23,6 +35,34 @@ def gdpr_apply(
     return publish_masked_users(Warehouse(spark, output_dir), users, requests, run_time)
 
 
+def gdpr_lasting_rebuilds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = ORDER_LOAD_RUNS
+) -> DataFrame:
+    """Rebuild the masters at each run with the requests known by then, and report how long each deletion took."""
+    warehouse, key = Warehouse(spark, output_dir), "user_master_id"
+    rates, requests = (read_input(spark, data_dir, name) for name in (RATES, DELETION_REQUESTS))
+    register = warehouse.table(DELETIONS_TABLE)
+    for run_time in runs_due(register, run_times):
+        staged = read_staged(spark, data_dir, run_time).where(loaded_before(run_time))
+        publish_masters(warehouse, staged, rates, run_time, made_before(requests, run_time))
+        register.record(last_run=run_time)
+
+    users = USERS.table(warehouse).read().join(register.read().select(key, "requested_at"), key, "left")
+    return users.join(ORDERS.table(warehouse).read().groupBy(key).count(), key, "left").select(
+        key,
+        "source_user_id",
+        "total_orders",
+        "lifetime_value",
+        "customer_segment",
+        "is_deleted",
+        "deleted_at",
+        "deleted_reason",
+        "requested_at",
+        F.datediff(*[F.col(name).cast("date") for name in ("deleted_at", "requested_at")]).alias("days_to_delete"),
+        F.zeroifnull("count").alias("published_orders"),
+    )
+
+
 def gdpr_downstream_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
