@@ -11,8 +11,10 @@ from tests.support import RUN_TIME, staged, stopped_before_publishing, values
 from tillhouse.models.declarations import USERS
 from tillhouse.models.users import build_users
 from tillhouse.operators.changelog import log_upserts
+from tillhouse.sources import tables
 from tillhouse.sources.catalog import create_views, register_tables
 from tillhouse.sources.tables import Partition
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import bundle_batches
 
 
@@ -96,6 +98,27 @@ def test_partitions_are_read_and_replaced_by_label(spark, warehouse):
     assert values(table.read(), "id") == [1, 3, 10]
 
 
+def test_added_rows_become_pieces_that_are_folded_when_there_are_many(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PIECES", 3)
+    table, counts = warehouse.table("test.parts", by_parity()), []
+    for number in (1, 3, 5, 7):
+        table.add(spark.range(number, number + 1))
+        counts.append(len(table.folders()))
+    assert (counts, values(table.read(["odd: 1/2"]), "id")) == ([1, 2, 1, 2], [1, 3, 5, 7])
+    with pytest.raises(ValueError, match="partitioned by parity"):
+        warehouse.table("test.parts", Partition("size", F.lit("small"))).add(spark.range(1))
+
+
+def test_the_catalog_follows_partitions_that_come_go_and_split(spark):
+    warehouse = Warehouse(spark)
+    table = warehouse.table("test.parts", by_parity())
+    writes = [(table.replace, 0, 4), (table.replace, 5, 6), (table.add, 6, 8), (table.replace, 0, 0)]
+    for write, start, end in writes:
+        write(spark.range(start, end))
+        listed = spark.newSession().table(*register_tables(warehouse))
+        assert values(listed, "id") == values(table.read(), "id")
+
+
 def test_superseded_paths_hold_nothing_that_the_table_reads(spark, warehouse):
     table = warehouse.table("test.parts", by_parity())
     table.replace(spark.range(4))

@@ -4,13 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
+from tillhouse.functions.dates import loaded_before
+from tillhouse.models.declarations import ORDERS, PRODUCTS
 from tillhouse.models.mappings import find_unmapped, stage_with_mappings
 from tillhouse.models.masters import publish_masters
 from tillhouse.models.products import build_products
-from tillhouse.models.staging import STAGING, read_staged, read_transactions
+from tillhouse.models.publication import append_raw, monthly_contents, publish_for_sql
+from tillhouse.models.staging import STAGING, read_staged, read_transactions, stage
 from tillhouse.models.users import build_users
-from tillhouse.schedule import YEAR_END_RUN
+from tillhouse.operators.scratch import materialize
+from tillhouse.privacy.deletion import publish_masked_users
+from tillhouse.schedule import DECEMBER_RUN, YEAR_END_RUN
 from tillhouse.sources.inputs import MAPPINGS, PURCHASES, RATES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,9 +44,9 @@ def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
-    """Rebuild the user dimension and return the stored table."""
+    """Rebuild the user dimension and return the stored table. Deleted users stay deleted."""
     users = build_users(read_staged(spark, data_dir), run_time)
-    return USERS.publish(Warehouse(spark, output_dir), users)
+    return publish_masked_users(Warehouse(spark, output_dir), users, None, run_time)
 
 
 def master_products(
@@ -59,3 +63,15 @@ def master_orders(
     """Rebuild both dimensions and the order fact, and return the stored fact."""
     staged, rates = read_staged(spark, data_dir, run_time), read_input(spark, data_dir, RATES)
     return publish_masters(Warehouse(spark, output_dir), staged, rates, run_time)[ORDERS.name]
+
+
+def catalog_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, published_at: datetime = DECEMBER_RUN
+) -> DataFrame:
+    """Publish staging and the masters for SQL readers, append the later loads, and report what a new session sees."""
+    warehouse, raw = Warehouse(spark, output_dir), read_input(spark, data_dir, PURCHASES)
+    staged = stage(append_raw(warehouse, raw, before=published_at).where(loaded_before(published_at)), published_at)
+    publish_masters(warehouse, staged, read_input(spark, data_dir, RATES), published_at, by_month=True)
+    names = publish_for_sql(warehouse, published_at)
+    append_raw(warehouse, raw)
+    return materialize(monthly_contents(spark.newSession(), names), read_with=spark)

@@ -47,9 +47,9 @@ def scratch_scope() -> Iterator[None]:
             files.remove_temporary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Write the rows to the shared folder and read them back, in their session or another, which cuts their lineage."""
+    spark = read_with or rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

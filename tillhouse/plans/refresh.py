@@ -1,5 +1,6 @@
 """The full refresh: from CSV files to tested master tables."""
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -10,17 +11,29 @@ from tillhouse.functions.grading import ERROR, PASS, WARN
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.masters import publish_masters
+from tillhouse.models.publication import publish_staging_view
 from tillhouse.models.staging import STAGING, stage
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.steps import check_steps
 from tillhouse.quality.checks import Suite
 from tillhouse.quality.runner import RESULTS_TABLE, record_results, run_checks
 from tillhouse.quality.suite import standard_suite
+from tillhouse.sources.catalog import register_tables
 from tillhouse.sources.files import Files
-from tillhouse.sources.inputs import LANDING_FOLDER, PURCHASES, RATE_FILE, RATES
+from tillhouse.sources.inputs import (
+    DELETION_REQUESTS,
+    LANDING_FOLDER,
+    PURCHASES,
+    RATE_FILE,
+    RATES,
+    has_input,
+    read_input,
+)
 from tillhouse.sources.landing import RATE_TABLE, RAW_TABLE, NothingToLoad, ingest_exports, ingest_rates
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STEPS = ("ingest", "staging", "masters", "tests")
 
 # The money column that is totalled for each model.
@@ -40,11 +53,15 @@ def refresh(
     run_time: datetime,
     steps: Collection[str] = STEPS,
     suite: Suite | None = None,
+    catalog: bool = False,
 ) -> Warehouse:
     """Run the given ``STEPS`` in order. Each reads what the earlier ones stored, in this run or a former one.
 
     Every table is replaced in one step, so after a stop at any point it is enough to run again. The tests come
     last, and a failing one holds no table back; their verdict is stored with the results.
+
+    The masters carry out the deletion requests that the input folder or the warehouse holds, if any. Staging becomes
+    a view in the session's catalog. With ``catalog`` all tables are listed there, the fact partitioned by month.
     """
     check_steps(steps, STEPS)
     warehouse = Warehouse(spark, output_dir)
@@ -55,12 +72,16 @@ def refresh(
         ingest_rates(warehouse, f"{input_dir}/{RATE_FILE}")
     sources = _sources(warehouse, run_time)
     if "staging" in steps:
-        sources[STAGING].createOrReplaceTempView(STAGING)
+        spark.table(publish_staging_view(warehouse, run_time)).createOrReplaceTempView(STAGING)
     if "masters" in steps:
-        publish_masters(warehouse, sources[STAGING], sources[RATES], run_time)
+        listing = [folder for folder in (input_dir, warehouse.root) if has_input(spark, folder, DELETION_REQUESTS)]
+        requests = union_all(read_input(spark, folder, DELETION_REQUESTS) for folder in listing) if listing else None
+        publish_masters(warehouse, sources[STAGING], sources[RATES], run_time, requests, by_month=catalog)
     if "tests" in steps:
         results = run_checks(stored_models(warehouse, run_time), suite or standard_suite(run_time.date()))
         record_results(warehouse.table(RESULTS_TABLE), results, run_time)
+    if catalog:
+        log.info("registered %s", ", ".join(register_tables(warehouse)))
     return warehouse
 
 

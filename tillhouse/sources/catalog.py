@@ -1,11 +1,14 @@
 """Making stored tables available to SQL."""
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import SparkSession
 
 from tillhouse.operators.changelog import UPSERT_KEY, current_rows
-from tillhouse.sources.tables import WHOLE
+from tillhouse.sources.tables import WHOLE, Table, is_of_partition, partition_of
 from tillhouse.sources.warehouse import Warehouse
 
+# The values of a partition in the catalog, as pairs of column and value.
+_Spec = tuple[tuple[str, str], ...]
+
 
 def create_views(warehouse: Warehouse) -> list[str]:
     """Give the session a view ``namespace_table`` of every table as it is now, and return the views' names."""
@@ -16,42 +19,76 @@ def create_views(warehouse: Warehouse) -> list[str]:
 
 
 def register_tables(warehouse: Warehouse) -> list[str]:
-    """List the tables that are rebuilt whole in the session's catalog, for other applications, and name them.
+    """``register_table`` for all but the tables of logged upserts, which SQL would misread. Returns their names."""
+    plain = [name for name in warehouse.table_names() if UPSERT_KEY not in warehouse.table(name).properties()]
+    return [register_table(warehouse, name) for name in plain]
 
-    Each becomes the external table ``namespace.table``, with its properties and column comments. Called again
-    after a rebuild, this points the entries at the new rows.
-    """
-    rebuilt = [name for name in warehouse.table_names() if _is_rebuilt_whole(warehouse, name)]
-    for name in rebuilt:
-        _register(warehouse, name)
-    return rebuilt
 
+def create_catalog_namespace(warehouse: Warehouse, namespace: str) -> None:
+    location = quoted(f"{warehouse.root}/{namespace}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.catalog_name(namespace)} LOCATION {location}")
 
-def _is_rebuilt_whole(warehouse: Warehouse, name: str) -> bool:
-    table = warehouse.table(name)
-    return table.folders().keys() == {WHOLE} and UPSERT_KEY not in table.properties()
 
+def register_table(warehouse: Warehouse, name: str) -> str:
+    """List a table in the session's catalog as an external one, with its properties and column comments.
 
-def _register(warehouse: Warehouse, name: str) -> None:
-    spark, table, namespace = warehouse.spark, warehouse.table(name), name.partition(".")[0]
-    properties, location = table.properties(), f"{table.path}/{table.folders()[WHOLE]}"
+    Its partition label becomes a column, so that a filter on it skips folders. A table with several batches, or
+    several pieces of a partition, also gets the column ``batch``. Called again after a write, this points the entry
+    at the new folders. Returns the name in the catalog.
+    """
+    spark, table, entry = warehouse.spark, warehouse.table(name), warehouse.catalog_name(name)
+    properties, partitions = table.properties() | {"warehouse": warehouse.root}, _partitions(table)
     comments = properties.pop("column_comments", {})
-    schema = StructType(
-        [StructField(f.name, f.dataType, metadata={"comment": comments.get(f.name, "")}) for f in table.read().schema]
-    )
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{warehouse.root}/{namespace}')}")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, location, "parquet", schema)
-    elif spark.table(name).dtypes != table.read().dtypes:
-        raise ValueError(f"the catalog already lists {name} with other columns; drop that entry first")
-    else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-    if properties:
-        # Spark reserves some plain names, such as owner, for itself.
-        pairs = ", ".join(f"{_quoted(f'tillhouse.{key}')} = {_quoted(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
-
-
-def _quoted(value: object) -> str:
+    headings = [heading for heading, _ in next(iter(partitions), ())]
+    columns = [*table.read().dtypes, *[(heading, "string") for heading in headings]]
+    location = quoted(partitions.pop((), f"{table.path}/no_rows"))
+
+    create_catalog_namespace(warehouse, name.partition(".")[0])
+    if spark.catalog.tableExists(entry) and spark.catalog.getTable(entry).tableType != "EXTERNAL":
+        raise ValueError(f"the catalog already lists {entry}, and not as an external table")
+    if spark.catalog.tableExists(entry) and spark.table(entry).dtypes != columns:
+        if "tillhouse.warehouse" not in dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()):
+            raise ValueError(f"the catalog already lists {entry} with other columns; drop that entry first")
+        # Dropping an external table drops only its entry.
+        spark.sql(f"DROP TABLE {entry}")
+    declared = ", ".join(f"`{column}` {kind} COMMENT {quoted(comments.get(column, ''))}" for column, kind in columns)
+    partitioning = f"PARTITIONED BY ({', '.join(headings)})" if headings else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} ({declared}) USING parquet {partitioning} LOCATION {location}")
+    spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
+    if headings:
+        _point_partitions(spark, entry, partitions)
+    # Spark reserves some plain names, such as owner, for itself.
+    pairs = ", ".join(f"{quoted(f'tillhouse.{key}')} = {quoted(value)}" for key, value in properties.items())
+    spark.sql(f"ALTER TABLE {entry} SET TBLPROPERTIES ({pairs})")
+    spark.catalog.refreshTable(entry)
+    return entry
+
+
+def _partitions(table: Table) -> dict[_Spec, str]:
+    """Each current folder under the values that the catalog knows it by."""
+    folders = table.folders()
+    labels = {piece: (partition_of(folder),) for piece, folder in folders.items() if is_of_partition(piece, folder)}
+    needs_batch = len(set(labels.values())) < len(folders) and folders.keys() != {WHOLE}
+    return {
+        labels.get(piece, ()) + ((("batch", piece),) if needs_batch else ()): f"{table.path}/{folder}"
+        for piece, folder in folders.items()
+    }
+
+
+def _point_partitions(spark: SparkSession, entry: str, wanted: dict[_Spec, str]) -> None:
+    def clause(spec: _Spec) -> str:
+        return f"PARTITION ({', '.join(f'{heading} = {quoted(value)}' for heading, value in spec)})"
+
+    listed = {tuple(map(partition_of, row[0].split("/"))) for row in spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+    if added := [f"{clause(spec)} LOCATION {quoted(wanted[spec])}" for spec in wanted.keys() - listed]:
+        spark.sql(f"ALTER TABLE {entry} ADD {' '.join(added)}")
+    for spec in wanted.keys() & listed:
+        spark.sql(f"ALTER TABLE {entry} {clause(spec)} SET LOCATION {quoted(wanted[spec])}")
+    if gone := listed - wanted.keys():
+        spark.sql(f"ALTER TABLE {entry} DROP {', '.join(map(clause, gone))}")
+
+
+def quoted(value: object) -> str:
+    """The value as a string literal of Spark SQL."""
     text = str(value).lower() if isinstance(value, bool) else str(value)
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

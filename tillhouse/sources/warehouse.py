@@ -1,5 +1,7 @@
 """The warehouse: a folder of namespaces, each a folder of tables."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from tillhouse.operators.scratch import scratch_folder
@@ -14,6 +16,11 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root or scratch_folder(spark))
         self.root = self._files.location()
+        self._catalog_prefix = "" if root else f"scratch_{uuid4().hex[:12]}_"
+
+    def catalog_name(self, name: str) -> str:
+        """What SQL calls ``namespace.table``. A scratch warehouse has its own namespaces and takes over no others."""
+        return self._catalog_prefix + name
 
     def create_namespace(self, namespace: str) -> None:
         """Create the namespace unless it exists."""
