@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
+from tillhouse.incremental.loads import starts_over
+from tillhouse.sources.inputs import REPLACEMENT, replacement_of
 from tillhouse.sources.tables import Table
 
 METRICS_TABLE = "monitoring.daily_metrics"
@@ -42,10 +44,10 @@ def _loaded_days(loads: DataFrame) -> DataFrame:
     )
 
 
-def _with_empty_days(days: DataFrame) -> DataFrame:
+def _with_empty_days(days: DataFrame, through: date | None = None) -> DataFrame:
     """Let each loaded day stand in for the empty days after it. The window sees one row per calendar day."""
     day_before_next = F.date_sub(F.lead("load_day").over(Window.orderBy("load_day")), 1)
-    spans = days.withColumn("until", F.coalesce(day_before_next, "load_day"))
+    spans = days.withColumn("until", F.coalesce(day_before_next, F.greatest("load_day", F.lit(through).cast("date"))))
     loaded = F.col("day") == F.col("load_day")
     return spans.withColumn("day", F.explode(F.sequence("load_day", "until"))).select(
         F.col("day").alias("load_day"),
@@ -55,9 +57,9 @@ def _with_empty_days(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(loads: DataFrame) -> DataFrame:
-    """Rows, loads and null percentages of every day from the first load to the last."""
-    return _with_empty_days(_loaded_days(loads))
+def daily_metrics(loads: DataFrame, through: date | None = None) -> DataFrame:
+    """Rows, loads and null percentages of every day from the first load to the last, or on ``through`` a later day."""
+    return _with_empty_days(_loaded_days(loads), through)
 
 
 def log_days(table: Table, loads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -71,11 +73,12 @@ def log_days(table: Table, loads: DataFrame, start: date | None = None, end: dat
         return after_start & (F.col(column) < midnight(end)) if end else after_start
 
     fresh = _loaded_days(loads.where(within("loaded_at")))
-    kept = table.read_or_empty(fresh.schema).where((F.col("row_count") > 0) & ~within("newest_loaded_at"))
-    return table.replace(_with_empty_days(kept.unionByName(fresh)))
+    if not starts_over(table, loads):
+        fresh = table.read().where((F.col("row_count") > 0) & ~within("newest_loaded_at")).unionByName(fresh)
+    return table.replace(_with_empty_days(fresh), **{REPLACEMENT: replacement_of(loads)})
 
 
 def log_new_days(table: Table, loads: DataFrame) -> DataFrame:
     """Log from the last stored day on, which may have been logged before it was over."""
-    last_day = table.read().agg(F.max("load_day")).first()[0] if table.exists() else None
+    last_day = None if starts_over(table, loads) else table.read().agg(F.max("load_day")).first()[0]
     return log_days(table, loads, start=last_day)

@@ -7,18 +7,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import loaded_before
+from tillhouse.functions.keys import key_date
 from tillhouse.incremental.dimension_history import record_segments, track_products, user_history
 from tillhouse.incremental.events import append_history, read_events
+from tillhouse.incremental.exports import with_first_loads
 from tillhouse.incremental.orders import load_orders
 from tillhouse.incremental.statuses import track_statuses
 from tillhouse.incremental.users import MERGED_USERS_TABLE, refresh_users
-from tillhouse.models.staging import read_staged
+from tillhouse.models.staging import stage
 from tillhouse.monitoring.incidents import judge_last_day
 from tillhouse.monitoring.metrics import METRICS_TABLE, load_profile, log_new_days
 from tillhouse.monitoring.monitors import deviations
 from tillhouse.plans.steps import check_steps
 from tillhouse.privacy.deletion import delete_merged_users, mask_user_history
-from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, STATUS_EVENTS, read_input
+from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, STATUS_EVENTS, read_input
 from tillhouse.sources.warehouse import Warehouse
 
 STEPS = ("users", "orders", "statuses", "events", "history", "deletions", "metrics")
@@ -32,15 +34,17 @@ def update(
     Every table remembers how far it has come, and only newer loads are read. A run that stopped halfway is
     therefore just started again, and one that was missed is made up for by the next. The history of users is
     taken from the user table, which it brings up to date. Deletions follow the steps that store user ids.
+    Lines that a refresh has merely loaded again are not new.
     """
     check_steps(steps, STEPS)
-    warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir, run_time)
+    warehouse = Warehouse(spark, output_dir)
+    staged = stage(with_first_loads(warehouse, read_input(spark, data_dir, PURCHASES)), run_time, extra=[key_date()])
     if "users" in steps:
         refresh_users(warehouse, staged, run_time, before=run_time)
     if "orders" in steps:
         load_orders(warehouse, staged, read_input(spark, data_dir, RATES), run_time, before=run_time)
     if "statuses" in steps:
-        rates, events = read_input(spark, data_dir, RATES), read_events(spark, data_dir)
+        rates, events = read_input(spark, data_dir, RATES), read_events(spark, data_dir, key_date())
         track_statuses(warehouse, staged, rates, events, run_time, before=run_time)
     if "events" in steps:
         append_history(warehouse, read_input(spark, data_dir, STATUS_EVENTS), before=run_time)
