@@ -14,14 +14,17 @@ from tillhouse.incremental.backfill import backfill, staged_table
 from tillhouse.jobs import JOBS
 from tillhouse.models.queries import staging_transactions
 from tillhouse.models.staging import read_staged
+from tillhouse.monitoring.alerts import run_alerts
 from tillhouse.monitoring.incidents import ANOMALY_TEST_TABLE
 from tillhouse.operators.scratch import materialize
 from tillhouse.plans import refresh, update
+from tillhouse.privacy.erasure import erase_deleted_ids
 from tillhouse.quality.checks import Suite, extended
 from tillhouse.quality.runner import RESULTS_TABLE, has_failed
 from tillhouse.quality.suite import standard_suite
 from tillhouse.session import build_session
-from tillhouse.sources.catalog import create_views, register_tables
+from tillhouse.sources.catalog import create_views
+from tillhouse.sources.inputs import RATES, read_input
 from tillhouse.sources.landing import RAW_TABLE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import STREAMS, start_stream
@@ -55,9 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: Namespace) -> int:
     """Load the CSV files, rebuild the master tables and test them."""
     spark, suite = build_session(), _suite(options.run_time, options.tests)
-    warehouse = refresh.refresh(spark, options.input, options.warehouse, options.run_time, options.steps, suite)
-    if options.catalog:
-        log.info("registered %s", ", ".join(register_tables(warehouse)))
+    folders = options.input, options.warehouse
+    warehouse = refresh.refresh(spark, *folders, options.run_time, options.steps, suite, options.catalog)
     if "tests" not in options.steps:
         return OK
     refresh.summarise(warehouse, options.run_time).show(truncate=False)
@@ -75,6 +77,22 @@ def _update(options: Namespace) -> int:
     return TESTS_FAILED if "metrics" in options.steps and has_failed(warehouse.table(ANOMALY_TEST_TABLE)) else OK
 
 
+def _alerts(options: Namespace) -> int:
+    """Run all monitors, add their readings to the log, and show the alerts that are raised, ongoing or cleared."""
+    spark = build_session()
+    staged, rates = read_staged(spark, options.input), read_input(spark, options.input, RATES)
+    verdict = run_alerts(Warehouse(spark, options.warehouse), staged, rates, options.run_time)
+    verdict.results.where("alert IS NOT NULL").show(truncate=False)
+    return TESTS_FAILED if verdict.failed else OK
+
+
+def _erase(options: Namespace) -> int:
+    """Erase the ids of deleted users from all files of the user tables, superseded ones included."""
+    for name, files in erase_deleted_ids(Warehouse(build_session(), options.warehouse)).items():
+        log.info("%s: erased ids from %d files", name, files)
+    return OK
+
+
 def _backfill(options: Namespace) -> int:
     """Reprocess the purchases from one date up to another in the stored copy of staging."""
     spark = build_session()
@@ -100,7 +118,7 @@ def _run(options: Namespace) -> int:
     if options.warehouse and stores_tables:
         settings["output_dir"] = options.warehouse
     rows = job(spark, options.input, **settings)
-    is_test = {"test_name", "status"} <= set(rows.columns)
+    is_test = "status" in rows.columns
     if options.warehouse and not stores_tables:
         rows = Warehouse(spark, options.warehouse).table(f"reports.{options.job}").replace(rows)
     elif is_test:
@@ -181,6 +199,9 @@ def _parser() -> ArgumentParser:
 
     command(_update, folders, timed).add_argument("--steps", nargs="+", choices=update.STEPS, default=update.STEPS)
 
+    command(_alerts, folders, timed)
+    command(_erase).add_argument("warehouse")
+
     reprocess = command(_backfill, folders, timed)
     reprocess.add_argument("start", type=date.fromisoformat)
     reprocess.add_argument("end", type=date.fromisoformat, help="the first day that is left alone")

@@ -1,19 +1,14 @@
--- uses: freshness_check, volume_anomaly, orphan_rate, sigma_anomaly
-WITH readings AS (
-    SELECT 'load_age_seconds' AS test_name, check_time AS measured_at, load_age_seconds::DOUBLE AS reading,
-           load_status AS status
-    FROM freshness_check
-    UNION ALL
-    SELECT 'order_age_days', check_time, order_age_days, order_date_status FROM freshness_check
-    UNION ALL
-    SELECT 'volume_change', load_day + 1, relative_change, status FROM volume_anomaly
-    UNION ALL
-    SELECT 'orphan_rate', load_day + 1, orphan_rate.orphan_rate, status FROM orphan_rate
-    UNION ALL
-    SELECT 'anomalous_metrics', load_day + 1, count(*) FILTER (is_anomaly), if(bool_or(is_anomaly), 'error', 'pass')
-    FROM sigma_anomaly
-    GROUP BY load_day
+-- uses: monitor_readings, anomaly_metrics
+WITH days AS (
+    SELECT age, coalesce(row_count, 0)::DOUBLE AS row_count, null_date_pct, null_payment_pct, null_discount_pct
+    FROM range(29) ages(age) LEFT JOIN anomaly_metrics ON load_day = DATE '2024-12-31' - age::INTEGER
+    WHERE DATE '2024-12-31' - age::INTEGER >= (SELECT min(load_day) FROM anomaly_metrics)
+), anomalies AS (
+    SELECT metric FROM (UNPIVOT days ON COLUMNS(* EXCLUDE (age)) INTO NAME metric VALUE level)
+    GROUP BY metric
+    HAVING count(*) FILTER (age > 0) >= 7
+       AND abs(max(level) FILTER (age = 0) - avg(level) FILTER (age > 0)) > 3 * stddev_samp(level) FILTER (age > 0) + 1e-9
 )
-FROM readings
-WHERE measured_at <= TIMESTAMP '2025-01-01'
-QUALIFY measured_at = max(measured_at) OVER (PARTITION BY test_name)
+SELECT * EXCLUDE (run_at) FROM monitor_readings WHERE run_at = TIMESTAMP '2025-01-01'
+UNION ALL
+SELECT 'anomalous_metrics', 'all', count(*), if(count(*) > 0, 'error', 'pass') FROM anomalies

@@ -1,29 +1,21 @@
 """The monitors, from a folder of input tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
-from tillhouse.models.orders import derive_orders, read_orders
-from tillhouse.models.products import build_products
-from tillhouse.models.staging import STAGING, read_staged, read_transactions
-from tillhouse.models.users import build_users, user_metrics
+from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.monitoring import monitors
+from tillhouse.monitoring.alerts import readings_at, run_alerts
 from tillhouse.monitoring.clipping import clip_prices
-from tillhouse.monitoring.incidents import (
-    INCIDENTS_TABLE,
-    SIGMA,
-    find_incidents,
-    judge_last_day,
-    newest_readings,
-    run_monitors,
-)
+from tillhouse.monitoring.incidents import INCIDENTS_TABLE, SIGMA, find_incidents, judge_last_day, run_monitors
 from tillhouse.monitoring.lateness import arrival_delays
 from tillhouse.monitoring.metrics import METRICS_TABLE, daily_metrics, load_profile, log_days
+from tillhouse.monitoring.models import Outlines
 from tillhouse.operators.frames import union_all
-from tillhouse.schedule import DECEMBER_RUN, YEAR_END_RUN, YEAR_START
+from tillhouse.schedule import ALERT_RUNS, DECEMBER_RUN, YEAR_END_RUN, YEAR_START
+from tillhouse.sources.inputs import RATES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
 FIRST_CHECK = YEAR_START + timedelta(hours=1)
@@ -49,31 +41,12 @@ def orphan_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-to-day jumps in the null rate of the master tables' critical columns."""
-    staged = read_staged(spark, data_dir)
-    products = staged.groupBy("product_id", "category").agg(
-        F.min("purchase_date").alias("first_sold_date"), F.max("loaded_at").alias("last_loaded_at")
-    )
-    order_columns = ["order_date", "payment_method", "discount_percentage", "final_price_gbp"]
-    return union_all(
-        [
-            monitors.null_rate_drift(ORDERS.name, read_orders(spark, data_dir), "source_loaded_at", order_columns),
-            monitors.null_rate_drift(USERS.name, user_metrics(staged), "last_loaded_at", ["first_purchase_date"]),
-            monitors.null_rate_drift(PRODUCTS.name, products, "last_loaded_at", ["first_sold_date"]),
-        ]
-    )
+    return Outlines.of(read_staged(spark, data_dir)).null_drifts(read_input(spark, data_dir, RATES))
 
 
 def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of repeated natural keys in staging and in each master table."""
-    staged = read_staged(spark, data_dir)
-    return union_all(
-        [
-            monitors.repeated_keys(STAGING, staged, "transaction_id"),
-            monitors.repeated_keys(USERS.name, build_users(staged, YEAR_END_RUN), "source_user_id"),
-            monitors.repeated_keys(PRODUCTS.name, build_products(staged, YEAR_END_RUN), "source_product_id"),
-            monitors.repeated_keys(ORDERS.name, derive_orders(staged), "source_transaction_id"),
-        ]
-    )
+    return Outlines.of(read_staged(spark, data_dir)).duplicate_rates()
 
 
 def anomaly_metrics(
@@ -109,9 +82,17 @@ def monitoring_incidents(
 
 
 def monitor_status(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
-    """Each load monitor's newest reading, for a scheduler to decide on an alert or to hold a build back."""
-    last_check = run_time.replace(minute=0, second=0, microsecond=0)
-    return newest_readings(run_monitors(read_staged(spark, data_dir), last_check, last_check), run_time.date())
+    """Every monitor's reading at a run time, for a scheduler to decide on an alert or to hold a build back."""
+    return readings_at(read_staged(spark, data_dir), read_input(spark, data_dir, RATES), run_time, with_anomalies=True)
+
+
+def scheduled_alert_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = ALERT_RUNS
+) -> DataFrame:
+    """Run all monitors at each of the run times, and return the log in which they raise and clear alerts."""
+    warehouse = Warehouse(spark, output_dir)
+    staged, rates = read_staged(spark, data_dir), read_input(spark, data_dir, RATES)
+    return union_all(run_alerts(warehouse, staged, rates, run_time).results for run_time in sorted(set(run_times)))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

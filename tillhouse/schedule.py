@@ -16,6 +16,8 @@ YEAR_END_RUN = datetime(2025, 1, 1)
 
 QUARTERLY_RUNS = (SECOND_QUARTER, THIRD_QUARTER, FOURTH_QUARTER, YEAR_END_RUN)
 ORDER_LOAD_RUNS = (THIRD_QUARTER, DECEMBER_RUN, YEAR_END_RUN)
+ALERT_RUNS = (datetime(2024, 1, 5), THIRD_QUARTER, YEAR_END_RUN, datetime(2025, 1, 3))
+MONTHLY_CLOSES = (*(datetime(2024, month, 1) for month in range(2, 13)), YEAR_END_RUN)
 
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2024, 12, 31)
