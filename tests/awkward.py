@@ -30,17 +30,19 @@ LOADS += ["2024-03-31 23:59:59.999999", "2024-04-01", "2024-06-30 23:00", "2024-
 LOADS += ["2024-11-03 01:30", "2024-11-30 21:00", "2024-12-01", "2024-12-10 20:00", "2024-12-16", "2025-01-01"]
 LOADS += [f"2024-08-{day:02d} 10:00:00.5" for day in range(1, 12)]
 
-# The ids of these two lines join to one text, so they share a transaction id.
+# The values of each two lines join to one text, so they share a transaction id, even if only one of them is dated.
 COLLIDING = [
     {"user_id": "a-b", "product_id": "c", "loaded_at": "2024-03-15 19:00"},
     {"user_id": "a", "product_id": "b-c", "loaded_at": "2024-03-15 19:00"},
+    {"user_id": "d", "product_id": "e-f", "loaded_at": "2024-03-15 19:00"},
+    {"user_id": "d", "product_id": "e", "purchase_date": "f-15-03-2024", "loaded_at": "2024-12-16"},
 ]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     purchases = _purchases(random, 700)
-    return {
+    tables = {
         "raw_ecommerce_data": purchases,
         "raw_regional_data": [row | {"currency": random.choice(CURRENCIES)} for row in _purchases(random, 150)],
         "order_status_events": _events(random, purchases),
@@ -49,6 +51,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "value_mappings": _mappings(),
         "landing_lines": _landing_lines(random),
     }
+    regional_events = _events(random, tables["raw_regional_data"])
+    return tables | {
+        "regional_status_events": [row | {"currency": CURRENCIES[row["event_id"] % 11]} for row in regional_events],
+        "upload_lines": _uploads(random, tables["landing_lines"]),
+    }
 
 
 def _purchases(random: Random, count: int) -> list[dict]:
@@ -184,3 +191,13 @@ def _landing_lines(random: Random) -> list[dict]:
         for number, text in enumerate(texts_of_file)
     ]
     return random.sample(lines, len(lines))
+
+
+def _uploads(random: Random, landed: list[dict]) -> list[dict]:
+    """Landed files again: under the same name, under another that sorts first, and mixed with new records."""
+    again = [line | {"arrived_at": random.choice(LOADS)} for line in landed if line["file_name"] != "plain.csv"]
+    renamed = [line | {"file_name": f".copy of {line['file_name']}"} for line in landed]
+    texts = [HEADER, RECORD.replace("100.00", '"100"'), RECORD.replace("u1", "U1"), RECORD.replace("u1", "U1")]
+    late = {"file_name": "z 10:30.csv", "arrived_at": "2026-01-01"}
+    mixed = [late | {"line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    return [*again, *renamed, *mixed]

@@ -2,16 +2,21 @@
 
 from datetime import date, datetime
 
-from tests.support import RUN_TIME, frame, staged, transactions, values
-from tillhouse.currency.conversion import stage_regional
+import pytest
+
+from tests.support import RUN_TIME, assert_matches_sql, frame, staged, transactions, values, write_inputs
 from tillhouse.currency.rates import latest_rate
+from tillhouse.definitions import definition
 from tillhouse.incremental.dimension_history import segment_periods, track_users
 from tillhouse.incremental.events import key_events
-from tillhouse.marts import customers, sales, statuses, value
+from tillhouse.marts import customers, sales, statuses
+from tillhouse.marts.baskets import top_partners
+from tillhouse.marts.queries import monthly_revenue_close, net_customer_value, storefront_orders
+from tillhouse.marts.storefronts import STRAY_EVENTS_TABLE
 from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.models.users import build_users
 from tillhouse.schedule import QUARTERLY_RUNS
-from tillhouse.sources.inputs import RATES, REGIONAL_PURCHASES, STATUS_EVENTS
+from tillhouse.sources.inputs import RATES, STATUS_EVENTS
 
 MARCH = date(2024, 3, 1)
 
@@ -86,9 +91,58 @@ def test_a_user_moves_only_when_the_segment_changes(spark):
     assert values(moves) == [(QUARTERLY_RUNS[0], None, "NEW", 1), (QUARTERLY_RUNS[1], "NEW", "REPEAT", 1)]
 
 
-def test_net_value_spans_storefronts_and_drops_repeats_and_refunds(spark):
-    bought = transactions(spark, {}, {}, {"final_price_rs": 10})
-    refund = key_events(frame(spark, STATUS_EVENTS, {"event_id": 1, "order_status": "REFUNDED", "new_final_price": 0}))
-    regional = stage_regional(frame(spark, REGIONAL_PURCHASES, {"currency": "GBP"}, {"currency": "gbp"}, {}))
-    users = value.net_values(bought, refund, regional, frame(spark, RATES, {}))
-    assert values(users.drop("user_master_id")) == [(4, 2, 1, 75 + 90, 7.5 + 90)]
+def test_net_value_spans_storefronts_and_drops_repeats_and_refunds(spark, tmp_path):
+    resent = [*({"currency": code} for code in ("GBP", "gbp", "EUR")), {"currency": None, "loaded_at": "2024-09-01"}]
+    data_dir = write_inputs(
+        tmp_path,
+        raw_ecommerce_data=[{}, {}, {"final_price_rs": 10}],
+        order_status_events=[{"event_id": 1, "order_status": "REFUNDED", "new_final_price": 0}],
+        raw_regional_data=[*resent, {"product_id": "p2"}],
+        regional_status_events=[{"event_id": 1, "new_final_price": 40}],
+        exchange_rates=[{}],
+    )
+    assert values(net_customer_value(spark, data_dir).drop("user_master_id")) == [(4, 2, 1, 75 + 90, 7.5 + 40)]
+
+
+def test_storefronts_never_mix_and_an_event_may_settle_in_another_currency(spark, warehouse, tmp_path):
+    data_dir = write_inputs(
+        tmp_path / "data",
+        raw_ecommerce_data=[{}],
+        raw_regional_data=[{}],
+        regional_status_events=[
+            {"event_id": 1, "new_final_price": 10, "currency": " usd"},
+            {"event_id": 2, "user_id": "nobody"},
+        ],
+        exchange_rates=[{}, {"currency_from": "EUR", "rate": "0.5"}],
+    )
+    orders = storefront_orders(spark, data_dir, warehouse.root)
+    assert values(orders, "storefront", "currency", "order_status", "net_currency", "booked_gbp", "net_gbp") == [
+        ("MAIN", "USD", "COMPLETED", "USD", 67.5, 67.5),
+        ("REGIONAL", "EUR", "REFUNDED", "USD", 45, 7.5),
+    ]
+    assert values(warehouse.table(STRAY_EVENTS_TABLE).read(), "event_id") == [2]
+
+
+def test_late_purchases_and_refunds_are_posted_once_to_later_closes(spark, warehouse, tmp_path):
+    april, may, june = (datetime(2024, month, 1) for month in (4, 5, 6))
+    data_dir = write_inputs(
+        tmp_path / "data",
+        raw_ecommerce_data=[{}, {"final_price_rs": 20, "loaded_at": april}],
+        order_status_events=[{"event_id": 1, "new_final_price": 10, "loaded_at": "2024-04-20"}],
+        exchange_rates=[{"rate": "0.5"}],
+    )
+    monthly_revenue_close(spark, data_dir, warehouse.root, [april])
+    for _ in range(2):
+        ledger = monthly_revenue_close(spark, data_dir, warehouse.root, [april, may, june])
+    assert values(ledger) == [
+        (april, "MAIN", "2024-03", 1, 0, 1, 0, 45, 45),
+        (may, "MAIN", "2024-03", 2, 0, 1, 1, 15, -30),
+        (june, "MAIN", "2024-03", 2, 0, 0, 0, 15, 0),
+    ]
+
+
+@pytest.mark.parametrize("paired_up_to", [0, 3])
+def test_baskets_too_large_to_pair_give_the_same_partners(spark, data_dirs, paired_up_to):
+    found = top_partners(read_transactions(spark, data_dirs["awkward"]), top=2, paired_up_to=paired_up_to)
+    expected = f"FROM ({definition('products_bought_together')}) WHERE partner_rank <= 2"
+    assert_matches_sql(found.toArrow(), data_dirs["awkward"], expected)

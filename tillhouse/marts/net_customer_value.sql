@@ -1,18 +1,6 @@
--- uses: distinct_transactions, newest_order_events, regional_orders_gbp, rate_periods
-WITH purchases AS (
-    SELECT transaction_id, user_id, purchase_date, 'USD' AS currency, final_price,
-           coalesce(new_final_price, final_price) AS current_price, rate, false AS is_regional
-    FROM distinct_transactions
-    LEFT JOIN newest_order_events ON md5(transaction_id) = order_master_id
-    LEFT JOIN (FROM rate_periods WHERE currency_from = 'USD' AND currency_to = 'GBP')
-           ON purchase_date BETWEEN effective_date AND last_date
-    UNION
-    SELECT transaction_id, user_id, purchase_date, currency, final_price, final_price, rate, true
-    FROM regional_orders_gbp
-)
-SELECT md5(user_id) AS user_master_id, count(*) AS transactions,
-       count(*) FILTER (is_regional) AS regional_transactions, count(*) - count(rate) AS unconverted,
-       sum(round(final_price * rate, 2)) AS booked_gbp, sum(round(current_price * rate, 2)) AS net_gbp
-FROM purchases
-ANTI JOIN (SELECT trim(upper(user_id), ' ') AS user_id FROM gdpr_deleted_users) USING (user_id)
-GROUP BY user_id
+-- uses: storefront_orders
+SELECT user_master_id, count(*) AS transactions, count(*) FILTER (storefront = 'REGIONAL') AS regional_transactions,
+       count(*) - count(booked_gbp + net_gbp) AS unconverted, sum(booked_gbp) AS booked_gbp, sum(net_gbp) AS net_gbp
+FROM storefront_orders
+ANTI JOIN (SELECT md5(trim(upper(user_id), ' ')) AS user_master_id FROM gdpr_deleted_users) USING (user_master_id)
+GROUP BY user_master_id

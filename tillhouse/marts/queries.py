@@ -5,17 +5,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.currency.conversion import stage_regional
 from tillhouse.currency.rates import latest_rate
 from tillhouse.incremental.dimension_history import segment_periods
 from tillhouse.incremental.events import read_events
-from tillhouse.marts import customers, estimates, sales, statuses, value
+from tillhouse.marts import baskets, closes, customers, estimates, sales, statuses, value
+from tillhouse.marts.storefronts import current_orders, publish_storefront_orders, read_storefronts
 from tillhouse.models.staging import read_staged, read_transactions
 from tillhouse.models.users import user_metrics, user_profiles
 from tillhouse.operators.scratch import materialize
 from tillhouse.privacy.deletion import without_deleted_users
-from tillhouse.schedule import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS, YEAR_END_RUN
-from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, REGIONAL_PURCHASES, read_input
+from tillhouse.schedule import FIRST_DAY, LAST_DAY, MONTHLY_CLOSES, QUARTERLY_RUNS, YEAR_END_RUN
+from tillhouse.sources.inputs import DELETION_REQUESTS, RATES, read_input
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -37,6 +37,28 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
     return sales.best_sellers(read_transactions(spark, data_dir), top)
 
 
+def products_bought_together(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 10
+) -> DataFrame:
+    """Store and return, for cross-selling, the products that are most often bought with each product."""
+    partners = baskets.top_partners(read_transactions(spark, data_dir), top)
+    return Warehouse(spark, output_dir).table("marts.products_bought_together").replace(partners)
+
+
+def storefront_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return one order fact over all storefronts, with status and GBP value before and after refunds."""
+    facts, rates = read_storefronts(spark, data_dir), read_input(spark, data_dir, RATES)
+    return publish_storefront_orders(Warehouse(spark, output_dir), facts, rates)
+
+
+def monthly_revenue_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = MONTHLY_CLOSES
+) -> DataFrame:
+    """Close GBP revenue as it was known at each run time, and return the ledger of all closes."""
+    facts, rates = read_storefronts(spark, data_dir), read_input(spark, data_dir, RATES)
+    return closes.close_revenue(Warehouse(spark, output_dir), facts, rates, run_times)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, today: date = YEAR_END_RUN.date()) -> DataFrame:
     """Recency, frequency and monetary scores of every user."""
     users = user_profiles(user_metrics(read_staged(spark, data_dir)))
@@ -63,9 +85,7 @@ def segment_migration(spark: SparkSession, data_dir: str, run_times: Sequence[da
 
 def net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undeleted user's GBP value over all storefronts, without repeats and after refunds."""
-    regional = stage_regional(read_input(spark, data_dir, REGIONAL_PURCHASES))
-    transactions, events = read_transactions(spark, data_dir), read_events(spark, data_dir)
-    users = value.net_values(transactions, events, regional, read_input(spark, data_dir, RATES))
+    users = value.net_values(current_orders(read_storefronts(spark, data_dir), read_input(spark, data_dir, RATES)))
     return without_deleted_users(materialize(users), read_input(spark, data_dir, DELETION_REQUESTS))
 
 

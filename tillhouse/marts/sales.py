@@ -7,6 +7,7 @@ from tillhouse.currency.rates import amounts_in_gbp
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import total
 from tillhouse.models.staging import dated
+from tillhouse.operators.scratch import materialize
 
 
 def roll_up_orders(transactions: DataFrame, rate: Column) -> DataFrame:
@@ -57,16 +58,19 @@ def best_sellers(transactions: DataFrame, top: int = 10) -> DataFrame:
     The category's revenue is joined on rather than summed in the window. With only a rank in it, Spark keeps
     each task's best before the shuffle, and no task sorts a whole category.
     """
-    shelf, sales = ["order_month", "category"], dated(transactions)
-    rank = F.row_number().over(Window.partitionBy(*shelf).orderBy(F.desc("revenue_usd"), "product_id"))
-    return (
-        sales.groupBy(*shelf, "product_id")
+    shelf = ["order_month", "category"]
+    products = materialize(
+        dated(transactions)
+        .groupBy(*shelf, "product_id")
         .agg(
             total("final_price").alias("revenue_usd"),
             F.count("*").alias("times_sold"),
             F.count_distinct("user_id").alias("unique_customers"),
         )
-        .select(*shelf, rank.alias("product_rank"), "product_id", "revenue_usd", "times_sold", "unique_customers")
+    )
+    rank = F.row_number().over(Window.partitionBy(*shelf).orderBy(F.desc("revenue_usd"), "product_id"))
+    return (
+        products.select(*shelf, rank.alias("product_rank"), *products.drop(*shelf).columns)
         .where(F.col("product_rank") <= top)
-        .join(sales.groupBy(*shelf).agg(total("final_price").alias("category_revenue_usd")), shelf)
+        .join(products.groupBy(*shelf).agg(total("revenue_usd").alias("category_revenue_usd")), shelf)
     )

@@ -6,37 +6,19 @@ The user dimension's lifetime value counts a re-sent line twice, ignores refunds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.currency.rates import SOURCE_CURRENCY, with_rate_to_gbp
-from tillhouse.functions.keys import surrogate_key
-from tillhouse.functions.money import TOTAL, convert, total
-from tillhouse.marts.statuses import with_outcome
+from tillhouse.functions.money import total
+from tillhouse.marts.storefronts import REGIONAL
 
 
-def net_values(transactions: DataFrame, events: DataFrame, regional: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per user, GBP booked and GBP kept over all storefronts, at the rates of the purchase dates.
+def net_values(orders: DataFrame) -> DataFrame:
+    """Per user, GBP booked and GBP kept over the storefronts' ``current_orders``.
 
-    ``regional`` are staged lines in local money. They have no status log, so they count as booked. Purchases
-    without a rate in force are ``unconverted`` and add to neither sum.
+    Each transaction counts once, by the delivery that survives there. An amount without a rate in force adds nothing,
+    and makes its order ``unconverted``.
     """
-    purchase = ["transaction_id", "user_id", "purchase_date", "final_price"]
-    in_dollars = with_outcome(transactions, events).select(
-        *purchase, "current_price", F.lit(SOURCE_CURRENCY).alias("currency"), F.lit(False).alias("is_regional")
+    return orders.groupBy("user_master_id").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col("storefront") == REGIONAL).alias("regional_transactions"),
+        F.count_if(F.col("booked_gbp").isNull() | F.col("net_gbp").isNull()).alias("unconverted"),
+        *[total(name).alias(name) for name in ("booked_gbp", "net_gbp")],
     )
-    in_local_money = (
-        regional.select(*purchase, "currency")
-        .distinct()
-        .withColumns({"current_price": F.col("final_price"), "is_regional": F.lit(True)})
-    )
-    rate = F.col("rate")
-    users = (
-        with_rate_to_gbp(in_dollars.unionByName(in_local_money), rates)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if("is_regional").alias("regional_transactions"),
-            F.count_if(rate.isNull()).alias("unconverted"),
-            total(convert("final_price", rate, TOTAL)).alias("booked_gbp"),
-            total(convert("current_price", rate, TOTAL)).alias("net_gbp"),
-        )
-    )
-    return users.select(surrogate_key("user_id").alias("user_master_id"), *users.drop("user_id").columns)

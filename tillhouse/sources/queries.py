@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.exports import audit_files, audit_report, count_outcomes, infer_column_types
-from tillhouse.sources.inputs import LANDING_LINES, read_input
+from tillhouse.sources.inputs import LANDING_LINES, UPLOAD_LINES, read_input
+from tillhouse.sources.redeliveries import find_redeliveries
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,8 @@ def csv_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each file would be guessed to have, to show where money turns into text."""
     return infer_column_types(read_input(spark, data_dir, LANDING_LINES))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of the two landing folders only repeat earlier ones, which do so in part, and which are new."""
+    return find_redeliveries({name: read_input(spark, data_dir, name) for name in (LANDING_LINES, UPLOAD_LINES)})
