@@ -29,7 +29,7 @@ def least_reachable(nodes, links):
 
 def drifting_texts(random):
     """Families whose members are edited from each other, so that many pairs lie close to any threshold."""
-    passage, texts = prose(random, 80), [None, "", " \n", "a", "A", "a b", "a b", "É b c", "é B c"]
+    passage, texts = prose(random, 80), [None, "", " \n", "a", "A", "a b", "a\u00a0b", "É b c", "é B c"]
     for length in (4, 9, 12, 25, 40, 58, 87, 130, 200):
         family = [prose(random, length).split()]
         for _ in range(25):

@@ -26,7 +26,7 @@ def reshared(sizes, weights, budget, max_rate):
 
 
 def test_targets_equal_repeated_resharing(spark, either_size):
-    random, names = Random(1), ["", "B", "a", *(f"s{number:02d}" for number in range(20)), "é", "￿", "😀", None]
+    random, names = Random(1), ["", "B", "a", *(f"s{number:02d}" for number in range(20)), "é", "\uffff", "😀", None]
     sizes = {name: random.choice([0, 10, 500, 3000]) for name in names}
     docs = literal_frame(spark, [(number, *source) for number, source in enumerate(sizes.items())], SIZED)
     found = dict(values(source_targets(docs, F.col("size"), (5, 2, 1), 1.5, 2), "source", "target"))
@@ -45,11 +45,11 @@ def test_copies_are_the_whole_rate_plus_a_fair_draw(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "a", "x " * 200_000), (1, "a", None), (None, None, "y y z"), (2, "empty", " \t"), (3, "out", "w")]
+    rows = [(1, "a", "x " * 200_000), (1, "a", None), (None, None, "y\u00a0y z"), (2, "empty", " \t"), (3, "out", "w")]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, source string, text string"))
     targets = source_targets(docs, word_count("text"), {"a": 1, None: 1, "empty": 1}, budget=9, max_rate=2)
     rates = values(targets, "source", "source_size", "rate")
-    assert rates == [(None, 3, 2), ("a", 200_000, 2), ("empty", 0, 0), ("out", 1, 0)]
+    assert rates == [(None, 2, 2), ("a", 200_000, 2), ("empty", 0, 0), ("out", 1, 0)]
     mixed = mix_sources(docs, targets)
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id", "copies")) == {(None, "extra"): 2, (1, "extra"): 4}

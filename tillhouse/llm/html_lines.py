@@ -56,7 +56,7 @@ class Line(NamedTuple):
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its blocks with every parent before its children. The first block is the whole page."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     return reader.lines, reader.elements
 
