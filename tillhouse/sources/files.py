@@ -40,12 +40,16 @@ class Files:
     def walk(self, prefix: str = "") -> Iterator[str]:
         """Every file in the folder and below it, hidden ones too. It takes a few calls per folder, none per file."""
         found = self._system.listStatus(self._path(prefix or "."))
-        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith
-        paths = join("\0", getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
-        for path, description in zip(filter(None, paths.split("\0")), join("\0", found).split("\0")):
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        for path, description in zip(self._as_texts(paths), self._as_texts(found)):
             name = prefix + path.rpartition("/")[2]
             yield from self.walk(f"{name}/") if "isDirectory=true" in description.replace(path, "") else [name]
 
+    def _as_texts(self, array) -> list[str]:
+        """The elements of a Java array, fetched in one call."""
+        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def copy(self, name: str, target: str) -> None:
         """Write a file's content and modification time to ``target``, an absolute path on any file system."""
         # A local file system keeps checksums in sibling files, and cannot name one for a file with a colon.
