@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.scratch import materialize
 from tillhouse.session import broadcast_limit, shuffle_partitions
 
@@ -44,7 +45,9 @@ def lookup(
 def salted_join(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join in which each hot key of ``facts`` is spread over as many tasks as its share would fill."""
     key_hash = F.xxhash64(*key)
-    hot = F.broadcast(_hot_keys(facts, key_hash))
+    if not (hot_keys := _hot_keys(facts, key_hash)):
+        return facts.join(dimension, list(key), how)
+    hot = F.broadcast(literal_frame(facts.sparkSession, hot_keys, "_key_hash long, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -57,13 +60,13 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how:
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+def _hot_keys(facts: DataFrame, key_hash: Column) -> list[Row]:
     """Keys that need several pieces. There are fewer of them than pieces, whatever the size of the facts."""
     sample = facts.select(key_hash.alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = materialize(sample.groupBy("_key_hash").count())
+    counts = sample.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)).cast("int")
-    return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
+    return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1).collect()
 
 
 def flag_known(facts: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
