@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,10 +59,10 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``. Of rows that share one, keep the one with the greatest text."""
     known = docs.where(F.col("doc_id").isNotNull())
-    repeated = materialize(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
+    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.count():
         return known
-    rows = wrapped(known, doc_id=F.col("doc_id"))
+    rows, repeated = wrapped(known, doc_id=F.col("doc_id")), materialize(repeated)
     greatest = F.max(F.struct("row.text", "row"))["row"].alias("row")
     chosen = lookup(rows, repeated, ["doc_id"], "semi").groupBy("doc_id").agg(greatest)
     return unwrapped(lookup(rows, repeated, ["doc_id"], "anti").unionByName(chosen))

@@ -65,7 +65,7 @@ class JaccardJoin:
         """
         schema = "anchor long, doc_id long, root long"
         followers = self._probes.where("doc_id <> anchor").select("anchor", "doc_id", "n_shingles")
-        anchors = followers.groupBy("anchor").agg(F.max("anchor").alias("doc_id"), F.lit(0).alias("n_shingles"))
+        anchors = followers.select("anchor", F.col("anchor").alias("doc_id"), F.lit(0).alias("n_shingles")).distinct()
         seats = anchors.withColumn("role", F.lit(HOST)).unionByName(followers.withColumn("role", F.lit(GUEST)))
         first = materialize(self._compare(seats.withColumn("closed", F.lit(True)), verification.spanning_links, schema))
 
@@ -108,7 +108,8 @@ class JaccardJoin:
         smaller_size = F.least("n_shingles", F.lit(BAND_TOPS.tolist())[F.col("band")])
         own = segments - F.col("count")
         numerator, denominator = self._filter.threshold.as_integer_ratio()
-        unproven = shared.join(self._classes, "doc_id").where(own * numerator <= smaller_size * (denominator - numerator))
+        is_within_reach = own * numerator <= smaller_size * (denominator - numerator)
+        unproven = shared.join(self._classes, "doc_id").where(is_within_reach)
         return materialize(
             unproven.groupBy("doc_id", "n_shingles", "copies").agg(
                 F.collect_list("band").alias("bands"), F.min(F.ceil(100 * own / segments)).cast("byte").alias("oddness")
@@ -131,7 +132,7 @@ class JaccardJoin:
         lists = lengths.where("subsets > 0").select("list", "subsets", "deletions", "central.oddness", "central.anchor")
 
         rule, sizes = self._filter, self._suspects.select("doc_id", "n_shingles")
-        priced = lookup(postings.drop("oddness"), materialize(lists), ["list"], "inner").join(sizes, "doc_id")
+        priced = lookup(postings.drop("oddness"), lists, ["list"], "inner").join(sizes, "doc_id")
         schema = "doc_id long, subset_lists array<long>, deletion_lists array<long>, oddness byte, anchor long"
         by_band = priced.groupBy("doc_id", "band").applyInArrow(lambda own: rule.allocate(own), schema)
         probes = by_band.groupBy("doc_id").agg(
@@ -146,7 +147,7 @@ class JaccardJoin:
         Either side's probes find a similar pair, so only the member of the smaller group travels.
         """
         grouped = materialize(grouped)
-        sizes = materialize(grouped.groupBy(*_GROUP).count())
+        sizes = grouped.groupBy(*_GROUP).count()
         ranked = lookup(grouped, sizes, _GROUP).withColumn("group", F.struct("count", *_GROUP))
         listed = self._members.join(ranked, "doc_id").select("list", "deleted", F.col("group").alias("host")).distinct()
 
@@ -161,7 +162,7 @@ class JaccardJoin:
             .select("host.anchor", "host.closed", "doc_id", "n_shingles", F.when(at_home, OWN_GUEST).otherwise(GUEST))
         )
         hosts = grouped.select(*_GROUP, "doc_id", "n_shingles", F.lit(HOST).alias("role"))
-        return hosts.union(guests.distinct())
+        return materialize(hosts.union(guests.distinct()))
 
     def _compare(self, seats: DataFrame, report: Callable, schema: str) -> DataFrame:
         documents, rule = self._suspects.withColumn("text", valid_text()), self._filter

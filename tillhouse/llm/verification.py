@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import columns, owners_of, runs
 from tillhouse.llm.words import SPACE_SEPARATED, split_words
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.scratch import materialize
 
 # The part that a document plays in a group: it belongs to it, is compared with it, or is compared with its own group.
 HOST, GUEST, OWN_GUEST = range(3)
@@ -45,14 +44,14 @@ def compare_blocks(
     """Compare the guests of each group with its hosts, and return what ``report`` makes of each comparison.
 
     ``seats`` has rows of ``anchor`` and ``closed``, which name the group, and of ``doc_id``, ``n_shingles`` and
-    ``role``. ``documents`` gives ``text`` and ``copies``. Both sides of a large group are cut into blocks, and each
-    pair of blocks is a task's work.
+    ``role``; it is read several times. ``documents`` gives ``text`` and ``copies``. Both sides of a large group are
+    cut into blocks, and each pair of blocks is a task's work.
     """
-    group, seats = ["anchor", "closed"], materialize(seats)
+    group = ["anchor", "closed"]
     is_host, weight = F.col("role") == HOST, F.col("n_shingles") + _DOCUMENT_SURCHARGE
     sides = {"host": is_host, "guest": ~is_host}
     counts = [F.ceil(F.sum(F.when(on, weight)) / block_shingles).alias(f"{side}_blocks") for side, on in sides.items()]
-    grids = materialize(seats.groupBy(*group).agg(*counts).dropna())
+    grids = seats.groupBy(*group).agg(*counts).dropna()
 
     rows = lookup(seats, grids, group, "inner").join(documents.select("doc_id", "copies", "text"), "doc_id")
     for side, on in sides.items():
