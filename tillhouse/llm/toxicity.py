@@ -56,12 +56,12 @@ def fit_toxicity_model(
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     verdicts = materialize(known.agg((F.max(F.col("toxic").cast("int")) > 0).cast("int").alias("toxic")))
-    texts = lookup(docs.select("doc_id", "text"), verdicts, ["doc_id"]).fillna(UNKNOWN, "toxic")
+    texts = docs.select("doc_id", "text")
 
-    learned = learn_lexicons(texts.where(F.col("toxic") != UNKNOWN).select("text", "toxic"), max_terms)
+    learned = learn_lexicons(lookup(texts, verdicts, ["doc_id"], "inner").select("text", "toxic"), max_terms)
     panel = Panel({**lexicons, **learned}, patterns)
-    label_model = _fit_votes(texts.select("text", "toxic"), panel)
-    sample = texts.where(uniform_draw("doc_id", "text") * docs.count() <= sample_rows).select("text", "toxic")
+    label_model = _fit_votes(texts, verdicts, panel)
+    sample = _with_labels(texts.where(uniform_draw("doc_id", "text") * docs.count() <= sample_rows), verdicts)
     return ToxicityModel(panel, label_model, _fit_classifier(sample, panel, label_model, 2 * sample_rows))
 
 
@@ -85,15 +85,21 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return wrapped(docs, score=score("text"))
 
 
-def _fit_votes(texts: DataFrame, panel: Panel) -> LabelModel:
+def _with_labels(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return lookup(rows, verdicts, ["doc_id"]).drop("doc_id").fillna(UNKNOWN, "toxic")
+
+
+def _fit_votes(texts: DataFrame, verdicts: DataFrame, panel: Panel) -> LabelModel:
+    """The labels are joined to the votes rather than to the texts, which therefore stay where they are."""
     voters = len(panel.names())
 
     def vote(batch: pa.RecordBatch) -> pa.RecordBatch:
         votes = panel.votes(panel.read(batch["text"]))
         ballots = list_array(np.full(len(votes), voters), votes.ravel())
-        return pa.record_batch({"votes": ballots, "toxic": batch["toxic"]})
+        return pa.record_batch({"doc_id": batch["doc_id"], "votes": ballots})
 
-    tallies = map_texts(texts, vote, "votes array<byte>, toxic int").groupBy("votes", "toxic").count()
+    votes = map_texts(texts.withColumn("doc_id", F.col("doc_id").cast("long")), vote, "doc_id long, votes array<byte>")
+    tallies = _with_labels(materialize(votes), verdicts).groupBy("votes", "toxic").count()
     patterns = tallies.orderBy("votes", "toxic").limit(_MAX_VOTE_PATTERNS + 1).toArrow()
     if len(patterns) > _MAX_VOTE_PATTERNS:
         raise ValueError("the voters disagree in too many ways; merge some lexicons or patterns")
