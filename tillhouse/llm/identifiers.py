@@ -186,8 +186,7 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[0-9]{7,14}|[0-9]{0,2}(?:[ -][0-9]{1,8}){1,5})",
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|\+[1-9](?:[ -]?[0-9]){7,14}",
         lambda value: F.size(_numbers(value)).between(8, 15),
         _rewrite_phone,
     ),
