@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.grading import ERROR, PASS, WARN
 from tillhouse.operators.frames import literal_frame, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.quality.checks import AcceptedValues, Check, Condition, Relationship, Suite, Unique
 from tillhouse.sources.tables import Table
 
@@ -36,6 +37,7 @@ def run_checks(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
 
     However many tests a model has, it is read twice: once for all conditions, which need no shuffle of rows,
     and once for the columns whose values are counted. All models then share one shuffle of those values.
+    A relationship reads just its column, and shuffles it only if the parent is too large to broadcast.
     """
     listed = [(model, check) for model, checks in suite.items() for check in checks]
     needed = {*suite, *[check.parent for _, check in listed if isinstance(check, Relationship)]}
@@ -50,7 +52,8 @@ def run_checks(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     )
     counts = [
         *_failing_rows(models, [t for t in tests if isinstance(t.check, Condition)]),
-        *_failing_values(models, [t for t in tests if not isinstance(t.check, Condition)]),
+        *_failing_values(models, [t for t in tests if not isinstance(t.check, (Condition, Relationship))]),
+        *[_orphans(models, t) for t in tests if isinstance(t.check, Relationship)],
     ]
     return (
         described.join(union_all(counts), "id", "left")
@@ -76,35 +79,19 @@ def _failing_rows(models: Mapping[str, DataFrame], tests: list[_Test]) -> list[D
 def _failing_values(models: Mapping[str, DataFrame], tests: list[_Test]) -> list[DataFrame]:
     if not tests:
         return []
-    relationships = [t for t in tests if isinstance(t.check, Relationship)]
     tested = [
-        models[model]
-        .select(F.lit(True).alias("tested"), *[t.check.value().alias(t.id) for t in own])
-        .unpivot("tested", [t.id for t in own], "id", "value")
+        models[model].select([t.check.value().alias(t.id) for t in own]).unpivot([], None, "id", "value")
         for model, own in _by_model(tests).items()
     ]
-    parents = [
-        models[t.check.parent].select(
-            F.lit(False).alias("tested"),
-            F.lit(t.id).alias("id"),
-            t.check.parent_value().cast("string").alias("value"),
-        )
-        for t in relationships
-    ]
-    rows, test = F.col("rows"), F.col("id")
-    failures = (
-        F.when(test.isin([t.id for t in tests if isinstance(t.check, Unique)]), (rows > 1).cast("long"))
-        .when(test.isin([t.id for t in relationships]), F.when(F.col("orphaned"), rows))
-        .otherwise(1)
-    )
-    return [
-        union_all([*tested, *parents])
-        .where(F.col("value").isNotNull())
-        .groupBy("id", "value")
-        .agg(F.count("*").alias("rows"), F.bool_and("tested").alias("orphaned"))
-        .groupBy("id")
-        .agg(F.sum(failures).alias("failures"))
-    ]
+    is_unique_test = F.col("id").isin([t.id for t in tests if isinstance(t.check, Unique)])
+    values = union_all(tested).where(F.col("value").isNotNull()).groupBy("id", "value").count()
+    return [values.groupBy("id").agg(F.count_if(~is_unique_test | (F.col("count") > 1)).alias("failures"))]
+
+
+def _orphans(models: Mapping[str, DataFrame], test: _Test) -> DataFrame:
+    children = models[test.model].select(test.check.value().alias("value")).where(F.col("value").isNotNull())
+    parents = models[test.check.parent].select(test.check.parent_value().cast("string").alias("value"))
+    return lookup(children, parents, ["value"], "anti").agg(F.lit(test.id).alias("id"), F.count("*").alias("failures"))
 
 
 def record_results(table: Table, results: DataFrame, run_time: datetime) -> Verdict:
