@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.jaccard import drop_near_duplicates
-from tillhouse.llm.mixing import mix_sources, source_targets, word_count
+from tillhouse.llm.mixing import mix_sources, source_targets, word_counts
 from tillhouse.llm.queries import MIX, SHARDS
 from tillhouse.llm.sharding import assign_shards, even_tree, write_shards
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity_model
@@ -39,7 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until each source has its target of words. Copies keep their id."""
-    return mix_sources(docs, source_targets(docs, word_count("text"), **MIX))
+    return mix_sources(docs, source_targets(word_counts(docs), **MIX))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

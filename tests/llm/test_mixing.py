@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
 from tests.support import values
-from tillhouse.llm.mixing import mix_sources, source_targets, with_copies, word_count
+from tillhouse.llm.mixing import mix_sources, source_targets, with_copies, word_counts
 from tillhouse.operators.frames import literal_frame
 
 SIZED = "doc_id long, source string, size long"
@@ -29,25 +29,25 @@ def test_targets_equal_repeated_resharing(spark, either_size):
     random, names = Random(1), ["", "B", "a", *(f"s{number:02d}" for number in range(20)), "é", "\uffff", "😀", None]
     sizes = {name: random.choice([0, 10, 500, 3000]) for name in names}
     docs = literal_frame(spark, [(number, *source) for number, source in enumerate(sizes.items())], SIZED)
-    found = dict(values(source_targets(docs, F.col("size"), (5, 2, 1), 1.5, 2), "source", "target"))
+    found = dict(values(source_targets(docs, (5, 2, 1), 1.5, 2), "source", "target"))
     assert found == pytest.approx(reshared(sizes, dict(zip(names, [5, 2, 1] * 9)), 1.5, 2))
 
 
 def test_copies_are_the_whole_rate_plus_a_fair_draw(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("string").alias("source"))
-    targets = source_targets(docs, F.lit(1), {"0": 23, "1": 7}, budget=1.5, max_rate=4)
+    targets = source_targets(docs.withColumn("size", F.lit(1)), {"0": 23, "1": 7}, budget=1.5, max_rate=4, seeds=[0])
     drawn = values(with_copies(docs, targets), "doc_id", "source", "copies")
     counts = Counter((source, copies) for _, source, copies in drawn)
     assert counts == pytest.approx({("0", 2): 7000, ("0", 3): 3000, ("1", 0): 3000, ("1", 1): 7000}, abs=200)
     mixed = mix_sources(docs.repartition(3), targets)
     assert Counter(values(mixed, "doc_id")) == {doc_id: copies for doc_id, _, copies in drawn if copies}
-    assert values(with_copies(docs, targets, seed=1), "doc_id", "source", "copies") != drawn
+    assert values(with_copies(docs, targets.withColumn("seed", F.lit(1))), "doc_id", "source", "copies") != drawn
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", "x " * 200_000), (1, "a", None), (None, None, "y\u00a0y z"), (2, "empty", " \t"), (3, "out", "w")]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id long, source string, text string"))
-    targets = source_targets(docs, word_count("text"), {"a": 1, None: 1, "empty": 1}, budget=9, max_rate=2)
+    targets = source_targets(word_counts(docs), {"a": 1, None: 1, "empty": 1}, budget=9, max_rate=2)
     rates = values(targets, "source", "source_size", "rate")
     assert rates == [(None, 2, 2), ("a", 200_000, 2), ("empty", 0, 0), ("out", 1, 0)]
     mixed = mix_sources(docs, targets)
@@ -57,4 +57,4 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     docs = literal_frame(spark, [], SIZED)
-    assert values(mix_sources(docs, source_targets(docs, F.col("size"), (1,), 1, 1))) == []
+    assert values(mix_sources(docs, source_targets(docs, (1,), 1, 1))) == []

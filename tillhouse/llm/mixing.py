@@ -16,10 +16,21 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Each document's ``doc_id``, ``source`` and ``size`` in words, stored, so that the texts are read only once."""
+    return materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+
+
 def source_targets(
-    docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Sequence[float], budget: float, max_rate: float
+    sized: DataFrame,
+    weights: Mapping[str | None, float] | Sequence[float],
+    budget: float,
+    max_rate: float,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """One row per ``source`` with its ``source_size``, ``weight``, ``target`` and repetition ``rate``.
+    """One row per ``source`` with its ``source_size``, ``weight``, ``target``, repetition ``rate`` and ``seed``.
+
+    ``sized`` has each document's ``doc_id``, ``source`` and ``size``, and is read more than once.
 
     The sources share ``budget`` times the size of the corpus by weight. No target exceeds ``max_rate`` times its
     source's size; what a source cannot take goes to the others, again by weight, or stays unspent if all are full.
@@ -27,8 +38,11 @@ def source_targets(
     ``weights`` either names the sources, leaving the others out of the mix, or is a pattern that repeats over them
     in order of code points. The null source is a source like any other and comes last. A null size counts as 0,
     and a source without any size has target and rate 0.
+
+    Independent draws can miss the target of a source with few documents by far. So each source gets that one of the
+    ``seeds`` whose draws come nearest; with a single seed they fall as they may.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size")))
+    sizes = materialize(sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size")))
     weighted = _weighted(sizes.withColumns({"name": _name(), "corpus": F.lit(0)}), weights)
     capacity = F.col("source_size") * float(max_rate)
     sources = materialize(weighted.withColumns({"capacity": capacity, "full_at": F.try_divide(capacity, "weight")}))
@@ -43,30 +57,45 @@ def source_targets(
 
     target = F.least("capacity", F.col("weight") * (level or 0.0))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    targets = sources.select("name", "source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    return materialize(_with_nearest_seed(sized, targets, seeds))
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the ``source_size`` and ``target`` of each row's source, and how many ``copies`` of the row the mix takes.
 
     That is the whole part of the source's rate, and one more with a probability equal to its fraction. The draw is
-    a hash of ``doc_id`` and ``seed``, so reruns agree, and so do rows with equal or null ids. A source that
+    a hash of ``doc_id`` and the source's seed, so reruns agree, and so do rows with equal or null ids. A source that
     ``targets`` lacks gets no copies. Input columns with the names of the added ones are replaced.
     """
-    rates = targets.select(_name().alias("name"), "source_size", "target", "rate")
-    rated = lookup(wrapped(docs, name=_name(), draw=uniform_draw("doc_id", F.lit(seed))), rates, ["name"])
-    rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
+    rates = targets.select(_name().alias("name"), "source_size", "target", "rate", "seed")
+    rated = lookup(wrapped(docs, name=_name(), doc_id=F.col("doc_id")), rates, ["name"])
+    copies = F.coalesce(_copies(F.col("seed")), F.lit(0))
     return unwrapped(rated.withColumn("copies", copies), "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """The mixed corpus: every row, with its columns unchanged, as often as ``with_copies`` says."""
-    counted = with_copies(wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source")), targets, seed)
+    counted = with_copies(wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source")), targets)
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return unwrapped(counted.select("row", repeats))
 
 
+def _copies(seed: Column) -> Column:
+    whole = F.floor("rate")
+    return whole + (uniform_draw("doc_id", seed.cast("long")) < F.col("rate") - whole).cast("long")
+
+
+def _with_nearest_seed(sized: DataFrame, targets: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    def outcome(seed: int) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.col("target"))
+        return F.struct(miss.alias("miss"), F.lit(seed).cast("long").alias("seed"))
+
+    rated = lookup(sized.select("doc_id", "size", _name().alias("name")), targets, ["name"]).drop("name")
+    nearest = F.array_min(F.array(*map(outcome, seeds)))["seed"]
+    return rated.groupBy(targets.drop("name").columns).agg(nearest.alias("seed"))
+
+
 def _name() -> Column:
     """The source as a key that is never null and sorts null last."""
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))

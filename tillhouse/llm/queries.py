@@ -9,12 +9,11 @@ from tillhouse.llm.graph_search import search_graph
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.language import fit_language_model, identify_languages
-from tillhouse.llm.mixing import source_targets, with_copies, word_count
+from tillhouse.llm.mixing import source_targets, with_copies, word_counts
 from tillhouse.llm.nn_descent import build_graph
 from tillhouse.llm.pseudonyms import pseudonymize
 from tillhouse.llm.sharding import assign_shards, even_tree, shard_of
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
-from tillhouse.operators.scratch import materialize
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_rate": 2}
 SHARDS = 40
@@ -26,9 +25,8 @@ _TRIAL_SECRET = "trial"
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    mixed = with_copies(sizes, source_targets(sizes, F.col("size"), **MIX))
+    sizes = word_counts(read_table(spark, data_dir, "documents"))
+    mixed = with_copies(sizes, source_targets(sizes, **MIX))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
