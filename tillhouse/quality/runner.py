@@ -1,7 +1,7 @@
 """Running a suite of data tests."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.grading import ERROR, PASS, WARN
 from tillhouse.operators.frames import literal_frame, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_known
 from tillhouse.quality.checks import AcceptedValues, Check, Condition, Relationship, Suite, Unique
 from tillhouse.sources.tables import Table
 
@@ -35,9 +35,8 @@ class Verdict(NamedTuple):
 def run_checks(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One result row per test.
 
-    However many tests a model has, it is read twice: once for all conditions, which need no shuffle of rows,
-    and once for the columns whose values are counted. All models then share one shuffle of those values.
-    A relationship reads just its column, and shuffles it only if the parent is too large to broadcast.
+    However many tests a model has, it is read twice: once for all conditions and relationships, which need no
+    shuffle of rows, and once for the columns whose values are counted. All models share one shuffle of those values.
     """
     listed = [(model, check) for model, checks in suite.items() for check in checks]
     needed = {*suite, *[check.parent for _, check in listed if isinstance(check, Relationship)]}
@@ -51,9 +50,8 @@ def run_checks(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
         "id string, model string, column_name string, test_name string, severity string",
     )
     counts = [
-        *_failing_rows(models, [t for t in tests if isinstance(t.check, Condition)]),
+        *_failing_rows(models, [t for t in tests if isinstance(t.check, (Condition, Relationship))]),
         *_failing_values(models, [t for t in tests if not isinstance(t.check, (Condition, Relationship))]),
-        *[_orphans(models, t) for t in tests if isinstance(t.check, Relationship)],
     ]
     return (
         described.join(union_all(counts), "id", "left")
@@ -67,13 +65,19 @@ def _by_model(tests: list[_Test]) -> dict[str, list[_Test]]:
     return {model: [t for t in tests if t.model == model] for model in dict.fromkeys(t.model for t in tests)}
 
 
-def _failing_rows(models: Mapping[str, DataFrame], tests: list[_Test]) -> list[DataFrame]:
-    return [
-        models[model]
-        .agg(F.array(*[F.count_if(t.check.fails()) for t in own]).alias("counts"))
-        .select(F.explode(F.map_from_arrays(F.lit([t.id for t in own]), "counts")).alias("id", "failures"))
-        for model, own in _by_model(tests).items()
-    ]
+def _failing_rows(models: Mapping[str, DataFrame], tests: list[_Test]) -> Iterator[DataFrame]:
+    for model, own in _by_model(tests).items():
+        rows, failing = models[model], []
+        for test_id, _, check in own:
+            if isinstance(check, Relationship):
+                value, is_known = f"{test_id}_value", f"{test_id}_is_known"
+                parents = models[check.parent].select(check.parent_value().cast("string").alias(value))
+                rows = flag_known(rows.withColumn(value, check.value()), parents, value, is_known)
+                failing.append(F.col(value).isNotNull() & ~F.col(is_known))
+            else:
+                failing.append(check.fails())
+        counts = rows.agg(F.array(*map(F.count_if, failing)).alias("counts"))
+        yield counts.select(F.explode(F.map_from_arrays(F.lit([t.id for t in own]), "counts")).alias("id", "failures"))
 
 
 def _failing_values(models: Mapping[str, DataFrame], tests: list[_Test]) -> list[DataFrame]:
@@ -88,12 +92,6 @@ def _failing_values(models: Mapping[str, DataFrame], tests: list[_Test]) -> list
     return [values.groupBy("id").agg(F.count_if(~is_unique_test | (F.col("count") > 1)).alias("failures"))]
 
 
-def _orphans(models: Mapping[str, DataFrame], test: _Test) -> DataFrame:
-    children = models[test.model].select(test.check.value().alias("value")).where(F.col("value").isNotNull())
-    parents = models[test.check.parent].select(test.check.parent_value().cast("string").alias("value"))
-    return lookup(children, parents, ["value"], "anti").agg(F.lit(test.id).alias("id"), F.count("*").alias("failures"))
-
-
 def record_results(table: Table, results: DataFrame, run_time: datetime) -> Verdict:
     """Store the results, one row per test, together with the verdict. Only an error fails the run."""
     outcomes = results.collect()
