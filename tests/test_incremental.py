@@ -41,7 +41,7 @@ def keyed_events(spark, *rows):
     return events.key_events(frame(spark, STATUS_EVENTS, *rows))
 
 
-def test_a_merge_updates_only_the_listed_columns_and_the_touched_months(spark, warehouse):
+def test_a_merge_updates_only_the_listed_columns_and_the_touched_days(spark, warehouse):
     correction = {"loaded_at": APRIL, "payment_method": "Credit Card"}
     undated = {"purchase_date": "never", "loaded_at": APRIL}
     lines = staged(spark, {}, {"purchase_date": "01-01-2024"}, correction, undated)
@@ -59,7 +59,7 @@ def test_a_merge_updates_only_the_listed_columns_and_the_touched_months(spark, w
         (date(2024, 1, 1), "UPI", APRIL, APRIL),
         (date(2024, 3, 15), "UPI", APRIL, MAY),
     ]
-    assert table.folders()["2024-01"] == first["2024-01"]
+    assert table.folders()["2024-01-01"] == first["2024-01-01"]
     drift = orders.drift_from_rebuild(repeated, lines, rates).where("differing_rows > 0")
     assert values(drift, "column_name") == ["payment_method", "source_loaded_at"]
 
@@ -111,9 +111,9 @@ def test_waiting_events_are_tried_only_where_orders_have_arrived(spark, warehous
     raw = frame(spark, STATUS_EVENTS, stray, early)
     log, table = events.key_events(raw, key_date()), statuses.tracked_table(warehouse)
     statuses.track_statuses(warehouse, lines, rates, log, APRIL, before=APRIL)
-    spoil(table, "2024-01")
+    spoil(table, "2024-01-15")
     statuses.track_statuses(warehouse, lines, rates, log, MAY)
-    assert values(table.read(["2024-02"]), "order_status") == ["REFUNDED"]
+    assert values(table.read(["2024-02-15"]), "order_status") == ["REFUNDED"]
 
 
 def test_a_date_range_reads_only_its_months(spark, warehouse):

@@ -1,4 +1,4 @@
-"""The order fact, merged batch by batch and stored by order month."""
+"""The order fact, merged batch by batch and stored by order date."""
 
 from datetime import date, datetime
 
@@ -35,7 +35,7 @@ def load_orders(
     if window.is_first:
         table.replace(batch, **window.mark)
     elif window.is_due:
-        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=possible_periods(lines), **window.mark)
+        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=possible_periods(table, lines), **window.mark)
     return table.read()
 
 

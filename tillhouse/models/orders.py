@@ -17,7 +17,7 @@ from tillhouse.operators.scratch import materialize
 from tillhouse.schedule import YEAR_END_RUN
 from tillhouse.session import merge_period
 from tillhouse.sources.inputs import RATES, read_input
-from tillhouse.sources.tables import Partition
+from tillhouse.sources.tables import Partition, Table
 
 # The statuses that an order may have. The exports carry none, so every order starts as completed.
 COMPLETED, PENDING, CANCELLED, REFUNDED = ORDER_STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "REFUNDED")
@@ -25,24 +25,28 @@ COMPLETED, PENDING, CANCELLED, REFUNDED = ORDER_STATUSES = ("COMPLETED", "PENDIN
 
 def by_order_month() -> Partition:
     """One folder per month of the order date."""
-    return Partition("order_month", month_label("order_date"))
+    return by_period("order_date", "month")
 
 
-def by_merge_period(spark: SparkSession, column: str = "order_date") -> Partition:
-    """The folders of a table that is merged into: months of a date, or days where months would be too large."""
-    period = merge_period(spark)
-    label = month_label(column) if period == "month" else day_label(column)
+def by_period(column: str, period: str) -> Partition:
+    """One folder per day or per month of a date column."""
+    label = {"day": day_label, "month": month_label}[period](column)
     return Partition(f"{column.removesuffix('_date')}_{period}", label)
 
 
-def possible_periods(rows: DataFrame) -> set[str] | None:
-    """The labels ``by_merge_period`` that these rows' orders can be stored under; None, for all, without ``key_date``.
+def by_merge_period(spark: SparkSession) -> Partition:
+    """The folders of a fact that is merged into. A correction rewrites at most the one that holds its order."""
+    return by_period("order_date", merge_period(spark))
 
-    An undated line lies under the unknown label, whatever its key's date.
+
+def possible_periods(table: Table, rows: DataFrame) -> set[str] | None:
+    """Where a table stored ``by_period`` can hold these rows' orders: under their ``key_date`` or among the undated.
+
+    Rows without that column give None, for anywhere.
     """
     if "key_date" not in rows.columns:
         return None
-    return labels_of(rows, by_merge_period(rows.sparkSession, "key_date").label) | {UNKNOWN_MONTH}
+    return labels_of(rows, by_period("key_date", table.partition.name.rpartition("_")[2]).label) | {UNKNOWN_MONTH}
 
 
 def order_rows(
@@ -106,7 +110,8 @@ def orders_per_listing(
 ) -> DataFrame:
     """Fact rows against stored products. A product with several rows repeats its orders once for each."""
     listings = products.select(F.col("source_product_id").alias("product_id"), "category", "product_master_id")
-    lines = lookup(staged.drop("category"), listings, ["product_id"])
+    sales = products.select("source_product_id", "times_sold") if "times_sold" in products.columns else None
+    lines = lookup(staged.drop("category"), listings, ["product_id"], key_counts=sales)
     return order_rows(lines, rate, run_time, user_key=user_key, product_key=F.col("product_master_id"))
 
 

@@ -26,26 +26,36 @@ def fits_broadcast(rows: DataFrame, grows_with_data: bool = True) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left", *, grows_with_data: bool = True
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    grows_with_data: bool = True,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension``; ``how`` is left, inner, semi or anti.
 
     A dimension that measures small is broadcast. A larger one is joined through a shuffle in which each hot
     key is salted over as many tasks as its share of the facts would fill; only a stream cannot be sampled for
     them. Measuring reads the dimension once more and salting the facts' key, so both should be stored tables
-    or cheap views of them.
+    or cheap views of them. ``key_counts``, rows of a key and how often it occurs, spare that look at the facts.
     """
     if fits_broadcast(dimension, grows_with_data):
         return facts.join(F.broadcast(dimension), list(key), how)
     if facts.isStreaming:
         return facts.join(dimension, list(key), how)
-    return salted_join(facts, dimension, key, how)
+    return salted_join(facts, dimension, key, how, key_counts)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffled join in which each hot key of ``facts`` is spread over as many tasks as its share would fill."""
     key_hash = F.xxhash64(*key)
-    if not (hot_keys := _hot_keys(facts, key_hash)):
+    if key_counts is None:
+        key_counts = facts.select(*key, F.lit(1)).sample(_HOT_KEY_SAMPLE, seed=0)
+    if not (hot_keys := _hot_keys(key_counts.toDF(*key, "_count"), key_hash)):
         return facts.join(dimension, list(key), how)
     hot = F.broadcast(literal_frame(facts.sparkSession, hot_keys, "_key_hash long, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -60,12 +70,11 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how:
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> list[Row]:
+def _hot_keys(key_counts: DataFrame, key_hash: Column) -> list[Row]:
     """Keys that need several pieces. There are fewer of them than pieces, whatever the size of the facts."""
-    sample = facts.select(key_hash.alias("_key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("_key_hash").count()
+    counts = key_counts.groupBy(key_hash.alias("_key_hash")).agg(F.sum("_count").alias("count"))
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)).cast("int")
+    salts = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)).cast("int")
     return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1).collect()
 
 

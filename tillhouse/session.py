@@ -18,6 +18,7 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
@@ -43,8 +44,8 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def merge_period(spark: SparkSession) -> str:
-    """Whether the tables that are merged into have a folder per month or per day."""
-    period = spark.conf.get(MERGE_PERIOD, "month")
+    """Whether the facts that are merged into have a folder per day or, for a small shop, per month."""
+    period = spark.conf.get(MERGE_PERIOD, "day")
     if period not in ("month", "day"):
         raise ValueError(f"{MERGE_PERIOD} must be month or day")
     return period

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import instant, month_label
 from tillhouse.functions.keys import key_date
 from tillhouse.incremental.events import EVENT_ORDER, ORDER, key_events
 from tillhouse.incremental.statuses import newest_event
-from tillhouse.models.orders import ORDER_STATUSES, PENDING, by_merge_period, possible_periods
+from tillhouse.models.orders import ORDER_STATUSES, PENDING, by_period, possible_periods
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import labels_of, merge_into
 from tillhouse.operators.ordered import later, ordered_groups, running
@@ -56,10 +56,10 @@ def maintain_overdue_alerts(
 
     The clock is the newest change seen. Pending and settling events are logged, and each batch judges anew the
     orders that it touches and those whose deadline the clock has just passed. A timely settlement that arrives
-    late thus withdraws its alert. The log is stored by the orders' purchase dates, and the deadlines still to come
-    are kept apart, so a batch opens only the periods of those orders.
+    late thus withdraws its alert. The log is stored by the orders' purchase months, and the deadlines still to come
+    are kept apart, so a batch opens only the months of those orders.
     """
-    log = warehouse.table(SETTLEMENT_LOG_TABLE, by_merge_period(warehouse.spark, "key_date"))
+    log = warehouse.table(SETTLEMENT_LOG_TABLE, by_period("key_date", "month"))
     alerts = warehouse.table(ALERTS_TABLE, Partition("deadline_month", month_label("deadline")))
     not_yet_due, changed_at = warehouse.table(NOT_YET_DUE_TABLE), F.col("changed_at")
 
@@ -71,7 +71,7 @@ def maintain_overdue_alerts(
         waiting, is_due = not_yet_due.read_or_empty(logged.schema), changed_at + F.lit(allowed) < instant(clock)
         touched = logged.unionByName(waiting.where(is_due))
         orders = touched.select(*ORDER).distinct()
-        with cached(lookup(log.read(possible_periods(touched)), orders, ORDER, "semi")) as events:
+        with cached(lookup(log.read(possible_periods(log, touched)), orders, ORDER, "semi")) as events:
             judged = materialize(_judge(events, clock, allowed))
         months = labels_of(judged, alerts.partition.label)
         merge_into(alerts, judged, "event_id", _raise_or_withdraw, within=months, clock=clock)
