@@ -2,6 +2,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import values
@@ -93,3 +94,14 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_an_empty_benchmark_hits_nothing(spark, corpus):
     texts, _, index = corpus
     assert values(index.contamination(items(spark)), "n_hit") == [0] * len(texts)
+
+
+def test_tasks_that_fail_halfway_and_are_retried_index_each_document_once(spark):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    docs = documents(spark, ["one two three"] * 40)
+    index = PositionalIndex.build(docs.mapInArrow(flaky, docs.schema), segment_bytes=20)
+    assert values(index.contamination(items(spark, (1, "two three"))), "doc_id", "n_hit") == [(n, 2) for n in range(40)]

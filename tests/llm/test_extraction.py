@@ -30,6 +30,11 @@ LAYOUTS = {
     f"<div class='t'><p>{SECOND}<p>End.</div></div>",
     "own header": f"<article><header><h1>Title</h1><p>by someone</p></header>{ARTICLE[14:]}<article>{OTHER}</article>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form>",
+    "misleading wrapper": f"<div class='layout-sidebar'><div>{ARTICLE}</div><div class='sidebar'>{OTHER}</div></div>",
+    "site name as h1": f"<header><h1>Site</h1></header><div id='top'>{MENU}</div><div>{ARTICLE}</div><p>{OTHER}</p>",
+    "nameless remarks inside": f"<div>{ARTICLE}<div><h3>Replies</h3>{REMARKS}</div></div>",
+    "divs for paragraphs": f"{MENU}<div>{ARTICLE.replace('p>', 'div>')}</div><div>{MENU}{OTHER}</div>",
+    "line breaks": f"{MENU}<div><h1>Title</h1>{FIRST}<br><br>So.<br><b>Part</b><br>{SECOND}<br>End.</div>{MENU}",
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}",
     "hidden": f"<div style='display: none'>{OTHER * 9}</div><p hidden>{OTHER}</p><div>{ARTICLE}</div>",
 }

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.frames import text_function, unwrapped, wrapped
 from tillhouse.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, read_lines
 
@@ -40,7 +41,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """
     lines, elements = read_lines(html)
     headlines = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
-    furniture = _furniture(elements, [lines[number].element for number in headlines])
+    furniture = _furniture(lines, elements)
     readable = np.array([furniture[line.element] is None and not _is_menu(line) for line in lines], bool)
     if not readable.any():
         return ""
@@ -77,12 +78,19 @@ def _nearest(elements: list[Element], wanted: Callable[[Element], bool]) -> dict
     return found
 
 
-def _furniture(elements: list[Element], headlines: list[Element]) -> dict[Element, Element | None]:
+def _furniture(lines: list[Line], elements: list[Element]) -> dict[Element, Element | None]:
     """The furniture around each block. What wraps the main content is none, whatever it calls itself."""
     articles = _nearest(elements, lambda element: element.tag == "article")
-    forms = _nearest(elements, lambda element: element.tag == "form")
-    wrappers = {element for element in elements if element.tag == "main"} | {articles[line] for line in headlines}
-    wrappers |= {forms[line] for line in headlines if forms[line] and forms[line].parent.tag == "body"}
+    headlines = [line.element for line in lines if line.element.tag == "h1"]
+    titles = offsets_of([line.element.tag == "h1" for line in lines])
+    chars = offsets_of([len(line.text) - line.link_chars for line in lines])
+
+    def holds_the_page(element: Element) -> bool:
+        has_most_text = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
+        return element.tag in ("div", "form") and titles[element.end] > titles[element.first] and has_most_text
+
+    wrappers = {element for element in elements if element.tag == "main"} | set(map(articles.get, headlines))
+    wrappers |= {element for element in elements if element.furniture and holds_the_page(element)}
     for element in reversed(elements):
         if element in wrappers:
             wrappers.add(element.parent)
@@ -92,7 +100,7 @@ def _furniture(elements: list[Element], headlines: list[Element]) -> dict[Elemen
         return (element.furniture or is_comment) and element not in wrappers
 
     # An article's headline belongs to it even where it stands in the article's own header.
-    return _nearest(elements, is_furniture) | {line: None for line in headlines if articles[line]}
+    return _nearest(elements, is_furniture) | {headline: None for headline in headlines if articles[headline]}
 
 
 def _is_menu(line: Line) -> bool:
