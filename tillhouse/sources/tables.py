@@ -51,6 +51,10 @@ def _new_folder() -> str:
     return f"data/{uuid4().hex}"
 
 
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"
+
+
 def partition_of(folder: str) -> tuple[str, str]:
     """The heading and the label of one of a partitioned table's ``folders``."""
     name, _, label = folder.rpartition("/")[2].partition("=")
@@ -70,6 +74,7 @@ class Table:
         self.path = path
         self.partition = partition
         self._files = Files(spark, path)
+        self._known = _State(0, {}, {}, {})
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -77,7 +82,7 @@ class Table:
 
     def properties(self) -> dict:
         """What the writes have recorded. A property stays until a later write sets it again."""
-        return self._state().properties
+        return dict(self._state().properties)
 
     def moment(self, name: str) -> datetime | None:
         """A property that was recorded as a timestamp."""
@@ -86,7 +91,7 @@ class Table:
 
     def folders(self) -> dict[str, str]:
         """The current folder of each piece of a partition, or of each appended batch, relative to ``path``."""
-        return self._state().folders
+        return dict(self._state().folders)
 
     def size(self, labels: Iterable[str]) -> int:
         """The stored bytes of some partitions or batches."""
@@ -238,13 +243,17 @@ class Table:
         return {partition_of(part)[1]: f"{folder}/{part}" for part in parts}
 
     def _state(self) -> _State:
-        newest = self._files.last_name("versions/*.json")
-        if newest is None:
-            return _State(0, {}, {}, {})
-        return _State(**json.loads(self._files.read_text(f"versions/{newest}")))
+        """The newest state. The versions are listed only if the one last seen is gone or has a successor."""
+        seen, following = (self._files.exists(_version_file(self._known.version + step)) for step in (0, 1))
+        if following or not seen:
+            newest = self._files.last_name("versions/*.json")
+            if newest is None:
+                return _State(0, {}, {}, {})
+            self._known = _State(**json.loads(self._files.read_text(f"versions/{newest}")))
+        return self._known
 
     def _publish(self, base: _State, schema: StructType, folders: dict[str, str], properties: dict) -> None:
         state = _State(base.version + 1, schema.jsonValue(), folders, base.properties | properties)
         draft = f"versions/{uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(state._asdict(), default=datetime.isoformat))
-        self._files.move(draft, f"versions/{state.version:010d}.json")
+        self._files.move(draft, _version_file(state.version))
