@@ -18,6 +18,8 @@ from tillhouse.privacy import deletion, masking
 from tillhouse.privacy.deletion import mark_deleted, publish_masked_users, without_deleted_users
 from tillhouse.privacy.erasure import erase_deleted_ids
 from tillhouse.privacy.queries import gdpr_apply
+from tillhouse.quality.gate import submit
+from tillhouse.quality.runner import RESULTS_TABLE
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, REGIONAL_PURCHASES, STATUS_EVENTS
 from tillhouse.sources.tables import Table
 
@@ -104,9 +106,10 @@ def test_a_deletion_outlasts_rebuilds_and_can_be_erased_from_every_file(spark, w
     master_users(spark, listed, warehouse.root)
     gdpr_apply(spark, listed, warehouse.root, RUN_TIME)
     master_users(spark, absent, warehouse.root)
-    refresh(spark, shop, warehouse.root, datetime(2025, 3, 1), ["ingest", "masters"])
+    refresh(spark, shop, warehouse.root, datetime(2025, 3, 1))
     assert deletions() == [(None, True, RUN_TIME), ("U2", False, None)]
     assert values(ORDERS.table(warehouse).read(), "user_master_id") == [md5("U2")]
+    assert set(values(warehouse.table(RESULTS_TABLE).read().where(F.col("model") == USERS.name), "status")) == {"pass"}
     gdpr_apply(spark, listed, warehouse.root, datetime(2025, 6, 1))
 
     assert ids_on_disk() == {"U1": 1, None: 3, "U2": 5}
@@ -121,4 +124,6 @@ def test_a_table_that_shows_a_deleted_user_is_not_published(spark, warehouse, re
     monkeypatch.setattr(deletion, "with_deletions", lambda rows, _: rows)
     with pytest.raises(deletion.DeletedUserExposed):
         publish_masked_users(warehouse, users, requests, RUN_TIME)
+    with pytest.raises(deletion.DeletedUserExposed):
+        submit(warehouse, USERS, users, "unmasked")
     assert not USERS.table(warehouse).exists()

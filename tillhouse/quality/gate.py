@@ -1,11 +1,13 @@
 """The schema gate: publish a candidate table if it has the declared columns, and report either way."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models.declarations import Declaration, SchemaDrift
 from tillhouse.operators.frames import literal_frame
+from tillhouse.privacy.deletion import refuse_deleted
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,9 +19,12 @@ _REPORT = (
 
 
 def submit(warehouse: Warehouse, declaration: Declaration, rows: DataFrame, candidate: str) -> DataFrame:
-    """One finding per column. A refused candidate isn't computed and leaves the published table as it is."""
+    """One finding per column. A refused candidate isn't computed and leaves the published table as it is.
+
+    One that would bring a deleted user back raises ``DeletedUserExposed``.
+    """
     try:
-        published, row_count = True, declaration.publish(warehouse, rows).count()
+        published, row_count = True, declaration.publish(warehouse, rows, partial(refuse_deleted, warehouse)).count()
     except SchemaDrift as drift:
         log.error("refused %s as %s", candidate, drift)
         published, row_count = False, 0

@@ -73,7 +73,8 @@ def standard_suite(today: date) -> Suite:
             percent_range("discount_percentage", WARN),
         ],
         USERS.name: [
-            *_filled(USERS, optional={"dbt_valid_to", "deleted_at", "deleted_reason"}),
+            *_filled(USERS, optional={"source_user_id", "dbt_valid_to", "deleted_at", "deleted_reason"}),
+            Condition("source_user_id", "source_user_id IS NOT NULL", name="not_null", where="is_deleted IS NOT TRUE"),
             Unique("user_master_id"),
             Unique("source_user_id"),
             not_future("first_purchase_date"),
