@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.scratch import materialize
@@ -13,7 +13,7 @@ from tillhouse.session import broadcast_limit, shuffle_partitions
 _HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of a quarter partition, so that a few landing together overfill no task.
 _PIECES_PER_PARTITION = 4
-_VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def fits_broadcast(rows: DataFrame, grows_with_data: bool = True) -> bool:
