@@ -60,3 +60,9 @@ def unpack(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the most that they ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -13,9 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.chat_template import INSTRUCT, ChatTemplate, Turn, unescape
-from tillhouse.llm.frames import valid_text
+from tillhouse.llm.frames import prepare_workers, valid_text
 from tillhouse.llm.words import BATCH_BYTES, small_batches
-from tillhouse.operators.workers import ship_package
 
 _PARTS = (
     "conv_id long, block long, part int, text string, loss_spans array<struct<start: int, end: int>>, "
@@ -117,7 +116,7 @@ def _bundles(rows: Iterable[dict], limit: int) -> Iterator[list[dict]]:
 
 def _stream(rows: DataFrame, convert: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Pass each partition's rows in order through ``convert``, a bounded amount of text at a time."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,40 +1,60 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import release_memory
 from tillhouse.llm.words import BATCH_BYTES, small_batches, text_slices
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.workers import ship_package
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(name: str = "text") -> Column:
     """The column as valid UTF-8, which Arrow insists on: a broken byte sequence reads as U+FFFD."""
     return F.make_valid_utf8(F.col(name)).alias(name)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send Python smaller batches unless the session has chosen their size itself.
+
+    A batch is held several times over, outside the heap of the executor and again in its worker. Spark's own limit
+    suits short rows; with documents it costs an executor hundreds of megabytes per core.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def map_texts(
     rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``convert`` to batches that hold about ``limit`` bytes in their ``text`` column."""
-    ship_package(rows.sparkSession)
-    readable = rows.withColumn("text", valid_text())
-    return readable.mapInArrow(lambda batches: map(convert, small_batches(batches, limit)), schema)
+    """Apply ``convert`` to batches that hold about ``limit`` bytes, at most, in their ``text`` column."""
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(convert, small_batches(batches, limit))
+        release_memory()
+
+    return rows.withColumn("text", valid_text()).mapInArrow(run, schema)
 
 
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = BATCH_BYTES
 ) -> Callable[[str], Column]:
     """A function of a text column's name, computed over about ``limit`` bytes of text at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        release_memory()
+        return results
 
     return lambda name: in_slices(valid_text(name))
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import columns, offsets_of
-from tillhouse.llm.frames import text_function, unwrapped, valid_text, wrapped
+from tillhouse.llm.frames import prepare_workers, text_function, unwrapped, valid_text, wrapped
 from tillhouse.llm.words import text_slices
-from tillhouse.operators.workers import ship_package
 
 UNDETERMINED = "und"
 
@@ -92,7 +91,7 @@ def fit_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing
         raise ValueError(f"more than {most} languages need fewer than {ngrams.bits} bits")
     languages = tuple(sorted(documents))
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial_counts = rows.mapInArrow(partial(_count_ngrams, ngrams, languages), "cell int, seen long")
     cells, seen = columns(partial_counts.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow(), "cell", "seen")
     counts = np.zeros((len(languages), ngrams.buckets))

@@ -62,7 +62,7 @@ def learn_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     sketch = text_function(labelled.sparkSession, _least_shingle, "long")
     originals = labelled.groupBy(sketch("text").alias("sketch"), "toxic").agg(F.min("text").alias("text"))
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
-    counted = map_texts(originals.drop("sketch"), count_terms, schema, limit=8 << 20)
+    counted = map_texts(originals.drop("sketch"), count_terms, schema, limit=4 << 20)
     totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in _COUNTS])
     terms = materialize(totals.where("toxic_texts >= 2 OR term = '*'"))
 
