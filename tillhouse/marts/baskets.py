@@ -22,27 +22,29 @@ def top_partners(transactions: DataFrame, top: int = 10, paired_up_to: int = 100
     bought = transactions.where(F.col("purchase_date").isNotNull() & ~F.col("user_id").isin(*SHARED_ACCOUNTS))
     items = materialize(bought.select(*_BASKET, "product_id").distinct())
     sizes = materialize(items.groupBy(_BASKET).count())
-    large = sizes.where(F.col("count") > paired_up_to).select(*_BASKET, F.concat_ws("@", *_BASKET).alias("large"))
-    items = lookup(items, large, _BASKET)
+    large = sizes.where(F.col("count") > paired_up_to).select(*_BASKET, F.concat_ws("@", *_BASKET).alias("basket"))
+    items, is_large = lookup(items, large, _BASKET), F.col("basket").isNotNull()
+    in_large = materialize(items.where(is_large).select("product_id", "basket"))
+    halves = [F.bit_xor(F.when(is_large, F.xxhash64(F.lit(half), "basket"))) for half in range(2)]
     products = materialize(
-        items.groupBy("product_id").agg(
-            F.count("*").alias("product_baskets"), F.sort_array(F.collect_list("large")).alias("large")
-        )
+        items.groupBy("product_id").agg(F.count("*").alias("product_baskets"), F.concat_ws(":", *halves).alias("class"))
     )
-    others = products.toDF("other_product_id", "other_baskets", "other_large")
 
-    contents = items.where(F.col("large").isNull()).groupBy(_BASKET).agg(F.collect_list("product_id").alias("products"))
+    contents = items.where(~is_large).groupBy(_BASKET).agg(F.collect_list("product_id").alias("products"))
     in_small = contents.select(*[F.explode("products").alias(name) for name in _PAIR], F.lit(1).alias("in_small"))
     pairs = materialize(
-        in_small.unionByName(_nominees(products, others, top + 1), allowMissingColumns=True)
+        in_small.unionByName(_nominees(products, in_large, top + 1), allowMissingColumns=True)
         .where(F.col("product_id") != F.col("other_product_id"))
         .groupBy(_PAIR)
         .agg(F.count("in_small").alias("in_small"))
     )
-    shared = (F.col("in_small") + F.size(F.array_intersect("large", "other_large"))).alias("pair_baskets")
+    others = products.toDF("other_product_id", "other_baskets", "other_class")
     described = lookup(lookup(pairs, products, ["product_id"]), others, ["other_product_id"])
+    counted = lookup(described, _shared_large_baskets(described, in_large), _PAIR).withColumn(
+        "pair_baskets", F.col("in_small") + F.zeroifnull("count")
+    )
     confidence = F.col("pair_baskets") / F.col("product_baskets")
-    return _best(described.select(*_PAIR, shared, "product_baskets", "other_baskets"), "product_id", top).select(
+    return _best(counted, "product_id", top).select(
         "product_id",
         "partner_rank",
         "other_product_id",
@@ -54,27 +56,36 @@ def top_partners(transactions: DataFrame, top: int = 10, paired_up_to: int = 100
     )
 
 
-def _nominees(products: DataFrame, others: DataFrame, count: int) -> DataFrame:
+def _nominees(products: DataFrame, in_large: DataFrame, count: int) -> DataFrame:
     """Each product's first ``count`` partners by large baskets alone, itself possibly among them.
 
     Products that lie in the same large baskets form a class. They have the same such partners, and are themselves
     such partners in order of rarity, so only classes are paired, and only with each other's rarest members.
     """
-
-    def classes(rows: DataFrame, baskets: str) -> DataFrame:
-        return rows.where(F.size(baskets) > 0).withColumn("class", F.md5(F.to_json(baskets)))
-
-    leaders = _best(classes(others, "other_large").withColumn("pair_baskets", F.lit(0)), "class", count)
-    members = classes(products, "large")
+    members = products.where(F.col("class") != "")
+    as_partners = members.toDF("other_product_id", "other_baskets", "class").withColumn("pair_baskets", F.lit(0))
+    leaders = materialize(_best(as_partners, "class", count))
+    placed = lookup(in_large.toDF("other_product_id", "basket"), leaders, ["other_product_id"], "inner")
     meetings = salted_join(
-        members.select("class", F.explode("large").alias("basket")).distinct(),
-        leaders.select("other_product_id", "other_baskets", F.explode("other_large").alias("basket")),
+        placed.where("partner_rank = 1").select("class", "basket"),
+        placed.select("other_product_id", "other_baskets", "basket"),
         ["basket"],
     )
     met = meetings.groupBy("class", "other_product_id", "other_baskets").agg(F.count("*").alias("pair_baskets"))
     return salted_join(members.select("class", "product_id"), _best(met, "class", count), ["class"]).select(_PAIR)
 
 
+def _shared_large_baskets(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Count them for each pair by going through those of its rarer product."""
+    is_rarer = F.col("product_baskets") <= F.col("other_baskets")
+    rarer, commoner = (F.when(is_rarer, F.col(one)).otherwise(F.col(other)) for one, other in (_PAIR, _PAIR[::-1]))
+    both_in_large = pairs.where((F.col("class") != "") & (F.col("other_class") != ""))
+    asked = materialize(both_in_large.select(*_PAIR, rarer.alias("rarer"), commoner.alias("commoner")))
+    baskets = salted_join(asked, in_large.toDF("rarer", "basket"), ["rarer"])
+    shared = baskets.join(in_large.toDF("commoner", "basket"), ["commoner", "basket"], "semi")
+    return materialize(shared.groupBy(_PAIR).count())
+
+
 def _best(partners: DataFrame, of: str, count: int) -> DataFrame:
     order = F.desc("pair_baskets"), "other_baskets", "other_product_id"
     ranked = partners.withColumn("partner_rank", F.row_number().over(Window.partitionBy(of).orderBy(*order)))
