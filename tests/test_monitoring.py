@@ -8,10 +8,12 @@ from random import Random
 
 import pytest
 
-from tests.support import RUN_TIME, staged, values
+from tests.support import RUN_TIME, frame, staged, values
 from tillhouse.monitoring import incidents, metrics, monitors
+from tillhouse.monitoring.alerts import readings_at
 from tillhouse.monitoring.clipping import clip_prices
 from tillhouse.operators.frames import literal_frame
+from tillhouse.sources.inputs import RATES
 
 START = datetime(2024, 3, 1, 12)
 
@@ -50,12 +52,13 @@ def test_orphans_are_lines_of_users_first_seen_after_the_rebuild(spark):
 
 def test_the_current_status_judges_the_last_check_and_the_last_finished_day(spark):
     lines, now = staged(spark, {"loaded_at": "2024-03-15 20:00"}, {"loaded_at": "2024-03-16"}), datetime(2024, 3, 16, 3)
-    assert values(incidents.newest_readings(incidents.run_monitors(lines, now, now), now.date())) == [
-        ("anomalous_metrics", datetime(2024, 3, 16), 0, "pass"),
-        ("load_age_seconds", now, 3 * 3600, "warn"),
-        ("order_age_days", now, 1, "pass"),
-        ("orphan_rate", datetime(2024, 3, 16), 1, "error"),
-        ("volume_change", datetime(2024, 3, 16), None, "no_baseline"),
+    readings = readings_at(lines, frame(spark, RATES, {}), now, with_anomalies=True)
+    assert values(readings.where("subject = 'all'"), "monitor", "reading", "status") == [
+        ("anomalous_metrics", 0, "pass"),
+        ("load_freshness", 3 * 3600, "warn"),
+        ("order_freshness", 1, "pass"),
+        ("orphan_rate", 1, "error"),
+        ("volume", None, "no_baseline"),
     ]
 
 
