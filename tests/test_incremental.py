@@ -116,6 +116,15 @@ def test_waiting_events_are_tried_only_where_orders_have_arrived(spark, warehous
     assert values(table.read(["2024-02-15"]), "order_status") == ["REFUNDED"]
 
 
+def test_a_waiting_event_reaches_an_order_that_arrives_in_a_rewritten_piece(spark, warehouse):
+    resent, newcomer = {"loaded_at": APRIL}, {"user_id": "u2", "loaded_at": APRIL}
+    lines, rates = mergeable(spark, {}, resent, newcomer), frame(spark, RATES, {})
+    log = events.key_events(frame(spark, STATUS_EVENTS, event(1, "REFUNDED", 1, user_id="u2")), key_date())
+    for moment in (APRIL, MAY):
+        tracked = statuses.track_statuses(warehouse, lines, rates, log, moment, before=moment)
+    assert values(tracked, "order_status") == ["COMPLETED", "REFUNDED"]
+
+
 def test_a_date_range_reads_only_its_months(spark, warehouse):
     days = ["31-03-2024", "01-04-2024", "20-04-2024", "01-05-2024", "never"]
     fact = derive_orders(staged(spark, *[{"purchase_date": day} for day in days]))

@@ -162,7 +162,8 @@ def _tables(options: Namespace) -> int:
             for path in table.superseded_paths():
                 print(path)
         else:
-            print(name, *[f"{key}={value}" for key, value in table.properties().items() if key != "column_comments"])
+            plain = {key: value for key, value in table.properties().items() if not isinstance(value, (dict, list))}
+            print(name, *[f"{key}={value}" for key, value in plain.items()])
     return OK
 
 
