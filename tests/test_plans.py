@@ -84,6 +84,11 @@ def test_updates_take_new_loads_and_keep_deleted_users_masked(spark, warehouse,
     }
     assert {name: warehouse.table(name).read().count() for name in sizes} == sizes
 
+    assert cli.main(["erase", warehouse.root]) == cli.OK
+    for name in (MERGED_USERS_TABLE, "history.users"):
+        every_file = spark.read.parquet(f"{warehouse.table(name).path}/data", recursiveFileLookup=True)
+        assert set(values(every_file, "source_user_id")) == {None, "U2"}
+
 
 def test_the_command_line_refreshes_step_by_step_and_reports(warehouse, input_dir, tmp_path, capsys):
     more_tests = tmp_path / "tests.json"

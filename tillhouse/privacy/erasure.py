@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize, scratch_folder
 from tillhouse.privacy.deletion import stored_deletions
@@ -18,14 +19,20 @@ _KEY, _ID = "user_master_id", "source_user_id"
 def erase_deleted_ids(warehouse: Warehouse) -> dict[str, int]:
     """Null the source id of deleted users in all files of the user tables. Returns how many changed, by table.
 
+    A user is deleted if the register says so, or if any of these tables has masked them.
+
     Earlier states of a table keep its old files, and with them the ids. Each such file is overwritten by the same rows
     without those ids; none is removed. Run it while nothing else uses the tables. A file that cannot be read, as one
     cut short by a crash, stops the erasure with its name, since it might hold an id.
     """
-    deletions = stored_deletions(warehouse)
-    tables = {} if deletions is None else {name: warehouse.table(name) for name in warehouse.table_names()}
+    tables = {name: warehouse.table(name) for name in warehouse.table_names()}
     of_users = {name: table for name, table in tables.items() if {_KEY, _ID} <= set(table.read([]).columns)}
-    return {name: _erase(table, deletions) for name, table in of_users.items()}
+    if not of_users:
+        return {}
+    masked = [table.read().where(F.col(_ID).isNull()) for table in of_users.values()]
+    lists = [rows.select(_KEY) for rows in (*masked, stored_deletions(warehouse)) if rows is not None]
+    deleted = materialize(union_all(lists).distinct())
+    return {name: _erase(table, deleted) for name, table in of_users.items()}
 
 
 def _erase(table: Table, deletions: DataFrame) -> int:
