@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, columns, list_array, owners_of, runs, unpack
 from tillhouse.llm.frames import piece_count
-from tillhouse.llm.vectors import as_matrix, block_of, nearest_per_owner, usable_vectors
+from tillhouse.llm.vectors import as_matrix, block_of, nearest_per_owner, task_per_block, usable_vectors
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.scratch import materialize
@@ -26,19 +26,20 @@ _ENTRY_NODES = 64
 
 
 def search_graph(graph: DataFrame, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
-    """The ``k`` nearest rows found for each query, by Euclidean distance: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest rows found, by Euclidean distance, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``graph`` comes from ``build_graph``, and ``queries`` are read as ``usable_vectors``. A query starts at the node with
-    its own vector, if there is one, and keeps the ``beam`` nearest nodes that it has seen. Each hop measures the links
-    of the nodes that have just entered the beam, until none enters. All queries hop together, those with equal vectors
-    as one, and every hop is written to the shared folder.
+    ``graph`` comes from ``build_graph``, and ``queries`` are read as ``usable_vectors``. A query starts at the node
+    with its own vector, if there is one, and keeps the ``beam`` nearest nodes that it has seen. Each hop measures the
+    links of the nodes that have just entered the beam, until none enters. All queries hop together, those with equal
+    vectors as one, and every hop is written to the shared folder.
 
     The row with the query's own id is no candidate. Scores are exact, in double precision, and ties go to the smaller
     ``vec_id``. Vectors of unequal length are compared as if filled up with zeros. Other columns are ignored.
     """
     spark = graph.sparkSession
     ship_package(spark)
-    key = F.unhex(F.md5(F.col("vector").cast("array<double>").cast("string"))).alias("key")
+    halves = [F.xxhash64(F.lit(half), F.col("vector").cast("array<double>")) for half in range(2)]
+    key = F.unhex(F.format_string("%016x%016x", *halves)).alias("key")
     asking = materialize(usable_vectors(queries).select(F.col("id").alias("query_id"), key, "vector"))
     widths = union_all([graph.select("node", "vector"), asking.select("vector")])
     count, width = widths.agg(F.count("node"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -79,7 +80,8 @@ def exact_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, max_queri
             for query_id, query in zip(shared.value["id"].to_numpy(), as_matrix(shared.value["vector"], width)):
                 scores = np.linalg.norm(vectors - query, axis=1)
                 best = np.lexsort((ids, scores))[: k + 1]
-                yield pa.record_batch({"query_id": np.full(len(best), query_id), "vec_id": ids[best], "score": scores[best]})
+                nearest = {"vec_id": ids[best], "score": scores[best]}
+                yield pa.record_batch({"query_id": np.full(len(best), query_id)} | nearest)
 
     return _ranked(usable_vectors(rows).mapInArrow(scan, "query_id long, vec_id long, score double"), k)
 
@@ -107,11 +109,12 @@ class _Walk:
         query_type = beams.schema["query"].dataType.simpleString()
         schema = f"block long, key binary, query {query_type}, radius double, wanted array<long>"
         radius = F.coalesce(F.get("distances", self.beam - 1), F.lit(float("inf"))).alias("radius")
-        requests = beams.select("key", "query", radius, "pending").mapInArrow(lambda rows: map(self._split, rows), schema)
+        asking = beams.select("key", "query", radius, "pending")
+        requests = asking.mapInArrow(lambda batches: map(self._split, batches), schema)
         nodes = graph.select(block_of(F.col("node"), self.blocks).alias("block"), "node", "vector", "links")
 
         both = union_all([nodes, requests]).withColumn("asks", F.col("node").isNull())
-        ordered = both.repartition("block").sortWithinPartitions("block", "asks")
+        ordered = task_per_block(both, self.blocks).sortWithinPartitions("block", "asks")
         replies = ordered.mapInArrow(self._answer, "key binary, node long, distance double, links array<long>")
         by_query = beams.drop("pending").groupBy("key").cogroup(replies.groupBy("key"))
         return by_query.applyInArrow(lambda beam, measured: self._advance(beam, measured), beams.schema.toNullable())

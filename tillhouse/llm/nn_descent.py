@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import columns, list_array, owners_of, ranges, runs, unpack
 from tillhouse.llm.frames import piece_count
-from tillhouse.llm.vectors import as_matrix, block_of, nearest_per_owner, usable_vectors
+from tillhouse.llm.vectors import as_matrix, block_of, nearest_per_owner, task_per_block, usable_vectors
 from tillhouse.operators.scratch import materialize
 from tillhouse.operators.workers import ship_package
 
@@ -26,7 +26,9 @@ _INTRODUCTIONS = 5
 _OFFERS = "node long, neighbours array<long>, distances array<float>"
 
 
-def build_graph(rows: DataFrame, degree: int = 32, passes: int = 8, settled: float = 0.02, max_k: int = 100) -> DataFrame:
+def build_graph(
+    rows: DataFrame, degree: int = 32, passes: int = 8, settled: float = 0.02, max_k: int = 100
+) -> DataFrame:
     """Index all ``usable_vectors`` as one row per ``node``: its ``vector``, ``members`` and ``links``.
 
     Equal vectors are one node, named by its least id, so that copies cannot crowd each other's lists. ``members``
@@ -38,7 +40,8 @@ def build_graph(rows: DataFrame, degree: int = 32, passes: int = 8, settled: flo
     ship_package(rows.sparkSession)
     ranked = usable_vectors(rows).withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
     equal_vectors = ranked.where(F.col("rank") <= max_k + 1).groupBy("vector")
-    nodes = materialize(equal_vectors.agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("members")))
+    members = F.sort_array(F.collect_list("id")).alias("members")
+    nodes = materialize(equal_vectors.agg(F.min("id").alias("node"), members))
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     blocks = piece_count(rows.sparkSession, count * 2 * degree * width, _COMPONENTS_PER_BLOCK)
     descent = _Descent(degree, width, blocks)
@@ -63,7 +66,7 @@ def build_graph(rows: DataFrame, degree: int = 32, passes: int = 8, settled: flo
 
 def _neighbourhoods(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
     """Rows of ``pivot`` and ``node``: whom it points to, and the first ``degree`` of those that point to it."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "distances"))).toDF("node", "neighbour", "distance")
+    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance"))
     rank = F.row_number().over(Window.partitionBy("neighbour").orderBy(preference, "node"))
     backward = edges.withColumn("rank", rank).where(F.col("rank") <= degree).select("neighbour", "node")
     return edges.select("node", "neighbour").union(backward).toDF("pivot", "node")
@@ -80,11 +83,12 @@ class _Descent:
         block = block_of(F.col("pivot"), self.blocks).alias("block")
         asked = neighbourhoods.repartition("node").groupBy("node", block).agg(F.collect_list("pivot").alias("pivots"))
         radius = F.coalesce(F.get("distances", self.degree - 1), F.lit(float("inf"))).alias("radius")
-        gathered = asked.join(graph.select("node", "vector", radius), "node").groupBy("block")
-        offers = gathered.applyInArrow(lambda members: self._local_join(members, introductions), _OFFERS)
+        gathered = task_per_block(asked.join(graph.select("node", "vector", radius), "node"), self.blocks)
+        offers = gathered.groupBy("block").applyInArrow(lambda rows: self._local_join(rows, introductions), _OFFERS)
 
-        def by_node(rows: DataFrame):
-            return rows.withColumn("block", block_of(F.col("node"), self.blocks)).groupBy("block")
+        def by_node(rows: DataFrame) -> GroupedData:
+            placed = rows.withColumn("block", block_of(F.col("node"), self.blocks))
+            return task_per_block(placed, self.blocks).groupBy("block")
 
         schema = f"{_OFFERS}, replaced long, vector {graph.schema['vector'].dataType.simpleString()}"
         both = by_node(graph).cogroup(by_node(offers))
@@ -99,7 +103,8 @@ class _Descent:
         for start in range(0, len(seats), _PIVOTS_AT_ONCE):
             chunk = seats[start : start + _PIVOTS_AT_ONCE]
             pivot, seat = np.nonzero(chunk >= 0)
-            squares, member, each = _squared_distances(vectors, chunk)[pivot, seat], chunk[pivot, seat], np.arange(len(seat))
+            squares = _squared_distances(vectors, chunk)[pivot, seat]
+            member, each = chunk[pivot, seat], np.arange(len(seat))
             for _ in range(introductions):
                 nearest = squares.argmin(axis=1)
                 distances = np.sqrt(np.maximum(squares[each, nearest], 0)).astype(np.float32)
@@ -110,8 +115,8 @@ class _Descent:
         owners, others, distances = map(np.concatenate, zip(*found))
         best = nearest_per_owner(owners, others, distances, self.degree)
         starts, lengths = runs(owners[best])
-        lists = {"neighbours": list_array(lengths, ids[others[best]]), "distances": list_array(lengths, distances[best])}
-        return pa.table({"node": ids[owners[best][starts]]} | lists)
+        lists = [list_array(lengths, values) for values in (ids[others[best]], distances[best])]
+        return pa.table([ids[owners[best][starts]], *lists], names=["node", "neighbours", "distances"])
 
     def _merge(self, known: pa.Table, offered: pa.Table) -> pa.Table:
         known = known.sort_by("node")

@@ -26,6 +26,11 @@ def block_of(ids, blocks: int):
     return (ids % _PRIME + _PRIME) * _FACTOR % _PRIME % blocks
 
 
+def task_per_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """Give each ``block`` a task of its own. Hashed to tasks, blocks would leave some with three and some with none."""
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(blocks, "block")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per vector. A shorter one is filled up with zeros."""
     lengths, values = unpack(vectors)
