@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import with_clashing_columns
 from tests.support import values
 from tillhouse.llm.graph_search import exact_neighbours, recall, search_graph
+from tillhouse.llm.neighbours import find_neighbours
 from tillhouse.llm.nn_descent import build_graph
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.scratch import materialize
@@ -32,6 +33,21 @@ def test_descent_finds_the_neighbours_and_search_recalls_them(spark):
         assert score == pytest.approx(math.dist(points[query].tolist(), points[other].tolist()), rel=1e-14)
 
 
+def test_an_effort_too_small_for_the_table_grows_until_the_recall_is_reached(spark):
+    points = np.random.default_rng(3).normal(size=(200, 64)).astype(np.float32)
+    rows = materialize(embeddings(spark, enumerate(points.tolist())))
+    found = find_neighbours(rows, rows, degree=6, beam=11, probes=150)
+    answers = materialize(found.rows)
+    assert found.beam > 11 and found.recall >= 0.9
+    assert answers.count() == 2000 and recall(answers, exact_neighbours(rows, rows)) >= 0.9
+
+
+def test_the_degree_grows_where_no_beam_can_leave_a_cluster(spark):
+    rows = embeddings(spark, [(number, [1.0, 100.0 * (number // 4) + number]) for number in range(8)])
+    found = find_neighbours(rows, rows.where("vec_id = 0"), k=6, degree=3)
+    assert found.degree > 3 and values(found.rows, "vec_id") == [1, 2, 3, 4, 5, 6]
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     copies = [(number, [1.0, 0.0]) for number in range(100, 600)]

@@ -78,7 +78,7 @@ def exact_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, max_queri
             width = max(unpack(side["vector"])[0].max(initial=1) for side in (batch, shared.value))
             ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], width).astype(np.float64)
             for query_id, query in zip(shared.value["id"].to_numpy(), as_matrix(shared.value["vector"], width)):
-                scores = np.linalg.norm(vectors - query, axis=1)
+                scores = _lengths(vectors - query)
                 best = np.lexsort((ids, scores))[: k + 1]
                 nearest = {"vec_id": ids[best], "score": scores[best]}
                 yield pa.record_batch({"query_id": np.full(len(best), query_id)} | nearest)
@@ -93,6 +93,11 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
+def _lengths(differences: np.ndarray) -> np.ndarray:
+    """Shared by the search and brute force, so that they round alike and agree on ties."""
+    return np.sqrt(np.einsum("pd,pd->p", differences, differences))
+
+
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
     return candidates.where("vec_id <> query_id").select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -156,8 +161,7 @@ class _Walk:
         vectors = as_matrix(nodes["vector"], self.width)
         queries, distances = as_matrix(requests["query"], self.width).astype(np.float64), np.zeros(len(places))
         for pairs in bounded_slices(np.full(len(places), self.width), _COMPONENTS_AT_ONCE):
-            differences = queries[owners[pairs]] - vectors[places[pairs]]
-            distances[pairs] = np.sqrt(np.einsum("pd,pd->p", differences, differences))
+            distances[pairs] = _lengths(queries[owners[pairs]] - vectors[places[pairs]])
 
         near = np.flatnonzero(distances <= requests["radius"].to_numpy()[owners])
         best = near[nearest_per_owner(owners[near], places[near], distances[near], self.beam)]

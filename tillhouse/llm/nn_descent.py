@@ -5,6 +5,7 @@ the vectors of the nodes that it points to and of those that point to it, these
 every node keeps the nearest that it has met so far.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,15 +28,15 @@ _OFFERS = "node long, neighbours array<long>, distances array<float>"
 
 
 def build_graph(
-    rows: DataFrame, degree: int = 32, passes: int = 8, settled: float = 0.02, max_k: int = 100
+    rows: DataFrame, degree: int = 32, passes: int | None = None, settled: float = 0.02, max_k: int = 100
 ) -> DataFrame:
     """Index all ``usable_vectors`` as one row per ``node``: its ``vector``, ``members`` and ``links``.
 
     Equal vectors are one node, named by its least id, so that copies cannot crowd each other's lists. ``members``
     are its ``max_k + 1`` least ids; ties go to smaller ids, so no search for up to ``max_k`` could return another.
-    ``links`` are the ``degree`` nearest nodes found and the nearest that point back. Building ends after ``passes``,
-    or once a pass replaces less than the share ``settled`` of the lists. Each pass is written to the shared folder.
-    The result is an ordinary table that can be stored and searched later.
+    ``links`` are the ``degree`` nearest nodes found and the nearest that point back. Building ends once a pass replaces
+    less than the share ``settled`` of the lists, or after ``passes`` if given. Each pass is written to the shared
+    folder. The result is an ordinary table that can be stored and searched later.
     """
     ship_package(rows.sparkSession)
     ranked = usable_vectors(rows).withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
@@ -53,7 +54,7 @@ def build_graph(
     graph = nodes.select("node", "vector").withColumns(nobody)
     graph = descent.introduce(graph, nodes.select(F.explode(F.array(*strangers)).alias("pivot"), "node"), degree)
 
-    for number in range(passes):
+    for number in itertools.islice(itertools.count(), passes):
         sampled = _neighbourhoods(graph, degree, F.xxhash64("node", "neighbour", F.lit(number)))
         graph = descent.introduce(graph, sampled, _INTRODUCTIONS)
         if (graph.agg(F.sum("replaced")).first()[0] or 0) <= settled * count * degree:

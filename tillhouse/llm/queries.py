@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import PositionalIndex
 from tillhouse.llm.extraction import extract_main_text
-from tillhouse.llm.graph_search import search_graph
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.language import fit_language_model, identify_languages
 from tillhouse.llm.mixing import source_targets, with_copies, word_counts
-from tillhouse.llm.nn_descent import build_graph
+from tillhouse.llm.neighbours import find_neighbours
 from tillhouse.llm.pseudonyms import pseudonymize
 from tillhouse.llm.sharding import assign_shards, even_tree, shard_of
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -96,9 +95,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest embeddings found, among all, for every embedding whose id is divisible by 100."""
+    """The ten nearest embeddings among all, at a recall of 0.9 or more, for each whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+    return find_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10, min_recall=0.9).rows
 
 
 def _held_out(folds: int, fold: int) -> Column:
