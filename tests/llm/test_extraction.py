@@ -60,6 +60,16 @@ def test_text_is_decoded_and_joined(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("between", ["", MENU, f"<div class='ad'>{OTHER}</div>"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_a_story_in_sibling_blocks_is_kept_whole(between, tag, repeats):
+    intro = f"<{tag} class='intro'><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></{tag}>"
+    story = "<div class='story'>" + f"<p>{SECOND}</p><p>{FIRST}</p>" * repeats + "<p>End.</p></div>"
+    expected = f"Title {FIRST} {SECOND} " + f"{SECOND} {FIRST} " * repeats + "End."
+    assert main_text(f"<body>{MENU}{intro}{between}{story}<div>{REMARKS}</div>{MENU}</body>") == expected
+
+
 def test_smoothing_and_clustering_part_a_dense_region_from_the_rest():
     smoothed = gaussian_smoothed(np.array([0.0, 1, 0, 0, 0, 9, 9, 1, 9, 9, 0, 0, 1]), sigma=1)
     assert np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist() == [5, 6, 7, 8, 9]

@@ -1,6 +1,6 @@
 """Extracts the main text of web pages by their text-to-tag ratios."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 import numpy as np
@@ -37,7 +37,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
     Each line's ratio of text to tags is smoothed with a Gaussian over ``sigma`` lines, and two-means clustering sets
     the threshold between content and the rest. Link text and declared furniture count as no text. The heaviest
-    content region is then widened to the block that holds it, which keeps its headings and short paragraphs.
+    content region is kept, and every other in which consecutive lines pass the threshold unsmoothed. Each is widened
+    to the block that holds it, which keeps its headings and short paragraphs; an ``article`` is kept whole.
     """
     lines, elements = read_lines(html)
     headlines = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
@@ -49,11 +50,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     own_chars = np.array([len(line.text) - line.link_chars for line in lines]) * readable
     ratios = np.log1p(own_chars / np.array([max(line.tags, 1) for line in lines]))
     smoothed = gaussian_smoothed(ratios, sigma)
-    content = readable & (np.maximum(smoothed, ratios) >= two_means_threshold(smoothed))
+    threshold = two_means_threshold(smoothed)
+    dense = readable & (ratios >= threshold)
+    content = dense | (readable & (smoothed >= threshold))
 
     headline = next((number for number in headlines if readable[number]), None)
-    region = _region(lines, elements, content, own_chars, headline)
-    return " ".join(lines[number].text for number in region if readable[number])
+    kept = _regions(lines, elements, content, dense, own_chars, headline)
+    return " ".join(lines[number].text for number in kept if readable[number])
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -109,10 +112,18 @@ def _is_menu(line: Line) -> bool:
     return not is_prose and line.link_chars > 0.6 * len(line.text)
 
 
-def _region(
-    lines: list[Line], elements: list[Element], content: np.ndarray, own_chars: np.ndarray, headline: int | None
+def _regions(
+    lines: list[Line],
+    elements: list[Element],
+    content: np.ndarray,
+    dense: np.ndarray,
+    own_chars: np.ndarray,
+    headline: int | None,
 ) -> list[int]:
-    """The numbers of the lines in the block that holds the most content."""
+    """The numbers of the lines in the heaviest block and in all with running text, and of the dense ones between them.
+
+    Beyond those blocks, a dense line that stands alone is taken for a remark or a notice.
+    """
     articles = _nearest(elements, lambda element: element.tag == "article")
     kinds = Counter((element.parent, element.tag, element.classes) for element in elements)
 
@@ -134,15 +145,27 @@ def _region(
         odds = (_HEADLINE_ODDS if has_headline else 1) * (_ARTICLE_ODDS if home.tag == "article" else 1)
         return (masses[home] + _PRIOR_CHARS) * odds
 
-    best = max(masses, key=weight, default=elements[0])
-    if best.tag == "article":
-        return list(range(best.first, best.end))
-    if headline is not None and headline < best.first < homes[headline].end and homes[headline].tag != "body":
-        return list(range(headline, best.end))
+    def widened(home: Element) -> list[int]:
+        if home.tag == "article":
+            return list(range(home.first, home.end))
+        follows_headline = home is best and headline is not None and headline < home.first < homes[headline].end
+        if follows_headline and homes[headline].tag != "body":
+            return list(range(headline, home.end))
+        if not (inside := edges[home]):
+            return []
+        title = [headline] if headline is not None and 0 < inside[0] - headline <= 2 else []
+        return [*title, *range(inside[0], inside[-1] + 1)]
+
     # A block that doesn't call itself an article may be the whole page, so its edges must be content or its own prose.
-    own = (number for number in range(best.first, best.end) if homes[number] is best)
-    inside = [number for number in own if content[number] or lines[number].element.tag in PROSE]
-    if not inside:
+    edges: defaultdict[Element, list[int]] = defaultdict(list)
+    for number, line in enumerate(lines):
+        if content[number] or line.element.tag in PROSE:
+            edges[homes[number]].append(number)
+
+    best = max(masses, key=weight, default=elements[0])
+    running = {homes[number] for number in np.flatnonzero(dense[:-1] & dense[1:]) if homes[number] is homes[number + 1]}
+    kept = {number for home in {best, *running} for number in widened(home)}
+    if not kept:
         return []
-    title = [headline] if headline is not None and 0 < inside[0] - headline <= 2 else []
-    return [*title, *range(inside[0], inside[-1] + 1)]
+    first = min(kept) if headline is None else min(*kept, headline)
+    return [number for number in range(first, max(kept) + 1) if number in kept or dense[number]]
