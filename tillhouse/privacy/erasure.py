@@ -1,7 +1,5 @@
 """Erasing the ids of deleted users from every stored file, superseded ones included."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scratch import materialize, scratch_folder
 from tillhouse.privacy.deletion import stored_deletions
+from tillhouse.sources.copies import overwrite_files
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -44,6 +43,8 @@ def _erase(table: Table, deletions: DataFrame) -> int:
     located = stored.withColumns({"path": F.col("_metadata.file_path"), "file": F.md5("_metadata.file_path")})
     rows = lookup(located, deletions.select(_KEY, F.lit(True).alias("is_erased")), [_KEY])
     exposing = materialize(rows.where(F.col("is_erased") & F.col(_ID).isNotNull()).select("file", "path").distinct())
+    if not (changed := exposing.count()):
+        return 0
 
     cleaned = Files(spark, f"{scratch_folder(spark)}/files")
     erased = lookup(rows, exposing.select("file"), ["file"], "semi").withColumn(
@@ -51,8 +52,10 @@ def _erase(table: Table, deletions: DataFrame) -> int:
     )
     writer = erased.select(*stored.columns, "file").repartition("file").write.option("maxRecordsPerFile", 0)
     writer.partitionBy("file").parquet(cleaned.location())
-    changed = exposing.collect()
-    for file, path in changed:
-        (written,) = cleaned.names(f"file={file}/*.parquet")
-        cleaned.copy(f"file={file}/{written}", unquote(path))
-    return len(changed)
+    written = spark.read.schema(f"{_KEY} string, file string").parquet(cleaned.location())
+    sources = written.select("file", F.col("_metadata.file_path").alias("source")).distinct()
+    pairs = materialize(sources.join(exposing.withColumnRenamed("path", "target"), "file"))
+    if pairs.count() != changed:
+        raise RuntimeError(f"not every file of {table.path} has exactly one cleaned copy")
+    overwrite_files(pairs)
+    return changed
