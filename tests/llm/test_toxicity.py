@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import values
 from tillhouse.llm.label_model import UNKNOWN, fit_label_model
+from tillhouse.llm.lexicons import learn_lexicons
 from tillhouse.llm.linear import SparseRows, fit_logistic, sigmoid
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tillhouse.operators.frames import literal_frame
@@ -71,6 +72,29 @@ def test_unknown_abuse_is_learned_from_labels_and_found_in_unlabelled_texts(lear
     assert flagged(docs, model) == [*range(0, 600, 10), *range(600, 900)]
 
 
+def labelled(spark, toxic):
+    clean = [(prose(Random(seed), 40), 0) for seed in range(1000, 1200)]
+    return literal_frame(spark, [*clean, *[(text, 1) for text in toxic]], "text string, toxic int")
+
+
+def test_unrelated_texts_that_share_a_passage_all_count(spark):
+    # Each made-up insult stands in two texts, which have no more than a fifth of their shingles in common.
+    insults = [f"{letter}x" for letter in "abcdefghijklmnopqrst"]
+    toxic = [
+        f"{prose(Random(number), 12)} {prose(Random(100 * side + number), 30)} {insult}"
+        for number, insult in enumerate(insults)
+        for side in (1, 2)
+    ]
+    filler = spark.range(5000).selectExpr("array_join(sequence(20 * id, 20 * id + 19), ' ') AS text", "0 AS toxic")
+    assert set(insults) <= set(learn_lexicons(labelled(spark, toxic).union(filler), 5000)["learned_strict"])
+
+
+def test_redundant_stems_take_no_place_from_other_terms(spark):
+    # Both insults are made up.
+    toxic = [f"{prose(Random(seed), 20)} {'grüxolast' if seed < 20 else 'qwop'}" for seed in range(30)]
+    assert learn_lexicons(labelled(spark, toxic), 2)["learned_strict"] == ["grüxolast", "qwop"]
+
+
 def test_odd_rows_and_clashing_columns(spark, learned):
     long = prose(Random(8), 100_000)
     rows = [(None, None), (1, ""), (2, long), (2, long), (3, f"{long} {'GRÜXA, “grüxen” ' * 1500}")]

@@ -1,6 +1,5 @@
 """Learns lists of words and word stems that mark toxic texts, in whatever language the labelled texts are."""
 
-from collections import Counter
 from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners_of, runs
+from tillhouse.llm.arrays import mix, offsets_of, owners_of, runs
 from tillhouse.llm.frames import map_texts, text_function
 from tillhouse.llm.words import ALPHANUMERIC, Words, split_words
 from tillhouse.operators.scratch import materialize
@@ -32,6 +31,8 @@ class Rule(NamedTuple):
 RULES = {"learned_strict": Rule(0.85, 0.75), "learned_likely": Rule(0.75, 0.4), "learned_broad": Rule(0.45, 0.3)}
 # A stem says nothing new if a longer term has this share of its toxic uses.
 _COVERED = 0.85
+# Two texts agree on this many independent least hashes with the chance of their similarity to that power.
+_LEAST_HASHES = 4
 
 
 def folded(texts: pa.Array) -> pa.Array:
@@ -57,9 +58,10 @@ def learn_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     """One lexicon per entry of ``RULES``, from all rows of ``text`` and ``toxic``, with ``max_terms`` terms in all.
 
     Copies and most near copies of a text count once, or the ordinary words of one much-copied toxic text would pass
-    for toxic. They are told by their least shingle hash.
+    for toxic. They must agree on several least shingle hashes, since one may lie in a passage that many texts share.
+    Redundant stems don't count towards ``max_terms``.
     """
-    sketch = text_function(labelled.sparkSession, _least_shingle, "long")
+    sketch = text_function(labelled.sparkSession, _sketch, "long")
     originals = labelled.groupBy(sketch("text").alias("sketch"), "toxic").agg(F.min("text").alias("text"))
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
     counted = map_texts(originals.drop("sketch"), count_terms, schema, limit=4 << 20)
@@ -73,16 +75,20 @@ def learn_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     # The evidence is a log-likelihood ratio. Among n terms, chance alone reaches about ln(n).
     telling = terms.withColumn("evidence", F.col("uses") * divergence).where(F.col("evidence") > log(terms.count() + 1))
     likely = telling.where(share >= max(base, min(rule.uses for rule in RULES.values())))
-    return _sort_into_lexicons(likely.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    needed = _without_covered_stems(likely)
+    return _sort_into_lexicons(needed.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
 
 
-def _sort_into_lexicons(terms: list[Row]) -> dict[str, list[str]]:
-    longer: Counter[str] = Counter()
-    for row in terms:
-        spelling = row.term.removesuffix("*")
-        for stem in {f"{spelling[:length]}*" for length in STEM_LENGTHS if length <= len(spelling)} - {row.term}:
-            longer[stem] = max(longer[stem], row.toxic_uses)
-    needed = [row for row in terms if longer[row.term] < _COVERED * row.toxic_uses]
+def _without_covered_stems(terms: DataFrame) -> DataFrame:
+    spelling = F.replace("term", F.lit("*"))
+    stems = [F.when(F.length(spelling) >= n, F.concat(spelling.substr(1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    covering = terms.withColumn("stem", F.explode(F.array(*stems))).where("stem <> term")
+    longer = covering.groupBy(F.col("stem").alias("term")).agg(F.max("toxic_uses").alias("longer"))
+    is_needed = F.coalesce("longer", F.lit(0)) < _COVERED * F.col("toxic_uses")
+    return terms.join(longer, "term", "left").where(is_needed).drop("longer")
+
+
+def _sort_into_lexicons(needed: list[Row]) -> dict[str, list[str]]:
     return {
         name: [row.term for row in needed if row.toxic_uses >= uses * row.uses and row.toxic_texts >= texts * row.texts]
         for name, (uses, texts) in RULES.items()
@@ -113,8 +119,11 @@ def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _least_shingle(texts: pa.Array) -> pa.Array:
+def _sketch(texts: pa.Array) -> pa.Array:
+    """One number per text that stands for all of its least shingle hashes."""
     counts, hashes = split_words(texts, ALPHANUMERIC).shingle_hashes(5)
-    least = np.zeros(len(counts), np.uint64)
-    least[counts > 0] = np.minimum.reduceat(hashes, offsets_of(counts)[:-1][counts > 0])
-    return pa.array(least.astype(np.int64))
+    sketches, starts = np.zeros(len(counts), np.uint64), offsets_of(counts)[:-1][counts > 0]
+    for _ in range(_LEAST_HASHES):
+        sketches[counts > 0] ^= np.minimum.reduceat(hashes, starts)
+        sketches, hashes = mix(sketches), mix(hashes)
+    return pa.array(sketches.astype(np.int64))
