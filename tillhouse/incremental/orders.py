@@ -3,15 +3,20 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.currency.rates import latest_rate
 from tillhouse.functions.dates import in_date_range, month_labels
+from tillhouse.functions.keys import packed, surrogate_key, unpacked
 from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.declarations import ORDERS
+from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.orders import by_merge_period, by_order_month, order_rows, possible_periods
 from tillhouse.models.staging import surviving_deliveries
-from tillhouse.operators.compare import count_differences
+from tillhouse.operators.compare import count_differences, doubtful_keys
+from tillhouse.operators.joins import sparse_lookup
 from tillhouse.operators.merge import upsert_columns
+from tillhouse.operators.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,6 +27,7 @@ MONTHLY_ORDERS_TABLE = "master.orders_by_month"
 UPDATED_COLUMNS = ("order_status", "original_final_price", "dbt_updated_at")
 
 _KEY = "order_master_id"
+_HASH_KEYS = (_KEY, "source_transaction_id", "user_master_id", "product_master_id")
 
 
 def load_orders(
@@ -30,18 +36,25 @@ def load_orders(
     """Merge the new loads into the stored fact, one row per order, and return the table."""
     table = warehouse.table(MERGED_ORDERS_TABLE, by_merge_period(warehouse.spark))
     window = pending_loads(table, staged, before)
+    if not window.is_due:
+        return table.read()
     lines = staged.where(window.holds())
-    batch = ORDERS.conform(order_rows(surviving_deliveries(lines), latest_rate(rates), run_time))
+    batch = ORDERS.conform(order_rows(gathered_transactions(lines), latest_rate(rates), run_time))
     if window.is_first:
-        table.replace(batch, **window.mark)
-    elif window.is_due:
-        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=possible_periods(table, lines), **window.mark)
+        table.gathered().replace(batch, **window.mark)
+    else:
+        within = possible_periods(table, lines)
+        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=within, gathered=True, **window.mark)
     return table.read()
 
 
-def store_by_month(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Replace the copy of the fact that has one folder per order month, and return it."""
-    return warehouse.table(MONTHLY_ORDERS_TABLE, by_order_month()).replace(orders)
+def store_by_month(warehouse: Warehouse, orders: DataFrame, gathered: bool = False) -> DataFrame:
+    """Replace the copy of the fact that has one folder per order month, and return it.
+
+    Orders that are ``gathered`` by month already aren't shuffled.
+    """
+    table = warehouse.table(MONTHLY_ORDERS_TABLE, by_order_month())
+    return (table.gathered() if gathered else table).replace(orders)
 
 
 def orders_between(table: Table, start: date, end: date) -> DataFrame:
@@ -54,8 +67,20 @@ def orders_between(table: Table, start: date, end: date) -> DataFrame:
 def drift_from_rebuild(merged: DataFrame, staged: DataFrame, rates: DataFrame) -> DataFrame:
     """Per column, the merged orders that a rebuild from ``staged`` would give another value.
 
-    Merges keep what was first inserted, so later corrections and new rates pile up until the next rebuild.
+    Merges keep what was first inserted, so later corrections and new rates pile up until the next rebuild. Every
+    delivery is held against its stored order; where any differs, the order is rebuilt and compared column by column.
     """
-    rebuilt = order_rows(surviving_deliveries(staged), latest_rate(rates), datetime.min)
+    rate = latest_rate(rates)
     compared = [name for name in ORDERS.columns if name not in (_KEY, "dbt_processed_at", "dbt_updated_at")]
-    return count_differences(merged, rebuilt, _KEY, compared)
+
+    def narrow(orders: DataFrame) -> DataFrame:
+        return orders.withColumns({name: packed(name) for name in _HASH_KEYS})
+
+    stored, lines = narrow(merged), staged.withColumn(_KEY, packed(surrogate_key("transaction_id")))
+    doubtful = materialize(doubtful_keys(stored, narrow(order_rows(staged, rate, datetime.min)), _KEY, compared))
+    agreeing = merged.count() - doubtful.where("is_stored").count()
+    stored, lines = (sparse_lookup(rows, doubtful.select(_KEY), [_KEY], "semi") for rows in (stored, lines))
+    rebuilt = narrow(order_rows(surviving_deliveries(lines), rate, datetime.min))
+    return count_differences(stored, rebuilt, _KEY, compared).withColumns(
+        {"compared_rows": F.col("compared_rows") + agreeing, "example_key": unpacked("example_key")}
+    )

@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from tillhouse.operators.merge import side_by_side
 
 
+def doubtful_keys(stored: DataFrame, candidates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The keys that one side lacks, or of whose candidate rows any differs from the stored one, with ``is_stored``.
+
+    For every other key the stored row is right, whichever candidate counts. Of each row only the key and a 128-bit
+    fingerprint are shuffled.
+    """
+    # The hash skips nulls, so it is told where they stand.
+    content = [*columns, *map(F.isnull, columns)]
+    halves = {name: F.xxhash64(F.lit(name), *content) for name in ("high", "low")}
+
+    def prints(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.withColumns(halves).select(key, *halves, F.lit(is_stored).alias("side"))
+
+    high, low, one_sided = (F.min(name) == F.max(name) for name in (*halves, "side"))
+    both = prints(stored, True).unionByName(prints(candidates, False))
+    judged = both.groupBy(key).agg(F.max("side").alias("is_stored"), (high & low & ~one_sided).alias("agree"))
+    return judged.where(~F.col("agree")).drop("agree")
+
+
 def count_differences(stored: DataFrame, expected: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per column, the keys whose values differ, with the least of them as an example.
 
