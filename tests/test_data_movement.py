@@ -1,10 +1,15 @@
 """What the jobs shuffle and write, which must stay a small multiple of their input. All rows are made up."""
 
+from datetime import datetime
 from unittest.mock import patch
 
-from tests.support import RUN_TIME, frame, md5, mergeable, staged, values
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.support import RUN_TIME, frame, md5, mergeable, physical_plan, staged, values
 from tillhouse.incremental import orders as merged_orders
-from tillhouse.sources.inputs import RATES
+from tillhouse.incremental.exports import capture_export
+from tillhouse.sources.inputs import PURCHASES, RATES
 
 
 def test_the_drift_audit_moves_whole_orders_only_where_a_delivery_differs(spark, warehouse, either_size):
@@ -18,3 +23,24 @@ def test_the_drift_audit_moves_whole_orders_only_where_a_delivery_differs(spark,
     key = {user: md5(md5(f"{user}-p1-15-03-2024-90.00")) for user in ("u0", "u1", "new")}
     assert drift == [("discount_percentage", 21, 1, key["u1"]), ("order_master_id", 21, 2, min(key["u0"], key["new"]))]
     assert [rows.count() for rows in compare.call_args.args[:2]] == [3, 3]
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """Gives the plans of the test's writes to paths that contain a text."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        writes.append((path, physical_plan(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return lambda text: [plan for path, plan in writes if text in path]
+
+
+def test_exports_are_compared_on_packed_ids(spark, warehouse, write_plans):
+    capture_export(warehouse, frame(spark, PURCHASES, {}), datetime(2024, 7, 1))
+    log = capture_export(warehouse, frame(spark, PURCHASES, {}, {}), RUN_TIME)
+    key = md5("u1-p1-15-03-2024-90.00")
+    assert values(log, "transaction_id", "change_type") == [(key, "INSERT"), (key, "UPDATE")]
+    assert write_plans("/export_changes/")[-1].count("unhex(transaction_id") == 2
