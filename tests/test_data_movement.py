@@ -5,11 +5,14 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, frame, md5, mergeable, physical_plan, staged, values
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
+from tillhouse.operators.merge import merge_into
 from tillhouse.sources.inputs import PURCHASES, RATES
+from tillhouse.sources.tables import Partition
 
 
 def test_the_drift_audit_moves_whole_orders_only_where_a_delivery_differs(spark, warehouse, either_size):
@@ -44,3 +47,17 @@ def test_exports_are_compared_on_packed_ids(spark, warehouse, write_plans):
     key = md5("u1-p1-15-03-2024-90.00")
     assert values(log, "transaction_id", "change_type") == [(key, "INSERT"), (key, "UPDATE")]
     assert write_plans("/export_changes/")[-1].count("unhex(transaction_id") == 2
+
+
+def test_a_merge_of_many_keys_leaves_most_other_rows_out_of_its_join(spark, warehouse, large_data_settings):
+    table, joined = warehouse.table("test.rows", Partition("half", (F.col("id") % 2).cast("string"))), []
+    table.replace(spark.range(2000).withColumn("state", F.lit("old")))
+
+    def combine(stored, batch):
+        joined.append(stored.count())
+        return stored.join(batch, "id", "anti").unionByName(batch)
+
+    merge_into(table, spark.range(0, 2100, 21).withColumn("state", F.lit("new")), "id", combine)
+    expected = dict.fromkeys(range(2000), "old") | dict.fromkeys(range(0, 2100, 21), "new")
+    assert values(table.read()) == sorted(expected.items())
+    assert 96 <= max(joined) < 200
