@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, frame, md5, mergeable, physical_plan, staged, values
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
+from tillhouse.models.products import build_products
+from tillhouse.models.users import build_users
 from tillhouse.operators.merge import merge_into
 from tillhouse.sources.inputs import PURCHASES, RATES
 from tillhouse.sources.tables import Partition
@@ -61,3 +63,12 @@ def test_a_merge_of_many_keys_leaves_most_other_rows_out_of_its_join(spark, ware
     expected = dict.fromkeys(range(2000), "old") | dict.fromkeys(range(0, 2100, 21), "new")
     assert values(table.read()) == sorted(expected.items())
     assert 96 <= max(joined) < 200
+
+
+def test_dimensions_shuffle_ordinary_keys_once_and_count_hot_ones_exactly(spark):
+    busy = [{"user_id": "guest", "product_id": "hit", "final_price_rs": n % 500} for n in range(1000)]
+    lines = staged(spark, *busy, {}, {}, {"final_price_rs": 10}, {"user_id": "u2"})
+    users, products = build_users(lines, RUN_TIME), build_products(lines, RUN_TIME)
+    assert all(physical_plan(rows).count("REPARTITION_BY_NUM") == 1 for rows in (users, products))
+    assert values(users, "source_user_id", "total_orders") == [("GUEST", 500), ("U1", 2), ("U2", 1)]
+    assert values(products, "source_product_id", "times_sold", "unique_customers") == [("HIT", 500, 1), ("P1", 3, 2)]

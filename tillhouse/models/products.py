@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import rounded_mean
 from tillhouse.models.declarations import SOURCE_SYSTEM
+from tillhouse.models.staging import with_packed_ids
+from tillhouse.operators.joins import partition_unless_hot
 
 
 def build_products(staged: DataFrame, run_time: datetime) -> DataFrame:
@@ -18,18 +20,21 @@ def build_products(staged: DataFrame, run_time: datetime) -> DataFrame:
     rows with one key, which the uniqueness tests report. The mean discount is rounded to two decimals and
     then to a whole percent.
     """
-    # One aggregation with both distinct counts would triple every line, with all its columns, before the shuffle.
-    # These two are narrow, and they end up partitioned alike, so joining them shuffles nothing.
     listing = ["product_id", "category"]
-    sales = staged.groupBy(listing).agg(F.count_distinct("transaction_id").alias("times_sold"))
-    buying = staged.groupBy(listing).agg(
+    buying = (
         F.count_distinct("user_id").alias("unique_customers"),
         rounded_mean("price").alias("avg_price"),
         F.zeroifnull(F.round(rounded_mean("discount_percentage")).cast("long")).alias("avg_discount_pct"),
         F.min("purchase_date").alias("first_sold_date"),
         F.max("purchase_date").alias("last_sold_date"),
     )
-    metrics = sales.join(buying, listing, "left")
+    # One aggregation with both distinct counts would triple every line, with all its columns, before the shuffle.
+    # So the sales of an ordinary product are numbered in its task, and those of a best seller are counted apart.
+    ordinary, hot = partition_unless_hot(with_packed_ids(staged), listing)
+    sale = F.dense_rank().over(Window.partitionBy(listing).orderBy("transaction_id")).cast("long")
+    metrics = ordinary.withColumn("sale", sale).groupBy(listing).agg(F.max("sale").alias("times_sold"), *buying)
+    hot_sales = hot.groupBy(listing).agg(F.count_distinct("transaction_id").alias("times_sold"))
+    metrics = metrics.unionByName(hot_sales.join(hot.groupBy(listing).agg(*buying), listing, "left"))
     return metrics.select(
         surrogate_key("product_id").alias("product_master_id"),
         F.col("product_id").alias("source_product_id"),
