@@ -1,20 +1,23 @@
 """What the jobs shuffle and write, which must stay a small multiple of their input. All rows are made up."""
 
+import re
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN_TIME, frame, md5, mergeable, physical_plan, staged, values
+from tests.support import RUN_TIME, arrow_table, frame, md5, mergeable, physical_plan, staged, values
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
 from tillhouse.models.products import build_products
 from tillhouse.models.users import build_users
 from tillhouse.operators.merge import merge_into
-from tillhouse.sources.inputs import PURCHASES, RATES
+from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, stream_input
 from tillhouse.sources.tables import Partition
+from tillhouse.streaming.masters import live_orders, maintain_orders
 
 
 def test_the_drift_audit_moves_whole_orders_only_where_a_delivery_differs(spark, warehouse, either_size):
@@ -72,3 +75,23 @@ def test_dimensions_shuffle_ordinary_keys_once_and_count_hot_ones_exactly(spark)
     assert all(physical_plan(rows).count("REPARTITION_BY_NUM") == 1 for rows in (users, products))
     assert values(users, "source_user_id", "total_orders") == [("GUEST", 500), ("U1", 2), ("U2", 1)]
     assert values(products, "source_product_id", "times_sold", "unique_customers") == [("HIT", 500, 1), ("P1", 3, 2)]
+
+
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def shuffles_orders(plan):
+    return any("source_transaction_id" in columns for columns in shuffled_columns(plan))
+
+
+def test_streamed_orders_are_made_in_the_task_that_writes_them(spark, warehouse, tmp_path, write_plans):
+    (tmp_path / "raw").mkdir()
+    pq.write_table(arrow_table(PURCHASES, [{}, {}, {"user_id": "u2"}]), tmp_path / "raw" / "a.parquet")
+    raw = stream_input(spark, str(tmp_path / "raw"), PURCHASES)
+    rates, requests = frame(spark, RATES, {}), frame(spark, DELETION_REQUESTS)
+    maintain_orders(warehouse, raw, lambda: rates, lambda: requests).awaitTermination()
+    (plan,) = write_plans("/live/orders/")
+    assert live_orders(warehouse).count() == 2 and not shuffles_orders(plan)
