@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, arrow_table, frame, md5, mergeable, physical_plan, staged, values
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
+from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.products import build_products
+from tillhouse.models.staging import surviving_deliveries
 from tillhouse.models.users import build_users
 from tillhouse.operators.merge import merge_into
+from tillhouse.session import MAX_GROUP_ROWS, overridden
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, stream_input
 from tillhouse.sources.tables import Partition
 from tillhouse.streaming.masters import live_orders, maintain_orders
@@ -95,3 +98,22 @@ def test_streamed_orders_are_made_in_the_task_that_writes_them(spark, warehouse,
     maintain_orders(warehouse, raw, lambda: rates, lambda: requests).awaitTermination()
     (plan,) = write_plans("/live/orders/")
     assert live_orders(warehouse).count() == 2 and not shuffles_orders(plan)
+
+
+def test_a_load_shuffles_its_lines_once_and_its_orders_never(spark, warehouse, write_plans):
+    merged_orders.load_orders(warehouse, mergeable(spark, {}, {}, {"user_id": "u2"}), frame(spark, RATES, {}), RUN_TIME)
+    (plan,) = write_plans("/merged_orders/")
+    assert sum("transaction_id" in columns for columns in shuffled_columns(plan)) == 1 and not shuffles_orders(plan)
+
+
+@pytest.mark.parametrize("copies", [2, 3000])
+def test_neither_a_busy_day_nor_the_copies_of_a_line_are_gathered_in_one_task(spark, copies):
+    day = [{"user_id": f"u{n}"} for n in range(3000)]
+    lines = mergeable(spark, *day, *[{}] * copies, {"purchase_date": "soon"}, {"purchase_date": "01-01-1970"})
+    with overridden(spark, {MAX_GROUP_ROWS: "500"}):
+        gathered = gathered_transactions(lines)
+    assert values(gathered) == values(surviving_deliveries(lines))
+    if copies > 500:
+        assert "REBALANCE" in physical_plan(gathered)
+    else:
+        assert max(values(gathered.groupBy(F.spark_partition_id()).count(), "count")) < 1200
