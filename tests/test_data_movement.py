@@ -17,6 +17,8 @@ from tillhouse.models.products import build_products
 from tillhouse.models.staging import surviving_deliveries
 from tillhouse.models.users import build_users
 from tillhouse.operators.merge import merge_into
+from tillhouse.quality.checks import Unique
+from tillhouse.quality.runner import run_checks
 from tillhouse.session import MAX_GROUP_ROWS, overridden
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, stream_input
 from tillhouse.sources.tables import Partition
@@ -117,3 +119,11 @@ def test_neither_a_busy_day_nor_the_copies_of_a_line_are_gathered_in_one_task(sp
         assert "REBALANCE" in physical_plan(gathered)
     else:
         assert max(values(gathered.groupBy(F.spark_partition_id()).count(), "count")) < 1200
+
+
+def test_uniqueness_is_counted_on_packed_keys_without_confusing_other_texts(spark):
+    key = "61" * 15 + "6a"
+    texts = [key, key.upper(), bytes.fromhex(key).decode(), f"{key}\n", "", md5("x"), md5("x"), "é", "é", None, None]
+    rows = spark.createDataFrame([(text,) for text in texts], "code string")
+    results = run_checks({"codes": rows}, {"codes": [Unique("code")]})
+    assert values(results, "failures") == [2] and "unhex" in physical_plan(results)

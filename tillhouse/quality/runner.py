@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.grading import ERROR, PASS, WARN
+from tillhouse.functions.keys import countable
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.joins import flag_known
 from tillhouse.quality.checks import AcceptedValues, Check, Condition, Relationship, Suite, Unique
@@ -88,7 +89,8 @@ def _failing_values(models: Mapping[str, DataFrame], tests: list[_Test]) -> list
         for model, own in _by_model(tests).items()
     ]
     is_unique_test = F.col("id").isin([t.id for t in tests if isinstance(t.check, Unique)])
-    values = union_all(tested).where(F.col("value").isNotNull()).groupBy("id", "value").count()
+    value = F.col("value")
+    values = union_all(tested).where(value.isNotNull()).groupBy("id", countable(value)).count()
     return [values.groupBy("id").agg(F.count_if(~is_unique_test | (F.col("count") > 1)).alias("failures"))]
 
 
