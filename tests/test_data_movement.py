@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN_TIME, arrow_table, frame, md5, mergeable, physical_plan, staged, values
+from tests.support import RUN_TIME, arrow_table, frame, md5, mergeable, physical_plan, staged, values, write_inputs
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
+from tillhouse.jobs import JOBS
 from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import surviving_deliveries
@@ -127,3 +128,17 @@ def test_uniqueness_is_counted_on_packed_keys_without_confusing_other_texts(spar
     rows = spark.createDataFrame([(text,) for text in texts], "code string")
     results = run_checks({"codes": rows}, {"codes": [Unique("code")]})
     assert values(results, "failures") == [2] and "unhex" in physical_plan(results)
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """A data folder with 200 purchases of as many products, and a refund of the first."""
+    lines = [{"product_id": f"p{n}", "purchase_date": f"15-0{3 + n % 2}-2024"} for n in range(200)]
+    refund = {"event_id": 1, "product_id": "p0", "new_final_price": "0", "loaded_at": "2024-05-02"}
+    return write_inputs(tmp_path / "shop", raw_ecommerce_data=lines, exchange_rates=[{}], order_status_events=[refund])
+
+
+def test_the_published_fact_is_gathered_by_month_before_it_gets_its_keys(spark, shop, write_plans):
+    JOBS["catalog_publish"](spark, shop)
+    (plan,) = write_plans("/master_orders/")
+    assert "REBALANCE" in plan and not shuffles_orders(plan)

@@ -10,7 +10,7 @@ from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.orders import build_orders, by_order_month
 from tillhouse.models.products import build_products
 from tillhouse.models.users import build_users
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import sparse_lookup
 from tillhouse.operators.parallel import concurrently
 from tillhouse.privacy.deletion import publish_masked_users, refuse_deleted, stored_deletions
 from tillhouse.sources.warehouse import Warehouse
@@ -34,9 +34,9 @@ def publish_masters(
         lambda: publish_masked_users(warehouse, build_users(staged, run_time), requests, run_time),
         lambda: PRODUCTS.publish(warehouse, build_products(staged, run_time)),
     )
-    orders = build_orders(staged, users, products, latest_rate(rates), run_time)
+    orders = build_orders(staged, users, products, latest_rate(rates), run_time, by_month)
     if (deletions := stored_deletions(warehouse)) is not None:
-        orders = lookup(orders, deletions.select("user_master_id"), ["user_master_id"], "anti")
-    partition = by_order_month() if by_month else None
+        orders = sparse_lookup(orders, deletions.select("user_master_id"), ["user_master_id"], "anti")
+    partition = by_order_month().gathered() if by_month else None
     stored = ORDERS.publish(warehouse, orders, partial(refuse_deleted, warehouse), partition)
     return {USERS.name: users, PRODUCTS.name: products, ORDERS.name: stored}
