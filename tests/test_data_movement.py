@@ -10,13 +10,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, arrow_table, frame, md5, mergeable, physical_plan, staged, values, write_inputs
+from tillhouse.currency.rates import no_rate
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
 from tillhouse.jobs import JOBS
 from tillhouse.models.gathering import gathered_transactions
+from tillhouse.models.orders import build_orders
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import surviving_deliveries
 from tillhouse.models.users import build_users
+from tillhouse.operators import joins
 from tillhouse.operators.merge import merge_into
 from tillhouse.quality.checks import Unique
 from tillhouse.quality.runner import run_checks
@@ -142,3 +145,27 @@ def test_the_published_fact_is_gathered_by_month_before_it_gets_its_keys(spark,
     JOBS["catalog_publish"](spark, shop)
     (plan,) = write_plans("/master_orders/")
     assert "REBALANCE" in plan and not shuffles_orders(plan)
+
+
+@pytest.fixture
+def shuffled_joins(large_data_settings):
+    """Gives the two sides of the test's shuffled lookups whose facts have a column."""
+    with patch.object(joins, "salted_join", wraps=joins.salted_join) as join:
+        yield lambda column: [call.args[:2] for call in join.call_args_list if column in call.args[0].columns]
+
+
+def test_only_lines_that_the_stored_products_change_are_shuffled(spark, shuffled_joins):
+    usual = [{"product_id": f"p{n}"} for n in range(100)]
+    twice, moved, unknown = ({"product_id": name, "price_rs": n} for n, name in enumerate(["twice", "moved", "new"]))
+    earlier = staged(spark, *usual, twice, twice | {"category": "Toys"}, moved | {"category": "Sports"})
+    users, products = build_users(earlier, RUN_TIME), build_products(earlier, RUN_TIME)
+    orders = build_orders(staged(spark, *usual, twice, moved, unknown), users, products, no_rate(), RUN_TIME)
+    assert values(orders, "original_price", "product_category", "product_master_id") == [
+        (0, "BOOKS", md5("TWICE")),
+        (0, "TOYS", md5("TWICE")),
+        (1, "SPORTS", md5("MOVED")),
+        (2, None, None),
+        *sorted((100, "BOOKS", md5(f"P{n}")) for n in range(100)),
+    ]
+    ((lines, _),) = shuffled_joins("price")
+    assert lines.count() < 10
