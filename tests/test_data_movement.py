@@ -169,3 +169,8 @@ def test_only_lines_that_the_stored_products_change_are_shuffled(spark, shuffled
     ]
     ((lines, _),) = shuffled_joins("price")
     assert lines.count() < 10
+
+
+def test_orders_that_await_their_dimensions_are_stored_without_a_shuffle(spark, shop, write_plans):
+    JOBS["late_dimension_repair"](spark, shop)
+    assert not shuffles_orders(write_plans("/orders_with_orphans/")[0])

@@ -22,8 +22,9 @@ from tillhouse.incremental.orders import drift_from_rebuild, load_orders, store_
 from tillhouse.incremental.repair import early_orders_table, orders_with_orphans, repair_orphans
 from tillhouse.incremental.statuses import track_statuses
 from tillhouse.incremental.users import describe_changes, refresh_users
+from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.orders import by_order_month, member_keys, read_orders
-from tillhouse.models.staging import read_for_merging, read_staged, read_transactions
+from tillhouse.models.staging import read_for_merging, read_staged
 from tillhouse.operators.parallel import concurrently
 from tillhouse.operators.scratch import materialize
 from tillhouse.sources.inputs import RATES, STATUS_EVENTS, read_input
@@ -175,6 +176,7 @@ def late_dimension_repair(
 
     table = early_orders_table(Warehouse(spark, output_dir))
     if not table.exists():
-        transactions = materialize(read_transactions(spark, data_dir))
-        table.replace(orders_with_orphans(transactions, *dimensions(dimensions_built_at), no_rate(), run_time))
+        transactions = materialize(gathered_transactions(read_for_merging(spark, data_dir)))
+        orders = orders_with_orphans(transactions, *dimensions(dimensions_built_at), no_rate(), run_time)
+        table.gathered().replace(orders)
     return repair_orphans(table, *dimensions(caught_up_at))
