@@ -14,11 +14,13 @@ from tillhouse.currency.rates import no_rate
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
 from tillhouse.jobs import JOBS
+from tillhouse.models.declarations import ORDERS
 from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.orders import build_orders
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import surviving_deliveries
 from tillhouse.models.users import build_users
+from tillhouse.monitoring.models import Outlines
 from tillhouse.operators import joins
 from tillhouse.operators.merge import merge_into
 from tillhouse.quality.checks import Unique
@@ -174,3 +176,11 @@ def test_only_lines_that_the_stored_products_change_are_shuffled(spark, shuffled
 def test_orders_that_await_their_dimensions_are_stored_without_a_shuffle(spark, shop, write_plans):
     JOBS["late_dimension_repair"](spark, shop)
     assert not shuffles_orders(write_plans("/orders_with_orphans/")[0])
+
+
+def test_the_duplicate_monitor_joins_no_line_of_a_product_with_one_listing(spark, shuffled_joins):
+    lines = staged(spark, *[{"product_id": f"p{n}"} for n in range(100)], {"category": "Toys"})
+    rates = Outlines.of(lines).duplicate_rates().where(F.col("model") == ORDERS.name)
+    assert values(rates, "row_count", "distinct_keys") == [(103, 100)]
+    ((joined, _),) = shuffled_joins("price")
+    assert joined.count() < 10

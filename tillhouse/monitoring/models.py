@@ -9,7 +9,7 @@ from tillhouse.currency.rates import latest_rate, no_rate
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.orders import orders_per_listing
-from tillhouse.models.staging import STAGING
+from tillhouse.models.staging import STAGING, with_packed_ids
 from tillhouse.monitoring.monitors import null_rate_drift, repeated_keys
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.parallel import concurrently
@@ -45,7 +45,7 @@ class Outlines(NamedTuple):
         return cls(staged, users, products.withColumn("product_master_id", surrogate_key("source_product_id")))
 
     def null_drifts(self, rates: DataFrame) -> DataFrame:
-        orders = orders_per_listing(self.staged, self.products, latest_rate(rates), YEAR_END_RUN)
+        orders = orders_per_listing(self.staged, self.products, latest_rate(rates), YEAR_END_RUN, own_products=True)
         models = {
             ORDERS.name: orders.withColumnRenamed("source_loaded_at", "loaded_at"),
             USERS.name: self.users,
@@ -54,10 +54,11 @@ class Outlines(NamedTuple):
         return union_all(null_rate_drift(name, models[name], "loaded_at", WATCHED_COLUMNS[name]) for name in models)
 
     def duplicate_rates(self) -> DataFrame:
-        orders = orders_per_listing(self.staged, self.products, no_rate(), YEAR_END_RUN)
+        lines = with_packed_ids(self.staged)
+        orders = orders_per_listing(lines, self.products, no_rate(), YEAR_END_RUN, own_products=True)
         return union_all(
             [
-                repeated_keys(STAGING, self.staged, "transaction_id"),
+                repeated_keys(STAGING, lines, "transaction_id"),
                 repeated_keys(USERS.name, self.users, "source_user_id"),
                 repeated_keys(PRODUCTS.name, self.products, "source_product_id"),
                 repeated_keys(ORDERS.name, orders, "source_transaction_id"),
