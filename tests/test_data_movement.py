@@ -184,3 +184,9 @@ def test_the_duplicate_monitor_joins_no_line_of_a_product_with_one_listing(spark
     assert values(rates, "row_count", "distinct_keys") == [(103, 100)]
     ((joined, _),) = shuffled_joins("price")
     assert joined.count() < 10
+
+
+def test_stray_events_are_sought_only_among_orders_that_an_event_may_name(spark, shop, shuffled_joins):
+    assert JOBS["storefront_orders"](spark, shop).count() == 200
+    (orders,) = [known for _, known in shuffled_joins("event_id")]
+    assert 1 <= orders.count() < 10

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.currency.conversion import clean_currency, stage_regional
 from tillhouse.currency.rates import SOURCE_CURRENCY, with_rate_to_gbp
-from tillhouse.functions.keys import surrogate_key
+from tillhouse.functions.keys import surrogate_key, unpacked
 from tillhouse.functions.money import TOTAL, convert
 from tillhouse.incremental.events import EVENT_ORDER, key_events
 from tillhouse.models.orders import COMPLETED
-from tillhouse.models.staging import SURVIVOR_ORDER
+from tillhouse.models.staging import SURVIVOR_ORDER, with_packed_ids
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve
 from tillhouse.sources.inputs import PURCHASES, REGIONAL_EVENTS, REGIONAL_PURCHASES, STATUS_EVENTS, read_input
 from tillhouse.sources.warehouse import Warehouse
 
@@ -72,9 +72,9 @@ def valued(states: DataFrame, rates: DataFrame) -> DataFrame:
 
 def current_orders(facts: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per storefront and transaction. Lines and events meet in one aggregate, so nothing is joined."""
-    return valued(facts.groupBy(ORDER_KEY).agg(*in_force()), rates).select(
+    return valued(with_packed_ids(facts).groupBy(ORDER_KEY).agg(*in_force()), rates).select(
         "storefront",
-        surrogate_key("transaction_id").alias("order_master_id"),
+        surrogate_key(unpacked("transaction_id")).alias("order_master_id"),
         surrogate_key("delivery.user_id").alias("user_master_id"),
         surrogate_key("delivery.product_id").alias("product_master_id"),
         F.col("purchase_date").alias("order_date"),
@@ -94,7 +94,8 @@ def publish_storefront_orders(warehouse: Warehouse, facts: DataFrame, rates: Dat
     def put_aside(orders: DataFrame) -> None:
         key = ["storefront", "order_master_id"]
         events = facts.where(F.col("event").isNotNull()).withColumn("order_master_id", surrogate_key("transaction_id"))
-        stray = lookup(events.select(*key, "event.*", "loaded_at"), orders.select(key), key, "anti")
+        named, _ = sieve(events, key)(orders.select(key))
+        stray = lookup(events.select(*key, "event.*", "loaded_at"), named, key, "anti")
         warehouse.table(STRAY_EVENTS_TABLE).replace(stray.distinct())
 
     return warehouse.table(STOREFRONT_ORDERS_TABLE).replace(current_orders(facts, rates), put_aside)
