@@ -24,6 +24,7 @@ from tillhouse.monitoring.models import Outlines
 from tillhouse.operators import joins
 from tillhouse.operators.merge import merge_into
 from tillhouse.quality.checks import Unique
+from tillhouse.quality.gate import submit
 from tillhouse.quality.runner import run_checks
 from tillhouse.session import MAX_GROUP_ROWS, overridden
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, stream_input
@@ -190,3 +191,16 @@ def test_stray_events_are_sought_only_among_orders_that_an_event_may_name(spark,
     assert JOBS["storefront_orders"](spark, shop).count() == 200
     (orders,) = [known for _, known in shuffled_joins("event_id")]
     assert 1 <= orders.count() < 10
+
+
+def codecs(folder):
+    """The compression of the Parquet files below a folder."""
+    footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_the_gate_stores_hash_keys_compressed(spark, warehouse, tmp_path):
+    lines = staged(spark, {})
+    orders = build_orders(lines, build_users(lines, RUN_TIME), build_products(lines, RUN_TIME), no_rate(), RUN_TIME)
+    submit(warehouse, ORDERS, orders, "candidate")
+    assert codecs(tmp_path / "warehouse") == {"ZSTD"}
