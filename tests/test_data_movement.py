@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from decimal import Decimal
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -211,3 +212,9 @@ def test_orders_by_month_are_neither_shuffled_nor_scattered(spark, shop, tmp_pat
     (plan,) = write_plans("/orders_by_month/")
     assert values(months, "order_month", "orders") == [("2024-03", 100), ("2024-04", 100)]
     assert not shuffles_orders(plan) and len(list((tmp_path / "out").rglob("part-*.parquet"))) == 2
+
+
+def test_closes_follow_an_order_by_its_packed_id(spark, shop, write_plans):
+    ledger = JOBS["monthly_revenue_close"](spark, shop, None, [datetime(2024, 5, 1), datetime(2024, 6, 1)])
+    assert values(ledger.where("order_month = '2024-03'"), "posted_gbp") == [Decimal("-67.50"), Decimal("6750.00")]
+    assert "unhex" in write_plans("/revenue_closes/")[0]

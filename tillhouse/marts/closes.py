@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant, loaded_before, month_label
 from tillhouse.functions.money import TOTAL
 from tillhouse.marts.storefronts import ORDER_KEY, in_force, valued
+from tillhouse.models.staging import with_packed_ids
 from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.versions import runs_due
 from tillhouse.sources.warehouse import Warehouse
@@ -19,6 +20,8 @@ _ACCOUNT = ["storefront", "order_month"]
 # What a close carries forward, and what it only counts for itself.
 _BALANCES = ("orders", "unconverted_orders", "balance_gbp")
 _COUNTS = ("new_orders", "restated_orders")
+# Deliveries of different closes differ in their load time, so the first two fields rank them. The rest value them.
+_CARRIED = ("has_currency", "loaded_at", "purchase_date", "final_price", "currency")
 
 
 def close_revenue(warehouse: Warehouse, facts: DataFrame, rates: DataFrame, closes: Sequence[datetime]) -> DataFrame:
@@ -44,7 +47,9 @@ def close_revenue(warehouse: Warehouse, facts: DataFrame, rates: DataFrame, clos
 def _balances(facts: DataFrame, rates: DataFrame, closes: Sequence[datetime]) -> DataFrame:
     """Each storefront and order month at each close, summed up from the few closes at which an order changes."""
     first_close = F.coalesce(*[F.when(loaded_before(moment), number) for number, moment in enumerate(closes)])
-    news = facts.where(loaded_before(closes[-1])).groupBy(*ORDER_KEY, first_close.alias("close")).agg(*in_force())
+    known, delivery = with_packed_ids(facts.where(loaded_before(closes[-1]))), F.col("delivery")
+    narrow = F.when(delivery.isNotNull(), F.struct(*[delivery[name].alias(name) for name in _CARRIED]))
+    news = known.groupBy(*ORDER_KEY, first_close.alias("close")).agg(*in_force()).withColumn("delivery", narrow)
     history = Window.partitionBy(ORDER_KEY).orderBy("close")
     states = valued(news.withColumns({name: F.max(name).over(history) for name in ("delivery", "event")}), rates)
     state = F.struct(month_label("purchase_date").alias("order_month"), "net_gbp")
