@@ -218,3 +218,8 @@ def test_closes_follow_an_order_by_its_packed_id(spark, shop, write_plans):
     ledger = JOBS["monthly_revenue_close"](spark, shop, None, [datetime(2024, 5, 1), datetime(2024, 6, 1)])
     assert values(ledger.where("order_month = '2024-03'"), "posted_gbp") == [Decimal("-67.50"), Decimal("6750.00")]
     assert "unhex" in write_plans("/revenue_closes/")[0]
+
+
+def test_customer_values_are_reduced_on_packed_ids(spark, shop, write_plans):
+    assert values(JOBS["net_customer_value"](spark, shop), "transactions", "net_gbp") == [(200, Decimal("13432.50"))]
+    assert any("unhex" in plan for plan in write_plans("/rows"))
