@@ -223,3 +223,9 @@ def test_closes_follow_an_order_by_its_packed_id(spark, shop, write_plans):
 def test_customer_values_are_reduced_on_packed_ids(spark, shop, write_plans):
     assert values(JOBS["net_customer_value"](spark, shop), "transactions", "net_gbp") == [(200, Decimal("13432.50"))]
     assert any("unhex" in plan for plan in write_plans("/rows"))
+
+
+def test_ledger_entries_get_their_user_key_after_the_shuffles(spark, shop, write_plans):
+    assert values(JOBS["users_incremental_refresh"](spark, shop), "total_orders") == [200]
+    (plan,) = write_plans("/counted_transactions/")
+    assert "user_master_id" not in set.union(*shuffled_columns(plan))
