@@ -27,7 +27,7 @@ from tillhouse.operators.merge import merge_into
 from tillhouse.quality.checks import Unique
 from tillhouse.quality.gate import submit
 from tillhouse.quality.runner import run_checks
-from tillhouse.session import MAX_GROUP_ROWS, overridden
+from tillhouse.session import MAX_GROUP_ROWS, TASK_INPUT_BYTES, overridden, shuffle_partitions
 from tillhouse.sources.inputs import DELETION_REQUESTS, PURCHASES, RATES, stream_input
 from tillhouse.sources.tables import Partition
 from tillhouse.streaming.masters import live_orders, maintain_orders
@@ -229,3 +229,12 @@ def test_ledger_entries_get_their_user_key_after_the_shuffles(spark, shop, write
     assert values(JOBS["users_incremental_refresh"](spark, shop), "total_orders") == [200]
     (plan,) = write_plans("/counted_transactions/")
     assert "user_master_id" not in set.union(*shuffled_columns(plan))
+
+
+def test_a_large_input_gets_more_tasks_rather_than_larger_ones(spark, shop):
+    session = spark.newSession()
+    JOBS["distinct_transactions"](session, shop)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None and shuffle_partitions(session) == 8
+    session.conf.set(TASK_INPUT_BYTES, "256")
+    assert JOBS["distinct_transactions"](session, shop).count() == 200
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "256" and shuffle_partitions(session) > 8
