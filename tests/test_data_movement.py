@@ -238,3 +238,11 @@ def test_a_large_input_gets_more_tasks_rather_than_larger_ones(spark, shop):
     session.conf.set(TASK_INPUT_BYTES, "256")
     assert JOBS["distinct_transactions"](session, shop).count() == 200
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "256" and shuffle_partitions(session) > 8
+
+
+def test_a_chosen_split_size_stays_while_the_shuffle_grows_with_the_input(spark, shop):
+    session = spark.newSession()
+    session.conf.set(TASK_INPUT_BYTES, "256")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert values(JOBS["late_arrival_profile"](session, shop), "transactions") == [100, 100]
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m" and shuffle_partitions(session) > 8
