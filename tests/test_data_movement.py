@@ -246,3 +246,9 @@ def test_a_chosen_split_size_stays_while_the_shuffle_grows_with_the_input(spark,
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     assert values(JOBS["late_arrival_profile"](session, shop), "transactions") == [100, 100]
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m" and shuffle_partitions(session) > 8
+
+
+def test_the_downstream_fact_is_stored_compressed_and_its_orders_stay_in_place(spark, shop, tmp_path, shuffled_joins):
+    assert JOBS["gdpr_downstream_orders"](spark, shop, str(tmp_path / "out")).count() == 200
+    assert [facts.count() for facts, _ in shuffled_joins("payment_method")] == [0, 0]
+    assert codecs(tmp_path / "out") == {"ZSTD"}
