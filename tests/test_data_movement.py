@@ -252,3 +252,8 @@ def test_the_downstream_fact_is_stored_compressed_and_its_orders_stay_in_place(s
     assert JOBS["gdpr_downstream_orders"](spark, shop, str(tmp_path / "out")).count() == 200
     assert [facts.count() for facts, _ in shuffled_joins("payment_method")] == [0, 0]
     assert codecs(tmp_path / "out") == {"ZSTD"}
+
+
+def test_clean_and_quarantined_orders_are_stored_compressed(spark, shop, tmp_path):
+    JOBS["dq_quarantine_orders"](spark, shop, str(tmp_path / "out"))
+    assert codecs(tmp_path / "out") == {"ZSTD"}

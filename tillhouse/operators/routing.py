@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
+from tillhouse.operators.scratch import CODEC
 from tillhouse.sources.tables import Table
 
 
@@ -25,6 +26,6 @@ def route(
     """
     folder = good.table.new_path()
     columns = dict.fromkeys([*good.columns, *bad.columns])
-    rows.select(*columns, is_bad.alias("is_bad")).write.partitionBy("is_bad").parquet(folder)
+    rows.select(*columns, is_bad.alias("is_bad")).write.partitionBy("is_bad").parquet(folder, compression=CODEC)
     for (table, shown), label in ((bad, "true"), (good, "false")):
         table.take_over(f"{folder}/is_bad={label}", rows.select(*shown).schema, batch)
