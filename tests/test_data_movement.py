@@ -257,3 +257,19 @@ def test_the_downstream_fact_is_stored_compressed_and_its_orders_stay_in_place(s
 def test_clean_and_quarantined_orders_are_stored_compressed(spark, shop, tmp_path):
     JOBS["dq_quarantine_orders"](spark, shop, str(tmp_path / "out"))
     assert codecs(tmp_path / "out") == {"ZSTD"}
+
+
+def test_a_large_load_looks_only_for_orders_that_may_be_stored(spark, warehouse, shuffled_joins):
+    april, later = {"purchase_date": "15-04-2024"}, {"loaded_at": "2024-04-20"}
+    # Both lines of each pair have one transaction id, but only the first has a readable date.
+    march_pair, april_pair = (
+        [{"purchase_date": day, "final_price_rs": -5}, {"purchase_date": f"{day}-", "final_price_rs": 5}]
+        for day in ("15-03-2024", "15-04-2024")
+    )
+    stored, again = [{}, april, march_pair[0], april_pair[1]], [{}, april, march_pair[1], april_pair[0]]
+    new = [april | {"user_id": f"new{n}"} for n in range(100)]
+    lines, rates = mergeable(spark, *stored, *[line | later for line in again + new]), frame(spark, RATES, {})
+    merged_orders.load_orders(warehouse, lines, rates, datetime(2024, 4, 1), before=datetime(2024, 4, 1))
+    orders = merged_orders.load_orders(warehouse, lines, rates, RUN_TIME)
+    assert (orders.count(), orders.where("dbt_updated_at > dbt_processed_at").count()) == (104, 4)
+    assert [sought.count() for _, sought in shuffled_joins("place")] == [4]

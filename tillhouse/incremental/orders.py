@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.currency.rates import latest_rate
-from tillhouse.functions.dates import in_date_range, month_labels
+from tillhouse.functions.dates import UNKNOWN_MONTH, in_date_range, month_labels
 from tillhouse.functions.keys import packed, surrogate_key, unpacked
 from tillhouse.incremental.loads import pending_loads
 from tillhouse.models.declarations import ORDERS
@@ -43,8 +43,8 @@ def load_orders(
     if window.is_first:
         table.gathered().replace(batch, **window.mark)
     else:
-        within = possible_periods(table, lines)
-        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, within=within, gathered=True, **window.mark)
+        search = {"within": possible_periods(table, lines), "loose": UNKNOWN_MONTH}
+        upsert_columns(table, batch, _KEY, UPDATED_COLUMNS, gathered=True, **search, **window.mark)
     return table.read()
 
 
