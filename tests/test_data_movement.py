@@ -15,8 +15,11 @@ from tillhouse.currency.rates import no_rate
 from tillhouse.incremental import orders as merged_orders
 from tillhouse.incremental.exports import capture_export
 from tillhouse.jobs import JOBS
+from tillhouse.models import products as product_model
+from tillhouse.models import users as user_model
 from tillhouse.models.declarations import ORDERS
 from tillhouse.models.gathering import gathered_transactions
+from tillhouse.models.masters import publish_masters
 from tillhouse.models.orders import build_orders
 from tillhouse.models.products import build_products
 from tillhouse.models.staging import surviving_deliveries
@@ -273,3 +276,29 @@ def test_a_large_load_looks_only_for_orders_that_may_be_stored(spark, warehouse,
     orders = merged_orders.load_orders(warehouse, lines, rates, RUN_TIME)
     assert (orders.count(), orders.where("dbt_updated_at > dbt_processed_at").count()) == (104, 4)
     assert [sought.count() for _, sought in shuffled_joins("place")] == [4]
+
+
+@pytest.fixture
+def shuffled_ids(monkeypatch):
+    """Gives, for each dimension that the test builds, how many lines take a transaction id into its shuffles."""
+    builds = []
+
+    def noting(*arguments):
+        ordinary, hot = joins.partition_unless_hot(*arguments)
+        builds.append(ordinary.union(hot))
+        return ordinary, hot
+
+    for model in (user_model, product_model):
+        monkeypatch.setattr(model, "partition_unless_hot", noting)
+    return lambda: [lines.where(F.length("transaction_id") > 0).count() for lines in builds]
+
+
+def test_a_rebuild_shuffles_only_the_ids_that_may_repeat_and_counts_exactly(spark, warehouse, shuffled_ids):
+    busy = [{"user_id": "guest", "product_id": "hit", "final_price_rs": n % 980} for n in range(1000)]
+    lines = staged(spark, *busy, {}, {}, {"category": "Toys"}, {"user_id": "U1"}, {"user_id": "u2"}, {"user_id": "u3"})
+    masters = publish_masters(warehouse, lines, frame(spark, RATES, {}), RUN_TIME)
+    users = values(masters["master_users"], "source_user_id", "total_orders")
+    products = values(masters["master_products"], "source_product_id", "category", "times_sold", "unique_customers")
+    assert users == [("GUEST", 980), ("U1", 2), ("U2", 1), ("U3", 1)]
+    assert products == [("HIT", "BOOKS", 980, 1), ("P1", "BOOKS", 4, 3), ("P1", "TOYS", 1, 1)]
+    assert [43 <= count < 100 for count in shuffled_ids()] == [True, True]

@@ -9,6 +9,7 @@ from tillhouse.currency.rates import latest_rate
 from tillhouse.models.declarations import ORDERS, PRODUCTS, USERS
 from tillhouse.models.orders import build_orders, by_order_month
 from tillhouse.models.products import build_products
+from tillhouse.models.repeats import repeats_packing
 from tillhouse.models.users import build_users
 from tillhouse.operators.joins import sparse_lookup
 from tillhouse.operators.parallel import concurrently
@@ -16,6 +17,13 @@ from tillhouse.privacy.deletion import publish_masked_users, refuse_deleted, sto
 from tillhouse.sources.warehouse import Warehouse
 
 
+def build_dimensions(staged: DataFrame, run_time: datetime) -> list[DataFrame]:
+    """The users and the products, unpublished. They share one search for repeated transactions."""
+    packing = repeats_packing(staged)
+    builds = [partial(build, staged, run_time, packing) for build in (build_users, build_products)]
+    return concurrently(staged.sparkSession, *builds)
+
+
 def publish_masters(
     warehouse: Warehouse,
     staged: DataFrame,
@@ -29,10 +37,11 @@ def publish_masters(
     Users whom an earlier run or the deletion ``requests`` delete are masked, and their orders are left out. Each
     table is searched for them before it appears. ``by_month`` stores the fact in a folder per order month.
     """
+    new_users, new_products = build_dimensions(staged, run_time)
     users, products = concurrently(
         warehouse.spark,
-        lambda: publish_masked_users(warehouse, build_users(staged, run_time), requests, run_time),
-        lambda: PRODUCTS.publish(warehouse, build_products(staged, run_time)),
+        lambda: publish_masked_users(warehouse, new_users, requests, run_time),
+        lambda: PRODUCTS.publish(warehouse, new_products),
     )
     orders = build_orders(staged, users, products, latest_rate(rates), run_time, by_month)
     if (deletions := stored_deletions(warehouse)) is not None:

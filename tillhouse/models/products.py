@@ -9,16 +9,17 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import rounded_mean
 from tillhouse.models.declarations import SOURCE_SYSTEM
+from tillhouse.models.repeats import Packing, further_singles
 from tillhouse.models.staging import with_packed_ids
 from tillhouse.operators.joins import partition_unless_hot
 
 
-def build_products(staged: DataFrame, run_time: datetime) -> DataFrame:
+def build_products(staged: DataFrame, run_time: datetime, packing: Packing = with_packed_ids) -> DataFrame:
     """Sales metrics per product and category.
 
     The key hashes the product alone. A product that was sold under several categories therefore has several
     rows with one key, which the uniqueness tests report. The mean discount is rounded to two decimals and
-    then to a whole percent.
+    then to a whole percent. ``packing`` only narrows the shuffle.
     """
     listing = ["product_id", "category"]
     buying = (
@@ -30,10 +31,11 @@ def build_products(staged: DataFrame, run_time: datetime) -> DataFrame:
     )
     # One aggregation with both distinct counts would triple every line, with all its columns, before the shuffle.
     # So the sales of an ordinary product are numbered in its task, and those of a best seller are counted apart.
-    ordinary, hot = partition_unless_hot(with_packed_ids(staged), listing)
+    ordinary, hot = partition_unless_hot(staged, listing, packing)
     sale = F.dense_rank().over(Window.partitionBy(listing).orderBy("transaction_id")).cast("long")
-    metrics = ordinary.withColumn("sale", sale).groupBy(listing).agg(F.max("sale").alias("times_sold"), *buying)
-    hot_sales = hot.groupBy(listing).agg(F.count_distinct("transaction_id").alias("times_sold"))
+    numbered, counted = (sales + further_singles() for sales in (F.max("sale"), F.count_distinct("transaction_id")))
+    metrics = ordinary.withColumn("sale", sale).groupBy(listing).agg(numbered.alias("times_sold"), *buying)
+    hot_sales = hot.groupBy(listing).agg(counted.alias("times_sold"))
     metrics = metrics.unionByName(hot_sales.join(hot.groupBy(listing).agg(*buying), listing, "left"))
     return metrics.select(
         surrogate_key("product_id").alias("product_master_id"),

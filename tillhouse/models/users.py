@@ -9,6 +9,7 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import fit
 from tillhouse.models.declarations import SOURCE_SYSTEM, USERS
+from tillhouse.models.repeats import Packing, further_singles
 from tillhouse.models.staging import with_packed_ids
 from tillhouse.operators.joins import partition_unless_hot
 
@@ -63,10 +64,11 @@ def user_rows(metrics: DataFrame, run_time: datetime) -> DataFrame:
     return user_profiles(metrics).withColumns(bookkeeping).select(*USERS.columns)
 
 
-def build_users(staged: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per cleaned user id, with the columns that ``USERS`` declares."""
-    ordinary, hot = partition_unless_hot(with_packed_ids(staged), ["user_id"])
-    return user_rows(user_metrics(ordinary).unionByName(user_metrics(hot)), run_time)
+def build_users(staged: DataFrame, run_time: datetime, packing: Packing = with_packed_ids) -> DataFrame:
+    """One row per cleaned user id, with the columns that ``USERS`` declares. ``packing`` only narrows the shuffle."""
+    ordinary, hot = partition_unless_hot(staged, ["user_id"], packing)
+    orders = F.count_distinct("transaction_id") + further_singles()
+    return user_rows(user_metrics(ordinary, orders).unionByName(user_metrics(hot, orders)), run_time)
 
 
 def with_deletions(users: DataFrame, deletions: DataFrame) -> DataFrame:
