@@ -27,6 +27,7 @@ from tillhouse.models.users import build_users
 from tillhouse.monitoring.models import Outlines
 from tillhouse.operators import joins
 from tillhouse.operators.merge import merge_into
+from tillhouse.operators.scratch import materialize
 from tillhouse.quality.checks import Unique
 from tillhouse.quality.gate import submit
 from tillhouse.quality.runner import run_checks
@@ -302,3 +303,15 @@ def test_a_rebuild_shuffles_only_the_ids_that_may_repeat_and_counts_exactly(spar
     assert users == [("GUEST", 980), ("U1", 2), ("U2", 1), ("U3", 1)]
     assert products == [("HIT", "BOOKS", 980, 1), ("P1", "BOOKS", 4, 3), ("P1", "TOYS", 1, 1)]
     assert [43 <= count < 100 for count in shuffled_ids()] == [True, True]
+
+
+def test_lines_are_checked_against_their_dimensions_without_shuffling_hex_keys(spark, large_data_settings, write_plans):
+    lines = staged(spark, {"price_rs": 1}, {"price_rs": 2, "user_id": "u2", "product_id": "p2"})
+    users = build_users(lines, RUN_TIME).replace(md5("U2"), md5("U2").upper())
+    products = build_products(lines, RUN_TIME).replace(md5("P2"), "rekeyed")
+    orders = build_orders(lines, materialize(users), materialize(products), no_rate(), RUN_TIME)
+    keys = values(orders, "original_price", "user_master_id", "product_master_id")
+    assert keys == [(1, md5("U1"), md5("P1")), (2, None, "rekeyed")]
+    missing_users, irregular_products = [plan for plan in write_plans("/rows") if "LeftAnti" in plan]
+    assert "unhex" in missing_users
+    assert sum("product_master_id" in columns for columns in shuffled_columns(irregular_products)) == 1
