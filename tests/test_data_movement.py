@@ -315,3 +315,9 @@ def test_lines_are_checked_against_their_dimensions_without_shuffling_hex_keys(s
     missing_users, irregular_products = [plan for plan in write_plans("/rows") if "LeftAnti" in plan]
     assert "unhex" in missing_users
     assert sum("product_master_id" in columns for columns in shuffled_columns(irregular_products)) == 1
+
+
+def test_customer_values_are_summed_without_shuffling_hex_user_keys(spark, shop, write_plans):
+    assert values(JOBS["net_customer_value"](spark, shop), "user_master_id", "transactions") == [(md5("U1"), 200)]
+    (plan,) = [plan for plan in write_plans("/rows") if "regional_transactions" in plan]
+    assert "user_master_id" not in set.union(*shuffled_columns(plan))

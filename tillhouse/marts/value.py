@@ -6,6 +6,7 @@ The user dimension's lifetime value counts a re-sent line twice, ignores refunds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import packed, unpacked
 from tillhouse.functions.money import total
 from tillhouse.marts.storefronts import REGIONAL
 
@@ -16,9 +17,10 @@ def net_values(orders: DataFrame) -> DataFrame:
     Each transaction counts once, by the delivery that survives there. An amount without a rate in force adds nothing,
     and makes its order ``unconverted``.
     """
-    return orders.groupBy("user_master_id").agg(
+    users = orders.groupBy(packed("user_master_id").alias("user_key")).agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("storefront") == REGIONAL).alias("regional_transactions"),
         F.count_if(F.col("booked_gbp").isNull() | F.col("net_gbp").isNull()).alias("unconverted"),
         *[total(name).alias(name) for name in ("booked_gbp", "net_gbp")],
     )
+    return users.select(unpacked("user_key").alias("user_master_id"), *users.drop("user_key").columns)
