@@ -22,7 +22,7 @@ from tillhouse.models.gathering import gathered_transactions
 from tillhouse.models.masters import publish_masters
 from tillhouse.models.orders import build_orders
 from tillhouse.models.products import build_products
-from tillhouse.models.staging import surviving_deliveries
+from tillhouse.models.staging import read_staged, surviving_deliveries
 from tillhouse.models.users import build_users
 from tillhouse.monitoring.models import Outlines
 from tillhouse.operators import joins
@@ -321,3 +321,16 @@ def test_customer_values_are_summed_without_shuffling_hex_user_keys(spark, shop,
     assert values(JOBS["net_customer_value"](spark, shop), "user_master_id", "transactions") == [(md5("U1"), 200)]
     (plan,) = [plan for plan in write_plans("/rows") if "regional_transactions" in plan]
     assert "user_master_id" not in set.union(*shuffled_columns(plan))
+
+
+@pytest.mark.parametrize("lines", [1000, 4000])
+def test_the_lines_of_a_task_stay_bounded_in_a_session_that_allows_large_splits(spark, tmp_path, lines):
+    raw = arrow_table(PURCHASES, [{"user_id": f"u{n}"} for n in range(lines)])
+    pq.write_table(raw, tmp_path / f"{PURCHASES}.parquet", row_group_size=50)
+    session = spark.newSession()
+    session.conf.set(TASK_INPUT_BYTES, "4096")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    assert values(JOBS["late_arrival_profile"](session, str(tmp_path)), "transactions") == [lines]
+    assert max(values(read_staged(session, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")) <= 300
