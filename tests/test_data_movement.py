@@ -334,3 +334,12 @@ def test_the_lines_of_a_task_stay_bounded_in_a_session_that_allows_large_splits(
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     assert values(JOBS["late_arrival_profile"](session, str(tmp_path)), "transactions") == [lines]
     assert max(values(read_staged(session, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")) <= 300
+
+
+def test_the_downstream_fact_gets_its_product_keys_after_every_shuffle(spark, tmp_path, either_size, write_plans):
+    lines = [{}, {"user_id": "gone", "category": "Toys"}, {"product_id": "p2"}]
+    requests = [{"request_id": 1, "user_id": "gone"}]
+    folder = write_inputs(tmp_path / "shop", raw_ecommerce_data=lines, gdpr_deleted_users=requests)
+    orders = values(JOBS["gdpr_downstream_orders"](spark, folder), "product_master_id", "product_category")
+    assert orders == sorted([(md5("P1"), "BOOKS"), (md5("P1"), "TOYS"), (md5("P2"), "BOOKS")])
+    assert write_plans("/rows") and not any("product_master_id" in plan for plan in write_plans("/rows"))
